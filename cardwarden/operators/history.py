@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from datetime import date, timedelta
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from cardwarden.functions.times import date_literal, midnight
@@ -32,13 +32,19 @@ def live_now(history: DataFrame) -> DataFrame:
     return history.where(f"deleted_flg = 0 AND effective_to = {OPEN_END}")
 
 
+def known_on(history: DataFrame, day: date) -> DataFrame:
+    """The history as it stood when the snapshots up to ``day`` had been applied."""
+    end = F.expr(f"IF(effective_to >= {midnight(day)}, {OPEN_END}, effective_to)")
+    return history.where(f"feed_date <= {date_literal(day)}").withColumn("effective_to", end)
+
+
 def build_history(snapshots: DataFrame, dimension: Dimension, days: Sequence[date]) -> DataFrame:
     """The history of all raw snapshots at once; ``days`` lists their dates in calendar order."""
     key = dimension.key
     sightings = one_row_per_key(snapshots, dimension).selectExpr(
         key,
         "feed_date",
-        f"{_state(dimension)} AS state",
+        f"{tracked_state(dimension)} AS state",
         f"{next_delivery(days)} AS due",
         f"lead(feed_date) OVER (PARTITION BY {key} ORDER BY feed_date) AS seen_again",
     )
@@ -59,39 +65,52 @@ def apply_snapshot(
     Returns the versions that stay, those that are closed and those that start. One aggregation
     pairs each open version with the winning snapshot row, so either side is shuffled once.
     """
-    key = dimension.key
-    stored = open_versions.selectExpr(
-        key, f"struct({_state(dimension)} AS state, deleted_flg, effective_from, feed_date) AS old"
-    )
-    delivered = keyed_rows(snapshot, dimension).selectExpr(key, f"{precedence(dimension)} AS new")
-    paired = (
-        stored.unionByName(delivered, allowMissingColumns=True)
-        .groupBy(key)
-        .agg(F.expr("max(old) AS old"), F.expr("max(new) AS new"))
+    paired = stored_and_delivered(open_versions, snapshot, dimension).agg(
+        F.expr("max(old) AS old"), F.expr("max(new) AS new")
     )
     compared = paired.selectExpr(
-        key,
-        "old",
+        "*",
         f"""struct(
-            IF(new IS NULL, old.state, {_state(dimension, "new.")}) AS state,
+            IF(new IS NULL, old.state, {tracked_state(dimension, "new.")}) AS state,
             IF(new IS NULL, 1, 0) AS deleted_flg,
             IF(old IS NULL, {midnight(dimension.first_start or day)}, {midnight(day)})
                 AS effective_from,
             {date_literal(day)} AS feed_date) AS successor""",
     )
-    kept = f"struct(old AS version, {OPEN_END} AS effective_to)"
-    closed = f"struct(old AS version, {midnight(day)} - INTERVAL 1 SECOND AS effective_to)"
-    started = f"struct(successor AS version, {OPEN_END} AS effective_to)"
-    outcome = compared.selectExpr(
-        key,
-        f"""inline(CASE
-            WHEN old IS NULL THEN array({started})
-            WHEN old.state <=> successor.state AND old.deleted_flg = successor.deleted_flg
-                THEN array({kept})
-            ELSE array({closed}, {started}) END)""",
-    )
-    return outcome.selectExpr(
-        key,
+    kept, started = ending("old", OPEN_END), ending("successor", OPEN_END)
+    closed = ending("old", f"{midnight(day)} - INTERVAL 1 SECOND")
+    versions = f"""CASE
+        WHEN old IS NULL THEN array({started})
+        WHEN old.state <=> successor.state AND old.deleted_flg = successor.deleted_flg
+            THEN array({kept})
+        ELSE array({closed}, {started}) END"""
+    return history_rows(compared, dimension, versions)
+
+
+def stored_and_delivered(
+    open_versions: DataFrame, snapshot: DataFrame, dimension: Dimension
+) -> GroupedData:
+    """Open versions as ``old`` structs and raw snapshot rows as ``new`` ones, grouped by key.
+
+    ``max(new)`` is the winning snapshot row.
+    """
+    key = dimension.key
+    version = f"struct({tracked_state(dimension)} AS state, deleted_flg, effective_from, feed_date)"
+    stored = open_versions.selectExpr(key, f"{version} AS old")
+    delivered = keyed_rows(snapshot, dimension).selectExpr(key, f"{precedence(dimension)} AS new")
+    return stored.unionByName(delivered, allowMissingColumns=True).groupBy(key)
+
+
+def ending(version: str, end: str) -> str:
+    """SQL that pairs a struct shaped like ``old`` with the end of its period."""
+    return f"struct({version} AS version, {end} AS effective_to)"
+
+
+def history_rows(keys: DataFrame, dimension: Dimension, versions: str) -> DataFrame:
+    """History rows from an SQL array of ``ending`` pairs per key; null versions are left out."""
+    pairs = keys.selectExpr(dimension.key, f"inline({versions})")
+    return pairs.where("version IS NOT NULL").selectExpr(
+        dimension.key,
         "version.state.*",
         "version.deleted_flg",
         "version.effective_from",
@@ -110,10 +129,10 @@ def insert_snapshot(
     """
     key, late, following = dimension.key, date_literal(day), date_literal(next_day)
     known = history.selectExpr(
-        key, "feed_date", f"IF(deleted_flg = 0, {_state(dimension)}, NULL) AS state"
+        key, "feed_date", f"IF(deleted_flg = 0, {tracked_state(dimension)}, NULL) AS state"
     )
     delivered = one_row_per_key(snapshot, dimension).selectExpr(
-        key, "feed_date", f"{_state(dimension)} AS state"
+        key, "feed_date", f"{tracked_state(dimension)} AS state"
     )
     around = (
         known.where(f"feed_date <= {following}")
@@ -152,7 +171,8 @@ def next_delivery(days: Sequence[date]) -> str:
     return f"CASE feed_date {cases} ELSE date_add(feed_date, 1) END"
 
 
-def _state(dimension: Dimension, prefix: str = "") -> str:
+def tracked_state(dimension: Dimension, prefix: str = "") -> str:
+    """SQL for the struct of a row's tracked columns; structs compare null equal to null."""
     return f"struct({', '.join(prefix + column for column in dimension.tracked)})"
 
 

@@ -25,6 +25,16 @@ def lookup(
     return rows.join(table.hint("rebalance"), on, how)
 
 
+def with_children(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
+    """A left join in which one parent may have a large share of the children.
+
+    Adaptive execution cannot split the optional side of an outer join, so this is an inner join
+    plus the childless parents.
+    """
+    childless = parents.join(children.select(key).distinct(), key, "left_anti")
+    return lookup(children, parents, key, "inner").unionByName(childless, allowMissingColumns=True)
+
+
 def as_of(rows: DataFrame, versions: DataFrame, key: str, time: str) -> DataFrame:
     """Give each row the columns of the version of its key that is in force at its time.
 

@@ -23,7 +23,6 @@ from cardwarden.operators.sequences import Neighbour, with_neighbours
 
 CITY_LIMIT_SECONDS = 3600
 PROBING_LIMIT_SECONDS = 1200
-PROBING_REFUSALS = 3
 
 # The order of a card's operations. It is total, so operations in one second have a fixed place.
 OPERATION_ORDER = ("trans_date", "trans_id", "amt", "oper_result", "oper_type", "terminal")

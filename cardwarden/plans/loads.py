@@ -14,8 +14,10 @@ from cardwarden.operators.history import change_feed
 from cardwarden.operators.joins import union_all
 from cardwarden.plans.star import open_star
 from cardwarden.plans.steps import (
-    BLACKLIST_STEPS,
-    TRANSACTION_STEPS,
+    ENTRIES_STEP,
+    OPERATIONS_STEP,
+    REFUSED_ENTRIES_STEP,
+    REFUSED_TRANSACTIONS_STEP,
     Step,
     current_step,
     history_step,
@@ -32,14 +34,14 @@ def load_transaction_fact(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Append each day's operations to the fact, once each, however often or late they come."""
-    return load_table(spark, data_dir, warehouse_dir, TRANSACTION_STEPS)
+    return load_table(spark, data_dir, warehouse_dir, [OPERATIONS_STEP, REFUSED_TRANSACTIONS_STEP])
 
 
 def load_blacklist_fact(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Turn the month-to-date blacklist deliveries into a permanent list with each entry once."""
-    return load_table(spark, data_dir, warehouse_dir, BLACKLIST_STEPS)
+    return load_table(spark, data_dir, warehouse_dir, [ENTRIES_STEP, REFUSED_ENTRIES_STEP])
 
 
 def scd1_merge_cards(

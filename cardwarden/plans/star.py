@@ -13,14 +13,16 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardwarden.operators.current import last_seen_rows
+from cardwarden.functions.times import date_literal
 from cardwarden.operators.enrichment import card_owners, with_listing, with_owner, with_terminal
 from cardwarden.operators.facts import first_deliveries
-from cardwarden.operators.history import build_history
+from cardwarden.operators.history import build_history, known_on
 from cardwarden.operators.rules import CITY, PASSPORT, Rule, findings, flag_operations
 from cardwarden.operators.staging import valid_blacklist_entries, valid_transactions
+from cardwarden.plans.steps import STAR_STEPS, run_steps
 from cardwarden.schemas import (
     BLACKLIST_FEED,
+    DAILY_FEEDS,
     DIMENSIONS,
     ENTRY_KEY,
     FACT_BLACKLIST,
@@ -51,10 +53,6 @@ class Star(ABC):
     def blacklist(self) -> DataFrame:
         """Each blacklist entry once, with the ``feed_date`` of its first delivery."""
 
-    @abstractmethod
-    def current(self, dimension: Dimension) -> DataFrame:
-        """Each key ever seen, with its last values."""
-
     @abstractmethod
     def today(self) -> date | None:
         """The last business date with transactions."""
@@ -110,9 +108,6 @@ class DerivedStar(Star):
     def blacklist(self) -> DataFrame:
         return first_deliveries(valid_blacklist_entries(self.feeds.read(BLACKLIST_FEED)), ENTRY_KEY)
 
-    def current(self, dimension: Dimension) -> DataFrame:
-        return last_seen_rows(self.feeds.read(dimension.feed), dimension)
-
     def today(self) -> date | None:
         return max(self.feeds.dates(TRANSACTION_FEED), default=None)
 
@@ -134,9 +129,6 @@ class StoredStar(Star):
     def blacklist(self) -> DataFrame:
         return self.version.read(FACT_BLACKLIST)
 
-    def current(self, dimension: Dimension) -> DataFrame:
-        return self.version.read(dimension.current)
-
     def today(self) -> date | None:
         return max(self.version.loaded_dates(FACT_TRANSACTIONS), default=None)
 
@@ -144,9 +136,41 @@ class StoredStar(Star):
         return self.version.read(dimension.history)
 
 
+class EarlierStar(Star):
+    """A star as it stood when only the deliveries up to ``day`` had been loaded."""
+
+    def __init__(self, star: Star, day: date):
+        super().__init__(star.spark)
+        self.star = star
+        self.day = day
+
+    def operations(self) -> DataFrame:
+        return self.star.operations().where(f"feed_date <= {date_literal(self.day)}")
+
+    def blacklist(self) -> DataFrame:
+        return self.star.blacklist().where(f"feed_date <= {date_literal(self.day)}")
+
+    def today(self) -> date | None:
+        return self.day
+
+    def _history(self, dimension: Dimension) -> DataFrame:
+        return known_on(self.star.history(dimension), self.day)
+
+
 def open_star(spark: SparkSession, folder: str) -> Star:
     """The star of a folder that holds either a warehouse or the raw feeds."""
     warehouse = Warehouse(spark, folder)
     if warehouse.exists():
         return StoredStar(warehouse.latest())
     return DerivedStar(Feeds(spark, folder))
+
+
+def open_stored_star(spark: SparkSession, folder: str) -> StoredStar:
+    """Like ``open_star``, for jobs that read the star many times: raw feeds are loaded once."""
+    warehouse = Warehouse(spark, folder)
+    if warehouse.exists():
+        return StoredStar(warehouse.latest())
+    feeds = Feeds(spark, folder)
+    with Warehouse(spark).load() as load:
+        run_steps(load, feeds, STAR_STEPS, feeds.all_dates(DAILY_FEEDS))
+    return StoredStar(load)

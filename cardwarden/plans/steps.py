@@ -68,18 +68,19 @@ def load_day_by_day(warehouse: Warehouse, feeds: Feeds, steps: Sequence[Step]) -
             run_steps(load, feeds, steps, {day})
 
 
-def stored_on_same_days(version: Version, fact: Table, raw: DataFrame) -> DataFrame:
+def stored_on_same_days(version: Version, raw: DataFrame) -> DataFrame:
     """The stored operations that raw lines could repeat: those of the days that the lines name."""
-    stored_days = version.partitions(fact)
+    stored_days = version.partitions(FACT_TRANSACTIONS)
     if not stored_days:
-        return version.read(fact)
-    named = raw.selectExpr("left(transaction_date, 10) AS day").where(F.col("day").isin(stored_days))
-    return version.read(fact, {row.day for row in named.distinct().collect()})
+        return version.read(FACT_TRANSACTIONS)
+    named = raw.selectExpr("left(transaction_date, 10) AS day")
+    shared = named.where(F.col("day").isin(stored_days)).distinct()
+    return version.read(FACT_TRANSACTIONS, {row.day for row in shared.collect()})
 
 
 def append_operations(load: Load, raw: DataFrame) -> None:
     """Append the valid operations that the transaction fact does not hold yet."""
-    stored = stored_on_same_days(load, FACT_TRANSACTIONS, raw)
+    stored = stored_on_same_days(load, raw)
     load.append(FACT_TRANSACTIONS, unseen(staging.valid_transactions(raw), stored, OPERATION_KEY))
 
 
@@ -128,20 +129,20 @@ def keyless_step(dimension: Dimension) -> Step:
     return quarantine_step(dimension.feed, partial(staging.keyless_rows, dimension=dimension))
 
 
-REFUSED_TRANSACTIONS_STEP = quarantine_step(TRANSACTION_FEED, staging.refused_transactions)
-REFUSED_ENTRIES_STEP = quarantine_step(BLACKLIST_FEED, staging.refused_blacklist_entries)
-TRANSACTION_STEPS = (
-    Step(TRANSACTION_FEED, FACT_TRANSACTIONS, lambda load, raw, _: append_operations(load, raw)),
-    REFUSED_TRANSACTIONS_STEP,
+OPERATIONS_STEP = Step(
+    TRANSACTION_FEED, FACT_TRANSACTIONS, lambda load, raw, _: append_operations(load, raw)
 )
-BLACKLIST_STEPS = (
-    Step(BLACKLIST_FEED, FACT_BLACKLIST, lambda load, raw, _: append_blacklist_entries(load, raw)),
-    REFUSED_ENTRIES_STEP,
+ENTRIES_STEP = Step(
+    BLACKLIST_FEED, FACT_BLACKLIST, lambda load, raw, _: append_blacklist_entries(load, raw)
 )
-HISTORY_STEPS = (*map(history_step, DIMENSIONS), *map(keyless_step, DIMENSIONS))
+REFUSED_TRANSACTIONS_STEP = quarantine_step(TRANSACTION_FEED, staging.refused_transactions)
+REFUSED_ENTRIES_STEP = quarantine_step(BLACKLIST_FEED, staging.refused_blacklist_entries)
+
+STAR_STEPS = (OPERATIONS_STEP, ENTRIES_STEP, *map(history_step, DIMENSIONS))
 ALL_STEPS = (
-    *TRANSACTION_STEPS,
-    *BLACKLIST_STEPS,
-    *HISTORY_STEPS,
+    *STAR_STEPS,
     *map(current_step, MASTER_DIMENSIONS),
+    REFUSED_TRANSACTIONS_STEP,
+    REFUSED_ENTRIES_STEP,
+    *map(keyless_step, DIMENSIONS),
 )

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 # A field and its semicolon. Quotes protect semicolons, and inside them a doubled quote means one.
 FIELD_PATTERN = r'("[^"]*+(?:""[^"]*+)*+"|[^";]*+);'
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
 def delimited_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
