@@ -10,60 +10,49 @@ from cardwarden.functions.measures import IS_REJECT, IS_SUCCESS
 from cardwarden.functions.times import DAY, seconds_between
 from cardwarden.operators.joins import lookup
 from cardwarden.operators.rules import CITY_LIMIT_SECONDS, OPERATION_ORDER, PROBING_LIMIT_SECONDS
-from cardwarden.operators.sequences import Neighbour, trailing_sum, with_lookback, with_neighbours
+from cardwarden.operators.sequences import (
+    Neighbour,
+    neighbours_by_slot,
+    trailing_sum,
+    with_lookback,
+    with_neighbours,
+)
+from cardwarden.operators.skew import HotKeys
 from cardwarden.plans.star import open_star
 
 SHORTEST_CHAIN = 4
+VELOCITY_SUBJECT = ("trans_id", "card_num", "trans_date", "amt")
 
 
 def card_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each operation its card's activity over the last hour and the last twenty minutes."""
-    return with_velocity(open_star(spark, data_dir).operations())
+    star = open_star(spark, data_dir)
+    return with_velocity(star.operations(), star.hot())
 
 
 def probing_chain_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each whole amount-probing chain, however long: its start, attempts and amounts."""
-    return probing_chains(open_star(spark, data_dir).operations())
+    star = open_star(spark, data_dir)
+    return probing_chains(star.operations(), star.hot())
 
 
-def with_velocity(operations: DataFrame) -> DataFrame:
-    """The operations that have a card, each with trailing figures that include its own second.
-
-    The figures are worked out per card and second, a day at a time, so that no window holds more
-    rows than a day has seconds, however busy the card.
-    """
-    on_cards = operations.where("card_num IS NOT NULL")
-    seconds = on_cards.groupBy("card_num", "trans_date").agg(
-        measures.operations(), measures.rejects(), measures.success_amount()
-    )
-    previous = {"previous_time": Neighbour("trans_date", -1)}
-    linked = with_neighbours(seconds, "card_num", ["trans_date"], previous, slot_seconds=DAY)
-
-    def recent(value: str, span: int) -> str:
-        return trailing_sum(value, ["card_num"], span)
-
-    figures = with_lookback(linked, "trans_date", CITY_LIMIT_SECONDS, slot_seconds=DAY).selectExpr(
-        "card_num",
-        "trans_date",
-        "is_copy",
-        f"{recent('operations', CITY_LIMIT_SECONDS)} AS ops_1h",
-        f"CAST({recent('success_amt', CITY_LIMIT_SECONDS)} AS decimal(20,2)) AS success_amt_1h",
-        f"{recent('rejects', PROBING_LIMIT_SECONDS)} AS rejects_20m",
-        f"{seconds_between('previous_time', 'trans_date')} AS idle_seconds",
-    )
-    return lookup(on_cards, figures.where("NOT is_copy"), ["card_num", "trans_date"]).select(
+def with_velocity(operations: DataFrame, hot: HotKeys) -> DataFrame:
+    """The operations that have a card, each with trailing figures that include its own second."""
+    counted = operations.where("card_num IS NOT NULL").selectExpr(
         "trans_id",
         "card_num",
         "trans_date",
         "amt",
-        "ops_1h",
-        "success_amt_1h",
-        "rejects_20m",
-        "idle_seconds",
+        "1 AS operations",
+        f"IF({IS_SUCCESS}, amt, 0.00) AS success_amt",
+        f"IF({IS_REJECT}, 1, 0) AS rejects",
     )
+    return hot.apart(counted, "card_num", _velocity_by_card, _velocity_by_second)
 
 
-def probing_chains(operations: DataFrame, limit_seconds: int = PROBING_LIMIT_SECONDS) -> DataFrame:
+def probing_chains(
+    operations: DataFrame, hot: HotKeys, limit_seconds: int = PROBING_LIMIT_SECONDS
+) -> DataFrame:
     """For each success, the refusals with falling amounts that lead up to it within the limit.
 
     A refusal continues a run if the next amount is lower, and the first operation that does not
@@ -74,7 +63,7 @@ def probing_chains(operations: DataFrame, limit_seconds: int = PROBING_LIMIT_SEC
     )
     neighbours = {"before": Neighbour("attempt", -1), "after": Neighbour("attempt", 1)}
     in_runs = (
-        with_neighbours(attempts, "card_num", OPERATION_ORDER, neighbours)
+        with_neighbours(attempts, "card_num", OPERATION_ORDER, neighbours, hot)
         .selectExpr("*", f"({IS_REJECT} AND after.amt < amt) IS TRUE AS continues")
         .where(f"continues OR (before.{IS_REJECT} AND amt < before.amt)")
     )
@@ -101,3 +90,39 @@ def probing_chains(operations: DataFrame, limit_seconds: int = PROBING_LIMIT_SEC
         "first_amt",
         "attempts",
     )
+
+
+def _velocity_by_card(counted: DataFrame) -> DataFrame:
+    earlier = "PARTITION BY card_num ORDER BY second RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    return counted.selectExpr("*", "unix_timestamp(trans_date) AS second").selectExpr(
+        *VELOCITY_SUBJECT,
+        *_trailing_figures(["card_num"]),
+        f"second - max(second) OVER ({earlier}) AS idle_seconds",
+    )
+
+
+def _velocity_by_second(counted: DataFrame) -> DataFrame:
+    """Sum each second first and take a day at a time, so no window outgrows a day's seconds."""
+    moment = ["card_num", "trans_date"]
+    sums = [F.expr(f"sum({name}) AS {name}") for name in ("operations", "success_amt", "rejects")]
+    previous = {"previous_time": Neighbour("trans_date", -1)}
+    seconds = neighbours_by_slot(
+        counted.groupBy(*moment).agg(*sums), "card_num", ["trans_date"], previous, slot_seconds=DAY
+    )
+    figures = with_lookback(seconds, "trans_date", CITY_LIMIT_SECONDS, slot_seconds=DAY).selectExpr(
+        *moment,
+        "is_copy",
+        *_trailing_figures(["card_num", "slot"]),
+        f"{seconds_between('previous_time', 'trans_date')} AS idle_seconds",
+    )
+    own = figures.where("NOT is_copy").drop("is_copy")
+    return lookup(counted.select(*VELOCITY_SUBJECT), own, moment)
+
+
+def _trailing_figures(keys: list[str]) -> list[str]:
+    money = trailing_sum("success_amt", keys, CITY_LIMIT_SECONDS)
+    return [
+        f"{trailing_sum('operations', keys, CITY_LIMIT_SECONDS)} AS ops_1h",
+        f"CAST({money} AS decimal(20,2)) AS success_amt_1h",
+        f"{trailing_sum('rejects', keys, PROBING_LIMIT_SECONDS)} AS rejects_20m",
+    ]

@@ -92,7 +92,7 @@ def expiry_watchlist(
         f"datediff(ends_on, {date_literal(star.today())}) BETWEEN 1 AND {notice_days}"
     )
     use = (
-        with_owner(star.operations(), star.owners())
+        with_owner(star.operations(), star.owners(), star.hot())
         .selectExpr(
             "stack(2, 'passport', client_id, 'contract', account_num) AS (kind, business_key)",
             "trans_date",

@@ -88,9 +88,9 @@ def fraud_card_terminal_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def propagate_fraud_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spread suspicion from cards with probing chains to their terminals and on to other cards."""
-    fact = open_star(spark, data_dir).operations()
-    links = fact.selectExpr("card_num AS card", "terminal").dropna().distinct()
-    seeds = probing_chains(fact).select("card_num").distinct()
+    star = open_star(spark, data_dir)
+    links = star.operations().selectExpr("card_num AS card", "terminal").dropna().distinct()
+    seeds = probing_chains(star.operations(), star.hot()).select("card_num").distinct()
     scores = spread_scores(links, seeds, ("card", "terminal"), RISK_DAMPING, RISK_STEPS)
     return scores.toDF("node_type", "node_id", "score")
 

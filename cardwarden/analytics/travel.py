@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cardwarden.functions.measures import operations
 from cardwarden.operators.joins import lookup
 from cardwarden.operators.medians import twice_median
-from cardwarden.operators.rules import CITY_LIMIT_SECONDS, OPERATION_ORDER, with_card_context
+from cardwarden.operators.rules import CITY_LIMIT_SECONDS, MOVES, OPERATION_ORDER, with_card_context
 from cardwarden.operators.witnesses import witnessed_moments
 from cardwarden.plans.star import open_star
 from cardwarden.storage.scratch import materialize
@@ -40,9 +40,9 @@ def city_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Many fast moves between two cities suggest neighbours that raise false alarms.
     """
-    placed = open_star(spark, data_dir).located().where(IS_PLACED)
+    star = open_star(spark, data_dir)
     moves = materialize(
-        with_card_context(placed, moves=True)
+        with_card_context(star.located().where(IS_PLACED), MOVES, star.hot())
         .where("move_seconds IS NOT NULL")
         .selectExpr("previous_city AS from_city", "terminal_city AS to_city", "card_num", "move_seconds")
     )

@@ -1,4 +1,4 @@
-"""Every job by name. Each takes a session and a data folder, and returns a DataFrame."""
+"""Every job and stream by name. A job takes a session and a folder, and returns a DataFrame."""
 
 from cardwarden.analytics.activity import card_velocity, probing_chain_details
 from cardwarden.analytics.clients import (
@@ -65,7 +65,6 @@ from cardwarden.plans.detection import (
     enrich_transactions,
 )
 from cardwarden.plans.ingest import (
-    inbox_pending_batches,
     ingest_blacklist_workbooks,
     ingest_terminal_workbooks,
     ingest_transaction_files,
@@ -83,6 +82,7 @@ from cardwarden.plans.loads import (
     scd2_late_snapshot,
     scd2_terminals,
 )
+from cardwarden.plans.offices import inbox_archive_plan, inbox_fraud_report, inbox_pending_batches
 from cardwarden.plans.report import build_fraud_report
 from cardwarden.plans.staging import (
     quarantine_transactions,
@@ -99,16 +99,20 @@ from cardwarden.quality.deliveries import (
 from cardwarden.quality.duplicates import duplicate_client_pairs
 from cardwarden.quality.facts import conflicting_resends, late_arrival_profile, orphan_references
 from cardwarden.streaming.alerts import (
+    BURST_STREAM,
+    CITY_STREAM,
+    PROBING_STREAM,
+    REPORT_STREAM,
     stream_amount_probing,
     stream_city_fraud,
     stream_fraud_report,
     stream_terminal_reject_bursts,
 )
-from cardwarden.streaming.blacklist import stream_blacklist_hits
-from cardwarden.streaming.facts import stream_transaction_fact
-from cardwarden.streaming.inbox import stream_inbox_files
-from cardwarden.streaming.sessions import stream_card_sessions
-from cardwarden.streaming.snapshots import stream_terminal_history
+from cardwarden.streaming.blacklist import BLACKLIST_STREAM, stream_blacklist_hits
+from cardwarden.streaming.facts import FACT_STREAM, stream_transaction_fact
+from cardwarden.streaming.inbox import INBOX_STREAM, stream_inbox_files
+from cardwarden.streaming.sessions import SESSION_STREAM, stream_card_sessions
+from cardwarden.streaming.snapshots import TERMINAL_STREAM, stream_terminal_history
 
 _JOBS = (
     # Loads, rules and the report.
@@ -123,6 +127,8 @@ _JOBS = (
     detect_city_fraud,
     detect_amount_probing,
     inbox_pending_batches,
+    inbox_fraud_report,
+    inbox_archive_plan,
     ingest_transaction_files,
     ingest_terminal_workbooks,
     ingest_blacklist_workbooks,
@@ -207,3 +213,15 @@ _JOBS = (
 )
 
 JOBS = {job.__name__: job for job in _JOBS}
+
+STREAMS = {
+    "fact": FACT_STREAM,
+    "report": REPORT_STREAM,
+    "probing": PROBING_STREAM,
+    "city": CITY_STREAM,
+    "bursts": BURST_STREAM,
+    "blacklist": BLACKLIST_STREAM,
+    "sessions": SESSION_STREAM,
+    "terminals": TERMINAL_STREAM,
+    "inbox": INBOX_STREAM,
+}

@@ -6,12 +6,13 @@ from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwarden.functions.measures import IS_REJECT
-from cardwarden.functions.times import midnight
+from cardwarden.functions.measures import IS_REJECT, operations
+from cardwarden.functions.times import midnight, seconds_between
 from cardwarden.learning.labels import final_verdicts
 from cardwarden.learning.models import DEFAULT_CUTOFF, save_and_reload
 from cardwarden.operators.rules import ALL_RULES
@@ -21,23 +22,23 @@ from cardwarden.sources.feeds import Feeds
 from cardwarden.storage.scratch import materialize
 
 # Each feature is known at the time of the operation. A null counts as 0.
-FEATURES = (
-    *(rule.flag for rule in ALL_RULES),
-    "log1p(abs(amt))",
-    "pow(log1p(abs(amt)), 2)",
-    IS_REJECT,
-    "oper_type = 'WITHDRAW'",
-    "oper_type = 'DEPOSIT'",
-    "oper_type = 'REFUND'",
-    "terminal_type = 'ATM'",
-    "terminal_type = 'WEB'",
-    "terminal_city IS NULL",
-    "client_id IS NULL",
-    "hour(trans_date) < 6",
-    "move_seconds IS NOT NULL",
-    "attempt_1.refused_amt IS NOT NULL",
-    "log1p(unix_timestamp(trans_date) - unix_timestamp(attempt_1.trans_date))",
-)
+FEATURES = {
+    **{rule.flag: rule.flag for rule in ALL_RULES},
+    "log_amount": "log1p(abs(amt))",
+    "log_amount_squared": "pow(log1p(abs(amt)), 2)",
+    "refused": IS_REJECT,
+    "withdrawal": "oper_type = 'WITHDRAW'",
+    "deposit": "oper_type = 'DEPOSIT'",
+    "refund": "oper_type = 'REFUND'",
+    "at_cash_machine": "terminal_type = 'ATM'",
+    "online": "terminal_type = 'WEB'",
+    "city_unknown": "terminal_city IS NULL",
+    "owner_unknown": "client_id IS NULL",
+    "at_night": "hour(trans_date) < 6",
+    "in_another_city": "move_seconds IS NOT NULL",
+    "after_refusal": "attempt_1.refused_amt IS NOT NULL",
+    "log_idle_time": f"log1p({seconds_between('attempt_1.trans_date', 'trans_date')})",
+}
 REGULARISATION = 0.01
 MAX_ITERATIONS = 25
 SCORE_DECIMALS = 8
@@ -52,10 +53,10 @@ def fraud_classifier(
     """
     flagged = open_star(spark, data_dir).flagged(ALL_RULES)
     labels = final_verdicts(Feeds(spark, data_dir).read(FRAUD_REVIEWS))
-    examples = materialize(feature_rows(flagged).join(labels, "trans_id", "left"))
-    examples = examples.withColumn("features", array_to_vector(F.col("features")))
-    training = examples.where(f"trans_date < {midnight(cutoff)} AND label IS NOT NULL")
-    later = examples.where(f"trans_date >= {midnight(cutoff)}")
+    is_later = f"trans_date >= {midnight(cutoff)}"
+    labelled = feature_rows(flagged).join(labels, "trans_id", "left")
+    examples = materialize(labelled.where(f"{is_later} OR label IS NOT NULL"))
+    training, later = materialize(examples.where(f"NOT ({is_later})")), examples.where(is_later)
 
     (fraud_share,) = training.selectExpr("coalesce(avg(label), 0D)").first()
     if fraud_share in (0, 1):
@@ -66,17 +67,21 @@ def fraud_classifier(
 
 
 def feature_rows(flagged: DataFrame) -> DataFrame:
-    """The ``features`` of each id with exactly one operation; verdicts on others are ambiguous."""
-    identified = flagged.where("trans_id IS NOT NULL").groupBy("trans_id")
-    values = ", ".join(f"coalesce(double(max({feature})), 0D)" for feature in FEATURES)
-    ids = identified.agg(
-        F.expr("count(*) AS operations"),
-        F.expr("max(trans_date) AS trans_date"),
-        F.expr(f"array({values}) AS features"),
+    """The features of each id with exactly one operation; verdicts on others are ambiguous."""
+    values = flagged.where("trans_id IS NOT NULL").selectExpr(
+        "trans_id",
+        "trans_date",
+        *[f"coalesce(float({sql}), 0F) AS {name}" for name, sql in FEATURES.items()],
+    )
+    ids = values.groupBy("trans_id").agg(
+        operations(), *[F.expr(f"max({name}) AS {name}") for name in ("trans_date", *FEATURES)]
     )
     return ids.where("operations = 1").drop("operations")
 
 
 def train(examples: DataFrame) -> PipelineModel:
-    regression = LogisticRegression(regParam=REGULARISATION, maxIter=MAX_ITERATIONS, tol=1e-4)
-    return Pipeline(stages=[regression]).fit(examples)
+    stages = [
+        VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
+        LogisticRegression(regParam=REGULARISATION, maxIter=MAX_ITERATIONS, tol=1e-4),
+    ]
+    return Pipeline(stages=stages).fit(examples)

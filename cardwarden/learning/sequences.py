@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cardwarden.functions.times import seconds_between
 from cardwarden.operators.rules import OPERATION_ORDER
 from cardwarden.operators.sequences import Neighbour, with_neighbours
+from cardwarden.operators.skew import HotKeys
 from cardwarden.plans.star import open_star
 from cardwarden.schemas import Table
 from cardwarden.storage.scratch import materialize
@@ -43,20 +44,21 @@ def unusual_sequence_scores(
     ``score`` is the surprise in bits, and ``score_rank`` is 1 for the most unusual operations.
     ``context`` and ``step`` say in words what was scored.
     """
-    steps = materialize(card_steps(open_star(spark, data_dir).located()))
+    star = open_star(spark, data_dir)
+    steps = materialize(card_steps(star.located(), star.hot()))
     with Warehouse(spark, warehouse_dir).load() as load:
         load.replace(SEQUENCE_MODEL, fit_transitions(steps))
     scored = steps.join(load.read(SEQUENCE_MODEL), ["context", "step"])
     return scored.select(*steps.columns, "score", "score_rank")
 
 
-def card_steps(located: DataFrame) -> DataFrame:
+def card_steps(located: DataFrame, hot: HotKeys) -> DataFrame:
     """Each operation that has a card, with its ``context`` and ``step``."""
     actions = located.where("card_num IS NOT NULL").selectExpr(
         "*", f"struct({ACTION} AS action, trans_date, terminal_city) AS event"
     )
     previous = {"previous": Neighbour("event", -1)}
-    linked = with_neighbours(actions, "card_num", OPERATION_ORDER, previous).selectExpr(
+    linked = with_neighbours(actions, "card_num", OPERATION_ORDER, previous, hot).selectExpr(
         "*", f"{seconds_between('previous.trans_date', 'trans_date')} AS gap"
     )
     return linked.selectExpr(

@@ -50,10 +50,10 @@ def report_append_as_written(
 ) -> DataFrame:
     """Append each day's findings of the intended rules with the older duplicate test."""
     feeds, warehouse = Feeds(spark, data_dir), Warehouse(spark, warehouse_dir)
-    star = open_stored_star(spark, data_dir)
+    loaded = open_stored_star(spark, data_dir).version
     for day in pending_days(feeds, warehouse.latest().loaded_dates(FRAUD_REPORT)):
         with warehouse.load() as load:
-            append_findings_as_written(load, EarlierStar(star, day).findings(ALL_RULES), day)
+            append_findings_as_written(load, EarlierStar(loaded, day).findings(ALL_RULES), day)
     return warehouse.read(FRAUD_REPORT)
 
 

@@ -15,9 +15,10 @@ from cardwarden.functions.people import PERSON
 from cardwarden.functions.times import date_literal, seconds_between
 from cardwarden.operators.enrichment import with_listing
 from cardwarden.operators.history import live_now
-from cardwarden.operators.joins import lookup, union_all, with_children
+from cardwarden.operators.joins import join_operations, lookup, union_all, with_childless
 from cardwarden.operators.rules import (
     ALL_RULES,
+    ATTEMPTS,
     FINDING_COLUMNS,
     PROBING_LIMIT_SECONDS,
     with_card_context,
@@ -38,7 +39,7 @@ def passport_findings(star: Star, clients: DataFrame) -> DataFrame:
     )
     their_accounts = lookup(accounts.select("account_num", "client"), suspects, "client", "inner")
     their_cards = lookup(_card_links(cards), their_accounts, "account_num", "inner")
-    found = lookup(star.operations(), their_cards, "card_num", "inner")
+    found = join_operations(star.operations(), their_cards, "card_num", star.hot())
     return found.selectExpr(*FINDING_COLUMNS, "'1' AS event_type")
 
 
@@ -51,8 +52,11 @@ def account_findings(star: Star, clients: DataFrame) -> DataFrame:
     ended = accounts.where(f"valid_to <= {date_literal(star.today())}")
     people = clients.selectExpr("client_id AS client", *PERSON)
     owned = lookup(ended.select("account_num", "client"), people, "client", "inner")
-    their_cards = with_children(owned, _card_links(cards), "account_num")
-    found = with_children(their_cards, star.operations(), "card_num")
+    links, operations = _card_links(cards), star.operations()
+    held = lookup(links, owned, "account_num", "inner")
+    their_cards = with_childless(held, owned, links, "account_num")
+    used = join_operations(operations, held, "card_num", star.hot())
+    found = with_childless(used, their_cards, operations, "card_num")
     return found.selectExpr(*FINDING_COLUMNS, "'2' AS event_type")
 
 
@@ -68,21 +72,33 @@ def city_findings(star: Star) -> DataFrame:
         F.expr("min(terminal_city) AS lowest_city"),
         F.expr("max(terminal_city) AS highest_city"),
     )
-    uses = lookup(star.operations().where("card_num IS NOT NULL"), terminals, "terminal", "inner")
-    moments = uses.groupBy("card_num", "trans_date").agg(
-        F.expr("min(lowest_city) AS lowest_city"),
-        F.expr("max(highest_city) AS highest_city"),
-        F.expr("array_repeat(trans_date, int(least(sum(versions), 2))) AS earliest"),
+    on_cards = star.operations().where("card_num IS NOT NULL")
+    # Spark applies a limit on a row number before the shuffle too, so a busy card stays cheap.
+    early_uses = (
+        join_operations(on_cards, terminals, "terminal", star.hot())
+        .selectExpr(
+            "*",
+            """row_number() OVER (PARTITION BY card_num, lowest_city, highest_city
+                ORDER BY trans_date) AS visit""",
+        )
+        .where("visit <= 2")
+    )
+    times = "flatten(collect_list(array_repeat(trans_date, int(least(versions, 2)))))"
+    travellers = (
+        early_uses.groupBy("card_num")
+        .agg(
+            F.expr("min(lowest_city) <> max(highest_city) AS travelled"),
+            F.expr(f"get(sort_array({times}), 1) AS event_dt"),
+        )
+        .where("travelled")
     )
-    days = _merge_sightings(moments, "card_num", "to_date(trans_date)")
-    travellers = _merge_sightings(days, "card_num").where("lowest_city <> highest_city")
     holders = (
         _card_paths(star, "inner")
         .groupBy("card_num")
         .agg(F.expr("max(struct(passport, fio, phone)) AS person"))
     )
     return travellers.join(holders, "card_num").selectExpr(
-        "card_num", "earliest[1] AS event_dt", "person.*", "'3' AS event_type"
+        "card_num", "event_dt", "person.*", "'3' AS event_type"
     )
 
 
@@ -92,7 +108,7 @@ def probing_findings(star: Star) -> DataFrame:
     The chain compares each 0 or 1 outcome with the next amount, so it does not test that amounts
     fall. Operations without a card form one sequence.
     """
-    context = with_card_context(star.operations(), attempts=True)
+    context = with_card_context(star.operations(), ATTEMPTS, star.hot())
     chains = context.where(
         f"""{IS_SUCCESS}
         AND int(int(amt < attempt_3.refused_amt) < attempt_2.refused_amt) < attempt_1.refused_amt
@@ -168,15 +184,3 @@ def _card_paths(star: Star, how: str) -> DataFrame:
     cards, accounts, clients = star.histories(MASTER_DIMENSIONS)
     links = lookup(_card_links(cards), accounts.select("account_num", "client"), "account_num", how)
     return lookup(links, clients.selectExpr("client_id AS client", *PERSON), "client", how)
-
-
-def _merge_sightings(sightings: DataFrame, *keys: str) -> DataFrame:
-    """The range of cities and the two earliest times per group.
-
-    Merging seconds into days and then days into cards bounds each list by the calendar.
-    """
-    return sightings.groupBy(*map(F.expr, keys)).agg(
-        F.expr("min(lowest_city) AS lowest_city"),
-        F.expr("max(highest_city) AS highest_city"),
-        F.expr("slice(sort_array(flatten(collect_list(earliest))), 1, 2) AS earliest"),
-    )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cardwarden.functions.times import DAY, midnight
 from cardwarden.operators.history import live_at
 from cardwarden.operators.joins import lookup
-from cardwarden.operators.sequences import Neighbour, with_neighbours
+from cardwarden.operators.sequences import Neighbour, neighbours_by_slot
 from cardwarden.operators.staging import one_row_per_key
 from cardwarden.schemas import CARDS, LEGACY_CARD_HISTORY, OPEN_END, Table
 from cardwarden.session import side_by_side
@@ -134,7 +134,7 @@ def repaired_history(history: DataFrame) -> DataFrame:
 
     The older loader's ends can be trusted and its starts cannot.
     """
-    ordered = with_neighbours(
+    ordered = neighbours_by_slot(
         _kept_versions(history),
         "card_num",
         ["effective_to"],

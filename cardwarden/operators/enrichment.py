@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cardwarden.functions.people import PERSON
 from cardwarden.operators.joins import as_of, follow_versions, lookup
+from cardwarden.operators.skew import HotKeys
 
 
 def card_owners(cards: DataFrame, accounts: DataFrame, clients: DataFrame) -> DataFrame:
@@ -57,12 +58,12 @@ def with_listing(people: DataFrame, blacklist: DataFrame) -> DataFrame:
     return lookup(people, listed_passports(blacklist), "passport")
 
 
-def with_owner(operations: DataFrame, owners: DataFrame) -> DataFrame:
+def with_owner(operations: DataFrame, owners: DataFrame, hot: HotKeys) -> DataFrame:
     """Add the columns of ``card_owners`` that held at the time of each operation."""
-    return as_of(operations, owners, "card_num", "trans_date")
+    return as_of(operations, owners, "card_num", hot)
 
 
-def with_terminal(operations: DataFrame, terminals: DataFrame) -> DataFrame:
+def with_terminal(operations: DataFrame, terminals: DataFrame, hot: HotKeys) -> DataFrame:
     """Add the type and city that the terminal had at the time of each operation."""
     live = terminals.where("deleted_flg = 0").selectExpr(
         "terminal_id AS terminal",
@@ -71,4 +72,4 @@ def with_terminal(operations: DataFrame, terminals: DataFrame) -> DataFrame:
         "effective_from",
         "effective_to",
     )
-    return as_of(operations, live, "terminal", "trans_date")
+    return as_of(operations, live, "terminal", hot)

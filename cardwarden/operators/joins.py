@@ -8,42 +8,84 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardwarden.operators.skew import HotKeys
+
+SALTS = 256
+SALT_COLUMNS = ("trans_id", "trans_date", "amt")
+
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: str | list[str] | Column, how: str = "left"
+    rows: DataFrame, table: DataFrame, keys: str | list[str], how: str = "left"
 ) -> DataFrame:
     """Join rows that may have hot keys to a table with few rows per key.
 
-    Spark broadcasts the table if it measures small. Otherwise adaptive execution splits the hot
-    keys' partitions over many tasks, but only where both sides have a shuffle of their own. A
-    table that was just grouped by the join key has none, so it is rebalanced first.
+    Spark broadcasts the table if it measures small. Otherwise adaptive execution splits the
+    partitions of the hot keys over many tasks.
     """
-    return rows.join(table.hint("rebalance"), on, how)
+    first_key = keys if isinstance(keys, str) else keys[0]
+    return rows.join(shuffled_afresh(table, first_key), keys, how)
 
 
-def with_children(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
-    """A left join in which one parent may have a large share of the children.
+def shuffled_afresh(rows: DataFrame, key: str) -> DataFrame:
+    """The same rows, but a join or grouping by ``key`` will not reuse their partitioning.
 
-    Adaptive execution cannot split the optional side of an outer join, so this is an inner join
-    plus the childless parents.
+    Adaptive execution splits a hot key only in a join whose shuffles serve that join alone, so not
+    if one side was just grouped by the key, or if the result is grouped by it next. Passing the key
+    through a generator makes it a new column to the planner, and costs nothing in a broadcast.
+    """
+    return rows.withColumn(key, F.expr(f"explode(array({key}))"))
+
+
+def with_childless(pairs: DataFrame, parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
+    """Turn ``pairs``, the inner join of parents and children, into their left join.
+
+    One parent may have a large share of the children, and Spark can split a hot key in an inner
+    join but not on the optional side of an outer one.
     """
     childless = parents.join(children.select(key).distinct(), key, "left_anti")
-    return lookup(children, parents, key, "inner").unionByName(childless, allowMissingColumns=True)
+    return pairs.unionByName(childless, allowMissingColumns=True)
+
 
+def salted(
+    operations: DataFrame, table: DataFrame, key: str, hot: HotKeys
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a join with a ``_salt`` that spreads each hot key over many tasks.
 
-def as_of(rows: DataFrame, versions: DataFrame, key: str, time: str) -> DataFrame:
-    """Give each row the columns of the version of its key that is in force at its time.
+    An operation's salt is a hash of its values, so a task that runs again sends it the same way.
+    The table's rows for a hot key are repeated for every salt.
+    """
+    if not hot.any_in(key):
+        return operations.selectExpr("*", "0 AS _salt"), table.selectExpr("*", "0 AS _salt")
+    salts = F.when(hot.is_hot(key), SALTS).otherwise(1)
+    return (
+        operations.withColumn("_salt", F.pmod(F.hash(*SALT_COLUMNS), salts)),
+        table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))),
+    )
+
+
+def join_operations(operations: DataFrame, table: DataFrame, key: str, hot: HotKeys) -> DataFrame:
+    """The inner join of operations and a table with few rows per key, with hot keys salted."""
+    return lookup(*salted(operations, table, key, hot), [key, "_salt"], "inner").drop("_salt")
+
+
+def as_of(operations: DataFrame, versions: DataFrame, key: str, hot: HotKeys) -> DataFrame:
+    """Give each operation the columns of the version of its key that is in force at its time.
 
     The periods ``effective_from`` to ``effective_to`` include both ends and must not overlap
-    within a key. Rows without such a version stay, with nulls.
+    within a key. Operations without such a version stay, with nulls.
     """
-    in_force = F.expr(f"{key} = _key AND {time} >= effective_from AND {time} <= effective_to")
-    joined = lookup(rows, versions.withColumnRenamed(key, "_key"), in_force)
-    return joined.drop("_key", "effective_from", "effective_to")
+    operations, versions = salted(operations, shuffled_afresh(versions, key), key, hot)
+    in_force = F.expr(
+        f"""{key} = _key AND _salt = _key_salt
+        AND trans_date >= effective_from AND trans_date <= effective_to"""
+    )
+    keyed = versions.withColumnsRenamed({key: "_key", "_salt": "_key_salt"})
+    joined = operations.join(keyed, in_force, "left")
+    return joined.drop("_key", "_salt", "_key_salt", "effective_from", "effective_to")
 
 
 def follow_versions(periods: DataFrame, versions: DataFrame, link: str, key: str) -> DataFrame:
@@ -60,4 +102,5 @@ def follow_versions(periods: DataFrame, versions: DataFrame, link: str, key: str
         "effective_from": F.expr("greatest(effective_from, _from)"),
         "effective_to": F.expr("least(effective_to, _to)"),
     }
-    return lookup(periods, linked, overlap).withColumns(shared_period).drop("_key", "_from", "_to")
+    joined = periods.join(shuffled_afresh(linked, "_key"), overlap, "left")
+    return joined.withColumns(shared_period).drop("_key", "_from", "_to")

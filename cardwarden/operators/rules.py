@@ -11,15 +11,22 @@ owner; a probing chain is reported without one too.
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from cardwarden.functions.measures import IS_REJECT, IS_SUCCESS
 from cardwarden.functions.times import seconds_between
 from cardwarden.operators.enrichment import with_owner
-from cardwarden.operators.sequences import Neighbour, with_neighbours
+from cardwarden.operators.sequences import (
+    Neighbour,
+    neighbours_by_key,
+    neighbours_by_slot,
+    with_neighbours,
+)
+from cardwarden.operators.skew import HotKeys
 
 CITY_LIMIT_SECONDS = 3600
 PROBING_LIMIT_SECONDS = 1200
@@ -58,53 +65,75 @@ PROBING = probing_rule(PROBING_LIMIT_SECONDS)
 ALL_RULES = (PASSPORT, ACCOUNT, CITY, PROBING)
 
 
-def with_card_context(
-    operations: DataFrame, *, moves: bool = False, attempts: bool = False
-) -> DataFrame:
-    """Add what came before each operation on its card. Both kinds share the same two windows.
-
-    ``moves`` needs ``terminal_city`` and skips operations without one. It adds ``previous_city``
-    and, if that is another city, ``move_seconds``.
+@dataclass(frozen=True)
+class Lookback:
+    """What a rule needs to know about a card's earlier operations.
 
-    ``attempts`` adds the three operations before as ``attempt_1`` (the nearest) to ``attempt_3``
-    and, if the operation ends a falling chain of refusals, the chain's ``probing_seconds``.
+    ``value`` is the SQL for what each operation passes on, under the name that ``neighbours``
+    use; ``measures`` are the SQL columns worked out from the neighbours.
     """
-    values, neighbours, derived = {}, {}, []
-    if moves:
-        values["visit"] = "IF(terminal_city IS NULL, NULL, struct(terminal_city, trans_date))"
-        neighbours["last_visit"] = Neighbour("visit", -1)
-        gap = seconds_between("last_visit.trans_date", "trans_date")
-        derived += [
-            "last_visit.terminal_city AS previous_city",
-            f"""IF(card_num IS NOT NULL AND last_visit.terminal_city <> terminal_city, {gap}, NULL)
-                AS move_seconds""",
-        ]
-    if attempts:
-        values["attempt"] = f"struct(IF({IS_REJECT}, amt, NULL) AS refused_amt, trans_date)"
-        neighbours |= {f"attempt_{n}": Neighbour("attempt", -n) for n in (1, 2, 3)}
-        derived.append(
-            f"""IF(card_num IS NOT NULL AND {IS_SUCCESS}
-                AND amt < attempt_1.refused_amt
-                AND attempt_1.refused_amt < attempt_2.refused_amt
-                AND attempt_2.refused_amt < attempt_3.refused_amt,
-                {seconds_between("attempt_3.trans_date", "trans_date")}, NULL) AS probing_seconds"""
-        )
-    if not neighbours:
-        return operations
-    prepared = operations.selectExpr("*", *[f"{sql} AS {name}" for name, sql in values.items()])
-    context = with_neighbours(prepared, "card_num", OPERATION_ORDER, neighbours)
-    return context.selectExpr(*operations.columns, *neighbours, *derived)
-
-
-def flag_operations(operations: DataFrame, owners: DataFrame, rules: Collection[Rule]) -> DataFrame:
+
+    value: str
+    neighbours: Mapping[str, Neighbour]
+    measures: tuple[str, ...]
+
+
+# Adds ``previous_city`` and, if that is another city, ``move_seconds``. It needs ``terminal_city``
+# and skips the operations without one.
+MOVES = Lookback(
+    "IF(terminal_city IS NULL, NULL, struct(terminal_city, trans_date)) AS visit",
+    {"last_visit": Neighbour("visit", -1)},
+    (
+        "last_visit.terminal_city AS previous_city",
+        f"""IF(card_num IS NOT NULL AND last_visit.terminal_city <> terminal_city,
+            {seconds_between("last_visit.trans_date", "trans_date")}, NULL) AS move_seconds""",
+    ),
+)
+
+# Adds the three operations before as ``attempt_1`` (the nearest) to ``attempt_3`` and, if they are
+# refusals with falling amounts that end in this success, the chain's ``probing_seconds``.
+ATTEMPTS = Lookback(
+    f"struct(IF({IS_REJECT}, amt, NULL) AS refused_amt, trans_date) AS attempt",
+    {f"attempt_{n}": Neighbour("attempt", -n) for n in (1, 2, 3)},
+    (
+        f"""IF(card_num IS NOT NULL AND {IS_SUCCESS}
+            AND amt < attempt_1.refused_amt
+            AND attempt_1.refused_amt < attempt_2.refused_amt
+            AND attempt_2.refused_amt < attempt_3.refused_amt,
+            {seconds_between("attempt_3.trans_date", "trans_date")}, NULL) AS probing_seconds""",
+    ),
+)
+LOOKBACKS = {CITY: MOVES, PROBING: ATTEMPTS}
+
+
+def with_card_context(operations: DataFrame, lookback: Lookback, hot: HotKeys) -> DataFrame:
+    """Add what came before each operation on its card."""
+    return _look_back(operations, [lookback], partial(with_neighbours, hot=hot))
+
+
+def flag_operations(
+    operations: DataFrame, owners: DataFrame, rules: Collection[Rule], hot: HotKeys
+) -> DataFrame:
     """Every operation with its owner and, per rule, a flag that is true where the rule is broken.
 
     Elsewhere a flag is false or null. The city rule needs ``terminal_city`` on the operations,
-    and the passport rule needs ``listed_from`` on the owners.
+    and the passport rule needs ``listed_from`` on the owners. For ordinary cards, one shuffle by
+    card serves the windows of both sequence rules and the join with the owners.
     """
-    context = with_card_context(operations, moves=CITY in rules, attempts=PROBING in rules)
-    flags = [f"{rule.condition} AS {rule.flag}" for rule in rules]
-    return with_owner(context, owners).selectExpr("*", *flags)
+    lookbacks = [LOOKBACKS[rule] for rule in rules if rule in LOOKBACKS]
+
+    def ordinary_cards(rows: DataFrame) -> DataFrame:
+        return with_owner(_look_back(rows, lookbacks, neighbours_by_key), owners, HotKeys())
+
+    def hot_cards(rows: DataFrame) -> DataFrame:
+        their_owners = owners.where(hot.is_hot("card_num"))
+        return with_owner(_look_back(rows, lookbacks, neighbours_by_slot), their_owners, hot)
+
+    if lookbacks:
+        owned = hot.apart(operations, "card_num", ordinary_cards, hot_cards)
+    else:
+        owned = with_owner(operations, owners, hot)
+    return owned.selectExpr("*", *[f"{rule.condition} AS {rule.flag}" for rule in rules])
 
 
 def any_flag(rules: Collection[Rule]) -> str:
@@ -122,3 +151,12 @@ def findings(flagged: DataFrame, rules: Collection[Rule]) -> DataFrame:
     """One row per operation and rule that it breaks."""
     event_type = f"explode({broken_rules(rules)}) AS event_type"
     return flagged.where(any_flag(rules)).selectExpr(*FINDING_COLUMNS, event_type)
+
+
+def _look_back(
+    operations: DataFrame, lookbacks: Collection[Lookback], find_neighbours: Callable[..., DataFrame]
+) -> DataFrame:
+    neighbours = {name: each for lookback in lookbacks for name, each in lookback.neighbours.items()}
+    prepared = operations.selectExpr("*", *[lookback.value for lookback in lookbacks])
+    context = find_neighbours(prepared, "card_num", OPERATION_ORDER, neighbours)
+    return context.selectExpr("*", *[sql for lookback in lookbacks for sql in lookback.measures])

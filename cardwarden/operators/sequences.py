@@ -7,12 +7,14 @@ task. These operators cut the clock into slots instead, and join the slots up ex
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwarden.functions.times import seconds_between, time_slot
+from cardwarden.operators.skew import HotKeys
 
 SLOT_SECONDS = 300
 
@@ -23,45 +25,67 @@ class Neighbour(NamedTuple):
     column: str
     offset: int
 
+    def sql(self, window: str) -> str:
+        shift = f"{'lead' if self.offset > 0 else 'lag'}({self.column}, {abs(self.offset)})"
+        return f"IF({self.column} IS NULL, NULL, {shift} IGNORE NULLS {window})"
+
 
 def with_neighbours(
     rows: DataFrame,
     key: str,
     order: Sequence[str],
     neighbours: Mapping[str, Neighbour],
-    slot_seconds: int = SLOT_SECONDS,
+    hot: HotKeys,
 ) -> DataFrame:
     """Add ``lag`` and ``lead`` values per key, at any distance in time. ``order[0]`` is a time.
 
     A row whose ``column`` is null takes no part in that column's sequence: it is skipped over,
-    and gets null itself.
+    and gets null itself. Ordinary keys take one window; hot keys are cut into time slots.
+    """
+    sequence = {"key": key, "order": order, "neighbours": neighbours}
+    return hot.apart(
+        rows, key, partial(neighbours_by_key, **sequence), partial(neighbours_by_slot, **sequence)
+    )
+
+
+def neighbours_by_key(
+    rows: DataFrame, key: str, order: Sequence[str], neighbours: Mapping[str, Neighbour]
+) -> DataFrame:
+    """``with_neighbours`` for keys that are known to fit a task."""
+    window = f"OVER (PARTITION BY {key} ORDER BY {', '.join(order)})"
+    return rows.selectExpr("*", *[f"{each.sql(window)} AS {name}" for name, each in neighbours.items()])
+
+
+def neighbours_by_slot(
+    rows: DataFrame,
+    key: str,
+    order: Sequence[str],
+    neighbours: Mapping[str, Neighbour],
+    slot_seconds: int = SLOT_SECONDS,
+) -> DataFrame:
+    """``with_neighbours`` for keys of any size.
 
     A first window runs within each time slot of a key. It answers for all rows but the few at the
     edges of the slot, and what those lack lies at the edges of other slots. A second window over
     the edge rows completes them, and its size is bounded by the clock, not by the key's volume.
     """
     window = f"OVER (PARTITION BY {key}, _slot ORDER BY {', '.join(order)})"
-
-    def shifted(column: str, offset: int) -> str:
-        call = f"{'lead' if offset > 0 else 'lag'}({column}, {abs(offset)}) IGNORE NULLS {window}"
-        return f"IF({column} IS NULL, NULL, {call})"
-
     reach: dict[str, int] = {}
     for column, offset in neighbours.values():
         reach[column] = max(abs(offset), reach.get(column, 0))
     at_edge = " OR ".join(
-        f"({column} IS NOT NULL AND {shifted(column, offset)} IS NULL)"
+        f"({column} IS NOT NULL AND {Neighbour(column, offset).sql(window)} IS NULL)"
         for column, rows_away in reach.items()
         for offset in (-rows_away, rows_away)
     )
     within_slots = rows.selectExpr("*", f"{time_slot(order[0], slot_seconds)} AS _slot").selectExpr(
         *rows.columns,
-        *[f"{shifted(*neighbour)} AS {name}" for name, neighbour in neighbours.items()],
+        *[f"{each.sql(window)} AS {name}" for name, each in neighbours.items()],
         f"IF({at_edge}, NULL, _slot) AS _slot",
     )
     return within_slots.selectExpr(
         *rows.columns,
-        *[f"coalesce({name}, {shifted(*other)}) AS {name}" for name, other in neighbours.items()],
+        *[f"coalesce({name}, {each.sql(window)}) AS {name}" for name, each in neighbours.items()],
     )
 
 
@@ -80,12 +104,12 @@ def with_lookback(rows: DataFrame, time: str, lookback: int, slot_seconds: int)
 
 
 def trailing_sum(value: str, keys: Sequence[str], seconds: int) -> str:
-    """SQL for the sum over the last ``seconds``, both ends included, after ``with_lookback``.
+    """SQL for the sum over the last ``seconds``, both ends included, by the column ``second``.
 
     It is the difference of two running sums, which takes one pass however full the span is; a
     sliding frame would add up the whole span again for every row.
     """
-    frame = f"PARTITION BY {', '.join(keys)}, slot ORDER BY second RANGE BETWEEN UNBOUNDED PRECEDING"
+    frame = f"PARTITION BY {', '.join(keys)} ORDER BY second RANGE BETWEEN UNBOUNDED PRECEDING"
     through_now = f"sum({value}) OVER ({frame} AND CURRENT ROW)"
     before_span = f"sum({value}) OVER ({frame} AND {seconds + 1} PRECEDING)"
     return f"({through_now} - coalesce({before_span}, 0))"

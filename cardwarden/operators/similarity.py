@@ -29,9 +29,12 @@ def near_texts(texts: DataFrame, group: str, text: str) -> DataFrame:
         for (first, second), in_first, in_second in product(block_pairs, (-1, 0, 1), (-1, 0, 1))
         if in_first + in_second >= 0
     }
+    # Signatures outnumber texts manyfold, which the planner's size estimates do not show. So the
+    # texts are spread out first, and the join is kept from broadcasting.
+    texts = texts.repartition(texts.sparkSession.sparkContext.defaultParallelism, text, group)
     shorter = _signatures(texts, group, text, unchanged).withColumnRenamed(text, "text_a")
     longer = _signatures(texts, group, text, edited).withColumnRenamed(text, "text_b")
-    candidates = shorter.join(longer.hint("shuffle_hash"), [group, "signature"]).where(
+    candidates = shorter.join(longer.hint("merge"), [group, "signature"]).where(
         "length(text_a) < length(text_b) OR text_a < text_b"
     )
     measured = candidates.selectExpr(

@@ -38,7 +38,7 @@ def _witnesses(seconds: int) -> str:
     """By inclusion and exclusion: all, less the same card, less the same city, plus both."""
 
     def sharing(*columns: str) -> str:
-        return trailing_sum("count", ["client_id", *columns], seconds)
+        return trailing_sum("count", ["client_id", "slot", *columns], seconds)
 
     card, city = "card_num", "terminal_city"
     return f"{sharing()} - {sharing(card)} - {sharing(city)} + {sharing(card, city)}"

@@ -72,7 +72,7 @@ def run_pending_days(warehouse: Warehouse, feeds: Feeds, gate: Gate | None = Non
     return days
 
 
-def run_business_date(warehouse: Warehouse, feeds: Feeds, business_date: str) -> None:
+def run_business_date(warehouse: Warehouse, feeds: Feeds, business_date: str) -> date:
     """Run the deliveries of one date, typed ``ddMMyyyy``, ``dd.MM.yyyy`` or ``dd/MM/yyyy``.
 
     An impossible date raises ``ValueError`` and a missing feed ``MissingFeedError``, both before
@@ -83,6 +83,7 @@ def run_business_date(warehouse: Warehouse, feeds: Feeds, business_date: str) ->
     if missing := missing_feeds(feeds, day):
         raise MissingFeedError(f"no delivery of {', '.join(missing)} for {day}")
     _run(warehouse, feeds, [day], day)
+    return day
 
 
 def backfill(warehouse: Warehouse, feeds: Feeds) -> None:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from cardwarden.operators import staging
 from cardwarden.schemas import (
     BLACKLIST_FEED,
+    BY_DELIVERY,
     FACT_BLACKLIST,
     INBOX_FILES,
     OPERATION_FIELDS,
@@ -55,7 +56,7 @@ class FileFeed:
     @property
     def quarantine(self) -> Table:
         fields = (*ORIGIN_FIELDS, "line string", "reason string")
-        return Table(f"QRN_{self.prefix.upper()}_FILES", fields)
+        return Table(f"QRN_{self.prefix.upper()}_FILES", fields, BY_DELIVERY)
 
     def records(self, files: DataFrame) -> DataFrame:
         """Every line of this feed's unread files as text, with any ``reason`` to refuse it."""
@@ -97,11 +98,6 @@ BLACKLIST_FILES = FileFeed(
 FILE_FEEDS = (TRANSACTION_FILES, TERMINAL_FILES, BLACKLIST_FILES)
 
 
-def inbox_pending_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find which dates in each office's drop folder are complete, and the order to load them."""
-    return inbox.pending_batches(Feeds(spark, data_dir).read(INBOX_FILES))
-
-
 def ingest_transaction_files(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:

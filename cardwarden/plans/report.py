@@ -13,19 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwarden.functions.times import date_literal, midnight
-from cardwarden.operators.enrichment import with_terminal
 from cardwarden.operators.facts import unseen
 from cardwarden.operators.joins import union_all
-from cardwarden.operators.rules import ALL_RULES, findings, flag_operations
+from cardwarden.operators.rules import ALL_RULES
 from cardwarden.operators.spans import hour_of, inside, touched_spans, with_adjacent_days
-from cardwarden.plans.star import StoredStar, open_star
+from cardwarden.plans.star import NarrowedStar, StoredStar, open_star
 from cardwarden.schemas import (
     DIMENSIONS,
     EVENT_KEY,
     FACT_BLACKLIST,
     FACT_TRANSACTIONS,
     FRAUD_REPORT,
-    TERMINALS,
     Table,
 )
 from cardwarden.session import side_by_side
@@ -59,22 +57,21 @@ def new_report_rows(found: DataFrame, reported: DataFrame, report_date: date | N
 
 def update_report(load: Load, since: date, report_date: date | None) -> None:
     """Append the new findings of a load whose earliest delivery is that of ``since``."""
-    star = StoredStar(load)
-    owners = star.owners(listing=True)
     if _is_checked(load.before):
-        unchecked = load.written(FACT_TRANSACTIONS)
-        operations, days = operations_to_check(load, owners, since)
+        star, unchecked = affected_star(load, since), load.written(FACT_TRANSACTIONS)
+        reported = load.read(FRAUD_REPORT, star.days)
     else:
-        unchecked = operations = star.operations()
-        days = load.partitions(FACT_TRANSACTIONS)
-    flagged = flag_operations(with_terminal(operations, star.history(TERMINALS)), owners, ALL_RULES)
-    rows = new_report_rows(findings(flagged, ALL_RULES), load.read(FRAUD_REPORT, days), report_date)
-    writes = [partial(load.append, FRAUD_REPORT, rows), partial(_record_activity, load, unchecked)]
-    side_by_side(load.spark, writes)
+        star, unchecked = StoredStar(load), load.read(FACT_TRANSACTIONS)
+        reported = load.read(FRAUD_REPORT)
 
+    def append_findings() -> None:
+        load.append(FRAUD_REPORT, new_report_rows(star.findings(ALL_RULES), reported, report_date))
 
-def operations_to_check(load: Load, owners: DataFrame, since: date) -> tuple[DataFrame, set[str]]:
-    """The operations whose verdict a load can change, with their context; and the days read.
+    side_by_side(load.spark, [append_findings, partial(_record_activity, load, unchecked)])
+
+
+def affected_star(load: Load, since: date) -> NarrowedStar:
+    """The star narrowed to the operations whose verdict a load can change, and their context.
 
     These are all operations from ``since`` on, where new dimension versions apply; the hours
     around late operations; and the past of cards whose owner or listing was backdated.
@@ -89,6 +86,7 @@ def operations_to_check(load: Load, owners: DataFrame, since: date) -> tuple[Dat
         day for day in load.written_partitions(FACT_TRANSACTIONS) if day < str(since)
     )
 
+    owners = StoredStar(load).owners(listing=True)
     backdated = load.stage(_backdated_periods(owners, load.before.read(CARD_ACTIVITY), since))
     first, last = backdated.selectExpr("to_date(min(start))", "to_date(max(end))").first()
     other_days = {day for day in stored_days - late_days if first and str(first) <= day <= str(last)}
@@ -105,7 +103,7 @@ def operations_to_check(load: Load, owners: DataFrame, since: date) -> tuple[Dat
         older(late_days, late_spans.unionByName(backdated_spans)),
         older(other_days, backdated_spans),
     ]
-    return union_all(parts), recent_days | late_days | other_days
+    return NarrowedStar(load, union_all(parts), recent_days | late_days | other_days)
 
 
 def _backdated_periods(owners: DataFrame, activity: DataFrame, since: date) -> DataFrame:

@@ -10,6 +10,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Collection
 from datetime import date
 from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +19,7 @@ from cardwarden.operators.enrichment import card_owners, with_listing, with_owne
 from cardwarden.operators.facts import first_deliveries
 from cardwarden.operators.history import build_history, known_on
 from cardwarden.operators.rules import CITY, PASSPORT, Rule, findings, flag_operations
+from cardwarden.operators.skew import HotKeys, find_hot_keys
 from cardwarden.operators.staging import valid_blacklist_entries, valid_transactions
 from cardwarden.plans.steps import STAR_STEPS, run_steps
 from cardwarden.schemas import (
@@ -44,6 +46,8 @@ class Star(ABC):
     def __init__(self, spark: SparkSession):
         self.spark = spark
         self._histories: dict[Dimension, DataFrame] = {}
+        self._hot: HotKeys | None = None
+        self._finding_hot = Lock()
 
     @abstractmethod
     def operations(self) -> DataFrame:
@@ -61,6 +65,10 @@ class Star(ABC):
     def _history(self, dimension: Dimension) -> DataFrame:
         """Every version of every key."""
 
+    @abstractmethod
+    def _transaction_scan(self) -> DataFrame:
+        """A plain scan that has at least the rows of ``operations``, to look for hot keys in."""
+
     def history(self, dimension: Dimension) -> DataFrame:
         if dimension not in self._histories:
             self._histories[dimension] = self._history(dimension)
@@ -69,6 +77,13 @@ class Star(ABC):
     def histories(self, dimensions: Collection[Dimension]) -> list[DataFrame]:
         return side_by_side(self.spark, [partial(self.history, each) for each in dimensions])
 
+    def hot(self) -> HotKeys:
+        """The cards and terminals with too many operations for one task."""
+        with self._finding_hot:
+            if self._hot is None:
+                self._hot = find_hot_keys(self._transaction_scan())
+        return self._hot
+
     def owners(self, *, listing: bool = False) -> DataFrame:
         """Who held each card when; with ``listing``, also whether that person is blacklisted."""
         owners = card_owners(*self.histories(MASTER_DIMENSIONS))
@@ -76,18 +91,19 @@ class Star(ABC):
 
     def located(self) -> DataFrame:
         """The operations with the type and city of their terminal."""
-        return with_terminal(self.operations(), self.history(TERMINALS))
+        terminals = partial(self.history, TERMINALS)
+        return with_terminal(*side_by_side(self.spark, [self.operations, terminals, self.hot]))
 
     def enriched(self) -> DataFrame:
         """The operations with their terminal, account and client."""
-        self.histories(DIMENSIONS)
-        return with_owner(self.located(), self.owners())
+        return with_owner(*side_by_side(self.spark, [self.located, self.owners]), self.hot())
 
     def flagged(self, rules: Collection[Rule]) -> DataFrame:
         """The operations with their owner and rule flags. Only what the rules need is read."""
-        self.histories(DIMENSIONS if CITY in rules else MASTER_DIMENSIONS)
-        operations = self.located() if CITY in rules else self.operations()
-        return flag_operations(operations, self.owners(listing=PASSPORT in rules), rules)
+        operations = self.located if CITY in rules else self.operations
+        owners = partial(self.owners, listing=PASSPORT in rules)
+        operations, owners, hot = side_by_side(self.spark, [operations, owners, self.hot])
+        return flag_operations(operations, owners, rules, hot)
 
     def findings(self, rules: Collection[Rule]) -> DataFrame:
         """One row per operation and rule that it breaks."""
@@ -115,6 +131,9 @@ class DerivedStar(Star):
         feed = dimension.feed
         return build_history(self.feeds.read(feed), dimension, self.feeds.dates(feed))
 
+    def _transaction_scan(self) -> DataFrame:
+        return self.feeds.read(TRANSACTION_FEED)
+
 
 class StoredStar(Star):
     """The star in one version of a warehouse."""
@@ -135,26 +154,43 @@ class StoredStar(Star):
     def _history(self, dimension: Dimension) -> DataFrame:
         return self.version.read(dimension.history)
 
+    def _transaction_scan(self) -> DataFrame:
+        return self.operations()
+
+
+class NarrowedStar(StoredStar):
+    """A stored star whose operations are a given part of those in some day partitions."""
+
+    def __init__(self, version: Version, operations: DataFrame, days: Collection[str]):
+        super().__init__(version)
+        self._operations = operations
+        self.days = days
+
+    def operations(self) -> DataFrame:
+        return self._operations
+
+    def _transaction_scan(self) -> DataFrame:
+        return self.version.read(FACT_TRANSACTIONS, self.days)
+
 
-class EarlierStar(Star):
-    """A star as it stood when only the deliveries up to ``day`` had been loaded."""
+class EarlierStar(StoredStar):
+    """A stored star as it stood when only the deliveries up to ``day`` had been loaded."""
 
-    def __init__(self, star: Star, day: date):
-        super().__init__(star.spark)
-        self.star = star
+    def __init__(self, version: Version, day: date):
+        super().__init__(version)
         self.day = day
 
     def operations(self) -> DataFrame:
-        return self.star.operations().where(f"feed_date <= {date_literal(self.day)}")
+        return super().operations().where(f"feed_date <= {date_literal(self.day)}")
 
     def blacklist(self) -> DataFrame:
-        return self.star.blacklist().where(f"feed_date <= {date_literal(self.day)}")
+        return super().blacklist().where(f"feed_date <= {date_literal(self.day)}")
 
     def today(self) -> date | None:
         return self.day
 
     def _history(self, dimension: Dimension) -> DataFrame:
-        return known_on(self.star.history(dimension), self.day)
+        return known_on(super()._history(dimension), self.day)
 
 
 def open_star(spark: SparkSession, folder: str) -> Star:

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwarden.functions.measures import operations
 from cardwarden.operators.history import live_now
-from cardwarden.operators.joins import union_all
+from cardwarden.operators.joins import shuffled_afresh, union_all
 from cardwarden.plans.star import open_star
 from cardwarden.schemas import ACCOUNTS, CARDS, CLIENTS, DIMENSIONS, OPERATION_KEY, TERMINALS
+from cardwarden.session import side_by_side
 from cardwarden.storage.scratch import materialize
 
 # Each link that is checked, with the dimension it points to.
@@ -60,7 +63,9 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     current target, which is one that is live at the open end of time.
     """
     star = open_star(spark, data_dir)
-    cards, accounts, *_ = star.histories(DIMENSIONS)
+    stored = [partial(materialize, history) for history in star.histories(DIMENSIONS)]
+    histories = dict(zip(DIMENSIONS, side_by_side(spark, stored)))
+    cards, accounts = histories[CARDS], histories[ACCOUNTS]
     from_operations = star.operations().selectExpr(
         "stack(2, 'transaction_card', card_num, 'transaction_terminal', terminal)", "trans_date"
     )
@@ -70,23 +75,20 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
         part.toDF("link", "missing_key", "time")
         for part in (from_operations, from_cards, from_accounts)
     )
-    targets = materialize(
-        union_all(
-            star.history(dimension).selectExpr(
-                f"'{link}' AS target_link",
-                f"{dimension.key} AS target_key",
-                "deleted_flg",
-                "effective_from",
-                "effective_to",
-            )
-            for link, dimension in LINK_TARGETS.items()
+    targets = union_all(
+        histories[dimension].selectExpr(
+            f"'{link}' AS target_link",
+            f"{dimension.key} AS target_key",
+            "deleted_flg",
+            "effective_from",
+            "effective_to",
         )
+        for link, dimension in LINK_TARGETS.items()
     )
     same_key = "link = target_link AND missing_key = target_key"
     is_live = f"{same_key} AND deleted_flg = 0 AND time >= effective_from AND time <= effective_to"
     orphans = pointers.where("missing_key IS NOT NULL").join(targets, F.expr(is_live), "left_anti")
-    # Regrouping after the join leaves adaptive execution free to split a hot key within it.
-    missing = orphans.hint("rebalance").groupBy("link", "missing_key").count()
+    missing = shuffled_afresh(orphans, "missing_key").groupBy("link", "missing_key").count()
     known = targets.select("target_link", "target_key").distinct()
     return missing.join(known, F.expr(same_key), "left").selectExpr(
         "link", "missing_key", "count AS orphans", "target_key IS NOT NULL AS ever_known"

@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+MAX_STEPS_AT_ONCE = 16
+
 # Results depend on none of these settings.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -36,7 +38,6 @@ def side_by_side(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[
     The jobs of a small table then fill the cores that a large one leaves idle. All steps have
     ended by the time the first failure is raised.
     """
-    steps = list(steps)
-    with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=MAX_STEPS_AT_ONCE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]

@@ -12,6 +12,21 @@ from cardwarden.functions.times import date_literal
 from cardwarden.schemas import Table
 from cardwarden.session import side_by_side
 
+# The file formats a feed can have, with their reader options. A CSV header must match the schema.
+FORMATS = {
+    "parquet": {},
+    "orc": {},
+    "json": {"mode": "FAILFAST"},
+    "csv": {
+        "sep": ";",
+        "escape": '"',
+        "header": True,
+        "multiLine": True,
+        "enforceSchema": False,
+        "mode": "FAILFAST",
+    },
+}
+
 
 def distinct_days(rows: DataFrame, column: str) -> list[date]:
     """The days on which ``column`` falls, in order. The calendar bounds the size of the list."""
@@ -25,24 +40,30 @@ def delivered_on(rows: DataFrame, days: Collection[date]) -> DataFrame:
 
 
 class Feeds:
-    """The feeds in a folder that holds each as ``NAME.parquet``.
+    """The feeds in a folder that holds each as ``NAME.parquet``, or in another of ``FORMATS``.
 
     A feed may be one file or a folder partitioned by ``feed_date``; in the second form a daily
-    load reads its own day only. ``supplied`` gives feeds that come from elsewhere.
+    load reads its own day only.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, supplied: Mapping[Table, DataFrame] | None = None
-    ):
+    def __init__(self, spark: SparkSession, folder: str, file_format: str = "parquet"):
         self.spark = spark
         self.folder = folder
-        self._rows = dict(supplied or {})
+        self.file_format = file_format
+        self._rows: dict[Table, DataFrame] = {}
         self._dates: dict[Table, list[date]] = {}
 
+    def replacing(self, supplied: Mapping[Table, DataFrame]) -> Feeds:
+        """The same feeds, except for some that come from elsewhere."""
+        feeds = Feeds(self.spark, self.folder, self.file_format)
+        feeds._rows = {**self._rows, **supplied}
+        return feeds
+
     def read(self, feed: Table) -> DataFrame:
         if feed not in self._rows:
-            path = f"{self.folder}/{feed.name}.parquet"
-            self._rows[feed] = self.spark.read.schema(feed.ddl).parquet(path)
+            path = f"{self.folder}/{feed.name}.{self.file_format}"
+            options = FORMATS[self.file_format]
+            self._rows[feed] = self.spark.read.load(path, self.file_format, feed.ddl, **options)
         return self._rows[feed]
 
     def dates(self, feed: Table) -> list[date]:

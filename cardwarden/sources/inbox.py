@@ -77,3 +77,35 @@ def pending_batches(files: DataFrame) -> DataFrame:
     return batches.selectExpr("office", "feed_date", "feeds", f"{status} AS status").selectExpr(
         "*", f"{load_order} AS load_order"
     )
+
+
+def files_of(files: DataFrame, batches: DataFrame) -> DataFrame:
+    """The inbox files that belong to the given rows of ``pending_batches``."""
+    unread = feed_files(files).where("folder = 'inbox'")
+    return unread.join(batches, ["office", "feed_date"], "left_semi")
+
+
+def archive_moves(files: DataFrame, batches: DataFrame) -> DataFrame:
+    """For each inbox file of the batches, a free ``archive_path`` to move it to.
+
+    The names of a delivery are ``FEED_ddMMyyyy.backup``, then ``FEED_ddMMyyyy(1).backup`` and so
+    on. Its files take the lowest free ones, in the order of their paths.
+    """
+    delivery = ["office", "feed", "feed_date"]
+    within = f"PARTITION BY {', '.join(delivery)}"
+    archived = feed_files(files).where("folder = 'archive'").select(*delivery, "file_path")
+    leaving = files_of(files, batches).select(*delivery, "file_path")
+    # Among as many names as a delivery has files in both folders, enough are free.
+    names = (
+        archived.unionByName(leaving)
+        .selectExpr(*delivery, f"row_number() OVER ({within} ORDER BY file_path) - 1 AS copy")
+        .selectExpr(
+            "*",
+            f"""concat(office, '/archive/', feed, '_', date_format(feed_date, 'ddMMyyyy'),
+                IF(copy = 0, '', concat('(', copy, ')')), '{ARCHIVED_EXTENSION}') AS archive_path""",
+        )
+    )
+    free = names.join(archived.selectExpr("file_path AS archive_path"), "archive_path", "left_anti")
+    queue = leaving.selectExpr("*", f"row_number() OVER ({within} ORDER BY file_path) AS turn")
+    offers = free.selectExpr("*", f"row_number() OVER ({within} ORDER BY copy) AS turn")
+    return queue.join(offers, [*delivery, "turn"]).select("file_path", "feed_date", "archive_path")

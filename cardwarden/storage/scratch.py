@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -25,6 +25,11 @@ def new_scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/cardwarden/{purpose}-{uuid.uuid4().hex}"
 
 
+def writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that leaves out the ``_SUCCESS`` marker, which nothing here goes by."""
+    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+
+
 def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Write ``rows`` once and return a reader of the files.
 
@@ -33,5 +38,5 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     path = path or new_scratch_path(spark, "step")
-    rows.write.parquet(path)
+    writer(rows).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardwarden.schemas import Table
 from cardwarden.storage.files import Folder, WorkFolder
-from cardwarden.storage.scratch import materialize, new_scratch_path
+from cardwarden.storage.scratch import materialize, new_scratch_path, writer
 
 COMMITS = "_commits"
 STAGING = "_staging"
@@ -49,14 +49,11 @@ class Warehouse:
     @contextmanager
     def load(self) -> Iterator[Load]:
         """Open a load. Its writes become visible together if the block ends without an error."""
-        staging = WorkFolder(self.spark, self.folder.path(STAGING))
-        load = Load(self.latest(), staging)
-        try:
+        with WorkFolder(self.spark, self.folder.path(STAGING)) as staging:
+            load = Load(self.latest(), staging)
             yield load
             commit = {"number": load.number, "tables": load.tables, "progress": load.progress}
             self.folder.publish_text(f"{COMMITS}/{load.number:010d}.json", json.dumps(commit))
-        finally:
-            staging.remove()
 
     def _commit_files(self) -> list[str]:
         return [name for name in self.folder.names_in(COMMITS) if name.endswith(".json")]
@@ -168,12 +165,12 @@ class Load(Version):
         root, target = self.warehouse.folder, f"{table.name}/{self.number}-{uuid.uuid4().hex}"
         layout = table.partitioning
         if layout is None:
-            rows.selectExpr(*table.columns).write.parquet(root.path(target))
+            writer(rows.selectExpr(*table.columns)).parquet(root.path(target))
             return [target]
         rows = rows.selectExpr(*table.columns, f"{layout.expression} AS {layout.column}")
         if layout.gather:
             rows = rows.hint("rebalance", layout.column)
-        rows.write.partitionBy(layout.column).parquet(root.path(target))
+        writer(rows).partitionBy(layout.column).parquet(root.path(target))
         return [f"{target}/{name}" for name in root.names_in(target) if "=" in name]
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardwarden.operators.enrichment import listed_passports, with_listing, with_owner
 from cardwarden.operators.joins import lookup
+from cardwarden.operators.skew import find_hot_keys
 from cardwarden.plans.star import StoredStar
 from cardwarden.plans.steps import history_step
 from cardwarden.schemas import (
@@ -19,14 +20,10 @@ from cardwarden.schemas import (
     Table,
 )
 from cardwarden.session import side_by_side
-from cardwarden.sources.feeds import Feeds
 from cardwarden.storage.warehouse import Load, Version
-from cardwarden.streaming.facts import (
-    preloaded_warehouse,
-    take_blacklist_entries,
-    take_transactions,
-)
-from cardwarden.streaming.replay import replay, rows_of
+from cardwarden.streaming.facts import take_blacklist_entries, take_transactions
+from cardwarden.streaming.replay import replay
+from cardwarden.streaming.runner import Stream
 
 # A hit is never undone, so this table only grows. The entry date, which can move back, is added
 # when the hits are read.
@@ -43,19 +40,11 @@ BLACKLIST_HITS = Table(
 )
 
 
-def stream_blacklist_hits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag operations with a blacklisted passport, also when a backdated entry comes after them."""
-    feeds = Feeds(spark, data_dir)
-    warehouse = preloaded_warehouse(feeds, [*map(history_step, MASTER_DIMENSIONS)])
-    replay(feeds, [TRANSACTION_FEED, BLACKLIST_FEED], warehouse, match_batch)
-    return read_hits(warehouse.latest())
-
-
-def match_batch(load: Load, batch: DataFrame) -> None:
+def match_batch(load: Load, transactions: DataFrame, entries: DataFrame) -> None:
     """Store a batch of both feeds; match its operations with all entries and the reverse."""
     intake = [
-        partial(take_transactions, load, rows_of(batch, TRANSACTION_FEED)),
-        partial(take_blacklist_entries, load, rows_of(batch, BLACKLIST_FEED)),
+        partial(take_transactions, load, transactions),
+        partial(take_blacklist_entries, load, entries),
     ]
     side_by_side(load.spark, intake)
     listed = load.stage(_listed_owners(load))
@@ -63,14 +52,26 @@ def match_batch(load: Load, batch: DataFrame) -> None:
     (earliest,) = newly_blocked.selectExpr("min(listed_from)").first()
     days = {day for day in load.partitions(FACT_TRANSACTIONS) if earliest and day >= str(earliest)}
 
-    arrived = with_owner(load.written(FACT_TRANSACTIONS), listed)
-    passed_before = with_owner(load.before.read(FACT_TRANSACTIONS, days), newly_blocked).where(
+    new, stored = load.written(FACT_TRANSACTIONS), load.before.read(FACT_TRANSACTIONS, days)
+    hot = find_hot_keys(new.unionByName(stored), ["card_num"])
+    arrived = with_owner(new, listed, hot)
+    passed_before = with_owner(stored, newly_blocked, hot).where(
         "was_listed_from IS NULL OR to_date(trans_date) < was_listed_from"
     )
     hits = arrived.unionByName(passed_before).where("to_date(trans_date) >= listed_from")
     load.append(BLACKLIST_HITS, hits.withColumnRenamed("trans_date", "event_dt"))
 
 
+BLACKLIST_STREAM = Stream(
+    (TRANSACTION_FEED, BLACKLIST_FEED), match_batch, tuple(map(history_step, MASTER_DIMENSIONS))
+)
+
+
+def stream_blacklist_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag operations with a blacklisted passport, also when a backdated entry comes after them."""
+    return read_hits(replay(spark, data_dir, BLACKLIST_STREAM).latest())
+
+
 def read_hits(version: Version) -> DataFrame:
     """The stored hits, each with the earliest ``entry_dt`` of its passport."""
     hits = with_listing(version.read(BLACKLIST_HITS), version.read(FACT_BLACKLIST))

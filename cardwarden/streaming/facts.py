@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cardwarden.operators.staging import refused_blacklist_entries, refused_transactions
-from cardwarden.plans.steps import Step, append_blacklist_entries, append_operations, run_steps
+from cardwarden.plans.steps import append_blacklist_entries, append_operations
 from cardwarden.schemas import (
     BLACKLIST_FEED,
     FACT_TRANSACTIONS,
@@ -17,16 +16,9 @@ from cardwarden.schemas import (
     quarantine_of,
 )
 from cardwarden.session import side_by_side
-from cardwarden.sources.feeds import Feeds
-from cardwarden.storage.warehouse import Load, Warehouse
+from cardwarden.storage.warehouse import Load
 from cardwarden.streaming.replay import replay
-
-
-def stream_transaction_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the transaction feed into a fact that holds each operation exactly once."""
-    warehouse = Warehouse(spark)
-    replay(Feeds(spark, data_dir), [TRANSACTION_FEED], warehouse, take_transactions)
-    return warehouse.read(FACT_TRANSACTIONS).select(*OPERATION_KEY)
+from cardwarden.streaming.runner import Stream
 
 
 def take_transactions(load: Load, raw: DataFrame) -> None:
@@ -41,9 +33,9 @@ def take_blacklist_entries(load: Load, raw: DataFrame) -> None:
     side_by_side(load.spark, [partial(append_blacklist_entries, load, raw), refuse])
 
 
-def preloaded_warehouse(feeds: Feeds, steps: Sequence[Step], folder: str | None = None) -> Warehouse:
-    """A warehouse that holds all deliveries of the tables that a stream looks things up in."""
-    warehouse = Warehouse(feeds.spark, folder)
-    with warehouse.load() as load:
-        run_steps(load, feeds, steps, feeds.all_dates({step.feed for step in steps}))
-    return warehouse
+FACT_STREAM = Stream((TRANSACTION_FEED,), take_transactions)
+
+
+def stream_transaction_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the transaction feed into a fact that holds each operation exactly once."""
+    return replay(spark, data_dir, FACT_STREAM).read(FACT_TRANSACTIONS).select(*OPERATION_KEY)

@@ -9,13 +9,12 @@ from pyspark.sql import functions as F
 
 from cardwarden.functions.measures import money_total, operations
 from cardwarden.plans.ingest import TRANSACTION_FILES
-from cardwarden.schemas import INBOX_FILES, OPERATION_KEY, Partitioning, Table
+from cardwarden.schemas import BY_DELIVERY, INBOX_FILES, OPERATION_KEY, Table
 from cardwarden.session import side_by_side
-from cardwarden.sources.feeds import Feeds
-from cardwarden.storage.warehouse import Load, Warehouse
+from cardwarden.storage.warehouse import Load
 from cardwarden.streaming.replay import replay
+from cardwarden.streaming.runner import Stream
 
-BY_DELIVERY = Partitioning("delivery", "feed_date")
 TAKEN_FILES = Table("DWH_INBOX_FILES", ("file_path string",))
 ACCEPTED_LINES = Table("DWH_INBOX_LINES", TRANSACTION_FILES.staging.fields, BY_DELIVERY)
 CONTROL_TOTALS = Table(
@@ -32,13 +31,6 @@ CONTROL_TOTALS = Table(
 )
 
 
-def stream_inbox_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take in each arriving transaction file once, and keep totals per office and date."""
-    warehouse = Warehouse(spark)
-    replay(Feeds(spark, data_dir), [INBOX_FILES], warehouse, take_files, arrival="arrived_at")
-    return warehouse.read(CONTROL_TOTALS)
-
-
 def take_files(load: Load, files: DataFrame) -> None:
     """Store the lines of the files not seen before, and revise the totals of their dates."""
     unseen = files.join(load.read(TAKEN_FILES), "file_path", "left_anti")
@@ -54,6 +46,14 @@ def take_files(load: Load, files: DataFrame) -> None:
     side_by_side(load.spark, writes)
 
 
+INBOX_STREAM = Stream((INBOX_FILES,), take_files)
+
+
+def stream_inbox_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take in each arriving transaction file once, and keep totals per office and date."""
+    return replay(spark, data_dir, INBOX_STREAM, arrival="arrived_at").read(CONTROL_TOTALS)
+
+
 def control_totals(lines: DataFrame) -> DataFrame:
     """Per office and date: files and lines with repeats, operations and money without."""
     delivery = ["office", "feed_date"]

@@ -14,10 +14,10 @@ from cardwarden.functions.times import time_slot
 from cardwarden.operators.sequences import with_episode
 from cardwarden.operators.spans import with_adjacent_days
 from cardwarden.schemas import FACT_TRANSACTIONS, TRANSACTION_FEED, Partitioning, Table
-from cardwarden.sources.feeds import Feeds
-from cardwarden.storage.warehouse import Load, Warehouse
+from cardwarden.storage.warehouse import Load
 from cardwarden.streaming.facts import take_transactions
 from cardwarden.streaming.replay import replay
+from cardwarden.streaming.runner import Stream
 
 SESSION_GAP_SECONDS = 1200
 
@@ -36,13 +36,6 @@ CARD_SESSIONS = Table(
 )
 
 
-def stream_card_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group each card's operations into sessions that end after twenty quiet minutes."""
-    warehouse = Warehouse(spark)
-    replay(Feeds(spark, data_dir), [TRANSACTION_FEED], warehouse, update_sessions)
-    return warehouse.read(CARD_SESSIONS)
-
-
 def update_sessions(load: Load, raw: DataFrame) -> None:
     """Store a batch of raw transactions and merge its new operations into the sessions."""
     take_transactions(load, raw)
@@ -52,6 +45,14 @@ def update_sessions(load: Load, raw: DataFrame) -> None:
     load.replace(CARD_SESSIONS, merged, within_reach)
 
 
+SESSION_STREAM = Stream((TRANSACTION_FEED,), update_sessions)
+
+
+def stream_card_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group each card's operations into sessions that end after twenty quiet minutes."""
+    return replay(spark, data_dir, SESSION_STREAM).read(CARD_SESSIONS)
+
+
 def merge_sessions(sessions: DataFrame, operations: DataFrame) -> DataFrame:
     """The sessions with further operations added. Operations are first summed per time slot."""
     slot = F.expr(f"{time_slot('trans_date', SESSION_GAP_SECONDS)} AS slot")
