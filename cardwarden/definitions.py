@@ -8,6 +8,7 @@ others by name, which it lists in a line ``-- uses: first, second``.
 from __future__ import annotations
 
 import re
+from collections.abc import Collection
 from functools import cache
 from graphlib import TopologicalSorter
 from pathlib import Path
@@ -25,14 +26,14 @@ def is_defined(name: str) -> bool:
     return name in _texts()
 
 
-def definition_sql(name: str) -> str:
-    """One self-contained query for a definition and all that it uses."""
+def definition_sql(name: str, given: Collection[str] = ()) -> str:
+    """One query for a definition and all that it uses, except what is ``given`` as a table."""
     uses: dict[str, list[str]] = {}
     waiting = [name]
     while waiting:
         current = waiting.pop()
         lines = USES.findall(_texts()[current])
-        uses[current] = [used for line in lines for used in line.split(", ")]
+        uses[current] = [used for line in lines for used in line.split(", ") if used not in given]
         waiting += [used for used in uses[current] if used not in uses]
     parts = [f"{part} AS (\n{_texts()[part]})" for part in TopologicalSorter(uses).static_order()]
     return "WITH " + ",\n".join(parts) + f"\nSELECT * FROM {name}"

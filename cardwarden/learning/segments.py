@@ -25,9 +25,13 @@ SEED = 17
 def card_behaviour_segments(
     spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:
-    """Learn five segments of cards by k-means, save the model, and assign every card."""
+    """Learn five segments of cards by k-means, save the model, and assign every card.
+
+    If no two cards differ, there is nothing to learn and all are in segment 0.
+    """
     cards = materialize(card_behaviour(open_star(spark, data_dir).operations()))
-    if cards.isEmpty():
+    (differ,) = cards.selectExpr(" OR ".join(f"min({n}) < max({n})" for n in BEHAVIOUR)).first()
+    if not differ:
         return cards.withColumn("segment", F.lit(0))
     model = save_and_reload(spark, fit_segments(cards), model_dir)
     return model.transform(cards).select(*cards.columns, "segment")

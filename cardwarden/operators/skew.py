@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 # and this many rows. The number of rows can be changed with the session setting.
 HOT_SHARE = 0.001
 HOT_ROWS = 100_000
-HOT_ROWS_SETTING = "cardwarden.hotKeyRows"
+HOT_ROWS_SETTING = "spark.cardwarden.hotKeyRows"
 
 # Sizes are estimated from a probe in which a key at the threshold shows about this many times.
 PROBE_HITS = 200
