@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwarden.functions import measures
 from cardwarden.functions.measures import IS_REJECT, IS_SUCCESS
 from cardwarden.functions.times import DAY, seconds_between
 from cardwarden.operators.joins import lookup
@@ -93,7 +92,8 @@ def probing_chains(
 
 
 def _velocity_by_card(counted: DataFrame) -> DataFrame:
-    earlier = "PARTITION BY card_num ORDER BY second RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    earlier = """PARTITION BY card_num ORDER BY second
+        RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"""
     return counted.selectExpr("*", "unix_timestamp(trans_date) AS second").selectExpr(
         *VELOCITY_SUBJECT,
         *_trailing_figures(["card_num"]),

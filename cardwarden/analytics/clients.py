@@ -11,6 +11,7 @@ from cardwarden.operators.enrichment import with_listing, with_owner
 from cardwarden.operators.history import live_at, live_now, tracked_state
 from cardwarden.operators.joins import lookup
 from cardwarden.operators.sequences import with_episode
+from cardwarden.operators.skew import HotKeys
 from cardwarden.plans.star import open_star
 from cardwarden.schemas import CLIENTS, MASTER_DIMENSIONS
 
@@ -91,13 +92,14 @@ def expiry_watchlist(
     ending = passports.unionByName(contracts).where(
         f"datediff(ends_on, {date_literal(star.today())}) BETWEEN 1 AND {notice_days}"
     )
+    # Owners change only at midnight, so a card's day is looked up once however busy it was.
+    card_days = star.operations().groupBy("card_num", F.to_date("trans_date"))
+    daily_use = card_days.agg(operations(), F.expr("max(trans_date) AS trans_date"))
+    documents = "stack(2, 'passport', client_id, 'contract', account_num) AS (kind, business_key)"
     use = (
-        with_owner(star.operations(), star.owners(), star.hot())
-        .selectExpr(
-            "stack(2, 'passport', client_id, 'contract', account_num) AS (kind, business_key)",
-            "trans_date",
-        )
+        with_owner(daily_use, star.owners(), HotKeys())
+        .selectExpr(documents, "operations", "trans_date")
         .groupBy("kind", "business_key")
-        .agg(operations(), F.expr("max(trans_date) AS last_used"))
+        .agg(F.expr("sum(operations) AS operations"), F.expr("max(trans_date) AS last_used"))
     )
     return ending.join(use, ["kind", "business_key"], "left").fillna(0, ["operations"])

@@ -14,7 +14,8 @@ from cardwarden.sources.feeds import Feeds
 from cardwarden.storage.warehouse import Warehouse
 
 CITY_DAY_SKETCHES = Table(
-    "SKT_CITY_CARDS", ("terminal_city string", "event_day date", "operations bigint", "cards binary")
+    "SKT_CITY_CARDS",
+    ("terminal_city string", "event_day date", "operations bigint", "cards binary"),
 )
 BLACKLIST_FILTER = Table("SKT_BLACKLIST_FILTER", bloom.FILTER_FIELDS)
 
@@ -22,11 +23,12 @@ BLACKLIST_FILTER = Table("SKT_BLACKLIST_FILTER", bloom.FILTER_FIELDS)
 SKETCH_PRECISION = 14
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 2000
-# A key is reported from this share of a day's rows on. The counters below keep estimates within
-# 0.03% of the rows, so no key above 0.2% is missed and none below 0.1% is reported.
+# A key is reported from this share of a day's rows on. Keys are divided among several summaries,
+# so that no task merges a whole day's. Together they keep estimates within about 0.02% of the
+# rows: no key above 0.2% is missed, and none below 0.1% is reported.
 HEAVY_SHARE = 0.0015
-HEAVY_CANDIDATES = 1000
-HEAVY_COUNTERS = 10_000
+HEAVY_SUMMARIES = 16
+HEAVY_COUNTERS = 1500
 
 
 def approx_active_cards(
@@ -43,7 +45,8 @@ def approx_active_cards(
     with Warehouse(spark, warehouse_dir).load() as load:
         load.replace(CITY_DAY_SKETCHES, sketches)
     periods = load.read(CITY_DAY_SKETCHES).selectExpr("*", "explode(sequence(0, 2)) AS age")
-    estimates = periods.groupBy("terminal_city", F.expr("date_add(event_day, age) AS event_day")).agg(
+    last_day = F.expr("date_add(event_day, age) AS event_day")
+    estimates = periods.groupBy("terminal_city", last_day).agg(
         F.expr("sum(operations) FILTER (WHERE age = 0) AS operations"),
         F.expr("sum(hll_sketch_estimate(cards)) FILTER (WHERE age = 0) AS cards_day"),
         F.expr("hll_sketch_estimate(hll_union_agg(cards)) AS cards_3d"),
@@ -64,15 +67,14 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the cards and terminals that dominate each raw delivery, without shuffling the keys."""
-    keys = (
-        Feeds(spark, data_dir)
-        .read(TRANSACTION_FEED)
-        .selectExpr("feed_date", "stack(2, 'card', card_num, 'terminal', terminal) AS (key_type, key)")
-        .where("key IS NOT NULL")
+    raw = Feeds(spark, data_dir).read(TRANSACTION_FEED).withColumnRenamed("card_num", "card")
+    keys = raw.unpivot("feed_date", ["card", "terminal"], "key_type", "key").dropna()
+    summaries = keys.groupBy("feed_date", "key_type", F.pmod(F.hash("key"), HEAVY_SUMMARIES)).agg(
+        F.expr(f"approx_top_k(key, {HEAVY_COUNTERS}, {HEAVY_COUNTERS}) AS frequent"),
+        F.expr("count(*) AS size"),
     )
-    days = keys.groupBy("feed_date", "key_type").agg(
-        F.expr(f"approx_top_k(key, {HEAVY_CANDIDATES}, {HEAVY_COUNTERS}) AS frequent"),
-        F.expr("count(*) AS total_rows"),
+    days = summaries.selectExpr(
+        "*", "sum(size) OVER (PARTITION BY feed_date, key_type) AS total_rows"
     )
     candidates = days.selectExpr(
         "feed_date", "key_type", "inline(frequent) AS (key_value, estimated_rows)", "total_rows"

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cardwarden.functions.measures import money_total, operations, rejects, success_amount
 from cardwarden.functions.times import HOUR, time_slot
+from cardwarden.operators.joins import lookup
 from cardwarden.operators.rules import (
     ALL_RULES,
     CITY,
@@ -19,7 +20,6 @@ from cardwarden.operators.rules import (
     probing_rule,
 )
 from cardwarden.operators.sequences import with_episode
-from cardwarden.operators.joins import lookup
 from cardwarden.plans.star import open_star
 from cardwarden.storage.scratch import materialize
 
@@ -72,7 +72,8 @@ def fraud_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(operations(), success_amount())
     )
     # A null event type stands for all of the day's operations, flagged or not.
-    event_types = f"concat({broken_rules(ALL_RULES)}, IF({flagged}, array('all', NULL), array(NULL)))"
+    overall = f"IF({flagged}, array('all', NULL), array(NULL))"
+    event_types = f"concat({broken_rules(ALL_RULES)}, {overall})"
     totals = (
         groups.selectExpr("*", f"explode({event_types}) AS event_type")
         .groupBy("event_day", "event_type")
@@ -92,10 +93,11 @@ def client_fraud_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     flags = [F.expr(f"max({rule.flag}) AS {rule.flag}") for rule in ALL_RULES]
     period = [F.expr("min(opened_at) AS opened_at"), F.expr("max(closed_at) AS closed_at")]
     flagged = open_star(spark, data_dir).flagged(ALL_RULES)
+    slot = F.expr(f"{time_slot('trans_date', CASE_GAP_SECONDS)} AS slot")
     card_slots = materialize(
         flagged.where(f"client_id IS NOT NULL AND {any_flag(ALL_RULES)}")
         .selectExpr("*", "trans_date AS opened_at", "trans_date AS closed_at")
-        .groupBy("client_id", "card_num", F.expr(f"{time_slot('trans_date', CASE_GAP_SECONDS)} AS slot"))
+        .groupBy("client_id", "card_num", slot)
         .agg(*period, *flags, operations(), success_amount())
     )
     slots = card_slots.groupBy("client_id", "slot").agg(*period)

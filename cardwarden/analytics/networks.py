@@ -27,7 +27,7 @@ CLIENT, PASSPORT, PHONE, CARD, TERMINAL = "i", "p", "f", "c", "t"
 
 
 def identity_rings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the clients that shared passports or phones tie together, through chains of any length."""
+    """Group the clients tied together by shared passports or phones, in chains of any length."""
     edges = shared_identifiers(Feeds(spark, data_dir).read(CLIENT_SNAPSHOTS))
     members = materialize(
         connected_components(edges)

@@ -14,6 +14,7 @@ WITH held AS (
 )
 SELECT card_num, held_from, max(until) AS held_to, client_id
 FROM (
-    SELECT *, max(if(continues, NULL, since)) OVER (PARTITION BY card_num ORDER BY since) AS held_from
+    SELECT *, max(if(continues, NULL, since)) OVER (PARTITION BY card_num ORDER BY since)
+        AS held_from
     FROM marked)
 GROUP BY ALL

@@ -8,8 +8,8 @@ WITH marked AS (
     SELECT *, count(*) FILTER (opens) OVER (PARTITION BY client_id ORDER BY trans_date) AS episode
     FROM marked
 )
-SELECT client_id, min(trans_date) AS opened_at, max(trans_date) AS closed_at, count(*) AS operations,
-    count(DISTINCT card_num) AS cards,
+SELECT client_id, min(trans_date) AS opened_at, max(trans_date) AS closed_at,
+    count(*) AS operations, count(DISTINCT card_num) AS cards,
     array_to_string(list_sort(list_distinct(flatten(list(event_types)))), ',') AS event_types,
     sum(if(oper_result = 'SUCCESS', amt, 0))::DECIMAL(20, 2) AS success_amt
 FROM numbered

@@ -40,13 +40,13 @@ def city_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Many fast moves between two cities suggest neighbours that raise false alarms.
     """
-    star = open_star(spark, data_dir)
+    star, route = open_star(spark, data_dir), ["from_city", "to_city"]
     moves = materialize(
         with_card_context(star.located().where(IS_PLACED), MOVES, star.hot())
         .where("move_seconds IS NOT NULL")
-        .selectExpr("previous_city AS from_city", "terminal_city AS to_city", "card_num", "move_seconds")
+        .withColumnsRenamed({"previous_city": "from_city", "terminal_city": "to_city"})
+        .select(*route, "card_num", "move_seconds")
     )
-    route = ["from_city", "to_city"]
     totals = moves.groupBy(*route).agg(
         F.expr("count(*) AS moves"),
         F.expr(f"count_if(move_seconds <= {CITY_LIMIT_SECONDS}) AS fast_moves"),
@@ -68,4 +68,5 @@ def client_city_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     moment = ["client_id", "card_num", "event_dt", "terminal_city"]
     witnessed = witnessed_moments(owned.groupBy(*moment).count(), CITY_LIMIT_SECONDS)
-    return lookup(owned, witnessed, moment, "inner").select(*owned.columns, "witnesses", "gap_seconds")
+    conflicts = lookup(owned, witnessed, moment, "inner")
+    return conflicts.select(*owned.columns, "witnesses", "gap_seconds")

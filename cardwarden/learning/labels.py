@@ -38,7 +38,8 @@ def rule_precision_recall(spark: SparkSession, data_dir: str) -> DataFrame:
             count_if(NOT {flag} AND label = 1) AS missed)"""
         for event_type, flag in tests.items()
     ]
-    totals = ids.join(labels, "trans_id", "left").selectExpr(f"array({', '.join(scorecards)}) AS rules")
+    labelled = ids.join(labels, "trans_id", "left")
+    totals = labelled.selectExpr(f"array({', '.join(scorecards)}) AS rules")
     return totals.selectExpr("inline(rules)").selectExpr(
         "*",
         "try_divide(true_hits, true_hits + false_hits) AS hit_precision",

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cardwarden.functions.measures import IS_SUCCESS
 from cardwarden.functions.times import midnight
 from cardwarden.learning.models import DEFAULT_CUTOFF
+from cardwarden.operators.joins import join_operations, lookup
 from cardwarden.operators.medians import twice_median
 from cardwarden.plans.star import open_star
 from cardwarden.schemas import Table
@@ -33,12 +34,13 @@ def amount_outliers(
     cutoff: date = DEFAULT_CUTOFF,
 ) -> DataFrame:
     """Store each card's usual amount before ``cutoff``, and flag later operations far above it."""
-    spending = open_star(spark, data_dir).operations().where("card_num IS NOT NULL AND amt > 0")
+    star = open_star(spark, data_dir)
+    spending = star.operations().where("card_num IS NOT NULL AND amt > 0")
     earlier = spending.where(f"trans_date < {midnight(cutoff)} AND {IS_SUCCESS}")
     with Warehouse(spark, warehouse_dir).load() as load:
         load.replace(CARD_BASELINES, card_baselines(earlier))
     later = spending.where(f"trans_date >= {midnight(cutoff)}")
-    outliers = later.join(load.read(CARD_BASELINES), "card_num").where(
+    outliers = join_operations(later, load.read(CARD_BASELINES), "card_num", star.hot()).where(
         f"amt - usual_amt > {SPREADS_ALLOWED} * greatest(spread, {MIN_SPREAD})"
     )
     return outliers.selectExpr(
@@ -54,7 +56,7 @@ def card_baselines(operations: DataFrame) -> DataFrame:
         twice_median(amounts, card, "cents", "usual").where(f"total >= {MIN_BASELINE_OPERATIONS}")
     )
     distances = (
-        amounts.join(usual, card)
+        lookup(amounts, usual, card, "inner")
         .groupBy(*card, "usual", F.expr("abs(2 * cents - usual) AS half_cents"))
         .agg(F.expr("sum(count) AS count"))
     )

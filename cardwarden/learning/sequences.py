@@ -3,7 +3,7 @@
 Each operation is reduced to a coarse ``step``: what was done and with what result, how soon after
 the card's previous operation, whether in another city, and for what size of amount. A first-order
 Markov model counts how often each step follows each kind of previous operation, its ``context``.
-There are a few thousand steps and about twenty contexts at most, whatever the data volume.
+Whatever the data, there are at most 960 steps and 16 contexts, so the model can be broadcast.
 """
 
 from __future__ import annotations
@@ -48,7 +48,7 @@ def unusual_sequence_scores(
     steps = materialize(card_steps(star.located(), star.hot()))
     with Warehouse(spark, warehouse_dir).load() as load:
         load.replace(SEQUENCE_MODEL, fit_transitions(steps))
-    scored = steps.join(load.read(SEQUENCE_MODEL), ["context", "step"])
+    scored = steps.join(F.broadcast(load.read(SEQUENCE_MODEL)), ["context", "step"])
     return scored.select(*steps.columns, "score", "score_rank")
 
 
@@ -79,6 +79,7 @@ def fit_transitions(steps: DataFrame) -> DataFrame:
     overall = "sum(count) OVER (PARTITION BY step) / sum(count) OVER ()"
     in_context = "sum(count) OVER (PARTITION BY context)"
     chance = f"(count + {SMOOTHING} * {overall}) / ({in_context} + {SMOOTHING})"
-    scored = steps.groupBy("context", "step").count().withColumn("score", F.expr(f"-log2({chance})"))
+    transitions = steps.groupBy("context", "step").count()
+    scored = transitions.withColumn("score", F.expr(f"-log2({chance})"))
     rarer = "sum(count) OVER (ORDER BY score DESC) - sum(count) OVER (PARTITION BY score)"
     return scored.selectExpr("context", "step", "score", f"{rarer} + 1 AS score_rank")

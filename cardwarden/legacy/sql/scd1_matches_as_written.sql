@@ -23,7 +23,8 @@ WITH staged AS (
             ELSE true END IS TRUE AS passes
     FROM days d
     LEFT JOIN staged n USING (dimension, feed_date)
-    LEFT JOIN staged o ON o.dimension = d.dimension AND o.feed_date = previous_date AND o.key = n.key
+    LEFT JOIN staged o
+        ON o.dimension = d.dimension AND o.feed_date = previous_date AND o.key = n.key
 )
 SELECT dimension, feed_date, count(key) - count(old_key) AS not_matched,
     count(old_key) FILTER (passes) AS matched,

@@ -24,7 +24,9 @@ from cardwarden.storage.warehouse import Warehouse
 
 MERGED_HISTORY = LEGACY_CARD_HISTORY.named("MERGED_CARD_HISTORY")
 REPAIRED_HISTORY = LEGACY_CARD_HISTORY.named("REPAIRED_CARD_HISTORY")
-DISCARDED_VERSIONS = Table("DISCARDED_CARD_VERSIONS", (*LEGACY_CARD_HISTORY.fields, "copies bigint"))
+DISCARDED_VERSIONS = Table(
+    "DISCARDED_CARD_VERSIONS", (*LEGACY_CARD_HISTORY.fields, "copies bigint")
+)
 
 IS_OPEN = f"effective_to = {OPEN_END}"
 
@@ -81,7 +83,8 @@ def history_issues(history: DataFrame) -> DataFrame:
     """
     versions = history.where("card_num IS NOT NULL").groupBy(*history.columns).count()
     upright = "effective_from <= effective_to"
-    starts = versions.groupBy("card_num", F.expr(f"IF({upright}, effective_from, NULL) AS start")).agg(
+    start = F.expr(f"IF({upright}, effective_from, NULL) AS start")
+    starts = versions.groupBy("card_num", start).agg(
         F.expr("count(*) AS versions"),
         F.expr("max(count) AS copies"),
         F.expr(f"count_if({IS_OPEN}) AS open_rows"),
@@ -126,7 +129,9 @@ def history_issues(history: DataFrame) -> DataFrame:
         "gap": "gap",
     }
     issues = ", ".join(f"IF({test}, '{issue}', NULL)" for issue, test in tests.items())
-    return cards.selectExpr("card_num", f"explode(array_compact(array({issues}))) AS issue", "versions")
+    return cards.selectExpr(
+        "card_num", f"explode(array_compact(array({issues}))) AS issue", "versions"
+    )
 
 
 def repaired_history(history: DataFrame) -> DataFrame:
@@ -150,7 +155,8 @@ def discarded_versions(history: DataFrame) -> DataFrame:
     balance = history.selectExpr("*", "1 AS copies").unionByName(
         _kept_versions(history).selectExpr("*", "-1 AS copies")
     )
-    return balance.groupBy(*history.columns).agg(F.expr("sum(copies) AS copies")).where("copies > 0")
+    surplus = balance.groupBy(*history.columns).agg(F.expr("sum(copies) AS copies"))
+    return surplus.where("copies > 0")
 
 
 def merge_snapshot(history: DataFrame, snapshot: DataFrame, day: date) -> DataFrame:

@@ -16,7 +16,7 @@ FILTER_FIELDS = ("word bigint", "bits bigint", "words bigint")
 
 
 def build_filter(values: DataFrame, column: str, size: int) -> DataFrame:
-    """The filter for about ``size`` values: the ``bits`` of each non-empty ``word`` of ``words``."""
+    """The filter for ``size`` values: the ``bits`` of each non-empty ``word`` of ``words``."""
     words = size * BITS_PER_VALUE // 64 + 1
     return (
         values.groupBy(F.expr(f"{_word(column, words)} AS word"))

@@ -64,7 +64,8 @@ def nearest_sources(
     components = connected_components(edges).join(
         sources.selectExpr("node", "true AS is_source"), "node", "left"
     )
-    arcs = materialize(lookup(both_directions(edges), components.withColumnRenamed("node", "a"), "a"))
+    origins = components.withColumnRenamed("node", "a")
+    arcs = materialize(lookup(both_directions(edges), origins, "a"))
     reached = (
         arcs.groupBy("component")
         .agg(F.expr("count(*) div 2 AS edges"), F.expr("max(is_source) AS has_source"))
@@ -108,7 +109,8 @@ def spread_scores(
             here, there = sides[step % 2], sides[1 - step % 2]
             outflow = walk.selectExpr(f"node AS {here}", "mass / degree AS mass")
             inflow = links.join(outflow, here).groupBy(F.col(there).alias("node"))
-            walk = materialize(inflow.agg(F.expr("sum(mass) AS mass")).join(degrees_of[there], "node"))
+            arrived = inflow.agg(F.expr("sum(mass) AS mass"))
+            walk = materialize(arrived.join(degrees_of[there], "node"))
     return union_all(shares).groupBy("side", "node").agg(F.expr("sum(score) AS score"))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwarden.operators.skew import HotKeys
@@ -27,7 +27,7 @@ def lookup(
     partitions of the hot keys over many tasks.
     """
     first_key = keys if isinstance(keys, str) else keys[0]
-    return rows.join(shuffled_afresh(table, first_key), keys, how)
+    return shuffled_afresh(rows.join(shuffled_afresh(table, first_key), keys, how), first_key)
 
 
 def shuffled_afresh(rows: DataFrame, key: str) -> DataFrame:
@@ -40,7 +40,9 @@ def shuffled_afresh(rows: DataFrame, key: str) -> DataFrame:
     return rows.withColumn(key, F.expr(f"explode(array({key}))"))
 
 
-def with_childless(pairs: DataFrame, parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
+def with_childless(
+    pairs: DataFrame, parents: DataFrame, children: DataFrame, key: str
+) -> DataFrame:
     """Turn ``pairs``, the inner join of parents and children, into their left join.
 
     One parent may have a large share of the children, and Spark can split a hot key in an inner

@@ -154,9 +154,13 @@ def findings(flagged: DataFrame, rules: Collection[Rule]) -> DataFrame:
 
 
 def _look_back(
-    operations: DataFrame, lookbacks: Collection[Lookback], find_neighbours: Callable[..., DataFrame]
+    operations: DataFrame,
+    lookbacks: Collection[Lookback],
+    find_neighbours: Callable[..., DataFrame],
 ) -> DataFrame:
-    neighbours = {name: each for lookback in lookbacks for name, each in lookback.neighbours.items()}
+    neighbours = {
+        name: each for lookback in lookbacks for name, each in lookback.neighbours.items()
+    }
     prepared = operations.selectExpr("*", *[lookback.value for lookback in lookbacks])
     context = find_neighbours(prepared, "card_num", OPERATION_ORDER, neighbours)
     return context.selectExpr("*", *[sql for lookback in lookbacks for sql in lookback.measures])

@@ -53,7 +53,9 @@ def neighbours_by_key(
 ) -> DataFrame:
     """``with_neighbours`` for keys that are known to fit a task."""
     window = f"OVER (PARTITION BY {key} ORDER BY {', '.join(order)})"
-    return rows.selectExpr("*", *[f"{each.sql(window)} AS {name}" for name, each in neighbours.items()])
+    return rows.selectExpr(
+        "*", *[f"{each.sql(window)} AS {name}" for name, each in neighbours.items()]
+    )
 
 
 def neighbours_by_slot(

@@ -52,11 +52,13 @@ class HotKeys:
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str] = ("card_num", "terminal")) -> HotKeys:
     """The hot values of text columns. Only these columns are read, so pass a plain table scan."""
+    hot_rows = int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(HOT_ROWS)))
     total = rows.count()
-    threshold = max(int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(HOT_ROWS))), total * HOT_SHARE)
+    threshold = max(hot_rows, total * HOT_SHARE)
     if total < threshold:
         return HotKeys()
     fraction = min(PROBE_HITS / threshold, 1.0)
     probe = rows.select(*keys).sample(fraction, seed=0).unpivot([], keys, "key", "value")
-    found = probe.groupBy("key", "value").count().where(f"count >= {threshold * fraction}").collect()
+    hits = probe.groupBy("key", "value").count()
+    found = hits.where(f"count >= {threshold * fraction}").collect()
     return HotKeys({key: [row.value for row in found if row.key == key] for key in keys})

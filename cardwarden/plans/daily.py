@@ -18,7 +18,7 @@ from cardwarden.functions.times import date_literal, parse_business_date
 from cardwarden.operators.joins import union_all
 from cardwarden.plans.registry import audit_tables, create_tables, refresh_registry, row_counts
 from cardwarden.plans.report import update_report
-from cardwarden.plans.steps import ALL_STEPS, run_steps
+from cardwarden.plans.steps import ALL_STEPS, run_steps, unloaded_days
 from cardwarden.schemas import (
     BLACKLIST_FEED,
     DAILY_FEEDS,
@@ -65,10 +65,11 @@ def run_pending_days(warehouse: Warehouse, feeds: Feeds, gate: Gate | None = Non
     A day takes in every delivery up to its date that is not loaded yet. ``gate`` is called once
     the day's dimensions and facts are written; by raising it keeps the day from being published.
     """
-    delivered = feeds.all_dates(DAILY_FEEDS)
-    days = pending_days(feeds, warehouse.latest().loaded_dates(FRAUD_REPORT))
+    stored = warehouse.latest()
+    unloaded = unloaded_days(stored, feeds, ALL_STEPS)
+    days = pending_days(feeds, stored.loaded_dates(FRAUD_REPORT))
     for day in days:
-        _run(warehouse, feeds, [other for other in delivered if other <= day], day, gate)
+        _run(warehouse, feeds, [day], day, [other for other in unloaded if other < day], gate)
     return days
 
 
@@ -167,12 +168,14 @@ def _run(
     feeds: Feeds,
     days: list[date],
     report_date: date | None,
+    stragglers: Collection[date] = (),
     gate: Gate | None = None,
 ) -> None:
+    """Load and report ``days``. Deliveries of ``stragglers`` are loaded, their days left open."""
     create_tables(warehouse)
     last_day = days[-1]
     with warehouse.load() as load:
-        loaded = run_steps(load, feeds, ALL_STEPS, set(days))
+        loaded = run_steps(load, feeds, ALL_STEPS, {*days, *stragglers})
         if gate:
             gate(load, last_day)
         update_report(load, min(loaded, default=last_day), report_date)

@@ -54,8 +54,8 @@ def run_drop_folders(warehouse: Warehouse, master: Feeds, files: DataFrame) -> l
     done = warehouse.latest().loaded_dates(FRAUD_REPORT)
     files = inbox.feed_files(files).where(~F.col("feed_date").isin(done)).select(*files.columns)
     batches = inbox.pending_batches(files)
-    waiting_from = min(distinct_days(batches.where("status = 'incomplete'"), "feed_date"), default=None)
-    ready = batches.where(IS_READY).where(F.col("feed_date") < (waiting_from or date.max))
+    incomplete = distinct_days(batches.where("status = 'incomplete'"), "feed_date")
+    ready = batches.where(IS_READY).where(F.col("feed_date") < min(incomplete, default=date.max))
     if ready.isEmpty():
         return []
     with decoded_feeds(warehouse, master, inbox.files_of(files, ready)) as feeds:

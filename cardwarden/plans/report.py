@@ -89,7 +89,9 @@ def affected_star(load: Load, since: date) -> NarrowedStar:
     owners = StoredStar(load).owners(listing=True)
     backdated = load.stage(_backdated_periods(owners, load.before.read(CARD_ACTIVITY), since))
     first, last = backdated.selectExpr("to_date(min(start))", "to_date(max(end))").first()
-    other_days = {day for day in stored_days - late_days if first and str(first) <= day <= str(last)}
+    other_days = {
+        day for day in stored_days - late_days if first and str(first) <= day <= str(last)
+    }
     backdated_spans = backdated.selectExpr(
         "card_num", f"{hour_of('start')} AS first_hour", f"{hour_of('end')} AS last_hour"
     )

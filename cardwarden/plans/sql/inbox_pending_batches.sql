@@ -19,6 +19,6 @@ WITH batches AS (
     FROM batches b
 )
 SELECT *,
-    if(status = 'ready', row_number() OVER (PARTITION BY office, status ORDER BY feed_date), NULL)::INT
-        AS load_order
+    if(status = 'ready', row_number() OVER (PARTITION BY office, status ORDER BY feed_date),
+        NULL)::INT AS load_order
 FROM judged

@@ -15,7 +15,8 @@ WITH files AS (
     SELECT l.file_path, l.feed_date,
         ['transaction_id', 'transaction_date', 'card_num', 'oper_type', 'amount', 'oper_result',
             'terminal'] AS wanted,
-        list_transform(wanted, lambda name: nullif(l.fields[list_position(h.fields, name)], '')) AS v
+        list_transform(wanted, lambda name: nullif(l.fields[list_position(h.fields, name)], ''))
+            AS v
     FROM split_lines l
     JOIN split_lines h ON h.file_path = l.file_path AND h.position = 1 AND l.position > 1
     WHERE len(l.fields) = len(h.fields)

@@ -1,5 +1,6 @@
 WITH delivered_rows AS (
-    SELECT 'cards' AS dimension, feed_date, card_num AS key, dense_rank() OVER (ORDER BY s) AS variant
+    SELECT 'cards' AS dimension, feed_date, card_num AS key,
+        dense_rank() OVER (ORDER BY s) AS variant
     FROM card_snapshots s
     UNION ALL
     SELECT 'accounts', feed_date, account, dense_rank() OVER (ORDER BY s) FROM account_snapshots s

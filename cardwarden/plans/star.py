@@ -25,7 +25,6 @@ from cardwarden.plans.steps import STAR_STEPS, run_steps
 from cardwarden.schemas import (
     BLACKLIST_FEED,
     DAILY_FEEDS,
-    DIMENSIONS,
     ENTRY_KEY,
     FACT_BLACKLIST,
     FACT_TRANSACTIONS,

@@ -59,11 +59,22 @@ def run_steps(load: Load, feeds: Feeds, steps: Iterable[Step], days: Collection[
     return set().union(*side_by_side(load.spark, [partial(run, step) for step in steps]))
 
 
+def unloaded_days(stored: Version, feeds: Feeds, steps: Iterable[Step]) -> list[date]:
+    """The delivered days that any of the steps still lacks, in calendar order."""
+    loaded: dict[Table, set[date]] = {}
+    for step in steps:
+        days = set(stored.loaded_dates(step.table))
+        loaded[step.feed] = loaded.get(step.feed, days) & days
+
+    def lacking(feed: Table) -> set[date]:
+        return set(feeds.dates(feed, known=loaded[feed])) - loaded[feed]
+
+    return sorted(set().union(*side_by_side(feeds.spark, [partial(lacking, f) for f in loaded])))
+
+
 def load_day_by_day(warehouse: Warehouse, feeds: Feeds, steps: Sequence[Step]) -> None:
     """Run the steps for every delivery that is not loaded yet, committing after each day."""
-    stored = warehouse.latest()
-    due = [set(feeds.dates(step.feed)) - set(stored.loaded_dates(step.table)) for step in steps]
-    for day in sorted(set().union(*due)):
+    for day in unloaded_days(warehouse.latest(), feeds, steps):
         with warehouse.load() as load:
             run_steps(load, feeds, steps, {day})
 
@@ -103,7 +114,8 @@ def apply_snapshots(load: Load, raw: DataFrame, days: list[date], dimension: Dim
         snapshot = delivered_on(raw, [day])
         next_day = min((other for other in applied if other > day), default=None)
         if next_day:
-            load.replace(table, insert_snapshot(load.read(table), snapshot, dimension, day, next_day))
+            corrected = insert_snapshot(load.read(table), snapshot, dimension, day, next_day)
+            load.replace(table, corrected)
         else:
             successors = apply_snapshot(load.read(table, {OPEN_VERSIONS}), snapshot, dimension, day)
             load.replace(table, successors, {OPEN_VERSIONS})

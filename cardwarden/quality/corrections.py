@@ -34,6 +34,7 @@ def corrections(report: DataFrame, found: DataFrame) -> DataFrame:
     events = both.groupBy(*EVENT_KEY).agg(
         F.expr("min(report_dt) AS report_dt"), F.expr("max(holds) AS holds")
     )
-    status = "CASE WHEN NOT holds THEN 'withdrawn' WHEN report_dt > to_date(event_dt) THEN 'late' END"
+    status = """CASE WHEN NOT holds THEN 'withdrawn'
+        WHEN report_dt > to_date(event_dt) THEN 'late' END"""
     judged = events.selectExpr(*EVENT_KEY, "report_dt", f"{status} AS status")
     return judged.where("status IS NOT NULL")

@@ -39,8 +39,8 @@ def similar_clients(clients: DataFrame) -> DataFrame:
     one = people.toDF("date_of_birth", "text_a", "one_id", "one_passport")
     other = people.toDF("date_of_birth", "text_b", "other_id", "other_passport")
     halves = lookup(one, similar, ["date_of_birth", "text_a"], "inner")
-    pairs = halves.join(other, ["date_of_birth", "text_b"]).where("distance > 0 OR one_id < other_id")
-    return pairs.selectExpr(
+    pairs = halves.join(other, ["date_of_birth", "text_b"])
+    return pairs.where("distance > 0 OR one_id < other_id").selectExpr(
         "least(one_id, other_id) AS client_a",
         "greatest(one_id, other_id) AS client_b",
         "distance",

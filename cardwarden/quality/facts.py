@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cardwarden.functions.measures import operations
 from cardwarden.operators.history import live_now
-from cardwarden.operators.joins import shuffled_afresh, union_all
+from cardwarden.operators.joins import union_all
 from cardwarden.plans.star import open_star
 from cardwarden.schemas import ACCOUNTS, CARDS, CLIENTS, DIMENSIONS, OPERATION_KEY, TERMINALS
 from cardwarden.session import side_by_side
@@ -60,36 +60,43 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find cards, terminals, accounts and clients that are pointed to but were not live then.
 
     An operation needs its card and terminal at its own time. A current card or account needs a
-    current target, which is one that is live at the open end of time.
+    current target, which is one that is live on the last day of time. Versions change only at
+    midnight, so pointers are counted per key and day before the join, and no key stays hot.
     """
     star = open_star(spark, data_dir)
     stored = [partial(materialize, history) for history in star.histories(DIMENSIONS)]
     histories = dict(zip(DIMENSIONS, side_by_side(spark, stored)))
-    cards, accounts = histories[CARDS], histories[ACCOUNTS]
-    from_operations = star.operations().selectExpr(
-        "stack(2, 'transaction_card', card_num, 'transaction_terminal', terminal)", "trans_date"
+    sources = [
+        star.operations().selectExpr(
+            "stack(2, 'transaction_card', card_num, 'transaction_terminal', terminal)", "trans_date"
+        ),
+        live_now(histories[CARDS]).selectExpr("'card_account'", "account_num", "effective_to"),
+        live_now(histories[ACCOUNTS]).selectExpr("'account_client'", "client", "effective_to"),
+    ]
+    target = ["link", "missing_key"]
+    pointers = (
+        union_all(source.toDF(*target, "time") for source in sources)
+        .where("missing_key IS NOT NULL")
+        .groupBy(*target, F.expr("to_date(time) AS day"))
+        .count()
     )
-    from_cards = live_now(cards).selectExpr("'card_account'", "account_num", "effective_to")
-    from_accounts = live_now(accounts).selectExpr("'account_client'", "client", "effective_to")
-    pointers = union_all(
-        part.toDF("link", "missing_key", "time")
-        for part in (from_operations, from_cards, from_accounts)
-    )
-    targets = union_all(
+    versions = union_all(
         histories[dimension].selectExpr(
-            f"'{link}' AS target_link",
-            f"{dimension.key} AS target_key",
+            f"'{link}' AS link",
+            f"{dimension.key} AS missing_key",
             "deleted_flg",
-            "effective_from",
-            "effective_to",
+            "to_date(effective_from) AS first_day",
+            "to_date(effective_to) AS last_day",
         )
         for link, dimension in LINK_TARGETS.items()
     )
-    same_key = "link = target_link AND missing_key = target_key"
-    is_live = f"{same_key} AND deleted_flg = 0 AND time >= effective_from AND time <= effective_to"
-    orphans = pointers.where("missing_key IS NOT NULL").join(targets, F.expr(is_live), "left_anti")
-    missing = shuffled_afresh(orphans, "missing_key").groupBy("link", "missing_key").count()
-    known = targets.select("target_link", "target_key").distinct()
-    return missing.join(known, F.expr(same_key), "left").selectExpr(
-        "link", "missing_key", "count AS orphans", "target_key IS NOT NULL AS ever_known"
+    checked = (
+        pointers.join(versions, target, "left")
+        .groupBy(*pointers.columns)
+        .agg(
+            F.expr("count(deleted_flg) AS known"),
+            F.expr("count_if(deleted_flg = 0 AND day BETWEEN first_day AND last_day) AS live"),
+        )
     )
+    orphans = checked.where("live = 0").groupBy(*target)
+    return orphans.agg(F.expr("sum(count) AS orphans"), F.expr("max(known) > 0 AS ever_known"))

@@ -12,6 +12,6 @@ WITH deliveries AS (
 )
 SELECT *,
     (SELECT min(feed_date) FROM stage_blacklist s
-        WHERE s.passport_num = d.passport_num AND s.entry_dt = d.entry_dt AND feed_date > dropped_on)
-        AS returned_on
+        WHERE s.passport_num = d.passport_num AND s.entry_dt = d.entry_dt
+            AND feed_date > dropped_on) AS returned_on
 FROM dropped d

@@ -36,7 +36,7 @@ def distinct_days(rows: DataFrame, column: str) -> list[date]:
 
 def delivered_on(rows: DataFrame, days: Collection[date]) -> DataFrame:
     """The rows of a feed that belong to the given business dates."""
-    return rows.where(f"feed_date IN ({', '.join(map(date_literal, days))})" if days else "false")
+    return rows.where(_is_delivered_on(days))
 
 
 class Feeds:
@@ -66,13 +66,21 @@ class Feeds:
             self._rows[feed] = self.spark.read.load(path, self.file_format, feed.ddl, **options)
         return self._rows[feed]
 
-    def dates(self, feed: Table) -> list[date]:
-        """The business dates on which a feed was delivered, in calendar order."""
+    def dates(self, feed: Table, known: Collection[date] = ()) -> list[date]:
+        """The business dates on which a feed was delivered, in calendar order.
+
+        Deliveries that are already ``known`` are not read again to find them.
+        """
         if feed not in self._dates:
-            self._dates[feed] = distinct_days(self.read(feed), "feed_date")
+            others = self.read(feed).where(f"NOT ({_is_delivered_on(known)})")
+            self._dates[feed] = sorted([*known, *distinct_days(others, "feed_date")])
         return self._dates[feed]
 
     def all_dates(self, feeds: Collection[Table]) -> list[date]:
         """The business dates on which any of the feeds was delivered, in calendar order."""
         per_feed = side_by_side(self.spark, [partial(self.dates, feed) for feed in feeds])
         return sorted(set().union(*per_feed))
+
+
+def _is_delivered_on(days: Collection[date]) -> str:
+    return f"feed_date IN ({', '.join(map(date_literal, days))})" if days else "false"

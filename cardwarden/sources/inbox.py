@@ -102,7 +102,8 @@ def archive_moves(files: DataFrame, batches: DataFrame) -> DataFrame:
         .selectExpr(
             "*",
             f"""concat(office, '/archive/', feed, '_', date_format(feed_date, 'ddMMyyyy'),
-                IF(copy = 0, '', concat('(', copy, ')')), '{ARCHIVED_EXTENSION}') AS archive_path""",
+                IF(copy = 0, '', concat('(', copy, ')')), '{ARCHIVED_EXTENSION}')
+                AS archive_path""",
         )
     )
     free = names.join(archived.selectExpr("file_path AS archive_path"), "archive_path", "left_anti")

@@ -37,7 +37,8 @@ def workbook_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
             for file in zip(*batch.columns):
                 path, day, content = (value.as_py() for value in file)
                 try:
-                    yield from ((path, day, row, None) for row in xlsx.read_columns(content, columns))
+                    for cells in xlsx.read_columns(content, columns):
+                        yield path, day, cells, None
                 except xlsx.UnusableWorkbook as fault:
                     yield path, day, None, str(fault)
 

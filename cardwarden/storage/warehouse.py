@@ -10,6 +10,7 @@ from __future__ import annotations
 import copy
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Collection, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import date
@@ -20,7 +21,7 @@ from cardwarden.schemas import Table
 from cardwarden.storage.files import Folder, WorkFolder
 from cardwarden.storage.scratch import materialize, new_scratch_path, writer
 
-COMMITS = "_commits"
+COMMIT_FILE = "_commits/{:010d}.json"
 STAGING = "_staging"
 
 
@@ -32,15 +33,15 @@ class Warehouse:
         self.folder = Folder(spark, folder or new_scratch_path(spark, "warehouse"))
 
     def exists(self) -> bool:
-        return self.folder.exists(COMMITS)
+        return self.folder.exists(COMMIT_FILE.format(1))
 
     def versions(self) -> list[Version]:
         """The state after each completed load, oldest first."""
-        return [self._version(name) for name in self._commit_files()]
+        return [self._version(number + 1) for number in range(self._completed_loads())]
 
     def latest(self) -> Version:
-        commits = self._commit_files()
-        return self._version(commits[-1]) if commits else Version(self, 0, {}, {})
+        number = self._completed_loads()
+        return self._version(number) if number else Version(self, 0, {}, {})
 
     def read(self, table: Table) -> DataFrame:
         """A table as the last completed load left it."""
@@ -52,14 +53,23 @@ class Warehouse:
         with WorkFolder(self.spark, self.folder.path(STAGING)) as staging:
             load = Load(self.latest(), staging)
             yield load
-            commit = {"number": load.number, "tables": load.tables, "progress": load.progress}
-            self.folder.publish_text(f"{COMMITS}/{load.number:010d}.json", json.dumps(commit))
+            commit = {"tables": load.tables, "progress": load.progress}
+            self.folder.publish_text(COMMIT_FILE.format(load.number), json.dumps(commit))
 
-    def _commit_files(self) -> list[str]:
-        return [name for name in self.folder.names_in(COMMITS) if name.endswith(".json")]
+    def _completed_loads(self) -> int:
+        """Loads are numbered without gaps, so their count is found without listing them all."""
 
-    def _version(self, commit_file: str) -> Version:
-        return Version(self, **json.loads(self.folder.read_text(f"{COMMITS}/{commit_file}")))
+        def is_free(number: int) -> bool:
+            return not self.folder.exists(COMMIT_FILE.format(number))
+
+        bound = 1
+        while not is_free(bound):
+            bound *= 2
+        return bisect_left(range(1, bound), True, key=is_free)
+
+    def _version(self, number: int) -> Version:
+        commit = json.loads(self.folder.read_text(COMMIT_FILE.format(number)))
+        return Version(self, number, commit["tables"], commit["progress"])
 
 
 class Version:

@@ -82,4 +82,5 @@ def _listed_owners(load: Load) -> DataFrame:
     """The card periods of listed passports, with the first blocked day now and before the batch."""
     owners = StoredStar(load).owners(listing=True).where("listed_from IS NOT NULL")
     before = listed_passports(load.before.read(FACT_BLACKLIST))
-    return lookup(owners, before.selectExpr("passport", "listed_from AS was_listed_from"), "passport")
+    was_listed = before.selectExpr("passport", "listed_from AS was_listed_from")
+    return lookup(owners, was_listed, "passport")

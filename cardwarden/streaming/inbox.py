@@ -62,7 +62,8 @@ def control_totals(lines: DataFrame) -> DataFrame:
         F.expr("count(DISTINCT file_path) AS files"), F.expr("count(*) AS accepted_lines")
     )
     distinct = lines.select(*delivery, *OPERATION_KEY).distinct().groupBy(*delivery)
-    return received.join(distinct.agg(operations(), money_total("amt").alias("total_amt")), delivery)
+    booked = distinct.agg(operations(), money_total("amt").alias("total_amt"))
+    return received.join(booked, delivery)
 
 
 def _accept(load: Load, lines: DataFrame) -> None:

@@ -73,12 +73,11 @@ def _snapshots(rng: Random, keys: list[str], domains: list[list], days: list[dat
 
 def _chains(rng: Random) -> list[tuple]:
     """Clients tied into chains by passports and phones in turn."""
-    ids = rng.sample(range(100, 200), 30)
-    return [
-        (str(client), None, None, None, None, f"p{n // 2}", None, phone, None, None, rng.choice(DAYS[1:]))
-        for n, client in enumerate(ids)
-        for phone in [rng.choice([f"p{(n + 1) // 2}"] * 12 + [""])]
-    ]
+    rows, unnamed = [], (None, None, None, None)
+    for n, client in enumerate(map(str, rng.sample(range(100, 200), 30))):
+        passport, phone = f"p{n // 2}", rng.choice([f"p{(n + 1) // 2}"] * 12 + [""])
+        rows.append((client, *unnamed, passport, None, phone, None, None, rng.choice(DAYS[1:])))
+    return rows
 
 
 def _blacklist(rng: Random) -> list[tuple]:
@@ -99,14 +98,17 @@ def _transactions(rng: Random) -> list[tuple]:
     rows = []
     for _ in range(170):
         card = _maybe(rng, [*CARDS, *[CARDS[0]] * 8, "unknown"])
-        time = rng.choice(starts) + timedelta(minutes=rng.choice([-200, -130, -61, -10, 0, 70, 700]))
+        time = rng.choice(starts) + timedelta(
+            minutes=rng.choice([-200, -130, -61, -10, 0, 70, 700])
+        )
         cents, pace = rng.choice([250, 900, 70_000, 9_000_000]), rng.choice([GAPS, GAPS[:8]])
         for left in reversed(range(rng.randint(1, 9))):
             time += timedelta(seconds=rng.choice(pace))
             cents -= rng.choice([100] * 8 + [0, 1, -150])
             result = _maybe(rng, ["REJECT" if left else "SUCCESS"] * 12 + ["SUCCESS", "reject"])
             trans_id = _maybe(rng, [f"{len(rows):04d}"] * 20 + ["0007"])
-            fields = card, _maybe(rng, ["PAYMENT", "REFUND"]), result, _maybe(rng, [*TERMINALS, "t?"])
+            kind = _maybe(rng, ["PAYMENT", "REFUND"])
+            fields = card, kind, result, _maybe(rng, [*TERMINALS, "t?"])
             punctual = min((day for day in DAYS if day >= time.date()), default=DAYS[-1])
             for mark in rng.choice([",", ",", ",", ".", ",.", ",,"]):
                 amount = f"{cents / 100:.2f}".replace(".", mark)
@@ -123,7 +125,9 @@ def _legacy_history(rng: Random) -> list[tuple]:
     for card in [*CARDS[:12], *map(str, range(150)), None]:
         for _ in range(rng.randint(1, 4)):
             start = rng.choice(times)
-            end = rng.choice([start + timedelta(seconds=n) for n in (-1, 0, 0, 1, 2, 5)] + [FOREVER])
+            end = rng.choice(
+                [start + timedelta(seconds=n) for n in (-1, 0, 0, 1, 2, 5)] + [FOREVER]
+            )
             row = card, _maybe(rng, ACCOUNTS[:3]), rng.choice([0, 0, 1]), start, end
             rows += [row] * rng.choice([1] * 9 + [2])
     return rows
@@ -133,8 +137,12 @@ def _inbox(rng: Random, transactions: list[tuple]) -> list[tuple]:
     def transaction_file() -> str:
         order = rng.sample(range(7), 7)
         rows = [TRANSACTION_FEED.columns, *rng.choices(transactions, k=25)]
-        lines = [";".join(rng.choice(["{}", '"{}"']).format(row[n] or "") for n in order) for row in rows]
-        return rng.choice(["\n", "\r\n"]).join([*lines, "", lines[0], lines[1] + ";", 'a"b', lines[2]])
+        lines = [
+            ";".join(rng.choice(["{}", '"{}"']).format(row[n] or "") for n in order) for row in rows
+        ]
+        return rng.choice(["\n", "\r\n"]).join(
+            [*lines, "", lines[0], lines[1] + ";", 'a"b', lines[2]]
+        )
 
     def content(feed: str) -> tuple[str | None, bytes | None]:
         if feed == "transactions":

@@ -33,7 +33,9 @@ DAY_1, DAY_2, DAY_3 = date(2024, 2, 28), date(2024, 2, 29), date(2024, 3, 1)
 
 def arrow_table(table: Table, rows: Iterable[tuple]) -> pa.Table:
     schema = pa.schema({name: ARROW_TYPES[kind] for name, kind in table.types.items()})
-    return pa.Table.from_pylist([dict(zip(table.columns, row, strict=True)) for row in rows], schema)
+    return pa.Table.from_pylist(
+        [dict(zip(table.columns, row, strict=True)) for row in rows], schema
+    )
 
 
 def frame(spark: SparkSession, layout: Table | str, rows: Iterable[tuple]) -> DataFrame:
@@ -45,7 +47,9 @@ def write_feeds(folder: Path, **rows: Sequence[tuple]) -> str:
     """Write every input table to the folder; those not given are empty."""
     folder.mkdir(exist_ok=True)
     for table in INPUT_TABLES:
-        pq.write_table(arrow_table(table, rows.get(table.name, [])), folder / f"{table.name}.parquet")
+        pq.write_table(
+            arrow_table(table, rows.get(table.name, [])), folder / f"{table.name}.parquet"
+        )
     return str(folder)
 
 
@@ -89,11 +93,13 @@ def line(
 
 
 def one_client_bank(days: Sequence[date] = (DAY_1,), **ends: date) -> dict[str, list[tuple]]:
-    """Snapshots of one made-up client with one card, two cities, and a stranger on the blacklist."""
+    """One made-up client with one card, terminals in two cities, and a blacklisted stranger."""
     client = ("1", "Last", "First", "Middle", None, "0000 000001", ends.get("passport"), "phone")
     return {
         "card_snapshots": [("card", "account", None, None, day) for day in days],
-        "account_snapshots": [("account", ends.get("contract"), "1", None, None, day) for day in days],
+        "account_snapshots": [
+            ("account", ends.get("contract"), "1", None, None, day) for day in days
+        ],
         "client_snapshots": [(*client, None, None, day) for day in days],
         "terminal_snapshots": [
             (terminal, "POS", city, None, day)

@@ -33,7 +33,9 @@ def test_a_job_writes_its_whole_result(feeds, tmp_path):
 def test_a_stream_catches_up_and_stops(feeds, tmp_path, capsys):
     landing, warehouse = tmp_path / "landing", str(tmp_path / "warehouse")
     (landing / "transaction_feed").mkdir(parents=True)
-    pq.write_table(arrow_table(TRANSACTION_FEED, OPERATIONS), landing / "transaction_feed/a.parquet")
+    pq.write_table(
+        arrow_table(TRANSACTION_FEED, OPERATIONS), landing / "transaction_feed/a.parquet"
+    )
     assert main(["stream", "city", str(landing), warehouse]) == 1
     assert main(["stream", "city", str(landing), warehouse, "--feeds", feeds]) == 0
     assert main(["show", warehouse, "ALR_CITY_FRAUD"]) == 0

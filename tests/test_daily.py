@@ -86,7 +86,9 @@ def test_a_backdated_entry_reaches_operations_of_any_age(spark, tmp_path):
     bank["blacklist_feed"].append(("0000 000001", "1.1.99", DAY_2))
     folder = write_feeds(tmp_path, transaction_feed=[OPERATIONS[0], OPERATIONS[4]], **bank)
     assert bag(daily.daily_fraud_run(spark, folder)) == bag(
-        (time, *PERSON, "1", DAY_2) for time in (datetime(2023, 6, 1, 12), datetime(2024, 2, 29, 12))
+        (time, *PERSON, "1", DAY_2) for time in (
+            datetime(2023, 6, 1, 12), datetime(2024, 2, 29, 12)
+        )
     )
 
 

@@ -29,7 +29,9 @@ def results(request, spark, harsh_spark, folders) -> Iterator[dict[tuple[str, st
         result = JOBS[name](harsh_spark if data == "awkward" else spark, folders[data])
         return result.columns, bag(result)
 
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [
+        item.callspec.params for item in request.session.items if item.module is request.module
+    ]
     cases = [(params["name"], params["data"]) for params in selected]
     pool = ThreadPoolExecutor(JOBS_AT_ONCE)
     yield {case: pool.submit(run, *case) for case in cases}

@@ -64,7 +64,9 @@ def test_snapshots_may_arrive_in_any_order(spark, awkward_dir, seed):
 
 
 def test_staging_keeps_the_latest_edit_and_sets_the_rest_aside_once(spark, tmp_path):
-    winner, loser, keyless = card("c", "A", 1, edited=DAYS[0]), card("c", "Z", 1), card(None, "A", 1)
+    winner, loser, keyless = card("c", "A", 1, edited=DAYS[0]), card("c", "Z", 1), card(
+        None, "A", 1
+    )
     feeds = write_feeds(tmp_path / "feeds", card_snapshots=[winner, winner, loser, keyless])
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
     for _ in range(2):

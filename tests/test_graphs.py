@@ -29,7 +29,9 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     members = defaultdict(list)
     for node, component in connected_components(frame(spark, EDGES, edges)).collect():
         members[component].append(node)
-    assert sorted(map(sorted, members.values())) == [sorted(["hub", *leaves]), ["loop"], sorted(chain)]
+    assert sorted(map(sorted, members.values())) == [
+        sorted(["hub", *leaves]), ["loop"], sorted(chain)
+    ]
 
 
 @pytest.mark.parametrize("small_component_edges", [3, 1000])

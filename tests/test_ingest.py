@@ -59,10 +59,13 @@ def text_line(trans_id: str, time: str = "2024-02-28 10:00:00", terminal: str =
 
 def office_files(office: str, day: date, time: str) -> dict[str, str | bytes]:
     inbox, stamp = f"{office}/inbox", f"{day:%d%m%Y}"
+    operation = text_line("1", f"{day} {time}", office)
     return {
-        f"{inbox}/transactions_{stamp}.txt": f"{HEADER}\n{text_line('1', f'{day} {time}', office)}\nx",
+        f"{inbox}/transactions_{stamp}.txt": f"{HEADER}\n{operation}\ncut-off line",
         f"{inbox}/terminals_{stamp}.xlsx": workbook([TERMINAL_HEADER, (office, "POS", office)]),
-        f"{inbox}/passport_blacklist_{stamp}.xlsx": workbook([("date", "passport"), ("1.1.24", "p")]),
+        f"{inbox}/passport_blacklist_{stamp}.xlsx": workbook(
+            [("date", "passport"), ("1.1.24", "p")]
+        ),
     }
 
 
@@ -70,12 +73,13 @@ def test_quotes_line_ends_and_header_order(spark):
     long_value = 'x""' * 20_000
     fields = ['"a;b"', '"say ""hi"""', '""', " padded ", "twice", "twice", f'"{long_value}"']
     reordered = ";".join(['"shift"', *reversed(HEADER.split(";"))])
+    backwards = ";".join(reversed(text_line("reordered").split(";")))
     staged, refused = ingested(
         spark,
         ingest.TRANSACTION_FILES,
         {
-            ".txt": "\N{BYTE ORDER MARK}" + "\r\n\r\n".join([HEADER, *map(text_line, fields)]) + "\r\n",
-            "_copy.txt": f"\n{reordered}\n7;" + ";".join(reversed(text_line("reordered").split(";"))),
+            ".txt": "\N{BYTE ORDER MARK}" + "\r\n\r\n".join([HEADER, *map(text_line, fields), ""]),
+            "_copy.txt": f"\n{reordered}\n7;{backwards}",
             ".TXT": f"{HEADER}\n{text_line('misnamed')}",
         },
     )
@@ -85,7 +89,9 @@ def test_quotes_line_ends_and_header_order(spark):
 
 
 def test_bad_lines_and_files_are_set_aside(spark):
-    lines = [text_line("ok"), text_line('a"b'), text_line('"a"b'), text_line("a;b"), "short", HEADER]
+    lines = [
+        text_line("ok"), text_line('a"b'), text_line('"a"b'), text_line("a;b"), "short", HEADER
+    ]
     staged, refused = ingested(
         spark,
         ingest.TRANSACTION_FILES,

@@ -62,7 +62,9 @@ def assert_segments_beat_equal_cuts(cards: pd.DataFrame) -> None:
     scaled = ((features - features.mean()) / features.std(ddof=0)).fillna(0)
 
     def cost(groups) -> float:
-        return sum(((scaled.loc[rows] - scaled.loc[rows].mean()) ** 2).sum().sum() for rows in groups)
+        return sum(
+            ((scaled.loc[rows] - scaled.loc[rows].mean()) ** 2).sum().sum() for rows in groups
+        )
 
     assert set(cards.segment) <= set(range(SEGMENTS))
     for feature in BEHAVIOUR:
@@ -81,7 +83,9 @@ def test_segments_describe_every_card_and_the_saved_model_assigns_them(spark, me
         assert features == pytest.approx(expected)
     assert_segments_beat_equal_cuts(cards)
     assigned = PipelineModel.load(str(tmp_path / "model")).transform(result.drop("segment"))
-    assert dict(assigned.select("card_num", "segment").collect()) == dict(zip(cards.card_num, cards.segment))
+    assert dict(assigned.select("card_num", "segment").collect()) == dict(
+        zip(cards.card_num, cards.segment)
+    )
 
 
 def test_a_single_card_gets_a_segment(spark, tmp_path):
@@ -92,7 +96,9 @@ def test_a_single_card_gets_a_segment(spark, tmp_path):
 def test_a_planted_sequence_is_ranked_most_unusual(spark, tmp_path):
     rng, start = Random(1), datetime(2024, 2, 28)
     usual = [
-        line(f"{card}-{n}", str(start + timedelta(hours=2 * n)), str(rng.randint(10, 999)), card=card)
+        line(
+            f"{card}-{n}", str(start + timedelta(hours=2 * n)), str(rng.randint(10, 999)), card=card
+        )
         for card in map(str, range(40))
         for n in range(10)
     ]

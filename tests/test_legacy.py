@@ -66,14 +66,17 @@ def test_daily_run_as_written(harsh_spark, awkward_dir):
     report: list[tuple] = []
     for (day,) in sorted(defined("run_days", awkward_dir)):
         reported = {row[:4] for row in report if None not in row[:4]}
-        report += [(*row, day) for row in older_findings(awkward_dir, day) if row[:4] not in reported]
+        report += [
+            (*row, day) for row in older_findings(awkward_dir, day) if row[:4] not in reported
+        ]
     assert {row[4] for row in report} == {"1", "2", "3", "4"}
     assert bag(daily_run_as_written(harsh_spark, awkward_dir)) == bag(report)
 
 
 def test_merging_the_snapshot_again_changes_nothing(spark, awkward_dir, tmp_path):
     merge = stored_history.merge_into_stored_history
-    assert bag(merge(spark, awkward_dir, str(tmp_path))) == bag(merge(spark, awkward_dir, str(tmp_path)))
+    first, second = (bag(merge(spark, awkward_dir, str(tmp_path))) for _ in range(2))
+    assert first == second
 
 
 def test_a_repair_accounts_for_every_row_and_is_final(spark, awkward_dir, tmp_path):

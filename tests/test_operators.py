@@ -60,8 +60,8 @@ def test_witnesses_are_counted_and_the_latest_is_found(spark):
         ]
         if recent := [gap for gap in gaps if 0 <= gap <= 3600]:
             expected.append((client, card, time, city, len(recent), min(recent)))
-    layout = "client_id string, card_num string, event_dt timestamp_ntz, terminal_city string, count int"
-    given = frame(spark, layout, [(*moment, count) for moment, count in moments.items()])
+    fields = "client_id string, card_num string, event_dt timestamp_ntz, terminal_city string"
+    given = frame(spark, f"{fields}, count int", [(*moment, n) for moment, n in moments.items()])
     assert bag(witnessed_moments(given, 3600)) == bag(expected)
 
 
@@ -94,7 +94,8 @@ def test_no_pair_within_two_edits_is_missed(spark):
             text = base
             for _ in range(rng.randint(0, 2)):
                 at = rng.randint(0, len(text))
-                text = text[:at] + rng.choice(["", rng.choice(letters)]) + text[at + rng.randint(0, 1) :]
+                inserted, removed = rng.choice(["", rng.choice(letters)]), rng.randint(0, 1)
+                text = text[:at] + inserted + text[at + removed :]
             groups[length].add(text)
     expected = [
         (group, *pair, distance)

@@ -25,7 +25,9 @@ BAD_TIMES = [
     " 2024-02-29 12:00:00",
     "２024-02-29 12:00:00",
 ]
-BAD_AMOUNTS = ["123456789", "1,234", "1.", ",5", "+1", "1e3", "1 000", "5\n", "٥", "--1", "1.250,75"]
+BAD_AMOUNTS = [
+    "123456789", "1,234", "1.", ",5", "+1", "1e3", "1 000", "5\n", "٥", "--1", "1.250,75"
+]
 
 
 def test_amounts_are_read_exactly(spark):
@@ -54,7 +56,9 @@ def test_each_bad_line_is_refused_for_its_first_fault(spark):
 
 
 def test_blacklist_dates_have_two_digit_years(spark):
-    good = {"1.1.69": date(1969, 1, 1), "31.12.68": date(2068, 12, 31), "29.2.00": date(2000, 2, 29)}
+    good = {
+        "1.1.69": date(1969, 1, 1), "31.12.68": date(2068, 12, 31), "29.2.00": date(2000, 2, 29)
+    }
     bad = ["29.02.23", "01.03.2024", "01/03/24", "0.1.24", "1.13.24", "1.1.24 ", "2024-01-01"]
     entries = [(text, text) for text in [*good, *bad]] + [("", "1.1.24"), ("p", None)]
     raw = frame(spark, BLACKLIST_FEED, [(*entry, DAY_1) for entry in entries])

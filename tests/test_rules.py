@@ -16,7 +16,9 @@ def ids(findings) -> list[str]:
     return sorted(row.trans_id for row in findings.collect())
 
 
-def chain(name: str, hour: int, amounts: str, seconds: int = 1200, second: str = "REJECT", **fields):
+def chain(
+    name: str, hour: int, amounts: str, seconds: int = 1200, second: str = "REJECT", **fields
+):
     start = datetime(2024, 2, 28, hour)
     steps = zip((0, 1, 2, seconds), amounts.split(), ("REJECT", second, "REJECT", "SUCCESS"))
     return [line(name, str(start + timedelta(seconds=at)), *rest, **fields) for at, *rest in steps]

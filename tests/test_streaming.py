@@ -79,7 +79,9 @@ def test_order_and_batches_do_not_matter(shuffled_runs, awkward_dir, name):
 def test_a_late_operation_withdraws_an_alert(spark):
     warehouse = Warehouse(spark)
     chain = [line(str(n), f"2024-02-28 23:5{n}:00", str(9 - n), "REJECT") for n in range(3)]
-    arrivals = [chain, [line("end", "2024-02-29 00:01:00", "1")], [line("late", "2024-02-28 23:55:00")]]
+    arrivals = [
+        chain, [line("end", "2024-02-29 00:01:00", "1")], [line("late", "2024-02-28 23:55:00")]
+    ]
     alerted = []
     for rows in arrivals:
         with warehouse.load() as load:
@@ -98,12 +100,15 @@ def test_failed_and_repeated_batches_neither_lose_nor_double_rows(spark, awkward
     land(tmp_path, TRANSACTION_FEED, rows[::2])
     stream.start(warehouse, str(tmp_path)).awaitTermination()
     land(tmp_path, TRANSACTION_FEED, rows[1::2])
+    failing = replace(stream, take_batch=fail_after_writing)
     with pytest.raises(StreamingQueryException):
-        replace(stream, take_batch=fail_after_writing).start(warehouse, str(tmp_path)).awaitTermination()
+        failing.start(warehouse, str(tmp_path)).awaitTermination()
     running = stream.start(warehouse, str(tmp_path), every="1 second")
     running.processAllAvailable()
     running.stop()
-    repeated = frame(spark, TRANSACTION_FEED, rows[1::2]).selectExpr("*", "'transaction_feed' AS feed")
+    repeated = frame(spark, TRANSACTION_FEED, rows[1::2]).selectExpr(
+        "*", "'transaction_feed' AS feed"
+    )
     stream.commit_batch(warehouse.folder.root, repeated, 1)
 
     fact = warehouse.read(FACT_TRANSACTIONS).drop("feed_date")
