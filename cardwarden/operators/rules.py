@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cardwarden.functions.measures import IS_REJECT, IS_SUCCESS
 from cardwarden.functions.times import seconds_between
@@ -126,8 +127,9 @@ def flag_operations(
         return with_owner(_look_back(rows, lookbacks, neighbours_by_key), owners, HotKeys())
 
     def hot_cards(rows: DataFrame) -> DataFrame:
-        their_owners = owners.where(hot.is_hot("card_num"))
-        return with_owner(_look_back(rows, lookbacks, neighbours_by_slot), their_owners, hot)
+        # About a thousand cards at most are hot, each with at most one period per snapshot.
+        theirs = F.broadcast(owners.where(hot.is_hot("card_num")))
+        return with_owner(_look_back(rows, lookbacks, neighbours_by_slot), theirs, HotKeys())
 
     if lookbacks:
         owned = hot.apart(operations, "card_num", ordinary_cards, hot_cards)

@@ -16,6 +16,7 @@ from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardwarden.schemas import Table
 from cardwarden.storage.files import Folder, WorkFolder
@@ -24,6 +25,10 @@ from cardwarden.storage.scratch import materialize, new_scratch_path, writer
 COMMIT_FILE = "_commits/{:010d}.json"
 STAGING = "_staging"
 
+# A gathered partition starts out in this many tasks. Adaptive execution merges them where the
+# partition is small and splits them further where it is large.
+WRITERS_PER_PARTITION = 16
+
 
 class Warehouse:
     """The tables under one folder; without a folder, a new one in the shared scratch space."""
@@ -179,7 +184,9 @@ class Load(Version):
             return [target]
         rows = rows.selectExpr(*table.columns, f"{layout.expression} AS {layout.column}")
         if layout.gather:
-            rows = rows.hint("rebalance", layout.column)
+            lane = F.expr(f"pmod(hash({', '.join(table.columns)}), {WRITERS_PER_PARTITION})")
+            rows = rows.withColumn("_lane", lane).hint("rebalance", layout.column, "_lane")
+            rows = rows.drop("_lane")
         writer(rows).partitionBy(layout.column).parquet(root.path(target))
         return [f"{target}/{name}" for name in root.names_in(target) if "=" in name]
 
