@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cardwarden.functions.measures import operations
 from cardwarden.operators.history import live_now
-from cardwarden.operators.joins import union_all
+from cardwarden.operators.joins import lookup, union_all
 from cardwarden.plans.star import open_star
 from cardwarden.schemas import ACCOUNTS, CARDS, CLIENTS, DIMENSIONS, OPERATION_KEY, TERMINALS
 from cardwarden.session import side_by_side
@@ -45,7 +45,9 @@ def conflicting_resends(spark: SparkSession, data_dir: str) -> DataFrame:
         if column != "trans_id"
     )
     identified = open_star(spark, data_dir).operations().where("trans_id IS NOT NULL")
-    ids = identified.groupBy("trans_id").agg(
+    resent = identified.groupBy("trans_id").count().where("count > 1")
+    versions = lookup(identified, resent, "trans_id", "left_semi")
+    return versions.groupBy("trans_id").agg(
         F.expr("count(*) AS versions"),
         F.expr("min(feed_date) AS first_feed"),
         F.expr("max(feed_date) AS last_feed"),
@@ -53,7 +55,6 @@ def conflicting_resends(spark: SparkSession, data_dir: str) -> DataFrame:
         F.expr("max(amt) AS max_amt"),
         F.expr(f"concat_ws(',', {differing}) AS differing"),
     )
-    return ids.where("versions > 1")
 
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:

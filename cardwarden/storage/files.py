@@ -51,7 +51,7 @@ class Folder:
 
 
 class WorkFolder(Folder):
-    """A uniquely named folder that a ``with`` block makes under ``parent`` and then removes."""
+    """A uniquely named folder that this run makes under ``parent`` and may therefore remove."""
 
     def __init__(self, spark: SparkSession, parent: str):
         super().__init__(spark, f"{parent}/{uuid.uuid4().hex}")
@@ -60,8 +60,11 @@ class WorkFolder(Folder):
         if not self._fs.rename(self._locate(source), self._locate(target)):
             raise OSError(f"could not rename {self.path(source)}")
 
+    def remove(self) -> None:
+        self._fs.delete(self._path_class(self.root), True)
+
     def __enter__(self) -> WorkFolder:
         return self
 
     def __exit__(self, *_: object) -> None:
-        self._fs.delete(self._path_class(self.root), True)
+        self.remove()

@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 import uuid
+from contextlib import suppress
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from cardwarden.storage.files import WorkFolder
+
+_steps_folders: dict[str, WorkFolder] = {}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -34,9 +41,23 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Write ``rows`` once and return a reader of the files.
 
     This cuts the lineage, and it gives the planner the true size of the rows, from which it
-    decides whether they are small enough to broadcast.
+    decides whether they are small enough to broadcast. Without a ``path``, the files last until
+    the process ends.
     """
     spark = rows.sparkSession
-    path = path or new_scratch_path(spark, "step")
+    path = path or _steps_folder(spark).path(uuid.uuid4().hex)
     writer(rows).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def _steps_folder(spark: SparkSession) -> WorkFolder:
+    parent = f"{shared_folder(spark)}/cardwarden/steps"
+    return _steps_folders.setdefault(parent, WorkFolder(spark, parent))
+
+
+@atexit.register
+def _remove_steps() -> None:
+    """Remove the intermediate results of this process, unless Spark's JVM has gone first."""
+    for folder in _steps_folders.values():
+        with suppress(Py4JError, ConnectionError):
+            folder.remove()
