@@ -34,6 +34,7 @@ from cardwarden.learning.segments import card_behaviour_segments
 from cardwarden.learning.sequences import unusual_sequence_scores
 from cardwarden.legacy.daily import daily_run_as_written, report_append_as_written
 from cardwarden.legacy.loads import (
+    compare_history_versions,
     fact_append_as_written,
     scd1_matches_as_written,
     scd2_clients_as_written,
@@ -158,6 +159,7 @@ _JOBS = (
     fact_append_as_written,
     scd2_clients_as_written,
     scd1_matches_as_written,
+    compare_history_versions,
     active_card_view,
     merge_into_stored_history,
     audit_history_integrity,

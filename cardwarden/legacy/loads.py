@@ -19,22 +19,26 @@ from cardwarden.operators import staging
 from cardwarden.operators.history import (
     ending,
     history_rows,
+    live_now,
     next_delivery,
     stored_and_delivered,
     tracked_state,
 )
 from cardwarden.operators.joins import union_all
 from cardwarden.plans.loads import load_table
+from cardwarden.plans.star import DerivedStar
 from cardwarden.plans.steps import (
     REFUSED_TRANSACTIONS_STEP,
     Step,
     keyless_step,
+    load_day_by_day,
     stored_on_same_days,
 )
 from cardwarden.schemas import (
     ACCOUNTS,
     CARDS,
     CLIENTS,
+    DIMENSIONS,
     FACT_TRANSACTIONS,
     MASTER_DIMENSIONS,
     OPEN_END,
@@ -46,7 +50,7 @@ from cardwarden.schemas import (
 )
 from cardwarden.session import side_by_side
 from cardwarden.sources.feeds import Feeds, delivered_on
-from cardwarden.storage.warehouse import Load
+from cardwarden.storage.warehouse import Load, Warehouse
 
 # The older merge overwrites a known key if any attribute passes this test against its old value.
 MATCH_TESTS = {CARDS: "{0} = old.{0}", ACCOUNTS: "{0} <> old.{0}", CLIENTS: "true"}
@@ -119,6 +123,19 @@ def scd2_clients_as_written(
     return load_table(spark, data_dir, warehouse_dir, steps).drop("feed_date")
 
 
+def compare_history_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the keys whose present state the older loader gets wrong, to fix in a migration.
+
+    The ``issue`` is ``stale_values`` where a change to or from null was missed, and
+    ``open_tombstone`` where a key that came back still shows as deleted too.
+    """
+    feeds, warehouse = Feeds(spark, data_dir), Warehouse(spark)
+    load_day_by_day(warehouse, feeds, [history_step_as_written(each) for each in DIMENSIONS])
+    stored = warehouse.latest()
+    older = [stored.read(dimension.history, {OPEN_VERSIONS}) for dimension in DIMENSIONS]
+    return union_all(map(_wrong_keys, DIMENSIONS, older, DerivedStar(feeds).histories(DIMENSIONS)))
+
+
 def scd1_matches_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per snapshot: keys that the older merge inserts or overwrites, and changes that it misses."""
     feeds = Feeds(spark, data_dir)
@@ -126,6 +143,18 @@ def scd1_matches_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(side_by_side(spark, counts))
 
 
+def _wrong_keys(dimension: Dimension, older_open: DataFrame, history: DataFrame) -> DataFrame:
+    state = tracked_state(dimension)
+    actual = live_now(history).selectExpr(dimension.key, f"{state} AS actual")
+    judged = older_open.join(actual, dimension.key).selectExpr(
+        f"'{dimension.name}' AS dimension",
+        f"{dimension.key} AS business_key",
+        f"""CASE WHEN deleted_flg = 1 THEN 'open_tombstone'
+            WHEN NOT ({state} <=> actual) THEN 'stale_values' END AS issue""",
+    )
+    return judged.where("issue IS NOT NULL")
+
+
 def _merge_outcomes(feeds: Feeds, dimension: Dimension) -> DataFrame:
     raw, values = feeds.read(dimension.feed), f"struct({', '.join(dimension.attributes)})"
     by_date = f"OVER (PARTITION BY {dimension.key} ORDER BY feed_date)"

@@ -90,7 +90,7 @@ BLACKLIST_FILES = FileFeed(
     inbox.BLACKLIST_FILES,
     BLACKLIST_FEED,
     ("passport", "date"),
-    workbook_records,
+    partial(workbook_records, dates=["date"]),
     staging.blacklist_fault,
     staging.valid_blacklist_entries,
     FACT_BLACKLIST.fields[:-1],

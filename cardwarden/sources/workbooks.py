@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from itertools import islice
 
 import pyarrow as pa
@@ -17,7 +17,9 @@ ROWS_PER_BATCH = 10_000
 cloudpickle.register_pickle_by_value(xlsx)
 
 
-def workbook_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
+def workbook_records(
+    files: DataFrame, columns: Sequence[str], dates: Collection[str] = ()
+) -> DataFrame:
     """One row per sheet row of each ``file_bytes``, laid out like ``delimited_records``.
 
     A workbook that is unreadable, or whose header does not name each column once, gives a single
@@ -37,7 +39,7 @@ def workbook_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
             for file in zip(*batch.columns):
                 path, day, content = (value.as_py() for value in file)
                 try:
-                    for cells in xlsx.read_columns(content, columns):
+                    for cells in xlsx.read_columns(content, columns, dates):
                         yield path, day, cells, None
                 except xlsx.UnusableWorkbook as fault:
                     yield path, day, None, str(fault)

@@ -10,7 +10,9 @@ import posixpath
 import string
 import zipfile
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import suppress
+from datetime import date, timedelta
 from xml.etree import ElementTree
 
 # What a cut-off, encrypted or otherwise damaged workbook raises while it is read.
@@ -24,64 +26,92 @@ DAMAGE = (
     RuntimeError,
     ValueError,
 )
+TWO_DIGIT_YEARS = range(1969, 2069)
 
 
 class UnusableWorkbook(Exception):
     """The workbook gives no rows; the message is the reason."""
 
 
-def read_columns(content: bytes | None, columns: Sequence[str]) -> list[list[str | None]]:
-    """The named columns of each non-blank row under the header; empty cells are None."""
+def read_columns(
+    content: bytes | None, columns: Sequence[str], dates: Collection[str] = ()
+) -> list[list[str | None]]:
+    """The named columns of each non-blank row under the header; empty cells are None.
+
+    Under the headings in ``dates``, a spreadsheet's own date cells come out as ``dd.MM.yy``.
+    """
     try:
         with zipfile.ZipFile(io.BytesIO(content or b"")) as package:
-            rows = _first_sheet_rows(package)
-            header = next(rows, {})
+            sheet = _Sheet(package)
+            rows = sheet.rows()
+            header = {at: sheet.text(cell) for at, cell in next(rows, {}).items()}
             places = [[at for at, name in header.items() if name == column] for column in columns]
             if any(len(found) != 1 for found in places):
                 raise UnusableWorkbook("bad_header")
-            return [[cells.get(at) for (at,) in places] for cells in rows if cells]
+            readers = {at: sheet.day if header[at] in dates else sheet.text for (at,) in places}
+            values = (
+                [read(cells[at]) if at in cells else None for at, read in readers.items()]
+                for cells in rows
+            )
+            return [row for row in values if any(row)]
     except DAMAGE as error:
         raise UnusableWorkbook("unreadable_file") from error
 
 
-def _first_sheet_rows(package: zipfile.ZipFile) -> Iterator[dict[int, str]]:
-    """The non-empty cells of each row, by column number."""
-    parts, shared = {}, []
-    for link in _elements(package, "xl/_rels/workbook.xml.rels", "Relationship"):
-        part = posixpath.normpath(posixpath.join("/xl", link.attrib["Target"])).lstrip("/")
-        parts[link.attrib["Id"]] = part
-        if link.attrib["Type"].endswith("/sharedStrings"):
-            shared = [_rich_text(item) for item in _elements(package, part, "si")]
-    sheet_ids = [
-        value
-        for sheet in _elements(package, "xl/workbook.xml", "sheet")
-        for name, value in sheet.attrib.items()
-        if name.endswith("}id")
-    ]
-    for row in _elements(package, parts[sheet_ids[0]], "row"):
-        cells, column = {}, 0
-        for cell in row.iterfind("{*}c"):
-            column = _column_number(cell.get("r", "")) or column + 1
-            if text := _cell_text(cell, shared):
-                cells[column] = text
-        yield cells
+class _Sheet:
+    """The first sheet of a workbook, with what it takes to read its cells."""
+
+    def __init__(self, package: zipfile.ZipFile):
+        self.package, self.shared, parts = package, [], {}
+        for link in _elements(package, "xl/_rels/workbook.xml.rels", "Relationship"):
+            part = posixpath.normpath(posixpath.join("/xl", link.attrib["Target"])).lstrip("/")
+            parts[link.attrib["Id"]] = part
+            if link.attrib["Type"].endswith("/sharedStrings"):
+                self.shared = [_rich_text(item) for item in _elements(package, part, "si")]
+        book = ElementTree.fromstring(package.read("xl/workbook.xml"))
+        first = book.findall("{*}sheets/{*}sheet")[0]
+        self.part = parts[{_local(name): value for name, value in first.items()}["id"]]
+        from_1904 = any(each.get("date1904") in ("1", "true") for each in book)
+        self.day_zero = date(1904, 1, 1) if from_1904 else date(1899, 12, 30)
+
+    def rows(self) -> Iterator[dict[int, ElementTree.Element]]:
+        """The cells of each row, by column number."""
+        for row in _elements(self.package, self.part, "row"):
+            cells, column = {}, 0
+            for cell in row.iterfind("{*}c"):
+                column = _column_number(cell.get("r", "")) or column + 1
+                cells[column] = cell
+            yield cells
+
+    def text(self, cell: ElementTree.Element) -> str | None:
+        if cell.get("t") == "inlineStr":
+            return "".join(_rich_text(inline) for inline in cell.iterfind("{*}is")) or None
+        value = cell.findtext("{*}v")
+        return (self.shared[int(value)] if value and cell.get("t") == "s" else value) or None
+
+    def day(self, cell: ElementTree.Element) -> str | None:
+        """Like ``text``, but a number that counts the days to a two-digit year is spelled out."""
+        text = self.text(cell)
+        if text and cell.get("t", "n") == "n":
+            with suppress(OverflowError, ValueError):
+                day = self.day_zero + timedelta(days=float(text))
+                if day.year in TWO_DIGIT_YEARS:
+                    return f"{day:%d.%m.%y}"
+        return text
+
+
+def _local(name: str) -> str:
+    return name.rpartition("}")[2]
 
 
 def _elements(package: zipfile.ZipFile, part: str, name: str) -> Iterator[ElementTree.Element]:
     with package.open(part) as xml:
         for _, element in ElementTree.iterparse(xml):
-            if element.tag.rpartition("}")[2] == name:
+            if _local(element.tag) == name:
                 yield element
                 element.clear()
 
 
-def _cell_text(cell: ElementTree.Element, shared: list[str]) -> str | None:
-    if cell.get("t") == "inlineStr":
-        return "".join(_rich_text(inline) for inline in cell.iterfind("{*}is"))
-    value = cell.findtext("{*}v")
-    return shared[int(value)] if value and cell.get("t") == "s" else value
-
-
 def _rich_text(item: ElementTree.Element) -> str:
     return "".join(run.text or "" for run in item.findall("{*}t") + item.findall("{*}r/{*}t"))
 

@@ -25,6 +25,7 @@ from tests.support import (
     DAY_1,
     DAY_2,
     bag,
+    defined,
     frame,
     one_client_bank,
     workbook,
@@ -155,6 +156,17 @@ def test_cells_without_addresses_and_with_formatted_runs():
         xlsx.read_columns(zipped_workbook(header + "<row><c><v>1</v></c></row><row>", runs), ["a"])
 
 
+def test_date_cells_are_spelled_out_under_date_headings_only():
+    header = '<row><c t="str"><v>date</v></c><c t="str"><v>passport</v></c></row>'
+    cells = ["<c><v>45351.5</v></c>", '<c t="str"><v>45351</v></c>', "<c><v>1e99</v></c>"]
+    content = zipped_workbook(header + "".join(f"<row>{cell * 2}</row>" for cell in cells))
+    assert xlsx.read_columns(content, ["date", "passport"], dates=["date"]) == [
+        ["29.02.24", "45351.5"],
+        ["45351", "45351"],
+        ["1e99", "1e99"],
+    ]
+
+
 def test_sample_workbooks_agree_with_a_plain_reading_of_their_xml(spark, medium_dir):
     expected = []
     for path, _, _, content, *_ in defined("named_files", medium_dir):

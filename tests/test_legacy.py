@@ -7,7 +7,7 @@ from datetime import date, datetime, timedelta
 from cardwarden.definitions import definition_sql
 from cardwarden.legacy import stored_history
 from cardwarden.legacy.daily import daily_run_as_written
-from cardwarden.legacy.loads import scd2_clients_as_written
+from cardwarden.legacy.loads import compare_history_versions, scd2_clients_as_written
 from cardwarden.schemas import CLIENTS, DIMENSIONS, LEGACY_CARD_HISTORY, Dimension, Table
 from cardwarden.sources.feeds import Feeds
 from cardwarden.storage.warehouse import Warehouse
@@ -62,6 +62,20 @@ def test_client_history_as_written(spark, awkward_dir, small_dir):
         assert bag(scd2_clients_as_written(spark, folder)) == bag(expected)
 
 
+def test_keys_that_the_older_histories_get_wrong(spark, awkward_dir):
+    expected = []
+    for dimension in DIMENSIONS:
+        intended = defined(f"scd2_{dimension.name}", awkward_dir)
+        actual = {row[0]: row[:-2] for row in intended if row[-3] == 0 and row[-1] == FOREVER}
+        expected += [
+            (dimension.name, row[0], "open_tombstone" if row[-3] else "stale_values")
+            for row in older_history(database(awkward_dir), dimension)
+            if row[-1] == FOREVER and row[0] in actual and row[:-2] != actual[row[0]]
+        ]
+    assert {issue for _, _, issue in expected} == {"open_tombstone", "stale_values"}
+    assert bag(compare_history_versions(spark, awkward_dir)) == bag(expected)
+
+
 def test_daily_run_as_written(harsh_spark, awkward_dir):
     report: list[tuple] = []
     for (day,) in sorted(defined("run_days", awkward_dir)):

@@ -1,11 +1,12 @@
 from __future__ import annotations
 
 from datetime import datetime
+from types import SimpleNamespace
 
 import pytest
 
 from cardwarden.schemas import Table, by_event_day
-from cardwarden.storage.scratch import materialize
+from cardwarden.storage.scratch import materialize, shared_folder
 from cardwarden.storage.warehouse import STAGING, Warehouse
 from tests.support import DAY_1, bag, frame
 
@@ -62,3 +63,9 @@ def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert all(named.removeprefix("file:") in path for path in rows.inputFiles())
     assert rows.count() == 3
+
+
+def test_a_cluster_never_falls_back_to_a_local_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
