@@ -32,7 +32,7 @@ from cardwarden.plans.steps import (
     Step,
     keyless_step,
     load_day_by_day,
-    stored_on_same_days,
+    repeatable_operations,
 )
 from cardwarden.schemas import (
     ACCOUNTS,
@@ -96,7 +96,7 @@ def history_step_as_written(dimension: Dimension) -> Step:
 
 def operations_step_as_written() -> Step:
     def write(load: Load, raw: DataFrame, _: date) -> None:
-        stored = stored_on_same_days(load, raw)
+        stored = repeatable_operations(load, raw)
         absent = staging.valid_transactions(raw).join(stored, list(OPERATION_KEY), "left_anti")
         load.append(FACT_TRANSACTIONS, absent)
 

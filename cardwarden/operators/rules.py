@@ -25,6 +25,7 @@ from cardwarden.operators.sequences import (
     Neighbour,
     neighbours_by_key,
     neighbours_by_slot,
+    slot_length,
     with_neighbours,
 )
 from cardwarden.operators.skew import HotKeys
@@ -129,7 +130,8 @@ def flag_operations(
     def hot_cards(rows: DataFrame) -> DataFrame:
         # About a thousand cards at most are hot, each with at most one period per snapshot.
         theirs = F.broadcast(owners.where(hot.is_hot("card_num")))
-        return with_owner(_look_back(rows, lookbacks, neighbours_by_slot), theirs, HotKeys())
+        in_slots = partial(neighbours_by_slot, slot_seconds=slot_length(hot))
+        return with_owner(_look_back(rows, lookbacks, in_slots), theirs, HotKeys())
 
     if lookbacks:
         owned = hot.apart(operations, "card_num", ordinary_cards, hot_cards)

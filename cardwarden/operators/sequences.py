@@ -17,6 +17,7 @@ from cardwarden.functions.times import seconds_between, time_slot
 from cardwarden.operators.skew import HotKeys
 
 SLOT_SECONDS = 300
+RANGES_PER_CORE = 8
 
 
 class Neighbour(NamedTuple):
@@ -40,12 +41,16 @@ def with_neighbours(
     """Add ``lag`` and ``lead`` values per key, at any distance in time. ``order[0]`` is a time.
 
     A row whose ``column`` is null takes no part in that column's sequence: it is skipped over,
-    and gets null itself. Ordinary keys take one window; hot keys are cut into time slots.
+    and gets null itself. Ordinary keys take one window; hot keys are cut into slots.
     """
     sequence = {"key": key, "order": order, "neighbours": neighbours}
-    return hot.apart(
-        rows, key, partial(neighbours_by_key, **sequence), partial(neighbours_by_slot, **sequence)
-    )
+    in_slots = partial(neighbours_by_slot, **sequence, slot_seconds=slot_length(hot))
+    return hot.apart(rows, key, partial(neighbours_by_key, **sequence), in_slots)
+
+
+def slot_length(hot: HotKeys) -> int | None:
+    """The ``slot_seconds`` that splits these hot keys well."""
+    return None if hot.in_bursts else SLOT_SECONDS
 
 
 def neighbours_by_key(
@@ -63,13 +68,16 @@ def neighbours_by_slot(
     key: str,
     order: Sequence[str],
     neighbours: Mapping[str, Neighbour],
-    slot_seconds: int = SLOT_SECONDS,
+    slot_seconds: int | None,
 ) -> DataFrame:
     """``with_neighbours`` for keys of any size.
 
     A first window runs within each time slot of a key. It answers for all rows but the few at the
     edges of the slot, and what those lack lies at the edges of other slots. A second window over
     the edge rows completes them, and its size is bounded by the clock, not by the key's volume.
+
+    Without ``slot_seconds``, the slots are equally full ranges of the sort order. That takes a
+    further shuffle, but splits even the rows of a single second.
     """
     window = f"OVER (PARTITION BY {key}, _slot ORDER BY {', '.join(order)})"
     reach: dict[str, int] = {}
@@ -80,7 +88,13 @@ def neighbours_by_slot(
         for column, rows_away in reach.items()
         for offset in (-rows_away, rows_away)
     )
-    within_slots = rows.selectExpr("*", f"{time_slot(order[0], slot_seconds)} AS _slot").selectExpr(
+    if slot_seconds:
+        slotted = rows.selectExpr("*", f"{time_slot(order[0], slot_seconds)} AS _slot")
+    else:
+        ranges = RANGES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+        in_ranges = rows.repartitionByRange(ranges, key, *order)
+        slotted = in_ranges.withColumn("_slot", F.spark_partition_id())
+    within_slots = slotted.selectExpr(
         *rows.columns,
         *[f"{each.sql(window)} AS {name}" for name, each in neighbours.items()],
         f"IF({at_edge}, NULL, _slot) AS _slot",

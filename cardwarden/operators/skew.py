@@ -6,7 +6,7 @@ result depends on which keys are found.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -24,9 +24,13 @@ PROBE_HITS = 200
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hot values of some columns; null can be one of them."""
+    """The hot values of some columns; null can be one of them.
+
+    ``in_bursts`` tells that a card is hot even within a few minutes, so time cannot split it.
+    """
 
     values: Mapping[str, Collection[str | None]] = field(default_factory=dict)
+    in_bursts: bool = False
 
     def any_in(self, key: str) -> bool:
         return bool(self.values.get(key))
@@ -50,15 +54,25 @@ class HotKeys:
         return ordinary(rows.where(~is_hot)).unionByName(hot(rows.where(is_hot)))
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str] = ("card_num", "terminal")) -> HotKeys:
-    """The hot values of text columns. Only these columns are read, so pass a plain table scan."""
-    hot_rows = int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(HOT_ROWS)))
-    total = rows.count()
+def find_hot_keys(operations: DataFrame) -> HotKeys:
+    """The hot cards and terminals among operations, whose ``trans_date`` may still be text.
+
+    Only three columns are read, so pass a plain table scan.
+    """
+    hot_rows = int(operations.sparkSession.conf.get(HOT_ROWS_SETTING, str(HOT_ROWS)))
+    total = operations.count()
     threshold = max(hot_rows, total * HOT_SHARE)
     if total < threshold:
         return HotKeys()
     fraction = min(PROBE_HITS / threshold, 1.0)
-    probe = rows.select(*keys).sample(fraction, seed=0).unpivot([], keys, "key", "value")
+    card_and_ten_minutes = "concat_ws(' ', card_num, left(string(trans_date), 15))"
+    probe = operations.sample(fraction, seed=0).selectExpr(
+        f"""stack(3, 'card_num', card_num, 'terminal', terminal, 'burst', {card_and_ten_minutes})
+        AS (key, value)"""
+    )
     hits = probe.groupBy("key", "value").count()
-    found = hits.where(f"count >= {threshold * fraction}").collect()
-    return HotKeys({key: [row.value for row in found if row.key == key] for key in keys})
+    found: dict[str, list[str | None]] = {}
+    for key, value, _ in hits.where(f"count >= {threshold * fraction}").collect():
+        found.setdefault(key, []).append(value)
+    bursts = found.pop("burst", [])
+    return HotKeys(found, in_bursts=bool(bursts))

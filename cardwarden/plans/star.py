@@ -20,7 +20,11 @@ from cardwarden.operators.facts import first_deliveries
 from cardwarden.operators.history import build_history, known_on
 from cardwarden.operators.rules import CITY, PASSPORT, Rule, findings, flag_operations
 from cardwarden.operators.skew import HotKeys, find_hot_keys
-from cardwarden.operators.staging import valid_blacklist_entries, valid_transactions
+from cardwarden.operators.staging import (
+    TRANSACTION_RENAMES,
+    valid_blacklist_entries,
+    valid_transactions,
+)
 from cardwarden.plans.steps import STAR_STEPS, run_steps
 from cardwarden.schemas import (
     BLACKLIST_FEED,
@@ -131,7 +135,7 @@ class DerivedStar(Star):
         return build_history(self.feeds.read(feed), dimension, self.feeds.dates(feed))
 
     def _transaction_scan(self) -> DataFrame:
-        return self.feeds.read(TRANSACTION_FEED)
+        return self.feeds.read(TRANSACTION_FEED).withColumnsRenamed(TRANSACTION_RENAMES)
 
 
 class StoredStar(Star):

@@ -6,6 +6,7 @@ from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +33,8 @@ from cardwarden.session import side_by_side
 from cardwarden.sources.feeds import Feeds, delivered_on
 from cardwarden.storage.warehouse import Load, Version, Warehouse
 
+BROADCAST_LINES = 5_000_000
+
 
 @dataclass(frozen=True)
 class Step:
@@ -79,19 +82,34 @@ def load_day_by_day(warehouse: Warehouse, feeds: Feeds, steps: Sequence[Step]) -
             run_steps(load, feeds, steps, {day})
 
 
-def stored_on_same_days(version: Version, raw: DataFrame) -> DataFrame:
-    """The stored operations that raw lines could repeat: those of the days that the lines name."""
+def repeatable_operations(
+    version: Version, raw: DataFrame, broadcast_lines: int = BROADCAST_LINES
+) -> DataFrame:
+    """The stored operations that raw lines could be copies of, and few others.
+
+    Only the days that the lines name are read. Most of those are named by a few late lines. As
+    long as these lines number at most ``broadcast_lines``, their days are thinned out during the
+    scan by a broadcast of eight bytes per line; the remaining days are taken whole.
+    """
     stored_days = version.partitions(FACT_TRANSACTIONS)
     if not stored_days:
         return version.read(FACT_TRANSACTIONS)
-    named = raw.selectExpr("left(transaction_date, 10) AS day")
-    shared = named.where(F.col("day").isin(stored_days)).distinct()
-    return version.read(FACT_TRANSACTIONS, {row.day for row in shared.collect()})
+    lines = raw.selectExpr("left(transaction_date, 10) AS day", "xxhash64(transaction_id) AS mark")
+    named = dict(lines.where(F.col("day").isin(stored_days)).groupBy("day").count().collect())
+    rarest_first = sorted(named, key=named.get)
+    totals = accumulate(named[day] for day in rarest_first)
+    thin_days = {day for day, total in zip(rarest_first, totals) if total <= broadcast_lines}
+
+    marks = F.broadcast(lines.where(F.col("day").isin(thin_days)))
+    thinned = version.read(FACT_TRANSACTIONS, thin_days).join(
+        marks, F.expr("xxhash64(trans_id) = mark"), "left_semi"
+    )
+    return thinned.unionByName(version.read(FACT_TRANSACTIONS, named.keys() - thin_days))
 
 
 def append_operations(load: Load, raw: DataFrame) -> None:
     """Append the valid operations that the transaction fact does not hold yet."""
-    stored = stored_on_same_days(load, raw)
+    stored = repeatable_operations(load, raw)
     load.append(FACT_TRANSACTIONS, unseen(staging.valid_transactions(raw), stored, OPERATION_KEY))
 
 

@@ -53,7 +53,7 @@ def match_batch(load: Load, transactions: DataFrame, entries: DataFrame) -> None
     days = {day for day in load.partitions(FACT_TRANSACTIONS) if earliest and day >= str(earliest)}
 
     new, stored = load.written(FACT_TRANSACTIONS), load.before.read(FACT_TRANSACTIONS, days)
-    hot = find_hot_keys(new.unionByName(stored), ["card_num"])
+    hot = find_hot_keys(new.unionByName(stored))
     arrived = with_owner(new, listed, hot)
     passed_before = with_owner(stored, newly_blocked, hot).where(
         "was_listed_from IS NULL OR to_date(trans_date) < was_listed_from"

@@ -8,6 +8,7 @@ import pytest
 from cardwarden.plans import daily, detection, loads, staging
 from cardwarden.plans.registry import REGISTERED_TABLES, create_tables, row_counts
 from cardwarden.plans.report import affected_star, build_fraud_report
+from cardwarden.plans.steps import OPERATIONS_STEP, repeatable_operations, run_steps
 from cardwarden.schemas import (
     CARDS,
     FRAUD_REPORT,
@@ -17,7 +18,7 @@ from cardwarden.schemas import (
 )
 from cardwarden.sources.feeds import Feeds
 from cardwarden.storage.warehouse import STAGING, Warehouse
-from tests.support import DAY_1, DAY_2, bag, defined, line, one_client_bank, write_feeds
+from tests.support import DAY_1, DAY_2, bag, defined, frame, line, one_client_bank, write_feeds
 
 PERSON = ("0000 000001", "Last First Middle", "phone")
 BAD_LINE = line("bad", "soon")
@@ -81,6 +82,17 @@ def test_a_day_checks_only_what_its_deliveries_can_change(feeds, warehouse):
         daily.run_pending_days(warehouse, feeds, gate=inspect)
 
 
+@pytest.mark.parametrize(
+    ("broadcast_lines", "compared"), [(0, ["morning", "noon"]), (1, ["morning"])]
+)
+def test_a_resent_line_is_compared_with_few_stored_rows(spark, feeds, broadcast_lines, compared):
+    with Warehouse(spark).load() as load:
+        run_steps(load, feeds, [OPERATIONS_STEP], [DAY_1])
+    resent = frame(spark, TRANSACTION_FEED, [OPERATIONS[1], BAD_LINE])
+    stored = repeatable_operations(load, resent, broadcast_lines)
+    assert sorted(row.trans_id for row in stored.collect()) == compared
+
+
 def test_a_backdated_entry_reaches_operations_of_any_age(spark, tmp_path):
     bank = one_client_bank([DAY_1, DAY_2])
     bank["blacklist_feed"].append(("0000 000001", "1.1.99", DAY_2))

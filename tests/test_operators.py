@@ -20,8 +20,9 @@ from tests.support import bag, frame
 START = datetime(1969, 12, 31, 23)
 
 
+@pytest.mark.parametrize("in_bursts", [False, True])
 @pytest.mark.parametrize("hot", [[], ["a"], ["a", "b", None]])
-def test_neighbours_are_found_across_slots_and_skipped_rows(spark, hot):
+def test_neighbours_are_found_across_slots_and_skipped_rows(spark, hot, in_bursts):
     rng = Random(1)
     seconds = [0, 0, 0, 1, 299, 300, 301, 900, 3600, 3601, 10**6, *range(4000, 40_000, 1500)]
     rows = sorted(
@@ -39,7 +40,7 @@ def test_neighbours_are_found_across_slots_and_skipped_rows(spark, hot):
         return values[place] if 0 <= place < len(values) else None
 
     given = frame(spark, "time timestamp_ntz, n int, key string, sparse int", rows)
-    found = with_neighbours(given, "key", ["time", "n"], wanted, HotKeys({"key": hot}))
+    found = with_neighbours(given, "key", ["time", "n"], wanted, HotKeys({"key": hot}, in_bursts))
     assert bag(found) == bag((*row, *(neighbour(row, *w) for w in wanted.values())) for row in rows)
 
 

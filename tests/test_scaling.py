@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+from collections import Counter
 from contextlib import redirect_stdout
 
 import pytest
@@ -54,9 +55,9 @@ def plan_of(rows: DataFrame) -> str:
 
 
 def largest_task_share(rows: DataFrame) -> float:
-    tasks = rows.select("*", F.spark_partition_id().alias("task")).toArrow()["task"].to_pandas()
-    assert len(tasks) == ROWS
-    return tasks.value_counts().max() / ROWS
+    tasks = Counter(row[-1] for row in rows.select("*", F.spark_partition_id()).collect())
+    assert tasks.total() == ROWS
+    return max(tasks.values()) / ROWS
 
 
 def test_hot_keys_are_found_null_included(operations):
@@ -79,6 +80,13 @@ def test_windows_do_not_gather_the_hot_card(operations):
     assert largest_task_share(with_velocity(operations, hot)) < 0.1
 
 
+def test_a_hot_card_is_split_even_within_one_second(operations):
+    at_once = operations.withColumn("trans_date", F.expr("TIMESTAMP_NTZ '2024-03-01 12:00:00'"))
+    hot = find_hot_keys(at_once)
+    assert hot.in_bursts
+    assert largest_task_share(with_card_context(at_once, ATTEMPTS, hot)) < 0.15
+
+
 def test_a_lookup_in_an_aggregate_can_be_split_adaptively(cluster, operations):
     cluster.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1KB")
     cluster.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionFactor", "3")
