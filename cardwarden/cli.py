@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 from cardwarden.catalog import JOBS, STREAMS
 from cardwarden.functions.times import parse_business_date
 from cardwarden.plans import daily
-from cardwarden.plans.offices import run_drop_folders
+from cardwarden.plans.offices import run_drop_folders, run_drop_folders_for
 from cardwarden.plans.registry import row_counts
 from cardwarden.session import build_session
 from cardwarden.sources.feeds import FORMATS, Feeds
@@ -53,9 +53,8 @@ def _parser() -> argparse.ArgumentParser:
         loader.add_argument("feeds", help="folder with the feed tables")
         loader.add_argument("warehouse", help="folder of the warehouse; made if it is missing")
         loader.add_argument("--format", choices=FORMATS, default="parquet", help="of the feeds")
-    source = run.add_mutually_exclusive_group()
-    source.add_argument("--date", type=_typed_date, help="ddMMyyyy, dd.MM.yyyy or dd/MM/yyyy")
-    source.add_argument("--offices", help="folder of the offices' drop folders to take files from")
+    run.add_argument("--date", type=_typed_date, help="ddMMyyyy, dd.MM.yyyy or dd/MM/yyyy")
+    run.add_argument("--offices", help="folder of the offices' drop folders to take files from")
 
     show = command(_show)
     show.add_argument("warehouse")
@@ -98,10 +97,13 @@ def _open(options: argparse.Namespace) -> tuple[Warehouse, Feeds]:
 def _run(options: argparse.Namespace) -> None:
     """run the pending days, or one date"""
     warehouse, feeds = _open(options)
-    if options.date:
-        days = [daily.run_business_date(warehouse, feeds, options.date)]
+    files = read_drop_folders(feeds.spark, options.offices) if options.offices else None
+    if options.offices and options.date:
+        days = [run_drop_folders_for(warehouse, feeds, files, options.date)]
     elif options.offices:
-        days = run_drop_folders(warehouse, feeds, read_drop_folders(feeds.spark, options.offices))
+        days = run_drop_folders(warehouse, feeds, files)
+    elif options.date:
+        days = [daily.run_business_date(warehouse, feeds, options.date)]
     else:
         days = daily.run_pending_days(warehouse, feeds)
     print(f"ran {', '.join(map(str, days))}" if days else "no day is ready to run")

@@ -21,15 +21,22 @@ def hour_of(time: str) -> str:
     return time_slot(time, HOUR)
 
 
-def touched_spans(operations: DataFrame, key: str, before: int, after: int) -> DataFrame:
-    """Per key and day: the hours from its first to its last operation, widened on both sides."""
+def touched_spans(operations: DataFrame, key: str) -> DataFrame:
+    """Per key and day: the hours from its first to its last operation."""
     days = operations.where(f"{key} IS NOT NULL").groupBy(key, F.expr("to_date(trans_date) AS day"))
     return days.agg(
-        F.expr(f"{hour_of('min(trans_date)')} - {before} AS first_hour"),
-        F.expr(f"{hour_of('max(trans_date)')} + {after} AS last_hour"),
+        F.expr(f"{hour_of('min(trans_date)')} AS first_hour"),
+        F.expr(f"{hour_of('max(trans_date)')} AS last_hour"),
     ).drop("day")
 
 
+def widened(spans: DataFrame, before: int, after: int) -> DataFrame:
+    """The spans with further hours on either side."""
+    return spans.withColumns(
+        {"first_hour": F.col("first_hour") - before, "last_hour": F.col("last_hour") + after}
+    )
+
+
 def inside(rows: DataFrame, spans: DataFrame, key: str, time: str) -> DataFrame:
     """The rows that lie in a span of their key."""
     return _match(rows, spans, key, time, "left_semi")

@@ -10,8 +10,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwarden.plans.daily import backfill, run_pending_days
-from cardwarden.plans.ingest import FILE_FEEDS, FileFeed
+from cardwarden.functions.times import date_literal, parse_business_date
+from cardwarden.plans.daily import MissingFeedError, backfill, run_business_date, run_pending_days
+from cardwarden.plans.ingest import BLACKLIST_FILES, FILE_FEEDS, FileFeed
 from cardwarden.schemas import FRAUD_REPORT, INBOX_FILES
 from cardwarden.session import side_by_side
 from cardwarden.sources import inbox
@@ -62,21 +63,39 @@ def run_drop_folders(warehouse: Warehouse, master: Feeds, files: DataFrame) -> l
         return run_pending_days(warehouse, feeds)
 
 
+def run_drop_folders_for(
+    warehouse: Warehouse, master: Feeds, files: DataFrame, business_date: str
+) -> date:
+    """Run one typed date on the inbox files that have arrived for it, without waiting for more."""
+    day = parse_business_date(business_date)
+    arrived = inbox.feed_files(files).where(f"folder = 'inbox' AND feed_date = {date_literal(day)}")
+    present = {row.feed for row in arrived.select("feed").distinct().collect()}
+    if missing := [feed for feed in inbox.EXTENSIONS if feed not in present]:
+        raise MissingFeedError(f"no file of {', '.join(missing)} for {day}")
+    with decoded_feeds(warehouse, master, arrived) as feeds:
+        return run_business_date(warehouse, feeds, business_date)
+
+
 @contextmanager
 def decoded_feeds(warehouse: Warehouse, master: Feeds, files: DataFrame) -> Iterator[Feeds]:
     """Feeds whose transactions, terminals and blacklist are the good lines of ``feed_files``.
 
-    Each file is decoded once. What is refused replaces the quarantine of the same dates.
+    Each file is decoded once. What is refused replaces the quarantine of the same dates. A
+    blacklist without entries counts as delivered, as it may well be at the start of a month.
     """
     spark, listing = warehouse.spark, files.select(*INBOX_FILES.columns)
-    days = {str(day) for day in distinct_days(files, "feed_date")}
+    days = distinct_days(files, "feed_date")
     with WorkFolder(spark, warehouse.folder.path(STAGING)) as work:
         with warehouse.load() as load:
 
             def decode(source: FileFeed) -> DataFrame:
                 records = materialize(source.records(listing), work.path(source.prefix))
-                load.replace(source.quarantine, records.where("reason IS NOT NULL"), days)
+                refused = records.where("reason IS NOT NULL")
+                load.replace(source.quarantine, refused, set(map(str, days)))
                 return records.where("reason IS NULL").select(*source.feed.columns)
 
             decoded = side_by_side(spark, [partial(decode, source) for source in FILE_FEEDS])
-        yield master.replacing({source.feed: rows for source, rows in zip(FILE_FEEDS, decoded)})
+        feeds = master
+        for source, rows in zip(FILE_FEEDS, decoded):
+            feeds = feeds.replacing(source.feed, rows, days if source is BLACKLIST_FILES else None)
+        yield feeds

@@ -16,7 +16,7 @@ from cardwarden.functions.times import date_literal, midnight
 from cardwarden.operators.facts import unseen
 from cardwarden.operators.joins import union_all
 from cardwarden.operators.rules import ALL_RULES
-from cardwarden.operators.spans import hour_of, inside, touched_spans, with_adjacent_days
+from cardwarden.operators.spans import hour_of, inside, touched_spans, widened, with_adjacent_days
 from cardwarden.plans.star import NarrowedStar, StoredStar, open_star
 from cardwarden.schemas import (
     DIMENSIONS,
@@ -81,7 +81,7 @@ def affected_star(load: Load, since: date) -> NarrowedStar:
     recent_days = {day for day in stored_days if day >= str(since - timedelta(days=1))}
 
     late = load.written(FACT_TRANSACTIONS).where(f"trans_date < {midnight(since)}")
-    late_spans = touched_spans(late, "card_num", before=1, after=1)
+    late_spans = widened(touched_spans(late, "card_num"), before=1, after=1)
     late_days = with_adjacent_days(
         day for day in load.written_partitions(FACT_TRANSACTIONS) if day < str(since)
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection
 from datetime import date
 from functools import partial
 
@@ -53,10 +53,14 @@ class Feeds:
         self._rows: dict[Table, DataFrame] = {}
         self._dates: dict[Table, list[date]] = {}
 
-    def replacing(self, supplied: Mapping[Table, DataFrame]) -> Feeds:
-        """The same feeds, except for some that come from elsewhere."""
+    def replacing(self, feed: Table, rows: DataFrame, dates: list[date] | None = None) -> Feeds:
+        """The same feeds, but for one that comes from elsewhere.
+
+        ``dates`` names its deliveries if some of them may have no rows.
+        """
         feeds = Feeds(self.spark, self.folder, self.file_format)
-        feeds._rows = {**self._rows, **supplied}
+        feeds._rows = {**self._rows, feed: rows}
+        feeds._dates = {**self._dates, feed: dates or distinct_days(rows, "feed_date")}
         return feeds
 
     def read(self, feed: Table) -> DataFrame:

@@ -6,12 +6,16 @@ import io
 import re
 import zipfile
 from datetime import date, datetime
+from pathlib import Path
 from xml.sax.saxutils import unescape
 
 import pytest
+from pyspark.sql import DataFrame
 
 from cardwarden.plans import ingest, offices
+from cardwarden.plans.daily import MissingFeedError
 from cardwarden.schemas import (
+    FACT_TRANSACTIONS,
     FRAUD_REPORT,
     INBOX_FILES,
     TERMINAL_SNAPSHOTS,
@@ -70,6 +74,15 @@ def office_files(office: str, day: date, time: str) -> dict[str, str | bytes]:
     }
 
 
+def dropped(spark, folder: Path, files: dict[str, str | bytes]) -> DataFrame:
+    """The listing of real drop folders, after the files have been added to them."""
+    for path, content in files.items():
+        target = folder / "offices" / path
+        target.parent.mkdir(parents=True, exist_ok=True)
+        target.write_bytes(content if isinstance(content, bytes) else content.encode())
+    return read_drop_folders(spark, str(folder / "offices"))
+
+
 def test_quotes_line_ends_and_header_order(spark):
     long_value = 'x""' * 20_000
     fields = ['"a;b"', '"say ""hi"""', '""', " padded ", "twice", "twice", f'"{long_value}"']
@@ -196,12 +209,7 @@ def test_sample_workbooks_agree_with_a_plain_reading_of_their_xml(spark, medium_
 
 def test_a_day_waits_until_every_office_has_sent_all_its_files(spark, tmp_path):
     def drop(files: dict[str, str | bytes]) -> list[date]:
-        for path, content in files.items():
-            target = tmp_path / "offices" / path
-            target.parent.mkdir(parents=True, exist_ok=True)
-            target.write_bytes(content if isinstance(content, bytes) else content.encode())
-        found = read_drop_folders(spark, str(tmp_path / "offices"))
-        return offices.run_drop_folders(warehouse, master, found)
+        return offices.run_drop_folders(warehouse, master, dropped(spark, tmp_path, files))
 
     master, warehouse = Feeds(spark, write_feeds(tmp_path, **one_client_bank())), Warehouse(spark)
     second_day = office_files("north", DAY_2, "10:00:00") | office_files("юг", DAY_2, "10:30:00")
@@ -214,6 +222,21 @@ def test_a_day_waits_until_every_office_has_sent_all_its_files(spark, tmp_path):
     assert warehouse.read(ingest.TRANSACTION_FILES.quarantine).count() == 3
 
 
+def test_a_typed_date_needs_its_three_files_but_the_blacklist_may_be_empty(spark, tmp_path):
+    def run(files: dict[str, str | bytes]) -> date:
+        found = dropped(spark, tmp_path, files)
+        return offices.run_drop_folders_for(warehouse, master, found, "28.02.2024")
+
+    master, warehouse = Feeds(spark, write_feeds(tmp_path, **one_client_bank())), Warehouse(spark)
+    files = office_files("north", DAY_2, "10:00:00") | office_files("north", DAY_1, "10:00:00")
+    blacklist_path, _ = files.popitem()
+    with pytest.raises(MissingFeedError, match="no file of passport_blacklist"):
+        run(files)
+    assert not warehouse.exists()
+    assert run({blacklist_path: workbook([("date", "passport")])}) == DAY_1
+    assert bag(warehouse.read(FACT_TRANSACTIONS).select("feed_date")) == bag([(DAY_1,)])
+
+
 def test_the_preview_leaves_out_offices_that_are_not_ready(spark, tmp_path):
     files = office_files("north", DAY_1, "10:00:00") | office_files("south", DAY_1, "10:30:00")
     files |= dict(list(office_files("west", DAY_1, "10:45:00").items())[:2])
