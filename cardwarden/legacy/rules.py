@@ -24,7 +24,7 @@ from cardwarden.operators.rules import (
     with_card_context,
 )
 from cardwarden.plans.star import Star, open_star, open_stored_star
-from cardwarden.schemas import CLIENTS, DIMENSIONS, MASTER_DIMENSIONS
+from cardwarden.schemas import DIMENSIONS, MASTER_DIMENSIONS
 
 
 def passport_findings(star: Star, clients: DataFrame) -> DataFrame:
@@ -171,8 +171,8 @@ def compare_rule_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _current_clients(star: Star) -> DataFrame:
-    star.histories(MASTER_DIMENSIONS)
-    return live_now(star.history(CLIENTS))
+    *_, clients = star.histories(MASTER_DIMENSIONS)
+    return live_now(clients)
 
 
 def _card_links(cards: DataFrame) -> DataFrame:

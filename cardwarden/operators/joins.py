@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cardwarden.operators.skew import HotKeys
 
+# The operations of a hot key are spread over this many tasks, by a hash of these columns.
 SALTS = 256
 SALT_COLUMNS = ("trans_id", "trans_date", "amt")
 

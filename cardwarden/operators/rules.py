@@ -39,34 +39,6 @@ OPERATION_ORDER = ("trans_date", "trans_id", "amt", "oper_result", "oper_type",
 FINDING_COLUMNS = ("trans_id", "card_num", "trans_date AS event_dt", "passport", "fio", "phone")
 
 
-@dataclass(frozen=True)
-class Rule:
-    """A rule's code in the report, its boolean column and the SQL condition behind it."""
-
-    event_type: str
-    flag: str
-    condition: str
-
-
-PASSPORT = Rule(
-    "1", "passport_fraud", "to_date(trans_date) >= least(passport_valid_to, listed_from)"
-)
-ACCOUNT = Rule("2", "account_fraud", "client_id IS NOT NULL AND to_date(trans_date) >= valid_to")
-
-
-def city_rule(limit_seconds: int) -> Rule:
-    return Rule("3", "city_fraud", f"client_id IS NOT NULL AND move_seconds <= {limit_seconds}")
-
-
-def probing_rule(limit_seconds: int) -> Rule:
-    return Rule("4", "amount_probing", f"probing_seconds <= {limit_seconds}")
-
-
-CITY = city_rule(CITY_LIMIT_SECONDS)
-PROBING = probing_rule(PROBING_LIMIT_SECONDS)
-ALL_RULES = (PASSPORT, ACCOUNT, CITY, PROBING)
-
-
 @dataclass(frozen=True)
 class Lookback:
     """What a rule needs to know about a card's earlier operations.
@@ -105,7 +77,36 @@ ATTEMPTS = Lookback(
             {seconds_between("attempt_3.trans_date", "trans_date")}, NULL) AS probing_seconds""",
     ),
 )
-LOOKBACKS = {CITY: MOVES, PROBING: ATTEMPTS}
+
+
+@dataclass(frozen=True)
+class Rule:
+    """A rule's code in the report, its boolean column and the SQL condition behind it."""
+
+    event_type: str
+    flag: str
+    condition: str
+    lookback: Lookback | None = None
+
+
+PASSPORT = Rule(
+    "1", "passport_fraud", "to_date(trans_date) >= least(passport_valid_to, listed_from)"
+)
+ACCOUNT = Rule("2", "account_fraud", "client_id IS NOT NULL AND to_date(trans_date) >= valid_to")
+
+
+def city_rule(limit_seconds: int) -> Rule:
+    condition = f"client_id IS NOT NULL AND move_seconds <= {limit_seconds}"
+    return Rule("3", "city_fraud", condition, MOVES)
+
+
+def probing_rule(limit_seconds: int) -> Rule:
+    return Rule("4", "amount_probing", f"probing_seconds <= {limit_seconds}", ATTEMPTS)
+
+
+CITY = city_rule(CITY_LIMIT_SECONDS)
+PROBING = probing_rule(PROBING_LIMIT_SECONDS)
+ALL_RULES = (PASSPORT, ACCOUNT, CITY, PROBING)
 
 
 def with_card_context(operations: DataFrame, lookback: Lookback, hot: HotKeys) -> DataFrame:
@@ -122,7 +123,7 @@ def flag_operations(
     and the passport rule needs ``listed_from`` on the owners. For ordinary cards, one shuffle by
     card serves the windows of both sequence rules and the join with the owners.
     """
-    lookbacks = [LOOKBACKS[rule] for rule in rules if rule in LOOKBACKS]
+    lookbacks = [rule.lookback for rule in rules if rule.lookback]
 
     def ordinary_cards(rows: DataFrame) -> DataFrame:
         return with_owner(_look_back(rows, lookbacks, neighbours_by_key), owners, HotKeys())

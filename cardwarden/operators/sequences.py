@@ -1,4 +1,4 @@
-"""Time-ordered calculations per key that never bring all rows of a key into one task.
+"""Time-ordered calculations per key that never bring all rows of a hot key into one task.
 
 A plain window by card would hand a pooled card, with a third of all operations, to a single
 task. These operators cut the clock into slots instead, and join the slots up exactly.
@@ -79,7 +79,9 @@ def neighbours_by_slot(
     Without ``slot_seconds``, the slots are equally full ranges of the sort order. That takes a
     further shuffle, but splits even the rows of a single second.
     """
-    window = f"OVER (PARTITION BY {key}, _slot ORDER BY {', '.join(order)})"
+    in_order = f"PARTITION BY {key}, _slot ORDER BY {', '.join(order)}"
+    # The second window repeats the choice that the first made among tied rows.
+    window, second_window = f"OVER ({in_order})", f"OVER ({in_order}, _place)"
     reach: dict[str, int] = {}
     for column, offset in neighbours.values():
         reach[column] = max(abs(offset), reach.get(column, 0))
@@ -98,11 +100,13 @@ def neighbours_by_slot(
         *rows.columns,
         *[f"{each.sql(window)} AS {name}" for name, each in neighbours.items()],
         f"IF({at_edge}, NULL, _slot) AS _slot",
+        f"row_number() {window} AS _place",
     )
-    return within_slots.selectExpr(
-        *rows.columns,
-        *[f"coalesce({name}, {each.sql(window)}) AS {name}" for name, each in neighbours.items()],
-    )
+    completed = [
+        f"coalesce({name}, {each.sql(second_window)}) AS {name}"
+        for name, each in neighbours.items()
+    ]
+    return within_slots.selectExpr(*rows.columns, *completed)
 
 
 def with_lookback(rows: DataFrame, time: str, lookback: int, slot_seconds: int) -> DataFrame:
@@ -142,6 +146,4 @@ def with_episode(
     in_order = f"PARTITION BY {', '.join(keys)} ORDER BY {start}, {end}"
     reached = f"max({end}) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     marked = periods.selectExpr("*", f"{seconds_between(reached, start)} > {gap} AS _starts")
-    return marked.withColumn("episode", F.expr(f"count_if(_starts) OVER ({in_order})")).drop(
-        "_starts"
-    )
+    return marked.selectExpr(*periods.columns, f"count_if(_starts) OVER ({in_order}) AS episode")

@@ -18,7 +18,7 @@ from cardwarden.functions.times import date_literal
 from cardwarden.operators.enrichment import card_owners, with_listing, with_owner, with_terminal
 from cardwarden.operators.facts import first_deliveries
 from cardwarden.operators.history import build_history, known_on
-from cardwarden.operators.rules import CITY, PASSPORT, Rule, findings, flag_operations
+from cardwarden.operators.rules import MOVES, PASSPORT, Rule, findings, flag_operations
 from cardwarden.operators.skew import HotKeys, find_hot_keys
 from cardwarden.operators.staging import (
     TRANSACTION_RENAMES,
@@ -78,6 +78,7 @@ class Star(ABC):
         return self._histories[dimension]
 
     def histories(self, dimensions: Collection[Dimension]) -> list[DataFrame]:
+        """Several histories, prepared side by side."""
         return side_by_side(self.spark, [partial(self.history, each) for each in dimensions])
 
     def hot(self) -> HotKeys:
@@ -103,9 +104,12 @@ class Star(ABC):
 
     def flagged(self, rules: Collection[Rule]) -> DataFrame:
         """The operations with their owner and rule flags. Only what the rules need is read."""
-        operations = self.located if CITY in rules else self.operations
-        owners = partial(self.owners, listing=PASSPORT in rules)
-        operations, owners, hot = side_by_side(self.spark, [operations, owners, self.hot])
+        inputs = [
+            self.located if any(rule.lookback is MOVES for rule in rules) else self.operations,
+            partial(self.owners, listing=PASSPORT in rules),
+            self.hot,
+        ]
+        operations, owners, hot = side_by_side(self.spark, inputs)
         return flag_operations(operations, owners, rules, hot)
 
     def findings(self, rules: Collection[Rule]) -> DataFrame:

@@ -44,6 +44,15 @@ def test_neighbours_are_found_across_slots_and_skipped_rows(spark, hot, in_burst
     assert bag(found) == bag((*row, *(neighbour(row, *w) for w in wanted.values())) for row in rows)
 
 
+def test_identical_rows_keep_one_order_through_both_windows(spark):
+    rows = [(START + timedelta(hours=n), n, "a") for n in range(5) for _ in range(n + 1)]
+    wanted = {f"back_{offset}": Neighbour("n", -offset) for offset in (1, 2, 3)}
+    given = frame(spark, "time timestamp_ntz, n int, key string", rows)
+    values = [None] * 3 + [n for _, n, _ in rows]
+    found = with_neighbours(given, "key", ["time"], wanted, HotKeys({"key": ["a"]}))
+    assert bag(found) == bag((*row, *reversed(values[at : at + 3])) for at, row in enumerate(rows))
+
+
 def test_witnesses_are_counted_and_the_latest_is_found(spark):
     rng, moments = Random(2), Counter()
     # Mostly one card or one city, which makes long stretches without a witness.

@@ -5,7 +5,9 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 
 from cardwarden.legacy import rules as older
+from cardwarden.operators.rules import city_rule
 from cardwarden.plans import detection
+from cardwarden.plans.star import open_star
 from tests.support import DAY_1, DAY_2, DAY_3, bag, line, one_client_bank, write_feeds
 
 AROUND_MIDNIGHT = [line("eve", "2024-02-28 23:59:59"), line("day", "2024-02-29 00:00:00")]
@@ -64,6 +66,7 @@ def test_another_city_within_the_hour(spark, tmp_path):
     ]
     folder = write_feeds(tmp_path, transaction_feed=operations, **one_client_bank())
     assert ids(detection.detect_city_fraud(spark, folder)) == ["on the hour"]
+    assert ids(open_star(spark, folder).findings([city_rule(3599)])) == []
     as_written = older.detect_city_as_written(spark, folder).select("event_dt")
     assert bag(as_written) == bag([(datetime(2024, 2, 28, 10),)])
 
