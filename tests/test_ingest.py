@@ -25,6 +25,7 @@ from cardwarden.sources import xlsx
 from cardwarden.sources.feeds import FORMATS, Feeds
 from cardwarden.sources.inbox import read_drop_folders
 from cardwarden.storage.warehouse import Warehouse
+from tests.awkward import awkward_feeds
 from tests.support import (
     DAY_1,
     DAY_2,
@@ -245,6 +246,31 @@ def test_the_preview_leaves_out_offices_that_are_not_ready(spark, tmp_path):
     assert bag(report) == bag([(datetime(2024, 2, 28, 10, 30), "3", DAY_1)])
 
 
+def test_feeds_written_out_as_files_give_the_same_report(spark, tmp_path):
+    feeds, files = awkward_feeds(seed=1), {}
+    for name in ("transaction_feed", "terminal_snapshots", "blacklist_feed"):
+        # A file cannot tell an empty value from a missing one.
+        rows = [tuple(value or None for value in row) for row in feeds[name]]
+        feeds[name] = [row for row in rows if row[-1] in (DAY_1, DAY_2)]
+
+    def sent(name: str, day: date) -> list[tuple]:
+        return [row[:-1] for row in feeds[name] if row[-1] == day]
+
+    for day in (DAY_1, DAY_2):
+        lines = [";".join(value or "" for value in row) for row in sent("transaction_feed", day)]
+        files[f"o/inbox/transactions_{day:%d%m%Y}.txt"] = "\n".join([HEADER, *lines])
+        files[f"o/inbox/terminals_{day:%d%m%Y}.xlsx"] = workbook(
+            [TERMINAL_HEADER, *sent("terminal_snapshots", day)]
+        )
+        files[f"o/inbox/passport_blacklist_{day:%d%m%Y}.xlsx"] = workbook(
+            [("passport", "date"), *sent("blacklist_feed", day)]
+        )
+    folder = write_feeds(tmp_path, **feeds | {"inbox_files": listing(files)})
+    expected = defined("build_fraud_report", folder)
+    assert expected
+    assert bag(offices.inbox_fraud_report(spark, folder)) == bag(expected)
+
+
 @pytest.mark.parametrize("file_format", FORMATS)
 def test_feeds_may_be_partitioned_folders_of_any_format(spark, tmp_path, file_format):
     rows = [("007", "POS", None, 'a;"b"\nc', DAY_1), ("t2", "ATM", "Ёлкин", "d", DAY_2)]

@@ -109,3 +109,10 @@ def test_a_planted_sequence_is_ranked_most_unusual(spark, tmp_path):
     assert len(scores) == len(usual) + 2
     assert list(scores.trans_id[scores.score_rank == 1]) == ["planted"]
     assert list(scores.score_rank) == list(scores.score.rank(method="min", ascending=False))
+
+
+def test_unusual_operations_tend_to_be_those_that_analysts_call_fraud(spark, medium_dir):
+    scores = unusual_sequence_scores(spark, medium_dir).toPandas().dropna(subset="trans_id")
+    scores["label"] = scores.trans_id.map(dict(defined("final_verdicts", medium_dir)))
+    judged = scores.dropna(subset="label")
+    assert area_under_roc(judged.score, judged.label) > 0.6
