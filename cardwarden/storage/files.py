@@ -18,6 +18,10 @@ class Folder:
     def path(self, relative: str) -> str:
         return f"{self.root}/{relative}"
 
+    def uri(self, relative: str) -> str:
+        """The path with its scheme, which means the same on every machine."""
+        return self._fs.makeQualified(self._locate(relative)).toString()
+
     def exists(self, relative: str) -> bool:
         return self._fs.exists(self._locate(relative))
 
@@ -35,12 +39,12 @@ class Folder:
         finally:
             stream.close()
 
-    def publish_text(self, relative: str, text: str) -> None:
+    def publish(self, relative: str, content: bytes) -> None:
         """Create a file that appears whole or not at all. An existing one is never replaced."""
         draft = self._locate(f"{relative}.{uuid.uuid4().hex}.draft")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists(relative) or not self._fs.rename(draft, self._locate(relative)):

@@ -45,12 +45,13 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     the process ends.
     """
     spark = rows.sparkSession
-    path = path or _steps_folder(spark).path(uuid.uuid4().hex)
+    path = path or steps_folder(spark).path(uuid.uuid4().hex)
     writer(rows).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def _steps_folder(spark: SparkSession) -> WorkFolder:
+def steps_folder(spark: SparkSession) -> WorkFolder:
+    """The folder for this process's intermediate results, which is removed when it ends."""
     parent = f"{shared_folder(spark)}/cardwarden/steps"
     return _steps_folders.setdefault(parent, WorkFolder(spark, parent))
 

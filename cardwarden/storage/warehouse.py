@@ -59,7 +59,7 @@ class Warehouse:
             load = Load(self.latest(), staging)
             yield load
             commit = {"tables": load.tables, "progress": load.progress}
-            self.folder.publish_text(COMMIT_FILE.format(load.number), json.dumps(commit))
+            self.folder.publish(COMMIT_FILE.format(load.number), json.dumps(commit).encode())
 
     def _completed_loads(self) -> int:
         """Loads are numbered without gaps, so their count is found without listing them all."""
