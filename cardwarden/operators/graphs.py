@@ -19,6 +19,9 @@ from cardwarden.storage.scratch import materialize
 # A component with at most this many edges is searched within one task.
 SMALL_COMPONENT_EDGES = 200_000
 
+# Under one order of the nodes, any star contracts within two passes.
+PASSES_PER_ORDER = 2
+
 NEAREST_SCHEMA = "node string, steps int, source string"
 
 
@@ -30,15 +33,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` of the undirected edges ``(a, b)`` with a node that labels its ``component``.
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the member of
-    its neighbourhood with the lowest hash. Each pass removes a constant share of the nodes, so
-    the number of passes is logarithmic even for long chains, and each is cheaper than the last.
+    its neighbourhood that ranks lowest. Each pass removes a constant share of the nodes, so the
+    number of passes is logarithmic even for long chains, and each is cheaper than the last. The
+    first passes rank by the nodes themselves, which ends stars around their lowest node at once.
     """
     arcs = materialize(both_directions(edges))
     merges = []
-    for seed in count():
-        lowest = f"min_by(b, xxhash64({seed}, b))"
-        is_own = f"xxhash64({seed}, a) <= min(xxhash64({seed}, b))"
-        merge = arcs.groupBy("a").agg(F.expr(f"IF({is_own}, a, {lowest})"))
+    for step in count():
+        seed = step // PASSES_PER_ORDER
+        rank_a, rank_b = (f"xxhash64({seed}, {end})" if seed else end for end in "ab")
+        lowest = f"IF({rank_a} <= min({rank_b}), a, min_by(b, {rank_b}))"
+        merge = arcs.groupBy("a").agg(F.expr(lowest))
         merges.append(materialize(merge.toDF("node", "component")))
         contracted = (
             arcs.join(merges[-1].toDF("a", "merged_a"), "a")
