@@ -1,0 +1,33 @@
+"""Global row numbers without passing the rows through one task."""
+
+from __future__ import annotations
+
+from itertools import accumulate
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cardwarden.llm.tasks import settle
+
+# monotonically_increasing_id() holds the partition above this many bits of place within it.
+PLACE_BITS = 33
+
+
+def number_rows(rows: DataFrame, order: list[str]) -> tuple[DataFrame, int]:
+    """The rows with their ``number`` in ``order``, gapless from 0, and how many there are.
+
+    Ranges are sorted side by side and written with their local numbers, which therefore survive a
+    lost executor. Only one count per range is collected. Rows that tie are spread over ranges by
+    the partition they came from, and numbered in any order.
+    """
+    ranged = (
+        rows.withColumn("number", F.spark_partition_id())
+        .repartitionByRange(*order, "number")
+        .sortWithinPartitions(*order)
+    )
+    stored = settle(ranged.withColumn("number", F.monotonically_increasing_id()))
+    part = F.shiftright("number", PLACE_BITS).cast("int")
+    sizes = dict(stored.groupBy(part).count().collect())
+    before = [0, *accumulate(sizes.get(index, 0) for index in range(max(sizes, default=0) + 1))]
+    starts = F.from_json(F.lit(str(before)), "array<long>")
+    return stored.withColumn("number", starts[part] + F.col("number") % 2**PLACE_BITS), before[-1]
