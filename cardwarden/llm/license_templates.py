@@ -31,12 +31,20 @@ _BSD_DISCLAIMER = (
     "of the possibility of such damage."
 )
 
+_OPENINGS = (
+    "Licensed under",
+    "Released under",
+    "This work is licensed under",
+    "This file is distributed under the terms of",
+    "This software is released under the terms of",
+)
+
 # The elements of Creative Commons licences, by their abbreviations.
 _CC_ELEMENTS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
 
 
 def _statements(name: str) -> list[str]:
-    return [f"Licensed under {name}", f"Released under {name}", f"This work is licensed under {name}"]
+    return [f"{opening} {name}" for opening in _OPENINGS]
 
 
 def _gnu(name: str, version: str, published: str, work: str = "program") -> list[str]:
@@ -117,5 +125,7 @@ LEGAL_WORDS = (
     "permission",
     "redistribut",
     "public domain",
+    "cc by",
+    "cc-by",
     "cc0 1.0",
 )
