@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from cardwarden.llm.arrays import bounds_of, ranges, to_binary
 from cardwarden.llm.corpus import document_id, read_table, valid_text
 from cardwarden.llm.encoding import encoder_for, read_tokenizer
-from cardwarden.llm.numbering import number_rows
 from cardwarden.llm.packing_plan import Layout, plan_layouts
 from cardwarden.llm.tasks import Columns, map_texts, settle, struct_function
+from cardwarden.operators.numbering import number_rows
 
 CAPACITY = 1024
 END_ID = 2

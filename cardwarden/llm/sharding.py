@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwarden.llm.corpus import document_id, read_table, text_bytes
-from cardwarden.llm.numbering import number_rows
 from cardwarden.llm.tasks import struct_function
+from cardwarden.operators.numbering import number_rows
 
 FEISTEL_STEPS = 8
 
