@@ -6,7 +6,7 @@ A column is a 64-bit hash of a shingle, and a row is the sorted array of its col
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, partial
 from hashlib import shake_128
 
 import numpy as np
@@ -28,6 +28,9 @@ PANEL_COLUMNS = 2048
 # ``entries`` each has in ``columns``, and how many more it is ``known`` to share within the slice.
 PACKET = "block int, rows binary, entries binary, known binary, columns binary"
 
+# What a block of columns sends back to a block of rows: how many entries each has ``shared`` there.
+TALLY = "block int, rows binary, shared binary"
+
 
 def shingle_row(text: bytes, words: int) -> np.ndarray:
     """The distinct shingles of a text; a shorter text is one shingle, and a blank one has none."""
@@ -52,8 +55,9 @@ def shared_entries(rows: DataFrame, words: int) -> DataFrame:
     packets = map_texts(
         rows.select("key", "text"), lambda batch: _packets(batch, words, blocks), PACKET
     )
-    shares = map_batches(packets.repartitionById(blocks, "block"), _count_shared, "key long, n long")
-    return shares.groupBy("key").agg(F.expr("sum(n) AS shared"))
+    count = partial(_count_shared, blocks=blocks)
+    tallies = map_batches(packets.repartitionById(blocks, "block"), count, TALLY)
+    return map_batches(tallies.repartitionById(blocks, "block"), _add_up, "key long, shared long")
 
 
 def overlaps(left: pa.ListArray, right: pa.ListArray) -> np.ndarray:
@@ -111,13 +115,11 @@ def _packets(batch: pa.RecordBatch, words: int, blocks: int) -> Columns:
     )
 
 
-def _count_shared(packets: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _count_shared(packets: Iterator[pa.RecordBatch], blocks: int) -> Iterator[Columns]:
     """Count, for each row with entries in one block of columns, those that are not alone there."""
-    types = {"rows": np.int64, "entries": np.int32, "known": np.int32, "columns": np.uint32}
-    parts = [[from_binary(batch[name], kind)[0] for name, kind in types.items()] for batch in packets]
-    if not parts:
-        return
-    keys, lengths, known, columns = map(np.concatenate, zip(*parts))
+    keys, lengths, known, columns = _unpack(
+        packets, rows=np.int64, entries=np.int32, known=np.int32, columns=np.uint32
+    )
     entries = columns.astype(np.uint64) << 32
     entries |= np.repeat(np.arange(len(keys), dtype=np.uint32), lengths)
     entries.sort()
@@ -126,7 +128,26 @@ def _count_shared(packets: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     is_shared[1:] = repeats
     is_shared[:-1] |= repeats
     shared = known + np.bincount(entries[is_shared].astype(np.uint32), minlength=len(keys))
-    yield keys[shared > 0], shared[shared > 0]
+    sharing = np.flatnonzero(shared)
+    sharing = sharing[np.argsort(keys[sharing] % blocks)]
+    keys, shared = keys[sharing], shared[sharing].astype(np.int32)
+    bounds = run_bounds(keys % blocks)
+    yield keys[bounds[:-1]] % blocks, to_binary(keys, bounds), to_binary(shared, bounds)
+
+
+def _add_up(tallies: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    keys, shared = _unpack(tallies, rows=np.int64, shared=np.int32)
+    distinct, places = np.unique(keys, return_inverse=True)
+    yield distinct, np.bincount(places, shared).astype(np.int64)
+
+
+def _unpack(batches: Iterator[pa.RecordBatch], **types: type) -> list[np.ndarray]:
+    """The values of some packed columns, from all of a block's packets."""
+    parts = [[np.zeros(0, kind) for kind in types.values()]]
+    parts += (
+        [from_binary(batch[name], kind)[0] for name, kind in types.items()] for batch in batches
+    )
+    return list(map(np.concatenate, zip(*parts)))
 
 
 def _by_column(block: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
