@@ -178,9 +178,10 @@ def _tiles(
 
 
 def _search_tile(tile: pa.Table, quantiser: Quantiser, min_cosine: float) -> Columns:
-    """Each linked node ``a``, the lowest node ``b`` it is tied to here, and its ``n`` links here."""
+    """Each linked node ``a``, the lowest node ``b`` it is tied to, and its ``n`` links here."""
     unit, is_query = _unit_vectors(tile["embedding"]), tile["is_query"].to_numpy()
-    nodes, copies, lists = tile["node"].to_numpy(), tile["copies"].to_numpy(), _matrix(tile["lists"])
+    nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
+    lists = _matrix(tile["lists"])
     queries, members = np.flatnonzero(is_query), np.flatnonzero(~is_query)
 
     codes = np.frombuffer(b"".join(tile["codes"].drop_null().to_pylist()), np.uint8)

@@ -45,7 +45,7 @@ def find_near_copies(
     min_percent: int = MIN_PERCENT,
     block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
-    """One row per input row: ``doc_id``, ``n_shingles``, ``component_id``, ``kept``, ``text_sha256``.
+    """Per input row: ``doc_id``, ``n_shingles``, ``component_id``, ``kept``, ``text_sha256``.
 
     Words are what ASCII white space separates, with A to Z lower-cased. A document's set holds its
     distinct runs of ``words`` words, or all its words as one if it has fewer. Two documents link
@@ -121,7 +121,9 @@ def _distinct_rows(sets: DataFrame) -> DataFrame:
         F.expr("min(struct(doc_id IS NULL AS is_null, doc_id, text_sha256, row_key)) AS first"),
         F.expr("any_value(shingles) IGNORE NULLS AS shingles"),
     )
-    return distinct.where("shingles IS NOT NULL").withColumn("node", F.monotonically_increasing_id())
+    return distinct.where("shingles IS NOT NULL").withColumn(
+        "node", F.monotonically_increasing_id()
+    )
 
 
 def _prefix_entries(matrix: DataFrame, percent: int) -> DataFrame:
@@ -129,7 +131,9 @@ def _prefix_entries(matrix: DataFrame, percent: int) -> DataFrame:
 
     ``rest`` counts an entry and those after it, which is the most that the two can then share.
     """
-    entries = matrix.selectExpr("node", "bigint(size(shingles)) AS size", "explode(shingles) AS col")
+    entries = matrix.selectExpr(
+        "node", "bigint(size(shingles)) AS size", "explode(shingles) AS col"
+    )
     frequencies = entries.groupBy("col").count().where("count > 1")
     frequent_first = Window.partitionBy("node").orderBy(F.desc("count"), "col")
     whole_row = frequent_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -146,7 +150,7 @@ def _prefix_entries(matrix: DataFrame, percent: int) -> DataFrame:
 
 
 def _meeting(prefixes: DataFrame) -> DataFrame:
-    """The entries with a possible partner in their column, and its most typical row as ``pivot``."""
+    """The entries with a possible partner in their column, whose most typical row is ``pivot``."""
     columns = prefixes.groupBy("col").agg(
         F.expr("count(*) AS rows"),
         F.expr("min(size) AS smallest"),

@@ -27,7 +27,7 @@ LANGUAGE_NGRAMS = 1000
 DOCUMENT_NGRAMS = 400
 MAX_LANGUAGES = 500
 
-# Prose in a learned language scores 0.5 or more; gibberish and unrelated languages mostly lie below.
+# Prose in a learned language scores 0.5 or more; gibberish and unrelated ones mostly less.
 MIN_SCORE = 0.4
 
 # An n-gram is one integer that holds its code points side by side.

@@ -40,7 +40,9 @@ _OPENINGS = (
 )
 
 # The elements of Creative Commons licences, by their abbreviations.
-_CC_ELEMENTS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
+_CC_ELEMENTS = {
+    "BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"
+}
 
 
 def _statements(name: str) -> list[str]:
@@ -58,7 +60,9 @@ def _gnu(name: str, version: str, published: str, work: str = "program") -> list
 def _creative_commons(code: str) -> list[str]:
     elements = "-".join(_CC_ELEMENTS[element] for element in code.split("-"))
     name = f"Creative Commons {elements} 4.0 International"
-    return [f"{name} Public License", *_statements(f"a {name} License"), *_statements(f"CC {code} 4.0")]
+    return [
+        f"{name} Public License", *_statements(f"a {name} License"), *_statements(f"CC {code} 4.0")
+    ]
 
 
 # Reserving all rights grants nothing, so it counts only where a file names no other licence.

@@ -115,7 +115,9 @@ def _term_frequencies(texts: DataFrame) -> DataFrame:
 def _template_vectors(spark: SparkSession, templates: Mapping[str, Sequence[str]]) -> DataFrame:
     """The entries of the templates' unit vectors, with the ``idf`` of each term."""
     listed = [
-        F.struct(F.lit(name).alias("license"), F.lit(number).alias("form"), F.lit(text).alias("text"))
+        F.struct(
+            F.lit(name).alias("license"), F.lit(number).alias("form"), F.lit(text).alias("text")
+        )
         for name, texts in templates.items()
         for number, text in enumerate(texts)
     ]

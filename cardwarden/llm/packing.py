@@ -28,7 +28,10 @@ END_ID = 2
 
 
 def cut_pieces(
-    docs: DataFrame, tokenizer_path: str | None = None, capacity: int = CAPACITY, end_id: int = END_ID
+    docs: DataFrame,
+    tokenizer_path: str | None = None,
+    capacity: int = CAPACITY,
+    end_id: int = END_ID,
 ) -> DataFrame:
     """Each document's tokens and ``end_id``, in pieces that fit a sequence.
 

@@ -39,7 +39,7 @@ class Layout(NamedTuple):
 
 
 def plan_layouts(histogram: Mapping[int, int], capacity: int) -> list[Layout]:
-    """Layouts that hold each length as often as ``histogram`` says, by the best of ``GROUPINGS``."""
+    """Layouts that hold each length as often as ``histogram`` says, by the best grouping."""
     plans = [_plan(histogram, capacity, share * capacity, groups) for share, groups in GROUPINGS]
     return min(plans, key=lambda layouts: sum(layout.count for layout in layouts))
 
@@ -76,7 +76,7 @@ def _group_linearly(histogram: Mapping[int, int], groups: int) -> dict[int, dequ
 
 
 def _choose_configurations(demand: Mapping[int, int], capacity: int) -> list[Layout]:
-    """The whole part of a cheapest cover, by simplex with column generation (Gilmore and Gomory)."""
+    """The whole part of a cheapest cover, by column generation (Gilmore and Gomory, 1961)."""
     if not demand:
         return []
     sizes, grid = np.array(list(demand)), min(capacity, GRID)

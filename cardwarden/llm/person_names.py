@@ -52,11 +52,14 @@ _WORD = rf"(?:[{_UPPER}]['’]|Ma?c)?[{_UPPER}][{_LOWER}]{{1,30}}(?:-[{_UPPER}][
 _TITLE = "|".join(TITLES)
 _GIVEN = "|".join(name.capitalize() for name in GENDER_OF)
 
+# One more word may follow a patronymic, or a name that a title leaves no doubt about.
+_GOES_ON = "(?:(?<=вич)|(?<=вна)|(?(title)|(?!)))"
+
 # A name begins with a title or a known given name, and goes on with capitalised words.
 NAME_CUE = rf"(?:{_TITLE}|{_GIVEN})\.? [{_UPPER}]"
 _NAME = re.compile(
     rf"\b(?:(?P<title>{_TITLE})\.? (?:(?:{_TITLE})\.? )?|(?=(?:{_GIVEN}) {_WORD}\b))"
-    rf"(?P<words>(?:(?:{_GIVEN}) ){{0,2}}{_WORD}(?:(?:(?<=вич)|(?<=вна)|(?(title)|(?!))) {_WORD})?)\b"
+    rf"(?P<words>(?:(?:{_GIVEN}) ){{0,2}}{_WORD}(?:{_GOES_ON} {_WORD})?)\b"
 )
 _CAPITALISED = re.compile(rf"\b(?:{_WORD}|[{_UPPER}]{{2,31}})\b")
 

@@ -143,7 +143,8 @@ KINDS = {
     ),
     "secret": Kind(
         rf"""{_SECRET_NAME}["']? *[:=]|Bearer |(?:{TOKEN_PREFIXES})[\w-]{{16}}""",
-        rf"""(?a)(?:{_SECRET_NAME}["']? {{0,8}}[:=] {{0,8}}["']?|Bearer )([\w+/-][\w.+/=-]{{6,}}[\w=])"""
+        rf"""(?a)(?:{_SECRET_NAME}["']? {{0,8}}[:=] {{0,8}}["']?|Bearer )"""
+        r"([\w+/-][\w.+/=-]{6,}[\w=])"
         rf"|(?<![\w-])((?:{TOKEN_PREFIXES})[\w-]{{16,}})",
         _invent_token,
         accepts=lambda value: bool(re.search(r"\d|[A-Z]{16}|(?:[a-z]{1,3}[A-Z]+){4}", value)),
@@ -177,7 +178,8 @@ KINDS = {
     ),
     "ipv6": Kind(
         "[0-9A-Fa-f]{4}:[0-9A-Fa-f:]",
-        rf"(?<![\w:])[0-9A-Fa-f]{{4}}(?:(?::{_HEX}){{7}}|(?::{_HEX}){{0,5}}:(?::{_HEX}){{1,6}})(?![\w:])",
+        r"(?<![\w:])[0-9A-Fa-f]{4}"
+        rf"(?:(?::{_HEX}){{7}}|(?::{_HEX}){{0,5}}:(?::{_HEX}){{1,6}})(?![\w:])",
         _invent_token,
         str.lower,
         _in_same_case,

@@ -22,7 +22,9 @@ from cardwarden.llm.tasks import Columns, map_batches, map_texts
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
 
-def encode_pieces(docs: DataFrame, model_path: str | None = None, verify: bool = False) -> DataFrame:
+def encode_pieces(
+    docs: DataFrame, model_path: str | None = None, verify: bool = False
+) -> DataFrame:
     """One row per input row: ``doc_id`` and the ``ids`` of the whole text, without start or end.
 
     With ``verify``, two more columns tell for every row whether the ``sentencepiece`` library
@@ -70,4 +72,6 @@ def decode_pieces(encoded: DataFrame, model_path: str | None = None) -> DataFram
 def verified_piece_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document, decode it again, and hold its ids against the original library."""
     encoded = encode_pieces(read_table(spark, folder), verify=True)
-    return encoded.selectExpr("doc_id", "bigint(size(ids)) AS n_tokens", "ids", "parity", "round_trip")
+    return encoded.selectExpr(
+        "doc_id", "bigint(size(ids)) AS n_tokens", "ids", "parity", "round_trip"
+    )

@@ -29,7 +29,7 @@ TRIAL_SECRET = "for trials only"
 # Entities whose proposals were all refused make those of the next range of attempts.
 ATTEMPTS = (0, 1, 4, 12, 32, 48, 64, 128)
 
-MENTIONS = "mentions array<struct<start: int, end: int, kind: string, value: string, gender: string>>"
+MENTIONS = "array<struct<start: int, end: int, kind: string, value: string, gender: string>>"
 SPANS = "array<struct<kind: string, start: int, end: int>>"
 ENTITY = ["kind", "value"]
 
@@ -57,8 +57,10 @@ def replace_personal_data(
     Repeated rows stay and change alike, and no rows give no rows.
     """
     spark = docs.sparkSession
-    detect = struct_function(spark, _detect, MENTIONS)
-    rows = docs.select(F.struct("*").alias("row"), detect(valid_text())["mentions"].alias("mentions"))
+    detect = struct_function(spark, _detect, f"mentions {MENTIONS}")
+    rows = docs.select(
+        F.struct("*").alias("row"), detect(valid_text())["mentions"].alias("mentions")
+    )
 
     def updated(text: Column, spans: Column) -> Column:
         row = F.col("row").withField("text", text)
@@ -103,7 +105,9 @@ def choose_surrogates(mentions: DataFrame, secret: bytes, keep: Keep = settle) -
         waiting = keep(waiting.join(chosen[-1], ENTITY, "left_anti"))
         if waiting.isEmpty():
             return union_all(chosen)
-    raise RuntimeError(f"no free surrogate is left for some entities of kind {waiting.first().kind}")
+    raise RuntimeError(
+        f"no free surrogate is left for some entities of kind {waiting.first().kind}"
+    )
 
 
 def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,7 +129,9 @@ def _detect(texts: pa.Array) -> Columns:
     return [mentions]
 
 
-def _propose(batches: Iterator[pa.RecordBatch], secret: bytes, attempts: range) -> Iterator[Columns]:
+def _propose(
+    batches: Iterator[pa.RecordBatch], secret: bytes, attempts: range
+) -> Iterator[Columns]:
     for batch in batches:
         entities = list(zip(*batch.to_pydict().values()))
         for attempt in attempts:

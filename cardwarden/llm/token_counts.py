@@ -26,8 +26,8 @@ from cardwarden.llm.tasks import Columns, map_texts
 Rule = Literal["first", "last", "most"]
 
 SECTIONS = "array<struct<name: string, length: long>>"
-COUNTS = """doc_id long, n_tokens long, n_crossing long,
-    sections array<struct<name: string, start: long, end: long, n_tokens: long, n_crossing: long>>"""
+COUNTS = """doc_id long, n_tokens long, n_crossing long, sections
+    array<struct<name: string, start: long, end: long, n_tokens: long, n_crossing: long>>"""
 
 
 def with_line_sections(docs: DataFrame) -> DataFrame:
@@ -47,7 +47,9 @@ def with_field_sections(rows: DataFrame, fields: Sequence[str], separator: str =
         F.struct(F.lit(field).alias("name"), (F.length(value) + len(separator)).alias("length"))
         for field, value in zip(fields, values)
     ]
-    return rows.withColumns({"text": F.concat_ws(separator, *values), "sections": F.array(sections)})
+    return rows.withColumns(
+        {"text": F.concat_ws(separator, *values), "sections": F.array(sections)}
+    )
 
 
 def count_tokens(
@@ -74,7 +76,9 @@ def count_tokens(
     given = F.coalesce(F.col("sections").cast(SECTIONS), F.array().cast(SECTIONS))
     rest = F.expr("named_struct('name', string(NULL), 'length', bigint(octet_length(text)))")
     rows = docs.select(document_id(), valid_text(), given.alias("sections"))
-    return map_texts(rows.withColumn("sections", F.array_append("sections", rest)), attribute, COUNTS)
+    return map_texts(
+        rows.withColumn("sections", F.array_append("sections", rest)), attribute, COUNTS
+    )
 
 
 def section_token_counts(spark: SparkSession, folder: str) -> DataFrame:
