@@ -6,24 +6,19 @@ step at most. A node's neighbours are only ever combined by partial aggregates o
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 from itertools import count
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwarden.operators.joins import lookup, union_all
+from cardwarden.session import side_by_side
 from cardwarden.storage.scratch import materialize
 
-# A component with at most this many edges is searched within one task.
-SMALL_COMPONENT_EDGES = 200_000
-
 # Under one order of the nodes, any star contracts within two passes.
 PASSES_PER_ORDER = 2
 
-NEAREST_SCHEMA = "node string, steps int, source string"
-
 
 def both_directions(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
@@ -56,34 +51,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return reduce(_relabel, reversed(merges))
 
 
-def nearest_sources(
-    edges: DataFrame, sources: DataFrame, small_component_edges: int = SMALL_COMPONENT_EDGES
-) -> DataFrame:
+def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """Each node that the ``sources`` reach, with the fewest ``steps`` and that ``source``.
 
-    Ties go to the smallest source, and a source is its own. A search by joins needs one pass per
-    step, which is slow on long thin chains. So components are measured first: small ones are
-    searched within a task each, and only the large ones by joins.
+    Ties go to the smallest source, and a source is its own. Every pass offers each node the labels
+    of its neighbours, until none improves. Along chains, labels also take jumps whose length
+    doubles with every pass, so a chain costs passes in the logarithm of its length.
     """
-    edges, sources = materialize(edges), materialize(sources.select("node").distinct())
-    components = connected_components(edges).join(
-        sources.selectExpr("node", "true AS is_source"), "node", "left"
-    )
-    origins = components.withColumnRenamed("node", "a")
-    arcs = materialize(lookup(both_directions(edges), origins, "a"))
-    reached = (
-        arcs.groupBy("component")
-        .agg(F.expr("count(*) div 2 AS edges"), F.expr("max(is_source) AS has_source"))
-        .where("has_source")
-        .selectExpr("component", f"edges <= {small_component_edges} AS is_small")
-    )
-    sized = lookup(arcs, reached, "component", "inner")
-    parts = [
-        sources.selectExpr("node", "0 AS steps", "node AS source"),
-        _search_in_tasks(sized.where("is_small")),
-        *_search_by_joins(materialize(sized.where("NOT is_small"))),
-    ]
-    return union_all(parts)
+    arcs = materialize(both_directions(edges).where("a <> b").distinct())
+    longest_path, jumps = arcs.count(), materialize(_chain_arcs(arcs))
+    own_label = "struct(0L AS steps, node AS source) AS label"
+    labels = materialize(sources.selectExpr("node", own_label, "true AS improved").distinct())
+    while not labels.where("improved").isEmpty():
+        moves = arcs.selectExpr("*", "1L AS length").unionByName(jumps.select("a", "b", "length"))
+        steps = [_relaxed(labels, moves), _doubled(jumps).where(F.col("length") <= longest_path)]
+        labels, jumps = side_by_side(arcs.sparkSession, [partial(materialize, s) for s in steps])
+    return labels.select("node", "label.*")
 
 
 def spread_scores(
@@ -125,31 +108,44 @@ def _relabel(later: DataFrame, merge: DataFrame) -> DataFrame:
     return joined.selectExpr("node", "coalesce(final, component) AS component")
 
 
-def _search_in_tasks(arcs: DataFrame) -> DataFrame:
-    def search(component: pd.DataFrame) -> pd.DataFrame:
-        neighbours: dict[str, list[str]] = {}
-        for node, other in zip(component["a"], component["b"]):
-            neighbours.setdefault(node, []).append(other)
-        sources = sorted(set(component["a"][component["is_source"].notna()]))
-        # The queue is ordered by steps and then by source, so a node's first visit is its best.
-        seen, queue = set(sources), [(source, 0, source) for source in sources]
-        for node, steps, source in queue:
-            for other in neighbours[node]:
-                if other not in seen:
-                    seen.add(other)
-                    queue.append((other, steps + 1, source))
-        return pd.DataFrame(queue[len(sources) :], columns=["node", "steps", "source"])
-
-    return arcs.groupBy("component").applyInPandas(search, NEAREST_SCHEMA)
-
-
-def _search_by_joins(arcs: DataFrame) -> list[DataFrame]:
-    """The nodes at one step from the sources, at two steps, and so on."""
-    levels = [arcs.where("is_source").selectExpr("a AS node", "a AS source").distinct()]
-    while not levels[-1].isEmpty():
-        ahead = lookup(arcs, levels[-1].selectExpr("node AS a", "source"), "a", "inner")
-        best = ahead.groupBy(F.expr("b AS node")).agg(F.expr("min(source) AS source"))
-        # In an undirected graph, a neighbour that was seen before lies in the last two levels.
-        fresh = best.join(union_all(levels[-2:]), "node", "left_anti")
-        levels.append(materialize(fresh))
-    return [level.withColumn("steps", F.lit(steps)) for steps, level in enumerate(levels) if steps]
+def _chain_arcs(arcs: DataFrame) -> DataFrame:
+    """The arcs into nodes that have just one other neighbour, ``onward``, dead ends aside."""
+    inner_nodes = arcs.groupBy("a").count().where("count > 1")
+    inner = lookup(arcs, inner_nodes, "a", "left_semi")
+    links = inner.groupBy("b").agg(
+        F.expr("count(*) AS degree"), F.expr("array(min(a), max(a)) AS ends")
+    )
+    return links.where("degree = 2").selectExpr(
+        "stack(2, ends[0], ends[1], ends[1], ends[0]) AS (a, onward)",
+        "b AS via",
+        "b",
+        "1L AS length",
+    )
+
+
+def _doubled(jumps: DataFrame) -> DataFrame:
+    """Extend each jump from ``a`` to ``b`` by the jump that leaves ``b`` in the same direction.
+
+    Where there is none, the next node ends the chain, and the jump ends there for good.
+    """
+    ahead = jumps.selectExpr("a AS b", "via AS onward", "struct(b, onward, length) AS next")
+    return lookup(jumps, ahead, ["b", "onward"]).selectExpr(
+        "a",
+        "via",
+        "coalesce(next.b, onward, b) AS b",
+        "next.onward AS onward",
+        "length + IF(onward IS NULL, 0, coalesce(next.length, 1)) AS length",
+    )
+
+
+def _relaxed(labels: DataFrame, moves: DataFrame) -> DataFrame:
+    """Each node's best label among its own and those that a move brings to it."""
+    offers = lookup(moves, labels.selectExpr("node AS a", "label"), "a", "inner").selectExpr(
+        "b AS node", "struct(label.steps + length AS steps, label.source) AS label"
+    )
+    held = labels.selectExpr("node", "label", "label AS before")
+    return (
+        held.unionByName(offers, allowMissingColumns=True)
+        .groupBy("node")
+        .agg(F.expr("min(label) AS label"), F.expr("NOT (min(label) <=> min(before)) AS improved"))
+    )

@@ -6,6 +6,7 @@ from random import Random
 
 import pytest
 
+from cardwarden.operators import graphs
 from cardwarden.operators.graphs import connected_components, nearest_sources, spread_scores
 from tests.support import bag, frame
 
@@ -34,8 +35,7 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     ]
 
 
-@pytest.mark.parametrize("small_component_edges", [3, 1000])
-def test_nearest_sources_by_joins_and_in_tasks(spark, small_component_edges):
+def test_nearest_sources_match_a_search_from_each(spark):
     rng = Random(2)
     edges = [(f"n{rng.randrange(60)}", f"n{rng.randrange(60)}") for _ in range(70)]
     edges += [("x", "y"), ("y", "z"), ("unreached", "too")]
@@ -45,10 +45,32 @@ def test_nearest_sources_by_joins_and_in_tasks(spark, small_component_edges):
         for node, steps in distances(edges, source).items():
             offers[node].append((steps, source))
     given = frame(spark, "node string", [(source,) for source in sources * 2])
-    found = nearest_sources(frame(spark, EDGES, edges), given, small_component_edges)
+    found = nearest_sources(frame(spark, EDGES, edges), given)
     assert bag(found) == bag((node, *min(options)) for node, options in offers.items())
 
 
+def test_long_chains_a_ring_and_a_star_take_few_passes(spark, monkeypatch):
+    relax, passes = graphs._relaxed, []
+    monkeypatch.setattr(graphs, "_relaxed", lambda *given: passes.append(given) or relax(*given))
+    chain = [f"n{number}" for number in Random(1).sample(range(3001), 3001)]
+    ring, leaves = [f"r{number}" for number in range(200)], [f"leaf{n}" for n in range(2000)]
+    edges = [
+        *pairwise(chain), *pairwise([*ring, ring[0]]), *[(chain[1500], leaf) for leaf in leaves]
+    ]
+    ends = (chain[0], chain[-1])
+    found = nearest_sources(
+        frame(spark, EDGES, edges), frame(spark, "node string", zip([*ends, "r0"]))
+    )
+    assert bag(found) == bag(
+        [
+            *[(node, *min(zip((n, 3000 - n), ends))) for n, node in enumerate(chain)],
+            *[(node, min(n, 200 - n), "r0") for n, node in enumerate(ring)],
+            *[(leaf, 1501, min(ends)) for leaf in leaves],
+        ]
+    )
+    assert len(passes) <= 14
+
+
 @pytest.mark.parametrize(
     ("seed", "scores"), [("c1", [0.625, 0.125, 0.25]), ("unlinked", [0.0, 0.0, 0.0])]
 )
