@@ -7,13 +7,27 @@ from datetime import date
 from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 
+from cardwarden.storage.files import Folder
 from cardwarden.storage.scratch import new_scratch_path
 
 DEFAULT_CUTOFF = date(2024, 3, 2)
 
 
 def save_and_reload(spark: SparkSession, model: PipelineModel, folder: str | None) -> PipelineModel:
-    """Save a model to a new folder and read it back, so that scoring uses what was saved."""
-    folder = folder or new_scratch_path(spark, "model")
-    model.save(folder)
-    return PipelineModel.load(folder)
+    """Save a model and read it back, so that scoring uses what was saved.
+
+    Nothing is overwritten: a model trained again goes to the next numbered subfolder.
+    """
+    models = Folder(spark, folder or new_scratch_path(spark, "model"))
+    model.save(models.path(str(_last_version(models) + 1)))
+    return load_model(spark, models.root)
+
+
+def load_model(spark: SparkSession, folder: str) -> PipelineModel:
+    """The model that was saved to a folder last."""
+    models = Folder(spark, folder)
+    return PipelineModel.load(models.path(str(_last_version(models))))
+
+
+def _last_version(models: Folder) -> int:
+    return max((int(name) for name in models.names_in("") if name.isdecimal()), default=0)

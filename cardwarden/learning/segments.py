@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from collections.abc import Sequence
+from functools import partial
+
+from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwarden.functions.measures import IS_REJECT
 from cardwarden.learning.models import save_and_reload
+from cardwarden.operators.numbering import number_rows
 from cardwarden.plans.star import open_star
+from cardwarden.session import side_by_side
 from cardwarden.storage.scratch import materialize
 
 BEHAVIOUR = {
@@ -20,6 +25,9 @@ BEHAVIOUR = {
 }
 SEGMENTS = 5
 SEED = 17
+LLOYD_STEPS = 3
+
+Centres = Sequence[Sequence[float]]
 
 
 def card_behaviour_segments(
@@ -44,10 +52,58 @@ def card_behaviour(operations: DataFrame) -> DataFrame:
 
 
 def fit_segments(cards: DataFrame) -> PipelineModel:
-    """The scaling and the segment centres; the model assigns any rows of ``card_behaviour``."""
-    stages = [
-        VectorAssembler(inputCols=list(BEHAVIOUR), outputCol="behaviour"),
-        StandardScaler(inputCol="behaviour", outputCol="features", withMean=True),
-        KMeans(k=SEGMENTS, seed=SEED, predictionCol="segment"),
+    """The scaling and the segment centres; the model assigns any rows of ``card_behaviour``.
+
+    K-means can stop at segments that are worse than a plain cut of one feature into equal groups.
+    So it competes with each such cut, and Lloyd's steps, which never add cost, refine the best.
+    """
+    moments = [
+        f"array(avg({name}), stddev_pop({name}), max({name}) - min({name}))" for name in BEHAVIOUR
     ]
-    return Pipeline(stages=stages).fit(cards)
+    scaled = ", ".join(
+        f"({name} - {mean!r}D) / {spread!r}D" if extent else "0D"
+        for name, (mean, spread, extent) in zip(BEHAVIOUR, cards.selectExpr(*moments).first())
+    )
+    scaling = SQLTransformer(statement=f"SELECT *, array({scaled}) AS features FROM __THIS__")
+    points = scaling.transform(cards)
+
+    starts = [partial(_kmeans, points), *(partial(_equal_cut, points, name) for name in BEHAVIOUR)]
+    _, centres = min(side_by_side(cards.sparkSession, starts))
+    for _ in range(LLOYD_STEPS):
+        _, centres = _cost_and_centres(_nearest(centres).transform(points))
+    return PipelineModel([scaling, _nearest(centres)])
+
+
+def _kmeans(points: DataFrame) -> tuple[float, Centres]:
+    model = KMeans(k=SEGMENTS, seed=SEED, predictionCol="segment").fit(points)
+    return _cost_and_centres(model.transform(points))
+
+
+def _equal_cut(points: DataFrame, feature: str) -> tuple[float, Centres]:
+    """Cut the cards, in the order of one feature, into equal groups; the first take any extra."""
+    ranked, total = number_rows(points, [feature, "card_num"])
+    size, extra = divmod(total, SEGMENTS)
+    passed = [f"int(number >= {n * size + min(n, extra)})" for n in range(1, SEGMENTS)]
+    return _cost_and_centres(ranked.withColumn("segment", F.expr(" + ".join(passed))))
+
+
+def _cost_and_centres(assigned: DataFrame) -> tuple[float, Centres]:
+    """The sum of squared distances from the cards to the means of their segments, and the means."""
+    axes = [f"features[{axis}]" for axis in range(len(BEHAVIOUR))]
+    cost = f"count(*) * ({' + '.join(f'var_pop({axis})' for axis in axes)}) AS cost"
+    centre = f"array({', '.join(f'avg({axis})' for axis in axes)}) AS centre"
+    segments = assigned.groupBy("segment").agg(F.expr(cost), F.expr(centre)).collect()
+    return sum(each.cost for each in segments), sorted(each.centre for each in segments)
+
+
+def _nearest(centres: Centres) -> SQLTransformer:
+    def distance(centre: Sequence[float]) -> str:
+        return " + ".join(f"pow(features[{axis}] - {at!r}D, 2)" for axis, at in enumerate(centre))
+
+    options = ", ".join(
+        f"struct({distance(centre)} AS distance, {number} AS segment)"
+        for number, centre in enumerate(centres)
+    )
+    return SQLTransformer(
+        statement=f"SELECT *, array_min(array({options})).segment AS segment FROM __THIS__"
+    )

@@ -8,10 +8,10 @@ from random import Random
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml import PipelineModel
 
 from cardwarden.learning.classifier import fraud_classifier
-from cardwarden.learning.segments import BEHAVIOUR, SEGMENTS, card_behaviour_segments
+from cardwarden.learning.models import load_model, save_and_reload
+from cardwarden.learning.segments import BEHAVIOUR, SEGMENTS, card_behaviour_segments, fit_segments
 from cardwarden.learning.sequences import unusual_sequence_scores
 from tests.awkward import awkward_feeds
 from tests.support import defined, line, one_client_bank, write_feeds
@@ -82,12 +82,24 @@ def test_segments_describe_every_card_and_the_saved_model_assigns_them(spark, me
         expected = [math.log(len(operations[card])), *np.mean(operations[card], axis=0)]
         assert features == pytest.approx(expected)
     assert_segments_beat_equal_cuts(cards)
-    assigned = PipelineModel.load(str(tmp_path / "model")).transform(result.drop("segment"))
+    assigned = load_model(spark, str(tmp_path / "model")).transform(result.drop("segment"))
     assert dict(assigned.select("card_num", "segment").collect()) == dict(
         zip(cards.card_num, cards.segment)
     )
 
 
+def test_evenly_spread_cards_cost_no_more_than_an_equal_cut_and_retraining_works(spark, tmp_path):
+    for count in (100, 500):
+        cards = spark.range(count).selectExpr(
+            "string(id) AS card_num",
+            "0.1D AS activity",
+            "id / 7 AS amount_level",
+            "0D AS reject_share",
+        )
+        model = save_and_reload(spark, fit_segments(cards), str(tmp_path))
+        assert_segments_beat_equal_cuts(model.transform(cards).toPandas())
+
+
 def test_a_single_card_gets_a_segment(spark, tmp_path):
     folder = write_feeds(tmp_path, transaction_feed=[line("1", "2024-02-28 10:00:00", "0")])
     assert card_behaviour_segments(spark, folder).collect() == [("card", 0.0, 0.0, 0.0, 0)]
