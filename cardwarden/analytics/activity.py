@@ -11,6 +11,7 @@ from cardwarden.operators.joins import lookup
 from cardwarden.operators.rules import CITY_LIMIT_SECONDS, OPERATION_ORDER, PROBING_LIMIT_SECONDS
 from cardwarden.operators.sequences import (
     Neighbour,
+    filled_from_later,
     neighbours_by_slot,
     trailing_sum,
     with_lookback,
@@ -18,6 +19,7 @@ from cardwarden.operators.sequences import (
 )
 from cardwarden.operators.skew import HotKeys
 from cardwarden.plans.star import open_star
+from cardwarden.storage.scratch import materialize
 
 SHORTEST_CHAIN = 4
 VELOCITY_SUBJECT = ("trans_id", "card_num", "trans_date", "amt")
@@ -61,18 +63,18 @@ def probing_chains(
         "*", "struct(amt, oper_result) AS attempt"
     )
     neighbours = {"before": Neighbour("attempt", -1), "after": Neighbour("attempt", 1)}
+    run_end = f"IF(continues, NULL, struct({', '.join(OPERATION_ORDER)})) AS final"
     in_runs = (
         with_neighbours(attempts, "card_num", OPERATION_ORDER, neighbours, hot)
         .selectExpr("*", f"({IS_REJECT} AND after.amt < amt) IS TRUE AS continues")
         .where(f"continues OR (before.{IS_REJECT} AND amt < before.amt)")
+        .selectExpr("card_num", *OPERATION_ORDER, run_end)
     )
-    backwards = ", ".join(f"{column} DESC" for column in OPERATION_ORDER)
-    run_end = f"""last(IF(continues, NULL, struct({", ".join(OPERATION_ORDER)}, is_copy)), true)
-        OVER (PARTITION BY card_num, slot ORDER BY {backwards})"""
+    if hot.any_in("card_num"):
+        in_runs = materialize(in_runs)
     members = (
-        with_lookback(in_runs, "trans_date", limit_seconds, slot_seconds=limit_seconds)
-        .selectExpr("card_num", "trans_date", "amt", f"{run_end} AS final")
-        .where(f"final.{IS_SUCCESS} AND NOT final.is_copy")
+        filled_from_later(in_runs, "card_num", OPERATION_ORDER, "final", hot)
+        .where(f"final.{IS_SUCCESS}")
         .where(f"{seconds_between('trans_date', 'final.trans_date')} <= {limit_seconds}")
     )
     chains = members.groupBy("card_num", "final").agg(

@@ -90,13 +90,7 @@ def neighbours_by_slot(
         for column, rows_away in reach.items()
         for offset in (-rows_away, rows_away)
     )
-    if slot_seconds:
-        slotted = rows.selectExpr("*", f"{time_slot(order[0], slot_seconds)} AS _slot")
-    else:
-        ranges = RANGES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
-        in_ranges = rows.repartitionByRange(ranges, key, *order)
-        slotted = in_ranges.withColumn("_slot", F.spark_partition_id())
-    within_slots = slotted.selectExpr(
+    within_slots = _in_slots(rows, key, order, slot_seconds).selectExpr(
         *rows.columns,
         *[f"{each.sql(window)} AS {name}" for name, each in neighbours.items()],
         f"IF({at_edge}, NULL, _slot) AS _slot",
@@ -109,6 +103,35 @@ def neighbours_by_slot(
     return within_slots.selectExpr(*rows.columns, *completed)
 
 
+def filled_from_later(
+    rows: DataFrame, key: str, order: Sequence[str], column: str, hot: HotKeys
+) -> DataFrame:
+    """Replace each null in ``column`` by the next value of its key. The order must be total.
+
+    Hot keys are filled slot by slot. Only the rows after a slot's last value, and the row with its
+    first, go on to a second window by key.
+    """
+    backwards = ", ".join(f"{each} DESC" for each in order)
+    others = [each for each in rows.columns if each != column]
+
+    def filled(partition: str) -> str:
+        return f"last({column}, true) OVER (PARTITION BY {partition} ORDER BY {backwards})"
+
+    def by_key(part: DataFrame) -> DataFrame:
+        return part.selectExpr(*others, f"{filled(key)} AS {column}")
+
+    def by_slot(part: DataFrame) -> DataFrame:
+        slot = f"{key}, _slot"
+        so_far = f"count({column}) OVER (PARTITION BY {slot} ORDER BY {', '.join(order)})"
+        at_edge = f"{filled(slot)} IS NULL OR ({column} IS NOT NULL AND {so_far} = 1)"
+        within_slots = _in_slots(part, key, order, slot_length(hot)).selectExpr(
+            *others, f"{filled(slot)} AS {column}", f"IF({at_edge}, NULL, _slot) AS _slot"
+        )
+        return within_slots.selectExpr(*others, f"{filled(slot)} AS {column}")
+
+    return hot.apart(rows, key, by_key, by_slot)
+
+
 def with_lookback(rows: DataFrame, time: str, lookback: int, slot_seconds: int) -> DataFrame:
     """Cut rows into time slots that each also hold copies of the ``lookback`` seconds before.
 
@@ -147,3 +170,10 @@ def with_episode(
     reached = f"max({end}) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     marked = periods.selectExpr("*", f"{seconds_between(reached, start)} > {gap} AS _starts")
     return marked.selectExpr(*periods.columns, f"count_if(_starts) OVER ({in_order}) AS episode")
+
+
+def _in_slots(rows: DataFrame, key: str, order: Sequence[str], seconds: int | None) -> DataFrame:
+    if seconds:
+        return rows.selectExpr("*", f"{time_slot(order[0], seconds)} AS _slot")
+    ranges = RANGES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartitionByRange(ranges, key, *order).withColumn("_slot", F.spark_partition_id())

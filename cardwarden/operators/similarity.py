@@ -4,6 +4,9 @@ Cut the shorter text of a pair into blocks. Two edits can be confined to two blo
 before, between and after those blocks appears unchanged in the longer one: the head at its start,
 the tail at its end, and the middle at most one place off. Only texts that share such a signature,
 two thirds of their length, are compared, and no pair is missed.
+
+Many texts can agree in two thirds, such as one given name after any surname. Those are compared
+instead by all that remains after deleting up to two letters, which only close texts share.
 """
 
 from __future__ import annotations
@@ -12,9 +15,15 @@ from itertools import combinations, product
 
 from pyspark.sql import DataFrame
 
+from cardwarden.operators.joins import lookup
+from cardwarden.storage.scratch import materialize
+
 MAX_EDITS = 2
 BLOCKS = 6
 
+# A signature that more texts share is too weak to pair them by.
+CROWD = 32
+
 
 def near_texts(texts: DataFrame, group: str, text: str) -> DataFrame:
     """Each pair of different texts of one group within two edits, once.
@@ -22,6 +31,14 @@ def near_texts(texts: DataFrame, group: str, text: str) -> DataFrame:
     ``texts`` holds distinct rows of ``group`` and ``text``. Returns ``group``, ``text_a``,
     ``text_b`` and their edit ``distance`` in code points.
     """
+    measured = candidate_pairs(texts, group, text).selectExpr(
+        "*", f"levenshtein(text_a, text_b, {MAX_EDITS}) AS distance"
+    )
+    return measured.where("distance >= 0").distinct()
+
+
+def candidate_pairs(texts: DataFrame, group: str, text: str) -> DataFrame:
+    """The pairs that ``near_texts`` measures, some of them more than once."""
     block_pairs = list(combinations(range(BLOCKS), 2))
     unchanged = {(first, second, 0, 0) for first, second in block_pairs}
     edited = {
@@ -29,18 +46,38 @@ def near_texts(texts: DataFrame, group: str, text: str) -> DataFrame:
         for (first, second), in_first, in_second in product(block_pairs, (-1, 0, 1), (-1, 0, 1))
         if in_first + in_second >= 0
     }
-    # Signatures outnumber texts manyfold, which the planner's size estimates do not show. So the
-    # texts are spread out first, and the join is kept from broadcasting.
-    texts = texts.repartition(texts.sparkSession.sparkContext.defaultParallelism, text, group)
-    shorter = _signatures(texts, group, text, unchanged).withColumnRenamed(text, "text_a")
-    longer = _signatures(texts, group, text, edited).withColumnRenamed(text, "text_b")
-    candidates = shorter.join(longer.hint("merge"), [group, "signature"]).where(
-        "length(text_a) < length(text_b) OR text_a < text_b"
-    )
-    measured = candidates.selectExpr(
-        group, "text_a", "text_b", f"levenshtein(text_a, text_b, {MAX_EDITS}) AS distance"
+    bucket, texts = [group, "signature"], _spread(texts.select(group, text).toDF(group, "text"))
+    shorter, longer = (_signatures(texts, group, "text", each) for each in (unchanged, edited))
+    crowds = materialize(longer.groupBy(bucket).count().where(f"count > {CROWD}"))
+    crowded = lookup(longer, crowds, bucket, "left_semi").drop("signature").distinct()
+    remainders = _remainders(_spread(materialize(crowded)))
+    by_blocks = _sharing(lookup(shorter, crowds, bucket, "left_anti"), longer, bucket)
+    return by_blocks.unionByName(_sharing(remainders, remainders, bucket))
+
+
+def _spread(texts: DataFrame) -> DataFrame:
+    """Signatures outnumber texts manyfold, which the planner's size estimates do not show."""
+    return texts.repartition(texts.sparkSession.sparkContext.defaultParallelism, *texts.columns)
+
+
+def _sharing(shorter: DataFrame, longer: DataFrame, bucket: list[str]) -> DataFrame:
+    unbroadcast = longer.withColumnRenamed("text", "text_b").hint("merge")
+    pairs = shorter.withColumnRenamed("text", "text_a").join(unbroadcast, bucket)
+    in_order = "(length(text_a), text_a) < (length(text_b), text_b)"
+    return pairs.where(in_order).drop("signature")
+
+
+def _remainders(texts: DataFrame) -> DataFrame:
+    """One signature for each way to delete up to two letters; a place past the end deletes none."""
+    kept = """concat(
+        left(text, first), substr(text, first + 2, second - first - 1), substr(text, second + 2))"""
+    return (
+        texts.selectExpr("*", "explode(sequence(0, length(text))) AS first")
+        .selectExpr(
+            "*", "explode(sequence(least(first + 1, length(text)), length(text))) AS second"
+        )
+        .selectExpr(*texts.columns, f"xxhash64({kept}) AS signature")
     )
-    return measured.where("distance >= 0").distinct()
 
 
 def _signatures(

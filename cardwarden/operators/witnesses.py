@@ -2,79 +2,118 @@
 
 A moment is a distinct ``client_id``, ``card_num``, ``terminal_city`` and ``event_dt`` with the
 ``count`` of its operations. Its witnesses are the client's operations, up to and including that
-second, that differ from it in both card and city. Each client is worked on an hour at a time.
+second, that differ from it in both card and city.
+
+Each client is worked on an hour at a time, and every window sees at most five rows per second. So
+the clock bounds the work of a task, even for a company with a million cards.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cardwarden.functions.times import HOUR
+from cardwarden.operators.joins import lookup
 from cardwarden.operators.sequences import trailing_sum, with_lookback
+from cardwarden.storage.scratch import materialize
 
+CARD, CITY = "card_num", "terminal_city"
+OPPOSITE = {CARD: CITY, CITY: CARD}
+SLOT = ["client_id", "slot"]
+SECOND = [*SLOT, "second"]
 CLIENT_SLOT = "PARTITION BY client_id, slot"
 IN_ORDER = "ORDER BY second, card_num, terminal_city"
 
 
 def witnessed_moments(moments: DataFrame, limit_seconds: int) -> DataFrame:
-    """The moments with ``witnesses`` within the limit, and the ``gap_seconds`` since the latest."""
-    varied = " AND ".join(
-        f"min({column}) OVER ({CLIENT_SLOT}) < max({column}) OVER ({CLIENT_SLOT})"
-        for column in ("card_num", "terminal_city")
-    )
+    """The moments with ``witnesses`` within the limit, and the ``gap_seconds`` since the latest.
+
+    They are counted by inclusion and exclusion: all, less the same card, less the same city, plus
+    the same of both.
+    """
     slots = with_lookback(moments, "event_dt", limit_seconds, slot_seconds=HOUR)
-    candidates = slots.selectExpr("*", f"{varied} AS varied").where("varied")
-    counted = _with_latest_witness(candidates).selectExpr(
-        "*", f"{_witnesses(limit_seconds)} AS witnesses", f"{_witnesses(0)} AS simultaneous"
+    varied = " AND ".join(f"min({column}) < max({column})" for column in OPPOSITE)
+    busy = slots.groupBy(SLOT).agg(F.expr(f"{varied} AS varied")).where("varied")
+    candidates = materialize(lookup(slots, busy, SLOT, "left_semi"))
+
+    rows = candidates.where("NOT is_copy")
+    for name, shared in {"any": [], "card": [CARD], "city": [CITY], "both": [CARD, CITY]}.items():
+        seconds = candidates.groupBy(*SECOND, *shared).agg(F.expr("sum(count) AS count"))
+        recent = trailing_sum("count", [*SLOT, *shared], limit_seconds)
+        totals = seconds.selectExpr(*SECOND, *shared, f"{recent} AS same_{name}")
+        rows = lookup(rows, totals, [*SECOND, *shared], "inner")
+
+    latest = " ".join(
+        f"""WHEN {column} = last_{column} THEN IF(other_{column}.{opposite} <> {opposite},
+            other_{column}.second, beyond_{column})"""
+        for column, opposite in OPPOSITE.items()
     )
-    return counted.where("witnesses > 0 AND NOT is_copy").selectExpr(
+    counted = rows.selectExpr("*", "same_any - same_card - same_city + same_both AS witnesses")
+    return lookup(counted.where("witnesses > 0"), _outlook(candidates), SECOND, "inner").selectExpr(
         *moments.drop("count").columns,
         "witnesses",
-        "IF(simultaneous > 0, 0, second - latest_witness) AS gap_seconds",
+        f"second - CASE {latest} ELSE second END AS gap_seconds",
     )
 
 
-def _witnesses(seconds: int) -> str:
-    """By inclusion and exclusion: all, less the same card, less the same city, plus both."""
+def _outlook(rows: DataFrame) -> DataFrame:
+    """Per second, enough about the rows up to it to name the latest witness of any card and city.
 
-    def sharing(*columns: str) -> str:
-        return trailing_sum("count", ["client_id", "slot", *columns], seconds)
+    That is the second's last row, unless it has the same card, C. Then it is the nearest row with
+    another card, unless that has the same city, Y. Then it is the nearest row with neither C nor
+    Y: a second hop, to another city, and a third, to another card, each either find it or land on
+    C or Y again. If both fail, the row at the second hop faces the same search, so its answer is
+    carried forward. If the last row has the same city instead, the roles are swapped.
+    """
+    hops = _representatives(rows).selectExpr("*", *[f"0 AS other_{column}" for column in OPPOSITE])
+    for _ in range(3):
+        hops = _hop(hops)
 
-    card, city = "card_num", "terminal_city"
-    return f"{sharing()} - {sharing(card)} - {sharing(city)} + {sharing(card, city)}"
+    def beyond(column: str, opposite: str) -> str:
+        hop = f"other_{column}"
+        found = f"""CASE WHEN {hop}.next.{column} <> {column} THEN {hop}.next.second
+            WHEN {hop}.next.next.{opposite} <> {hop}.{opposite} THEN {hop}.next.next.second END"""
+        return f"max({found}) OVER ({CLIENT_SLOT}, {column}, {hop}.{opposite} {IN_ORDER})"
 
+    searched = hops.selectExpr(
+        "*",
+        f"lead(second) OVER ({CLIENT_SLOT} {IN_ORDER}) <=> second AS is_followed",
+        *[
+            f"{beyond(column, opposite)} AS beyond_{column}"
+            for column, opposite in OPPOSITE.items()
+        ],
+    )
+    last_names = {column: f"last_{column}" for column in OPPOSITE}
+    return searched.where("NOT is_followed").withColumnsRenamed(last_names)
 
-def _with_latest_witness(rows: DataFrame) -> DataFrame:
-    """Add the second of the nearest earlier row that differs in both card and city.
 
-    From a row with card C, hop back to the nearest row with another card; say its city is Y. If Y
-    is not the row's own city, that is the witness. Otherwise the witness is the nearest row with
-    neither C nor Y. A second hop, to another city, and a third, to another card, each either find
-    it or land on C or Y again. If both fail, the row at the second hop has the same C and Y and
-    faces the same search, so its answer is carried forward.
+def _representatives(rows: DataFrame) -> DataFrame:
+    """Up to five rows per second, which hold a witness for whatever the whole second does.
+
+    Two cities per card and then two cards per city are enough. Any card and city rule out four of
+    the remaining rows at most.
     """
-    hops = _with_nearest_other(rows, "card_num", "struct(second, terminal_city)", "hop3")
-    hops = _with_nearest_other(hops, "terminal_city", "struct(second, card_num, hop3)", "hop2")
-    hops = _with_nearest_other(hops, "card_num", "struct(second, terminal_city, hop2)", "hop1")
-    searched = hops.selectExpr(
-        *rows.columns,
-        "hop1.second AS other_card_second",
-        "hop1.terminal_city AS other_card_city",
-        """CASE WHEN hop1.hop2.card_num <> card_num THEN hop1.hop2.second
-            WHEN hop1.hop2.hop3.terminal_city <> hop1.terminal_city THEN hop1.hop2.hop3.second
-        END AS found""",
-    )
-    carried = f"max(found) OVER ({CLIENT_SLOT}, card_num, other_card_city {IN_ORDER})"
-    return searched.selectExpr(
-        *rows.columns,
-        f"IF(other_card_city <> terminal_city, other_card_second, {carried}) AS latest_witness",
-    )
+    for column, opposite in OPPOSITE.items():
+        extremes = F.expr(f"explode(array_distinct(array(min({opposite}), max({opposite}))))")
+        rows = rows.groupBy(*SECOND, column).agg(extremes.alias(opposite))
+    place = f"row_number() OVER ({CLIENT_SLOT}, second ORDER BY {CARD}, {CITY}) AS place"
+    return rows.selectExpr("*", place).where("place <= 5").drop("place")
+
 
+def _hop(rows: DataFrame) -> DataFrame:
+    """Point each row at the nearest earlier one with another card, and with another city.
 
-def _with_nearest_other(rows: DataFrame, column: str, payload: str, name: str) -> DataFrame:
-    """Add the ``payload`` of the nearest earlier row with another value in ``column``."""
+    The target's own pointer of the opposite kind comes along as ``next``.
+    """
     window = f"OVER ({CLIENT_SLOT} {IN_ORDER})"
-    at_change = f"IF(lag({column}) {window} <> {column}, lag({payload}) {window}, NULL)"
-    return rows.selectExpr("*", f"{at_change} AS _at_change").selectExpr(
-        *rows.columns, f"last(_at_change, true) {window} AS {name}"
+    at_changes = [
+        f"""IF(lag({column}) {window} <> {column},
+            lag(struct(second, {opposite}, other_{opposite} AS next)) {window}, NULL)
+        AS other_{column}"""
+        for column, opposite in OPPOSITE.items()
+    ]
+    carried = [f"last(other_{column}, true) {window} AS other_{column}" for column in OPPOSITE]
+    return rows.selectExpr(*SECOND, CARD, CITY, *at_changes).selectExpr(
+        *SECOND, CARD, CITY, *carried
     )

@@ -10,9 +10,10 @@ from statistics import median
 
 import pytest
 
+from cardwarden.operators import similarity
 from cardwarden.operators.medians import twice_median
-from cardwarden.operators.sequences import Neighbour, with_neighbours
-from cardwarden.operators.similarity import near_texts
+from cardwarden.operators.sequences import Neighbour, filled_from_later, with_neighbours
+from cardwarden.operators.similarity import candidate_pairs, near_texts
 from cardwarden.operators.skew import HotKeys
 from cardwarden.operators.witnesses import witnessed_moments
 from tests.support import bag, frame
@@ -53,13 +54,29 @@ def test_identical_rows_keep_one_order_through_both_windows(spark):
     assert bag(found) == bag((*row, *reversed(values[at : at + 3])) for at, row in enumerate(rows))
 
 
-def test_witnesses_are_counted_and_the_latest_is_found(spark):
+@pytest.mark.parametrize("hot", [HotKeys(), HotKeys({"key": ["a"]}), HotKeys({"key": ["a"]}, True)])
+def test_nulls_are_filled_from_any_distance(spark, hot):
+    rng = Random(5)
+    rows = [
+        (START + timedelta(seconds=20 * n), rng.choice("ab"), n if rng.random() < 0.1 else None)
+        for n in range(600)
+    ]
+    expected = [
+        (time, key, next((v for _, other, v in rows[at:] if other == key and v is not None), None))
+        for at, (time, key, _) in enumerate(rows)
+    ]
+    given = frame(spark, "time timestamp_ntz, key string, value int", rows)
+    assert bag(filled_from_later(given, "key", ["time"], "value", hot)) == bag(expected)
+
+
+@pytest.mark.parametrize("times", [3, 40])
+def test_witnesses_are_counted_and_the_latest_is_found(spark, times):
     rng, moments = Random(2), Counter()
     # Mostly one card or one city, which makes long stretches without a witness.
     uses = [("c1", "x")] * 3 + [("c1", "y"), ("c2", "x"), ("c1", "z"), ("c3", "x")] * 4
     for client, _ in product(map(str, range(60)), range(50)):
         card, city = rng.choice([*uses, ("c2", "y"), ("c3", "z")])
-        time = START + timedelta(seconds=rng.randrange(40) * 400 + rng.randrange(2))
+        time = START + timedelta(seconds=rng.randrange(times) * 400 + rng.randrange(2))
         moments[client, card, time, city] += 1
     expected = []
     for client, card, time, city in moments:
@@ -96,7 +113,9 @@ def edit_distance(one: str, other: str) -> int:
     return row[-1]
 
 
-def test_no_pair_within_two_edits_is_missed(spark):
+@pytest.mark.parametrize("crowd", [0, 8, 1000])
+def test_no_pair_within_two_edits_is_missed(spark, monkeypatch, crowd):
+    monkeypatch.setattr(similarity, "CROWD", crowd)
     rng, letters, groups = Random(4), "aбв😀defg", defaultdict(set)
     for length in range(30):
         base = "".join(rng.choices(letters, k=length))
@@ -115,3 +134,10 @@ def test_no_pair_within_two_edits_is_missed(spark):
     ]
     given = frame(spark, "born int, name string", [(g, text) for g in groups for text in groups[g]])
     assert bag(near_texts(given, "born", "name")) == bag(expected)
+
+
+def test_a_common_given_name_does_not_pair_all_its_bearers(spark):
+    rng = Random(6)
+    names = {"".join(rng.choices("абвгдежзиклмнопрст", k=7)) + "ивансергеевич" for _ in range(3000)}
+    given = frame(spark, "born int, name string", [(0, name) for name in names])
+    assert candidate_pairs(given, "born", "name").count() < 2 * len(names)
