@@ -129,10 +129,12 @@ def flag_operations(
         return with_owner(_look_back(rows, lookbacks, neighbours_by_key), owners, HotKeys())
 
     def hot_cards(rows: DataFrame) -> DataFrame:
-        # About a thousand cards at most are hot, each with at most one period per snapshot.
-        theirs = F.broadcast(owners.where(hot.is_hot("card_num")))
         in_slots = partial(neighbours_by_slot, slot_seconds=slot_length(hot))
-        return with_owner(_look_back(rows, lookbacks, in_slots), theirs, HotKeys())
+        measured = _look_back(rows, lookbacks, in_slots)
+        if "card_num" in hot.crowded:
+            return with_owner(measured, owners, hot)
+        # The hot cards are all listed, and each has at most one period per snapshot.
+        return with_owner(measured, F.broadcast(owners.where(hot.is_hot("card_num"))), HotKeys())
 
     if lookbacks:
         owned = hot.apart(operations, "card_num", ordinary_cards, hot_cards)

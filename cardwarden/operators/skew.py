@@ -12,12 +12,13 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A key is hot if it has both this share of the rows, which allows a thousand hot keys at most,
-# and this many rows. The number of rows can be changed with the session setting.
-HOT_SHARE = 0.001
+# A key is hot if it has this many rows, however large the table. The session setting changes it.
 HOT_ROWS = 100_000
 HOT_ROWS_SETTING = "spark.cardwarden.hotKeyRows"
 
+# At most this many hot values of a column are listed in a plan, the largest first.
+LISTED_KEYS = 1000
+
 # Sizes are estimated from a probe in which a key at the threshold shows about this many times.
 PROBE_HITS = 200
 
@@ -27,10 +28,12 @@ class HotKeys:
     """The hot values of some columns; null can be one of them.
 
     ``in_bursts`` tells that a card is hot even within a few minutes, so time cannot split it.
+    ``crowded`` names the columns with more hot values than are listed.
     """
 
     values: Mapping[str, Collection[str | None]] = field(default_factory=dict)
     in_bursts: bool = False
+    crowded: Collection[str] = ()
 
     def any_in(self, key: str) -> bool:
         return bool(self.values.get(key))
@@ -47,32 +50,38 @@ class HotKeys:
         ordinary: Callable[[DataFrame], DataFrame],
         hot: Callable[[DataFrame], DataFrame],
     ) -> DataFrame:
-        """Work on ordinary and on hot keys in two ways that give the same columns."""
+        """Work on ordinary and on hot keys in two ways that give the same columns.
+
+        In a crowded column any key may be hot, so all are treated as such.
+        """
+        if key in self.crowded:
+            return hot(rows)
         if not self.any_in(key):
             return ordinary(rows)
         is_hot = self.is_hot(key)
         return ordinary(rows.where(~is_hot)).unionByName(hot(rows.where(is_hot)))
 
 
-def find_hot_keys(operations: DataFrame) -> HotKeys:
+def find_hot_keys(operations: DataFrame, listed_keys: int = LISTED_KEYS) -> HotKeys:
     """The hot cards and terminals among operations, whose ``trans_date`` may still be text.
 
     Only three columns are read, so pass a plain table scan.
     """
     hot_rows = int(operations.sparkSession.conf.get(HOT_ROWS_SETTING, str(HOT_ROWS)))
-    total = operations.count()
-    threshold = max(hot_rows, total * HOT_SHARE)
-    if total < threshold:
+    if operations.count() < hot_rows:
         return HotKeys()
-    fraction = min(PROBE_HITS / threshold, 1.0)
+    fraction = min(PROBE_HITS / hot_rows, 1.0)
     card_and_ten_minutes = "concat_ws(' ', card_num, left(string(trans_date), 15))"
     probe = operations.sample(fraction, seed=0).selectExpr(
         f"""stack(3, 'card_num', card_num, 'terminal', terminal, 'burst', {card_and_ten_minutes})
         AS (key, value)"""
     )
-    hits = probe.groupBy("key", "value").count()
+    hits = probe.groupBy("key", "value").count().where(f"count >= {hot_rows * fraction}")
+    rank = "row_number() OVER (PARTITION BY key ORDER BY count DESC, value) AS rank"
+    largest = hits.selectExpr("key", "value", rank).where(f"rank <= {listed_keys + 1}").collect()
     found: dict[str, list[str | None]] = {}
-    for key, value, _ in hits.where(f"count >= {threshold * fraction}").collect():
+    for key, value, _ in largest:
         found.setdefault(key, []).append(value)
     bursts = found.pop("burst", [])
-    return HotKeys(found, in_bursts=bool(bursts))
+    crowded = tuple(key for key, values in found.items() if len(values) > listed_keys)
+    return HotKeys(found, bool(bursts), crowded)
