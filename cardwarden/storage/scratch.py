@@ -21,15 +21,15 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="cardwarden-"))
     return context.getCheckpointDir()
 
 
 def new_scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/cardwarden/{purpose}-{uuid.uuid4().hex}"
+    """A path in the shared folder that nothing else uses. It lasts until the process ends."""
+    return steps_folder(spark).path(f"{purpose}-{uuid.uuid4().hex}")
 
 
 def writer(rows: DataFrame) -> DataFrameWriter:
@@ -45,7 +45,7 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     the process ends.
     """
     spark = rows.sparkSession
-    path = path or steps_folder(spark).path(uuid.uuid4().hex)
+    path = path or new_scratch_path(spark, "rows")
     writer(rows).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -11,14 +11,17 @@ import copy
 import json
 import uuid
 from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Collection, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwarden.schemas import Table
+from cardwarden.session import side_by_side
 from cardwarden.storage.files import Folder, WorkFolder
 from cardwarden.storage.scratch import materialize, new_scratch_path, writer
 
@@ -29,6 +32,11 @@ STAGING = "_staging"
 # partition is small and splits them further where it is large.
 WRITERS_PER_PARTITION = 16
 
+# This many folders of a partition, merged equally often before, are merged into one. So a table's
+# list of folders, and the number of times a row is rewritten, grow with the logarithm of its loads.
+FOLDERS_PER_MERGE = 12
+MERGED = "-merged"
+
 
 class Warehouse:
     """The tables under one folder; without a folder, a new one in the shared scratch space."""
@@ -58,6 +66,7 @@ class Warehouse:
         with WorkFolder(self.spark, self.folder.path(STAGING)) as staging:
             load = Load(self.latest(), staging)
             yield load
+            load.merge_folders()
             commit = {"tables": load.tables, "progress": load.progress}
             self.folder.publish(COMMIT_FILE.format(load.number), json.dumps(commit).encode())
 
@@ -172,12 +181,31 @@ class Load(Version):
         loaded = {*self.loaded_dates(table), *days}
         self.progress[table.name] = [day.isoformat() for day in sorted(loaded)]
 
+    def merge_folders(self) -> None:
+        """Merge the folders that many loads have piled up. This ends the load; no row changes."""
+        for table in map(self.table_named, self.tables):
+            while piles := _piles(self._folders(table)):
+                merged = side_by_side(self.spark, [partial(self._merge, table, p) for p in piles])
+                replaced = set().union(*piles)
+                kept = [folder for folder in self._folders(table) if folder not in replaced]
+                self.tables[table.name]["folders"] = kept + merged
+
+    def _merge(self, table: Table, folders: list[str]) -> str:
+        _, origin, *partition = folders[0].split("/")
+        name = self._new_name(table) + MERGED * (origin.count(MERGED) + 1)
+        target = "/".join([name, *partition])
+        writer(self._read_folders(table, folders)).parquet(self.warehouse.folder.path(target))
+        return target
+
+    def _new_name(self, table: Table) -> str:
+        return f"{table.name}/{self.number}-{uuid.uuid4().hex}"
+
     def _new_folders(self, table: Table) -> list[str]:
         known = set(self.before._folders(table))
         return [folder for folder in self._folders(table) if folder not in known]
 
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
-        root, target = self.warehouse.folder, f"{table.name}/{self.number}-{uuid.uuid4().hex}"
+        root, target = self.warehouse.folder, self._new_name(table)
         layout = table.partitioning
         if layout is None:
             writer(rows.selectExpr(*table.columns)).parquet(root.path(target))
@@ -193,3 +221,10 @@ class Load(Version):
 
 def _partition_of(folder: str) -> str:
     return folder.partition("=")[2]
+
+
+def _piles(folders: list[str]) -> list[list[str]]:
+    alike = defaultdict(list)
+    for folder in folders:
+        alike[_partition_of(folder), folder.count(MERGED)].append(folder)
+    return [pile for pile in alike.values() if len(pile) >= FOLDERS_PER_MERGE]

@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from cardwarden.schemas import Table, by_event_day
+from cardwarden.storage import warehouse as storage
 from cardwarden.storage.scratch import materialize, shared_folder
 from cardwarden.storage.warehouse import STAGING, Warehouse
 from tests.support import DAY_1, bag, frame
@@ -50,6 +51,17 @@ def test_replacing_a_partition_keeps_the_others_and_earlier_versions(spark, ware
     assert bag(second.read(EVENTS, {"2024-03-04"})) == bag([("b", MONDAY)])
 
 
+def test_the_list_of_folders_stays_short_over_many_loads(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(storage, "FOLDERS_PER_MERGE", 3)
+    rows = [(str(number), MONDAY) for number in range(17)]
+    for row in rows:
+        with warehouse.load() as load:
+            load.append(EVENTS, frame(spark, EVENTS, [row]))
+    assert len(warehouse.latest().tables[EVENTS.name]["folders"]) == 3
+    assert bag(warehouse.latest().read(EVENTS, {"2024-03-04"})) == bag([("a", MONDAY), *rows])
+    assert warehouse.versions()[1].read(EVENTS).count() == 3
+
+
 def test_of_two_competing_loads_only_the_first_commits(spark, warehouse):
     with pytest.raises(FileExistsError), warehouse.load() as slower:
         slower.replace(EVENTS, frame(spark, EVENTS, [("slower", MONDAY)]))
