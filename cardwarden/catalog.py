@@ -83,7 +83,14 @@ from cardwarden.plans.loads import (
     scd2_late_snapshot,
     scd2_terminals,
 )
-from cardwarden.plans.offices import inbox_archive_plan, inbox_fraud_report, inbox_pending_batches
+from cardwarden.plans.office_terminals import office_terminal_history
+from cardwarden.plans.offices import (
+    inbox_archive_plan,
+    inbox_fraud_report,
+    inbox_late_deliveries,
+    inbox_pending_batches,
+)
+from cardwarden.plans.redelivery import reprocess_quarantine
 from cardwarden.plans.report import build_fraud_report
 from cardwarden.plans.staging import (
     quarantine_transactions,
@@ -112,6 +119,7 @@ from cardwarden.streaming.alerts import (
 from cardwarden.streaming.blacklist import BLACKLIST_STREAM, stream_blacklist_hits
 from cardwarden.streaming.facts import FACT_STREAM, stream_transaction_fact
 from cardwarden.streaming.inbox import INBOX_STREAM, stream_inbox_files
+from cardwarden.streaming.live import LIVE_STREAM, stream_live_warehouse
 from cardwarden.streaming.sessions import SESSION_STREAM, stream_card_sessions
 from cardwarden.streaming.snapshots import TERMINAL_STREAM, stream_terminal_history
 
@@ -130,6 +138,9 @@ _JOBS = (
     inbox_pending_batches,
     inbox_fraud_report,
     inbox_archive_plan,
+    inbox_late_deliveries,
+    office_terminal_history,
+    reprocess_quarantine,
     ingest_transaction_files,
     ingest_terminal_workbooks,
     ingest_blacklist_workbooks,
@@ -212,6 +223,7 @@ _JOBS = (
     stream_blacklist_hits,
     stream_terminal_history,
     stream_card_sessions,
+    stream_live_warehouse,
 )
 
 JOBS = {job.__name__: job for job in _JOBS}
@@ -226,4 +238,5 @@ STREAMS = {
     "sessions": SESSION_STREAM,
     "terminals": TERMINAL_STREAM,
     "inbox": INBOX_STREAM,
+    "live": LIVE_STREAM,
 }

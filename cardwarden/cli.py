@@ -12,8 +12,12 @@ from pyspark.sql import SparkSession
 from cardwarden.catalog import JOBS, STREAMS
 from cardwarden.functions.times import parse_business_date
 from cardwarden.plans import daily
-from cardwarden.plans.offices import run_drop_folders, run_drop_folders_for
+from cardwarden.plans.central import load_transaction_folder
+from cardwarden.plans.master_dumps import ingest_scripts
+from cardwarden.plans.offices import run_drop_folders, run_drop_folders_for, waiting_files
+from cardwarden.plans.redelivery import load_further_delivery, mend_quarantine
 from cardwarden.plans.registry import row_counts
+from cardwarden.schemas import TRANSACTION_FEED
 from cardwarden.session import build_session
 from cardwarden.sources.feeds import FORMATS, Feeds
 from cardwarden.sources.inbox import read_drop_folders
@@ -48,14 +52,19 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(command=handler)
         return added
 
-    run, backfill = command(_run), command(_backfill)
-    for loader in (run, backfill):
+    run = command(_run)
+    for loader in (run, command(_backfill), command(_redeliver)):
         loader.add_argument("feeds", help="folder with the feed tables")
         loader.add_argument("warehouse", help="folder of the warehouse; made if it is missing")
         loader.add_argument("--format", choices=FORMATS, default="parquet", help="of the feeds")
     run.add_argument("--date", type=_typed_date, help="ddMMyyyy, dd.MM.yyyy or dd/MM/yyyy")
     run.add_argument("--offices", help="folder of the offices' drop folders to take files from")
 
+    for reader in (command(_transactions), command(_scripts)):
+        reader.add_argument("folder", help="folder with one file per business date")
+        reader.add_argument("warehouse", help="folder of the warehouse; made if it is missing")
+    command(_mend).add_argument("warehouse")
+
     show = command(_show)
     show.add_argument("warehouse")
     show.add_argument("tables", nargs="*", help="tables to preview")
@@ -72,7 +81,9 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("landing", help="folder with one subfolder per streamed feed")
     stream.add_argument("warehouse", help="folder of the stream's own warehouse")
     stream.add_argument("--feeds", help="folder with the feed tables that the stream looks up")
-    stream.add_argument("--every", help="such as '1 minute'; without it, catch up and stop")
+    ending = stream.add_mutually_exclusive_group()
+    ending.add_argument("--every", help="such as '1 minute'; without it, catch up and stop")
+    ending.add_argument("--seal", action="store_true", help="the newest snapshots are complete")
     stream.add_argument("--files-per-batch", type=int)
     return parser
 
@@ -107,6 +118,9 @@ def _run(options: argparse.Namespace) -> None:
     else:
         days = daily.run_pending_days(warehouse, feeds)
     print(f"ran {', '.join(map(str, days))}" if days else "no day is ready to run")
+    if options.offices:
+        for path, status in waiting_files(warehouse, files).orderBy("file_path").toLocalIterator():
+            print(f"waiting ({status}): {path}")
 
 
 def _backfill(options: argparse.Namespace) -> None:
@@ -116,6 +130,33 @@ def _backfill(options: argparse.Namespace) -> None:
     _print_sizes(warehouse)
 
 
+def _redeliver(options: argparse.Namespace) -> None:
+    """load further transactions for dates that have run"""
+    warehouse, feeds = _open(options)
+    load_further_delivery(warehouse, feeds.read(TRANSACTION_FEED))
+    _print_sizes(warehouse)
+
+
+def _transactions(options: argparse.Namespace) -> None:
+    """load the fact from central transaction files"""
+    days = load_transaction_folder(Warehouse(_session(), options.warehouse), options.folder)
+    print(f"loaded {', '.join(map(str, days))}" if days else "no file is new")
+
+
+def _scripts(options: argparse.Namespace) -> None:
+    """stage cards, accounts and clients from SQL scripts"""
+    rows = ingest_scripts(Warehouse(_session(), options.warehouse), options.folder)
+    rows.groupBy("dimension").count().show()
+
+
+def _mend(options: argparse.Namespace) -> None:
+    """mend and load the quarantined transaction lines"""
+    warehouse = Warehouse(_session(), options.warehouse)
+    if not warehouse.exists():
+        raise UsageError(f"no warehouse in {options.warehouse}")
+    mend_quarantine(warehouse).groupBy("outcome").count().show()
+
+
 def _show(options: argparse.Namespace) -> None:
     """count the rows of all tables, or preview some"""
     warehouse = Warehouse(_session(), options.warehouse)
@@ -154,6 +195,8 @@ def _stream(options: argparse.Namespace) -> None:
         raise UsageError(f"the first start of the {options.name} stream needs --feeds")
     query = stream.start(warehouse, options.landing, options.every, options.files_per_batch)
     query.awaitTermination()
+    if options.seal:
+        stream.seal(warehouse)
 
 
 def _print_sizes(warehouse: Warehouse) -> None:

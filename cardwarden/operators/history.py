@@ -40,21 +40,21 @@ def known_on(history: DataFrame, day: date) -> DataFrame:
 
 def build_history(snapshots: DataFrame, dimension: Dimension, days: Sequence[date]) -> DataFrame:
     """The history of all raw snapshots at once; ``days`` lists their dates in calendar order."""
-    key = dimension.key
-    sightings = one_row_per_key(snapshots, dimension).selectExpr(
-        key,
-        "feed_date",
-        f"{tracked_state(dimension)} AS state",
-        f"{next_delivery(days)} AS due",
-        f"lead(feed_date) OVER (PARTITION BY {key} ORDER BY feed_date) AS seen_again",
-    )
-    observations = sightings.selectExpr(
-        key,
-        """inline(slice(
-            array(struct(feed_date, state), struct(due AS feed_date, NULL AS state)),
-            1, IF(due <=> seen_again, 1, 2)))""",
+    return _versions(_observations(snapshots, dimension, days), dimension)
+
+
+def rebuild_from(
+    history: DataFrame, snapshots: DataFrame, dimension: Dimension, days: Sequence[date]
+) -> DataFrame:
+    """The history with all that it knew from the first of ``days`` on replaced by the snapshots."""
+    key, first = dimension.key, date_literal(days[0])
+    earlier = _states(history, dimension).where(f"feed_date < {first}")
+    absent = earlier.selectExpr(key, f"{first} AS feed_date")
+    observed = _observations(snapshots, dimension, days).unionByName(
+        absent, allowMissingColumns=True
     )
-    return _versions(observations, dimension)
+    later = observed.groupBy(key, "feed_date").agg(F.expr("max(state) AS state"))
+    return _versions(earlier.unionByName(later), dimension)
 
 
 def apply_snapshot(
@@ -128,9 +128,7 @@ def insert_snapshot(
     restored after the late one.
     """
     key, late, following = dimension.key, date_literal(day), date_literal(next_day)
-    known = history.selectExpr(
-        key, "feed_date", f"IF(deleted_flg = 0, {tracked_state(dimension)}, NULL) AS state"
-    )
+    known = _states(history, dimension)
     delivered = one_row_per_key(snapshot, dimension).selectExpr(
         key, "feed_date", f"{tracked_state(dimension)} AS state"
     )
@@ -176,6 +174,30 @@ def tracked_state(dimension: Dimension, prefix: str = "") -> str:
     return f"struct({', '.join(prefix + column for column in dimension.tracked)})"
 
 
+def _states(history: DataFrame, dimension: Dimension) -> DataFrame:
+    """The observations that started the versions of a history."""
+    state = f"IF(deleted_flg = 0, {tracked_state(dimension)}, NULL) AS state"
+    return history.selectExpr(dimension.key, "feed_date", state)
+
+
+def _observations(snapshots: DataFrame, dimension: Dimension, days: Sequence[date]) -> DataFrame:
+    """Each sighting of a key in the raw snapshots, and its absence from a snapshot that follows."""
+    key = dimension.key
+    sightings = one_row_per_key(snapshots, dimension).selectExpr(
+        key,
+        "feed_date",
+        f"{tracked_state(dimension)} AS state",
+        f"{next_delivery(days)} AS due",
+        f"lead(feed_date) OVER (PARTITION BY {key} ORDER BY feed_date) AS seen_again",
+    )
+    return sightings.selectExpr(
+        key,
+        """inline(slice(
+            array(struct(feed_date, state), struct(due AS feed_date, NULL AS state)),
+            1, IF(due <=> seen_again, 1, 2)))""",
+    )
+
+
 def _versions(observations: DataFrame, dimension: Dimension) -> DataFrame:
     """Versions from dated observations of each key; a null ``state`` means that it was absent."""
     key = dimension.key

@@ -1,59 +1,87 @@
 """Narrowing work to the hours of a key that new data can affect.
 
-A span is a key with a ``first_hour`` and a ``last_hour``, both included. No rule looks further
-than an hour, so a new operation affects findings only up to the next hour, and those depend on
-nothing before the previous one. Since spans consist of whole hours, operations on either side of
-a stretch that was left out lie more than an hour apart and cannot form a false finding.
+Hours are rows of a key and an ``hour``, counted from 1970. No rule looks further than an hour, so
+a change affects findings only up to the next hour, and those depend on nothing before the previous
+one. Since only whole hours are left out, operations on either side of a gap lie more than an hour
+apart and cannot form a false finding.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
-from datetime import date
+from dataclasses import dataclass
+from datetime import datetime, timedelta
+from heapq import nlargest
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwarden.functions.times import HOUR, time_slot
 
+EPOCH = datetime(1970, 1, 1)
+ONE_HOUR = timedelta(hours=1)
+CALENDAR = range((datetime.min - EPOCH) // ONE_HOUR, (datetime.max - EPOCH) // ONE_HOUR + 1)
 
-def hour_of(time: str) -> str:
-    return time_slot(time, HOUR)
+# A scan is told at most this many stretches of time to keep to.
+SCANNED_STRETCHES = 8
+
+
+@dataclass(frozen=True)
+class Reach:
+    """The hours of any key, which tell a scan what to skip. The calendar bounds their number."""
+
+    hours: frozenset[int]
 
+    @classmethod
+    def of(cls, hours: DataFrame) -> Reach:
+        return cls(frozenset(row.hour for row in hours.select("hour").distinct().collect()))
 
-def touched_spans(operations: DataFrame, key: str) -> DataFrame:
-    """Per key and day: the hours from its first to its last operation."""
-    days = operations.where(f"{key} IS NOT NULL").groupBy(key, F.expr("to_date(trans_date) AS day"))
-    return days.agg(
-        F.expr(f"{hour_of('min(trans_date)')} AS first_hour"),
-        F.expr(f"{hour_of('max(trans_date)')} AS last_hour"),
-    ).drop("day")
+    @property
+    def days(self) -> set[str]:
+        """The names of the day partitions."""
+        return {str(start.date()) for start in self._starts()}
 
+    def widened(self) -> Reach:
+        return Reach(frozenset(hour + step for hour in self.hours for step in (-1, 0, 1)))
 
-def widened(spans: DataFrame, before: int, after: int) -> DataFrame:
-    """The spans with further hours on either side."""
-    return spans.withColumns(
-        {"first_hour": F.col("first_hour") - before, "last_hour": F.col("last_hour") + after}
-    )
+    def covers(self, first: str, last: str | None = None) -> str:
+        """SQL that Parquet can skip by: true at least where a time or period meets the hours."""
+        starts = self._starts()
+        if not starts:
+            return "false"
+        gaps = nlargest(SCANNED_STRETCHES - 1, pairwise(starts), key=lambda gap: gap[1] - gap[0])
+        edges = [starts[0], *(edge for gap in sorted(gaps) for edge in gap), starts[-1]]
+        return " OR ".join(
+            f"{last or first} >= TIMESTAMP_NTZ '{start}' "
+            f"AND {first} <= TIMESTAMP_NTZ '{end.replace(minute=59, second=59)}'"
+            for start, end in zip(edges[::2], edges[1::2])
+        )
 
+    def _starts(self) -> list[datetime]:
+        return [EPOCH + hour * ONE_HOUR for hour in sorted(self.hours) if hour in CALENDAR]
+
+
+def hour_of(time: str) -> str:
+    return time_slot(time, HOUR)
 
-def inside(rows: DataFrame, spans: DataFrame, key: str, time: str) -> DataFrame:
-    """The rows that lie in a span of their key."""
-    return _match(rows, spans, key, time, "left_semi")
 
+def touched_hours(operations: DataFrame, key: str) -> DataFrame:
+    """The hours in which each key has operations."""
+    keyed = operations.where(f"{key} IS NOT NULL")
+    return keyed.selectExpr(key, f"{hour_of('trans_date')} AS hour").distinct()
 
-def outside(rows: DataFrame, spans: DataFrame, key: str, time: str) -> DataFrame:
-    """The rows that lie in no span of their key."""
-    return _match(rows, spans, key, time, "left_anti")
 
+def shifted(hours: DataFrame, steps: Iterable[int]) -> DataFrame:
+    """The hours that lie any of ``steps`` after the given ones. Some may repeat."""
+    return hours.withColumn("hour", F.explode(F.array([F.col("hour") + step for step in steps])))
 
-def with_adjacent_days(days: Iterable[str]) -> set[str]:
-    """Day partitions together with the days before and after, into which a span may reach."""
-    ordinals = {date.fromisoformat(day).toordinal() + step for day in days for step in (-1, 0, 1)}
-    return {str(date.fromordinal(n)) for n in ordinals if 1 <= n <= date.max.toordinal()}
 
+def inside(rows: DataFrame, hours: DataFrame, key: str, time: str) -> DataFrame:
+    """The rows that lie in an hour of their key.
 
-def _match(rows: DataFrame, spans: DataFrame, key: str, time: str, how: str) -> DataFrame:
-    hour = hour_of(time)
-    covered = F.expr(f"{key} = _key AND {hour} >= first_hour AND {hour} <= last_hour")
-    return rows.join(spans.withColumnRenamed(key, "_key"), covered, how)
+    The hour is part of the join key. That spreads a hot key, and it keeps a window by key and time
+    slot from taking over a partitioning by the key alone.
+    """
+    wanted = hours.selectExpr(f"{key} AS _key", "hour AS _hour")
+    return rows.join(wanted, F.expr(f"{key} = _key AND {hour_of(time)} = _hour"), "left_semi")

@@ -43,6 +43,17 @@ def refused_transactions(raw: DataFrame) -> DataFrame:
     return raw.withColumn("reason", transaction_fault()).where("reason IS NOT NULL")
 
 
+def checked_transactions(raw: DataFrame) -> DataFrame:
+    """Every line, parsed once: typed as by ``valid_transactions``, or ``refused`` and why."""
+    typed = {
+        "refused": F.expr(f"IF(reason IS NULL, NULL, struct({', '.join(raw.columns)}, reason))"),
+        "transaction_date": to_time("transaction_date"),
+        "amount": to_amount("amount"),
+    }
+    checked = raw.withColumn("reason", transaction_fault()).withColumns(typed)
+    return checked.drop("reason").withColumnsRenamed(TRANSACTION_RENAMES)
+
+
 def valid_blacklist_entries(raw: DataFrame) -> DataFrame:
     """The entries with a passport and a real date, typed and renamed. Repeats stay."""
     typed = raw.withColumn("entry_date", short_date("entry_date"))

@@ -80,7 +80,7 @@ def run_business_date(warehouse: Warehouse, feeds: Feeds, business_date: str) ->
     anything is written.
     """
     day = parse_business_date(business_date)
-    feeds.all_dates(DAILY_FEEDS)
+    feeds = feeds.only(day, DAILY_FEEDS)
     if missing := missing_feeds(feeds, day):
         raise MissingFeedError(f"no delivery of {', '.join(missing)} for {day}")
     _run(warehouse, feeds, [day], day)

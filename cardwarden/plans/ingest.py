@@ -27,12 +27,15 @@ from cardwarden.schemas import (
 from cardwarden.session import side_by_side
 from cardwarden.sources import inbox
 from cardwarden.sources.delimited import delimited_records
-from cardwarden.sources.feeds import Feeds
+from cardwarden.sources.feeds import Feeds, distinct_days
 from cardwarden.sources.workbooks import workbook_records
-from cardwarden.storage.warehouse import Warehouse
+from cardwarden.storage.warehouse import Load, Version, Warehouse
 
 ORIGIN_FIELDS = ("file_path string", "feed_date date")
 
+# A file is known by its path and its time, so one that is sent again under the same name is new.
+LOADED_FILES = Table("DWH_LOADED_FILES", ("file_path string", "arrived_at timestamp_ntz"))
+
 
 @dataclass(frozen=True)
 class FileFeed:
@@ -60,7 +63,11 @@ class FileFeed:
 
     def records(self, files: DataFrame) -> DataFrame:
         """Every line of this feed's unread files as text, with any ``reason`` to refuse it."""
-        decoded = self.decode(inbox.unread_files(files, self.prefix), self.headings)
+        return self.checked(inbox.unread_files(files, self.prefix))
+
+    def checked(self, files: DataFrame) -> DataFrame:
+        """``records`` for files that are known to be this feed's and have their ``feed_date``."""
+        decoded = self.decode(files, self.headings)
         raw = decoded.withColumnsRenamed(dict(zip(self.headings, self.feed.columns)))
         return raw.withColumn("reason", F.coalesce("reason", self.fault()))
 
@@ -132,3 +139,20 @@ def ingest(warehouse: Warehouse, files: DataFrame, source: FileFeed) -> DataFram
         ]
         side_by_side(load.spark, writes)
     return load.read(source.staging)
+
+
+def unloaded_files(version: Version, files: DataFrame) -> DataFrame:
+    return files.join(version.read(LOADED_FILES), LOADED_FILES.columns, "left_anti")
+
+
+def take_files(load: Load, source: FileFeed, files: DataFrame) -> DataFrame:
+    """Decode some dated files of one feed once, and return their typed rows until the load ends.
+
+    What is refused goes to the quarantine, in place of anything from earlier files of those paths.
+    """
+    records = load.stage(source.checked(files))
+    days = set(map(str, distinct_days(files, "feed_date")))
+    others = load.read(source.quarantine, days).join(files, "file_path", "left_anti")
+    refused = records.where("reason IS NOT NULL").select(others.columns)
+    load.replace(source.quarantine, others.union(refused), days)
+    return source.accepted(records)

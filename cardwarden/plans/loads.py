@@ -17,7 +17,6 @@ from cardwarden.plans.steps import (
     ENTRIES_STEP,
     OPERATIONS_STEP,
     REFUSED_ENTRIES_STEP,
-    REFUSED_TRANSACTIONS_STEP,
     Step,
     current_step,
     history_step,
@@ -34,7 +33,7 @@ def load_transaction_fact(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Append each day's operations to the fact, once each, however often or late they come."""
-    return load_table(spark, data_dir, warehouse_dir, [OPERATIONS_STEP, REFUSED_TRANSACTIONS_STEP])
+    return load_table(spark, data_dir, warehouse_dir, [OPERATIONS_STEP])
 
 
 def load_blacklist_fact(

@@ -1,8 +1,12 @@
-"""From the offices' drop folders to the fraud report, without any feed table in between."""
+"""From the offices' drop folders to the fraud report, without any feed table in between.
+
+The warehouse records files, not dates. Whatever arrives is loaded once, also for a date that has
+run long ago, and no office waits for another. The files stay where they are.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import date
 from functools import partial
@@ -11,17 +15,58 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwarden.functions.times import date_literal, parse_business_date
-from cardwarden.plans.daily import MissingFeedError, backfill, run_business_date, run_pending_days
-from cardwarden.plans.ingest import BLACKLIST_FILES, FILE_FEEDS, FileFeed
-from cardwarden.schemas import FRAUD_REPORT, INBOX_FILES
+from cardwarden.operators.rules import ALL_RULES, broken_rules
+from cardwarden.plans.daily import MissingFeedError, backfill
+from cardwarden.plans.ingest import (
+    BLACKLIST_FILES,
+    FILE_FEEDS,
+    LOADED_FILES,
+    TERMINAL_FILES,
+    TRANSACTION_FILES,
+    FileFeed,
+    take_files,
+    unloaded_files,
+)
+from cardwarden.plans.office_terminals import apply_sheets
+from cardwarden.plans.registry import create_tables, refresh_registry
+from cardwarden.plans.report import update_report
+from cardwarden.plans.star import Star
+from cardwarden.plans.steps import (
+    MASTER_STEPS,
+    append_blacklist_entries,
+    append_operations,
+    run_steps,
+    unloaded_days,
+)
+from cardwarden.schemas import (
+    FACT_TRANSACTIONS,
+    FRAUD_REPORT,
+    INBOX_FILES,
+    OPERATION_FIELDS,
+    OPERATION_KEY,
+    Table,
+)
 from cardwarden.session import side_by_side
 from cardwarden.sources import inbox
 from cardwarden.sources.feeds import Feeds, distinct_days
 from cardwarden.storage.files import WorkFolder
 from cardwarden.storage.scratch import materialize
-from cardwarden.storage.warehouse import STAGING, Warehouse
+from cardwarden.storage.warehouse import STAGING, Load, Warehouse
 
 IS_READY = "status = 'ready'"
+IS_COMPLETE = "status IN ('ready', 'done')"
+
+# What becomes of the typed rows of each feed's files.
+INTAKES = (
+    (TRANSACTION_FILES, append_operations),
+    (TERMINAL_FILES, apply_sheets),
+    (BLACKLIST_FILES, append_blacklist_entries),
+)
+
+# The run that stored an operation, without an event type, and those that flagged it.
+RUN_TRAIL = Table("AUD_OPERATION_RUNS", (*OPERATION_FIELDS, "event_type string", "run_day date"))
+
+Audit = Callable[[Load, Star, date], None]
 
 
 def inbox_pending_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,35 +90,56 @@ def inbox_fraud_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(FRAUD_REPORT)
 
 
-def run_drop_folders(warehouse: Warehouse, master: Feeds, files: DataFrame) -> list[date]:
-    """Run the daily job on a listing of drop folders; return the days that were run.
-
-    The offices' files together make a day's delivery, so days wait from the first on which any
-    office has sent only some of its files. ``master`` supplies cards, accounts and clients. The
-    files stay where they are: the warehouse knows which days it has, and skips their files.
+def inbox_late_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run nightly on the files arrived by then; show when operations were loaded and flagged."""
+    master, warehouse = Feeds(spark, data_dir), Warehouse(spark)
+    files = master.read(INBOX_FILES)
+    for day in distinct_days(files, "arrived_at"):
+        arrived = files.where(f"to_date(arrived_at) <= {date_literal(day)}")
+        run_drop_folders(warehouse, master, arrived, day, _keep_trail)
+    runs = warehouse.read(RUN_TRAIL).groupBy(*OPERATION_KEY)
+    return runs.agg(
+        F.expr("min(run_day) AS loaded_on"),
+        F.expr("nullif(array_join(array_sort(collect_set(event_type)), ','), '') AS event_types"),
+        F.expr("min(run_day) FILTER (WHERE event_type IS NOT NULL) AS flagged_on"),
+    )
+
+
+def run_drop_folders(
+    warehouse: Warehouse,
+    master: Feeds,
+    files: DataFrame,
+    run_day: date | None = None,
+    audit: Audit | None = None,
+) -> list[date]:
+    """Load the new files of every office's complete dates, and report; return those dates.
+
+    ``master`` supplies cards, accounts and clients. Findings are dated ``run_day``, by default the
+    latest business date loaded. ``audit`` sees the load and what was checked before they are
+    published. Without new files, nothing is written.
     """
-    done = warehouse.latest().loaded_dates(FRAUD_REPORT)
-    files = inbox.feed_files(files).where(~F.col("feed_date").isin(done)).select(*files.columns)
-    batches = inbox.pending_batches(files)
-    incomplete = distinct_days(batches.where("status = 'incomplete'"), "feed_date")
-    ready = batches.where(IS_READY).where(F.col("feed_date") < min(incomplete, default=date.max))
-    if ready.isEmpty():
-        return []
-    with decoded_feeds(warehouse, master, inbox.files_of(files, ready)) as feeds:
-        return run_pending_days(warehouse, feeds)
+    complete = inbox.files_of(files, inbox.pending_batches(files).where(IS_COMPLETE))
+    return _run_files(warehouse, master, complete, run_day, audit)
+
+
+def waiting_files(warehouse: Warehouse, files: DataFrame) -> DataFrame:
+    """The ``file_path`` of each delivery that is not loaded, and the ``status`` of its batch."""
+    unread = unloaded_files(warehouse.latest(), inbox.feed_files(files).where("folder = 'inbox'"))
+    batches = unread.join(inbox.pending_batches(files), ["office", "feed_date"])
+    return batches.select("file_path", "status")
 
 
 def run_drop_folders_for(
     warehouse: Warehouse, master: Feeds, files: DataFrame, business_date: str
 ) -> date:
-    """Run one typed date on the inbox files that have arrived for it, without waiting for more."""
+    """Load the new inbox files of one typed date, without waiting for any office to complete it."""
     day = parse_business_date(business_date)
     arrived = inbox.feed_files(files).where(f"folder = 'inbox' AND feed_date = {date_literal(day)}")
     present = {row.feed for row in arrived.select("feed").distinct().collect()}
     if missing := [feed for feed in inbox.EXTENSIONS if feed not in present]:
         raise MissingFeedError(f"no file of {', '.join(missing)} for {day}")
-    with decoded_feeds(warehouse, master, arrived) as feeds:
-        return run_business_date(warehouse, feeds, business_date)
+    _run_files(warehouse, master, arrived)
+    return day
 
 
 @contextmanager
@@ -99,3 +165,46 @@ def decoded_feeds(warehouse: Warehouse, master: Feeds, files: DataFrame) -> Iter
         for source, rows in zip(FILE_FEEDS, decoded):
             feeds = feeds.replacing(source.feed, rows, days if source is BLACKLIST_FILES else None)
         yield feeds
+
+
+def _run_files(
+    warehouse: Warehouse,
+    master: Feeds,
+    files: DataFrame,
+    run_day: date | None = None,
+    audit: Audit | None = None,
+) -> list[date]:
+    files = unloaded_files(warehouse.latest(), files)
+    days = distinct_days(files, "feed_date")
+    if not days:
+        return []
+    create_tables(warehouse)
+    with warehouse.load() as load:
+        due = load.stage(files)
+
+        def take(source: FileFeed, store: Callable[[Load, DataFrame], None]) -> None:
+            store(load, take_files(load, source, due.where(f"feed = '{source.prefix}'")))
+
+        def take_master_data() -> None:
+            run_steps(load, master, MASTER_STEPS, unloaded_days(load, master, MASTER_STEPS))
+
+        intake = [partial(take, *each) for each in INTAKES]
+        side_by_side(
+            load.spark, [*intake, take_master_data, partial(load.append, LOADED_FILES, due)]
+        )
+        for table in (FACT_TRANSACTIONS, FRAUD_REPORT):
+            load.mark_loaded(table, days)
+        run_day = run_day or load.loaded_dates(FRAUD_REPORT)[-1]
+        checked = update_report(load, None, run_day)
+        refresh_registry(load, run_day)
+        if audit:
+            audit(load, checked, run_day)
+    return days
+
+
+def _keep_trail(load: Load, checked: Star, run_day: date) -> None:
+    stored = load.written(FACT_TRANSACTIONS).select(*OPERATION_KEY)
+    event_type = f"explode({broken_rules(ALL_RULES)}) AS event_type"
+    flagged = checked.flagged(ALL_RULES).selectExpr(*OPERATION_KEY, event_type)
+    trail = stored.unionByName(flagged, allowMissingColumns=True)
+    load.append(RUN_TRAIL, trail.selectExpr("*", f"{date_literal(run_day)} AS run_day"))

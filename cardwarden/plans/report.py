@@ -6,37 +6,28 @@ whose verdict the day's deliveries can change go through the rules.
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from cardwarden.functions.times import date_literal, midnight
+from cardwarden.functions.times import date_literal
 from cardwarden.operators.facts import unseen
-from cardwarden.operators.joins import union_all
 from cardwarden.operators.rules import ALL_RULES
-from cardwarden.operators.spans import hour_of, inside, touched_spans, widened, with_adjacent_days
-from cardwarden.plans.star import NarrowedStar, StoredStar, open_star
+from cardwarden.plans.recheck import CARD_ACTIVITY, affected_star, card_activity
+from cardwarden.plans.star import Star, StoredStar, open_star
 from cardwarden.schemas import (
     DIMENSIONS,
     EVENT_KEY,
     FACT_BLACKLIST,
     FACT_TRANSACTIONS,
     FRAUD_REPORT,
-    Table,
 )
 from cardwarden.session import side_by_side
 from cardwarden.storage.warehouse import Load, Version, Warehouse
 
 REPORT_INPUTS = (*(each.history for each in DIMENSIONS), FACT_TRANSACTIONS, FACT_BLACKLIST)
 
-# When each card was first and last used, as of the last report update. It tells which days a
-# backdated change can affect, and that a newly issued card affects none.
-CARD_ACTIVITY = Table(
-    "DWH_CARD_ACTIVITY", ("card_num string", "first_used timestamp_ntz", "last_used timestamp_ntz")
-)
-
 
 def build_fraud_report(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
@@ -55,91 +46,27 @@ def new_report_rows(found: DataFrame, reported: DataFrame, report_date: date | N
     return events.selectExpr("*", f"{date_literal(report_date)} AS report_dt")
 
 
-def update_report(load: Load, since: date, report_date: date | None) -> None:
-    """Append the new findings of a load whose earliest delivery is that of ``since``."""
+def update_report(load: Load, since: date | None, report_date: date | None) -> Star:
+    """Append the new findings of a load, and return the part of the star that was checked.
+
+    A load of whole days passes the earliest as ``since``.
+    """
     if _is_checked(load.before):
-        star, unchecked = affected_star(load, since), load.written(FACT_TRANSACTIONS)
+        star = affected_star(load, since)
         reported = load.read(FRAUD_REPORT, star.days)
+        record = partial(load.append, CARD_ACTIVITY, card_activity(load.written(FACT_TRANSACTIONS)))
     else:
-        star, unchecked = StoredStar(load), load.read(FACT_TRANSACTIONS)
-        reported = load.read(FRAUD_REPORT)
+        star, reported = StoredStar(load), load.read(FRAUD_REPORT)
+        record = partial(load.replace, CARD_ACTIVITY, card_activity(star.operations()))
 
     def append_findings() -> None:
         load.append(FRAUD_REPORT, new_report_rows(star.findings(ALL_RULES), reported, report_date))
 
-    side_by_side(load.spark, [append_findings, partial(_record_activity, load, unchecked)])
-
-
-def affected_star(load: Load, since: date) -> NarrowedStar:
-    """The star narrowed to the operations whose verdict a load can change, and their context.
-
-    These are all operations from ``since`` on, where new dimension versions apply; the hours
-    around late operations; and the past of cards whose owner or listing was backdated.
-    """
-    stored_days = load.partitions(FACT_TRANSACTIONS)
-    is_recent = f"trans_date >= {midnight(since)} - INTERVAL 1 HOUR"
-    recent_days = {day for day in stored_days if day >= str(since - timedelta(days=1))}
-
-    late = load.written(FACT_TRANSACTIONS).where(f"trans_date < {midnight(since)}")
-    late_spans = widened(touched_spans(late, "card_num"), before=1, after=1)
-    late_days = with_adjacent_days(
-        day for day in load.written_partitions(FACT_TRANSACTIONS) if day < str(since)
-    )
-
-    owners = StoredStar(load).owners(listing=True)
-    backdated = load.stage(_backdated_periods(owners, load.before.read(CARD_ACTIVITY), since))
-    first, last = backdated.selectExpr("to_date(min(start))", "to_date(max(end))").first()
-    other_days = {
-        day for day in stored_days - late_days if first and str(first) <= day <= str(last)
-    }
-    backdated_spans = backdated.selectExpr(
-        "card_num", f"{hour_of('start')} AS first_hour", f"{hour_of('end')} AS last_hour"
-    )
-
-    def older(days: set[str], spans: DataFrame) -> DataFrame:
-        stored = load.read(FACT_TRANSACTIONS, days).where(f"NOT ({is_recent})")
-        return inside(stored, spans, "card_num", "trans_date")
-
-    parts = [
-        load.read(FACT_TRANSACTIONS, recent_days).where(is_recent),
-        older(late_days, late_spans.unionByName(backdated_spans)),
-        older(other_days, backdated_spans),
-    ]
-    return NarrowedStar(load, union_all(parts), recent_days | late_days | other_days)
-
-
-def _backdated_periods(owners: DataFrame, activity: DataFrame, since: date) -> DataFrame:
-    """The stretches of past card use that have gained an owner or a blacklist entry.
-
-    Each ``start`` is an hour early, to take in what the rules look back on.
-    """
-    new_owner = f"known_since >= {date_literal(since)}"
-    new_entry = f"last_listing >= {date_literal(since)}"
-    changed = owners.where(f"effective_from < {midnight(since)} AND ({new_owner} OR {new_entry})")
-    blocked_from = f"IF({new_owner}, NULL, CAST(listed_from AS timestamp_ntz))"
-    periods = changed.join(activity, "card_num").selectExpr(
-        "card_num",
-        f"greatest(effective_from, first_used, {blocked_from}) AS start",
-        "least(effective_to, last_used) AS end",
-    )
-    return periods.where("start <= end").selectExpr(
-        "card_num", f"greatest(start - INTERVAL 1 HOUR, {midnight(date.min)}) AS start", "end"
-    )
+    side_by_side(load.spark, [append_findings, record])
+    return star
 
 
 def _is_checked(version: Version) -> bool:
     """Whether the rules have seen everything in a version; other jobs may have loaded more."""
     checked_by = version.last_written_by(CARD_ACTIVITY)
     return checked_by > 0 and checked_by >= max(map(version.last_written_by, REPORT_INPUTS))
-
-
-def _record_activity(load: Load, operations: DataFrame) -> None:
-    uses = operations.where("card_num IS NOT NULL").selectExpr(
-        "card_num", "trans_date AS first_used", "trans_date AS last_used"
-    )
-    activity = (
-        uses.unionByName(load.read(CARD_ACTIVITY))
-        .groupBy("card_num")
-        .agg(F.expr("min(first_used) AS first_used"), F.expr("max(last_used) AS last_used"))
-    )
-    load.replace(CARD_ACTIVITY, activity)

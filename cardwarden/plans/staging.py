@@ -1,6 +1,6 @@
 """Jobs that validate whole feeds into staging tables and quarantine what they refuse.
 
-Each run replaces what an earlier one staged.
+Each run replaces what an earlier one staged and quarantined, so the two always make up the input.
 """
 
 from __future__ import annotations
@@ -14,9 +14,9 @@ from cardwarden.operators.joins import union_all
 from cardwarden.plans.steps import (
     REFUSED_ENTRIES_STEP,
     REFUSED_TRANSACTIONS_STEP,
+    STAR_STEPS,
     Step,
     keyless_step,
-    run_steps,
 )
 from cardwarden.schemas import (
     BLACKLIST_FEED,
@@ -29,7 +29,7 @@ from cardwarden.schemas import (
     quarantine_of,
 )
 from cardwarden.session import side_by_side
-from cardwarden.sources.feeds import Feeds
+from cardwarden.sources.feeds import Feeds, delivered_on
 from cardwarden.storage.warehouse import Load, Warehouse
 
 STAGED_TRANSACTIONS = Table("STG_TRANSACTIONS", FACT_TRANSACTIONS.fields)
@@ -99,4 +99,12 @@ def _stage(load: Load, feeds: Feeds, table: Table, rows: DataFrame, refusals: St
 
 
 def _quarantine(load: Load, feeds: Feeds, refusals: Step) -> None:
-    run_steps(load, feeds, [refusals], feeds.dates(refusals.feed))
+    """Fill a quarantine afresh. Only the rows of other days that a load has published stay."""
+    table, days = refusals.table, feeds.dates(refusals.feed)
+    published = {day for step in STAR_STEPS for day in load.loaded_dates(step.table)}
+    others = published.intersection(load.loaded_dates(table)).difference(days)
+    if load.has(table):
+        load.replace(table, delivered_on(load.read(table), others))
+    refusals.write(load, feeds.read(refusals.feed), days)
+    load.progress.pop(table.name, None)
+    load.mark_loaded(table, [*others, *days])

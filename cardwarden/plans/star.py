@@ -40,6 +40,7 @@ from cardwarden.schemas import (
 )
 from cardwarden.session import side_by_side
 from cardwarden.sources.feeds import Feeds
+from cardwarden.storage.scratch import materialize
 from cardwarden.storage.warehouse import Version, Warehouse
 
 
@@ -95,8 +96,9 @@ class Star(ABC):
 
     def located(self) -> DataFrame:
         """The operations with the type and city of their terminal."""
-        terminals = partial(self.history, TERMINALS)
-        return with_terminal(*side_by_side(self.spark, [self.operations, terminals, self.hot]))
+        inputs = [self.operations, partial(self.history, TERMINALS), self.hot]
+        operations, terminals, hot = side_by_side(self.spark, inputs)
+        return with_terminal(operations, self._built_once(terminals), hot)
 
     def enriched(self) -> DataFrame:
         """The operations with their terminal, account and client."""
@@ -110,12 +112,16 @@ class Star(ABC):
             self.hot,
         ]
         operations, owners, hot = side_by_side(self.spark, inputs)
-        return flag_operations(operations, owners, rules, hot)
+        return flag_operations(operations, self._built_once(owners), rules, hot)
 
     def findings(self, rules: Collection[Rule]) -> DataFrame:
         """One row per operation and rule that it breaks."""
         return findings(self.flagged(rules), rules)
 
+    def _built_once(self, dimension: DataFrame) -> DataFrame:
+        """Hot and ordinary cards go separate ways, each of which would build a dimension again."""
+        return materialize(dimension) if self.hot().any_in("card_num") else dimension
+
 
 class DerivedStar(Star):
     """The star that loading all deliveries of the feeds would give."""
@@ -166,18 +172,36 @@ class StoredStar(Star):
 
 
 class NarrowedStar(StoredStar):
-    """A stored star whose operations are a given part of those in some day partitions."""
-
-    def __init__(self, version: Version, operations: DataFrame, days: Collection[str]):
+    """A stored star whose operations are a given part of a ``scan`` of some day partitions.
+
+    ``owners``, with their listing, may be passed if they have been built already.
+    """
+
+    def __init__(
+        self,
+        version: Version,
+        operations: DataFrame,
+        scan: DataFrame,
+        days: set[str],
+        owners: DataFrame | None = None,
+    ):
         super().__init__(version)
         self._operations = operations
+        self._owners = owners
+        self.scan = scan
         self.days = days
 
     def operations(self) -> DataFrame:
         return self._operations
 
+    def owners(self, *, listing: bool = False) -> DataFrame:
+        return super().owners(listing=listing) if self._owners is None else self._owners
+
     def _transaction_scan(self) -> DataFrame:
-        return self.version.read(FACT_TRANSACTIONS, self.days)
+        return self.scan
+
+    def _built_once(self, dimension: DataFrame) -> DataFrame:
+        return super()._built_once(dimension) if self._owners is None else dimension
 
 
 class EarlierStar(StoredStar):

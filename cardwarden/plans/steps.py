@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -15,6 +16,8 @@ from cardwarden.operators import staging
 from cardwarden.operators.current import upsert
 from cardwarden.operators.facts import unseen
 from cardwarden.operators.history import apply_snapshot, build_history, insert_snapshot
+from cardwarden.operators.joins import union_all
+from cardwarden.operators.spans import Reach, hour_of
 from cardwarden.schemas import (
     BLACKLIST_FEED,
     DIMENSIONS,
@@ -24,13 +27,14 @@ from cardwarden.schemas import (
     MASTER_DIMENSIONS,
     OPEN_VERSIONS,
     OPERATION_KEY,
+    TERMINALS,
     TRANSACTION_FEED,
     Dimension,
     Table,
     quarantine_of,
 )
 from cardwarden.session import side_by_side
-from cardwarden.sources.feeds import Feeds, delivered_on
+from cardwarden.sources.feeds import TEXT_FORMATS, UNREADABLE_LINES, Feeds, delivered_on
 from cardwarden.storage.warehouse import Load, Version, Warehouse
 
 BROADCAST_LINES = 5_000_000
@@ -45,7 +49,7 @@ class Step:
     write: Callable[[Load, DataFrame, list[date]], None]
 
 
-def run_steps(load: Load, feeds: Feeds, steps: Iterable[Step], days: Collection[date]) -> set[date]:
+def run_steps(load: Load, feeds: Feeds, steps: Sequence[Step], days: Collection[date]) -> set[date]:
     """Run the steps side by side, each for those of ``days`` that its table still lacks.
 
     Returns the days that any step loaded.
@@ -59,7 +63,11 @@ def run_steps(load: Load, feeds: Feeds, steps: Iterable[Step], days: Collection[
             load.mark_loaded(step.table, due)
         return due
 
-    return set().union(*side_by_side(load.spark, [partial(run, step) for step in steps]))
+    loaded_days = set().union(*side_by_side(load.spark, [partial(run, step) for step in steps]))
+    if loaded_days and feeds.file_format in TEXT_FORMATS:
+        broken = union_all(feeds.unreadable(feed, loaded_days) for feed in {s.feed for s in steps})
+        load.append(UNREADABLE_LINES, broken.exceptAll(load.read(UNREADABLE_LINES)))
+    return loaded_days
 
 
 def unloaded_days(stored: Version, feeds: Feeds, steps: Iterable[Step]) -> list[date]:
@@ -83,19 +91,27 @@ def load_day_by_day(warehouse: Warehouse, feeds: Feeds, steps: Sequence[Step]) -
 
 
 def repeatable_operations(
-    version: Version, raw: DataFrame, broadcast_lines: int = BROADCAST_LINES
+    version: Version, operations: DataFrame, broadcast_lines: int = BROADCAST_LINES
 ) -> DataFrame:
-    """The stored operations that raw lines could be copies of, and few others.
+    """The stored operations that delivered ones could be copies of, and few others.
 
-    Only the days that the lines name are read. Most of those are named by a few late lines. As
+    Only the hours that the delivery names are read. Most days are named by a few late lines. As
     long as these lines number at most ``broadcast_lines``, their days are thinned out during the
     scan by a broadcast of eight bytes per line; the remaining days are taken whole.
     """
     stored_days = version.partitions(FACT_TRANSACTIONS)
     if not stored_days:
         return version.read(FACT_TRANSACTIONS)
-    lines = raw.selectExpr("left(transaction_date, 10) AS day", "xxhash64(transaction_id) AS mark")
-    named = dict(lines.where(F.col("day").isin(stored_days)).groupBy("day").count().collect())
+    lines = operations.selectExpr(
+        "string(to_date(trans_date)) AS day",
+        f"{hour_of('trans_date')} AS hour",
+        "xxhash64(trans_id) AS mark",
+    )
+    named, hours = Counter(), set()
+    for day, hour, count in lines.groupBy("day", "hour").count().collect():
+        if day in stored_days:
+            named[day] += count
+            hours.add(hour)
     rarest_first = sorted(named, key=named.get)
     totals = accumulate(named[day] for day in rarest_first)
     thin_days = {day for day, total in zip(rarest_first, totals) if total <= broadcast_lines}
@@ -104,19 +120,42 @@ def repeatable_operations(
     thinned = version.read(FACT_TRANSACTIONS, thin_days).join(
         marks, F.expr("xxhash64(trans_id) = mark"), "left_semi"
     )
-    return thinned.unionByName(version.read(FACT_TRANSACTIONS, named.keys() - thin_days))
+    whole = version.read(FACT_TRANSACTIONS, named.keys() - thin_days)
+    return thinned.unionByName(whole).where(Reach(frozenset(hours)).covers("trans_date"))
+
+
+def append_operations(load: Load, operations: DataFrame) -> None:
+    """Append the typed operations that the transaction fact does not hold yet."""
+    delivered = operations.select(*FACT_TRANSACTIONS.columns)
+    stored = repeatable_operations(load, delivered)
+    load.append(FACT_TRANSACTIONS, unseen(delivered, stored, OPERATION_KEY))
 
 
-def append_operations(load: Load, raw: DataFrame) -> None:
-    """Append the valid operations that the transaction fact does not hold yet."""
-    stored = repeatable_operations(load, raw)
-    load.append(FACT_TRANSACTIONS, unseen(staging.valid_transactions(raw), stored, OPERATION_KEY))
+def append_blacklist_entries(load: Load, entries: DataFrame) -> None:
+    """Append the typed entries that the blacklist fact does not hold yet."""
+    delivered = entries.select(*FACT_BLACKLIST.columns)
+    load.append(FACT_BLACKLIST, unseen(delivered, load.read(FACT_BLACKLIST), ENTRY_KEY))
 
 
-def append_blacklist_entries(load: Load, raw: DataFrame) -> None:
-    """Append the valid entries that the blacklist fact does not hold yet."""
-    entries = staging.valid_blacklist_entries(raw)
-    load.append(FACT_BLACKLIST, unseen(entries, load.read(FACT_BLACKLIST), ENTRY_KEY))
+def take_transactions(load: Load, raw: DataFrame, days: Collection[date] = ()) -> None:
+    """Parse raw lines once; append new operations to the fact and bad lines to the quarantine.
+
+    ``days`` names the deliveries if they are whole, so that none is quarantined twice.
+    """
+    checked = load.stage(staging.checked_transactions(raw))
+    quarantine = quarantine_of(TRANSACTION_FEED)
+    refused = checked.where("refused IS NOT NULL").select("refused.*")
+    if days:
+        refused = delivered_on(refused, set(days).difference(load.loaded_dates(quarantine)))
+        load.mark_loaded(quarantine, days)
+    accept = partial(append_operations, load, checked.where("refused.reason IS NULL"))
+    side_by_side(load.spark, [accept, partial(load.append, quarantine, refused)])
+
+
+def take_blacklist_entries(load: Load, raw: DataFrame) -> None:
+    """Append new entries to the blacklist fact, and invalid ones to the quarantine."""
+    steps = (ENTRIES_STEP, REFUSED_ENTRIES_STEP)
+    side_by_side(load.spark, [partial(step.write, load, raw, []) for step in steps])
 
 
 def apply_snapshots(load: Load, raw: DataFrame, days: list[date], dimension: Dimension) -> None:
@@ -159,20 +198,26 @@ def keyless_step(dimension: Dimension) -> Step:
     return quarantine_step(dimension.feed, partial(staging.keyless_rows, dimension=dimension))
 
 
-OPERATIONS_STEP = Step(
-    TRANSACTION_FEED, FACT_TRANSACTIONS, lambda load, raw, _: append_operations(load, raw)
-)
+OPERATIONS_STEP = Step(TRANSACTION_FEED, FACT_TRANSACTIONS, take_transactions)
 ENTRIES_STEP = Step(
-    BLACKLIST_FEED, FACT_BLACKLIST, lambda load, raw, _: append_blacklist_entries(load, raw)
+    BLACKLIST_FEED,
+    FACT_BLACKLIST,
+    lambda load, raw, _: append_blacklist_entries(load, staging.valid_blacklist_entries(raw)),
 )
 REFUSED_TRANSACTIONS_STEP = quarantine_step(TRANSACTION_FEED, staging.refused_transactions)
 REFUSED_ENTRIES_STEP = quarantine_step(BLACKLIST_FEED, staging.refused_blacklist_entries)
 
 STAR_STEPS = (OPERATIONS_STEP, ENTRIES_STEP, *map(history_step, DIMENSIONS))
+MASTER_STEPS = tuple(
+    step(dimension)
+    for dimension in MASTER_DIMENSIONS
+    for step in (history_step, current_step, keyless_step)
+)
 ALL_STEPS = (
-    *STAR_STEPS,
-    *map(current_step, MASTER_DIMENSIONS),
-    REFUSED_TRANSACTIONS_STEP,
+    OPERATIONS_STEP,
+    ENTRIES_STEP,
     REFUSED_ENTRIES_STEP,
-    *map(keyless_step, DIMENSIONS),
+    history_step(TERMINALS),
+    keyless_step(TERMINALS),
+    *MASTER_STEPS,
 )

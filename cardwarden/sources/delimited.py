@@ -9,53 +9,86 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cardwarden.operators.joins import lookup
+from cardwarden.sources.text_files import read_pieces
+from cardwarden.storage.scratch import materialize
 
 # A field and its semicolon. Quotes protect semicolons, and inside them a doubled quote means one.
 FIELD_PATTERN = r'("[^"]*+(?:""[^"]*+)*+"|[^";]*+);'
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
+# What every line learns from its file's header.
+LAYOUT = ("file_path", "feed_date", "reason", "positions", "width")
+
 
 def delimited_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per line of each ``file_text``: its file, its ``line``, the columns and a ``reason``.
+    """One row per line of each file: the file, the ``line``, its columns and a ``reason``.
 
     ``reason`` is null for a well-formed line, and empty fields are null. A file without a header
-    that names each column once gives a single row, with the reason. Lines are spread over the
-    cluster before they are split, so a huge file does not keep one task busy.
+    that names each column once gives a single row, with the reason. The listing either has the
+    ``location`` of each file, which may then be of any size, or holds its ``file_text``.
     """
-    text = f"IF(startswith(file_text, '{BYTE_ORDER_MARK}'), substr(file_text, 2), file_text)"
-    headed = files.selectExpr(
-        "file_path", "feed_date", rf"array_remove(split({text}, r'\r?\n'), '') AS lines"
-    ).selectExpr("*", f"{_fields('get(lines, 0)')} AS header")
-    each_once = " AND ".join(
-        f"size(array_remove(header, '{column}')) = size(header) - 1" for column in columns
-    )
-    positions = ", ".join(f"int(array_position(header, '{column}')) - 1" for column in columns)
-    checked = headed.selectExpr(
-        "*",
-        f"""CASE WHEN get(lines, 0) IS NULL THEN 'empty_file'
-            WHEN header IS NOT NULL AND {each_once} THEN NULL ELSE 'bad_header' END AS reason""",
-        f"array({positions}) AS positions",
-        "size(header) AS width",
-    )
-    lines = checked.selectExpr(
-        "file_path",
-        "feed_date",
-        "reason",
-        "positions",
-        "width",
-        "explode(IF(reason IS NULL, slice(lines, 2, size(lines)), array(get(lines, 0)))) AS line",
-    )
-    split = lines.hint("rebalance").selectExpr("*", f"{_fields('line')} AS fields")
+    read = _lines_of_files if "location" in files.columns else _lines_of_texts
+    split = read(files, columns).selectExpr("*", f"{_fields('line')} AS fields")
     return split.selectExpr(
         "file_path",
         "feed_date",
-        "line",
+        "make_valid_utf8(line) AS line",
         *[f"nullif(get(fields, positions[{n}]), '') AS {name}" for n, name in enumerate(columns)],
-        """coalesce(reason, CASE WHEN fields IS NULL THEN 'stray_quote'
+        """coalesce(reason, CASE WHEN NOT is_valid_utf8(line) THEN 'bad_encoding'
+            WHEN fields IS NULL THEN 'stray_quote'
             WHEN size(fields) <> width THEN 'wrong_field_count' END) AS reason""",
     )
 
 
+def _lines_of_texts(files: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Lines are spread over the cluster before their fields are split."""
+    opening = rf"\A{BYTE_ORDER_MARK}?+(?:\r?\n)*+"
+    first_line = rf"nullif(regexp_extract(file_text, r'{opening}([^\n]*?)(?:\r?\n|\z)'), '')"
+    body = rf"split(regexp_replace(file_text, r'{opening}[^\n]*+', ''), r'\r?\n')"
+    headed = _with_layout(files.selectExpr("*", f"{first_line} AS header"), columns)
+    lines = headed.selectExpr(
+        *LAYOUT, f"explode(IF(reason IS NULL, {body}, array(header))) AS line"
+    )
+    return lines.where("line <> '' OR reason IS NOT NULL").hint("rebalance")
+
+
+def _lines_of_files(files: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """A first pass finds each file's header, and how often the file repeats it."""
+    text = r"IF(endswith(piece, '\r'), left(piece, length(piece) - 1), piece) AS line"
+    lines = read_pieces(files, "\n").selectExpr("*", text).where("line <> ''")
+    if_header = F.when(F.col("line").contains(columns[0]), F.col("line"))
+    firsts = (
+        lines.groupBy("location", if_header)
+        .agg(F.expr("min(struct(block, place, line)) AS first"), F.expr("count(*) AS copies"))
+        .groupBy("location")
+        .agg(F.expr("min(struct(first, copies)) AS top"))
+        .join(files.select("location", "file_path", "feed_date"), "location", "right")
+    )
+    headed = materialize(_with_layout(firsts.selectExpr("*", "top.first.line AS header"), columns))
+    body = lookup(lines, headed.where("reason IS NULL"), "location", "inner")
+    repeats = "explode(array_repeat(header, IF(reason IS NULL, int(top.copies) - 1, 1))) AS line"
+    return body.where("line <> header").select(*LAYOUT, "line").union(
+        headed.selectExpr(*LAYOUT, repeats)
+    )
+
+
+def _with_layout(files: DataFrame, columns: Sequence[str]) -> DataFrame:
+    each_once = " AND ".join(
+        f"size(array_remove(names, '{column}')) = size(names) - 1" for column in columns
+    )
+    positions = ", ".join(f"int(array_position(names, '{column}')) - 1" for column in columns)
+    return files.selectExpr("*", f"{_fields('header')} AS names").selectExpr(
+        "*",
+        f"""CASE WHEN header IS NULL THEN 'empty_file'
+            WHEN names IS NOT NULL AND {each_once} THEN NULL ELSE 'bad_header' END AS reason""",
+        f"array({positions}) AS positions",
+        "size(names) AS width",
+    )
+
+
 def _fields(line: str) -> str:
     """SQL for the fields of a line; null if it has a quote that wraps no field."""
     closed = f"concat({line}, ';')"

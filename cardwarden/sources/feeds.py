@@ -9,23 +9,24 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from cardwarden.functions.times import date_literal
-from cardwarden.schemas import Table
+from cardwarden.schemas import TRANSACTION_FEED, Table
 from cardwarden.session import side_by_side
 
 # The file formats a feed can have, with their reader options. A CSV header must match the schema.
 FORMATS = {
     "parquet": {},
     "orc": {},
-    "json": {"mode": "FAILFAST"},
+    "json": {},
     "csv": {
-        "sep": ";",
-        "escape": '"',
-        "header": True,
-        "multiLine": True,
-        "enforceSchema": False,
-        "mode": "FAILFAST",
+        "sep": ";", "escape": '"', "header": True, "enforceSchema": False, "columnPruning": False
     },
 }
+TEXT_FORMATS = ("json", "csv")
+
+# Where the lines of text feeds are kept that are cut off or do not fit their columns.
+UNREADABLE_LINES = Table(
+    "QRN_UNREADABLE_LINES", ("feed string", "file_path string", "line string", "feed_date date")
+)
 
 
 def distinct_days(rows: DataFrame, column: str) -> list[date]:
@@ -63,13 +64,28 @@ class Feeds:
         feeds._dates = {**self._dates, feed: dates or distinct_days(rows, "feed_date")}
         return feeds
 
+    def only(self, day: date, feeds: Collection[Table]) -> Feeds:
+        """The deliveries of one date, so that not even the search for dates reads any other."""
+        narrowed = Feeds(self.spark, self.folder, self.file_format)
+        narrowed._rows = {feed: delivered_on(self.read(feed), [day]) for feed in feeds}
+        lacking = side_by_side(self.spark, [narrowed.read(feed).isEmpty for feed in feeds])
+        narrowed._dates = {feed: [] if lacks else [day] for feed, lacks in zip(feeds, lacking)}
+        return narrowed
+
     def read(self, feed: Table) -> DataFrame:
-        if feed not in self._rows:
-            path = f"{self.folder}/{feed.name}.{self.file_format}"
-            options = FORMATS[self.file_format]
-            self._rows[feed] = self.spark.read.load(path, self.file_format, feed.ddl, **options)
+        """A feed's rows, without its ``unreadable`` lines."""
+        if feed not in self._rows and self.file_format in TEXT_FORMATS:
+            self._rows[feed] = self._lines(feed).where("line IS NULL").select(*feed.columns)
+        elif feed not in self._rows:
+            self._rows[feed] = self._load(feed, feed.ddl)
         return self._rows[feed]
 
+    def unreadable(self, feed: Table, days: Collection[date]) -> DataFrame:
+        """The broken lines of a feed in a text format, from the given days or without a date."""
+        wanted = f"line IS NOT NULL AND (feed_date IS NULL OR {_is_delivered_on(days)})"
+        lines = self._lines(feed).where(wanted).selectExpr("*", f"'{feed.name}' AS feed")
+        return lines.select(*UNREADABLE_LINES.columns)
+
     def dates(self, feed: Table, known: Collection[date] = ()) -> list[date]:
         """The business dates on which a feed was delivered, in calendar order.
 
@@ -85,6 +101,32 @@ class Feeds:
         per_feed = side_by_side(self.spark, [partial(self.dates, feed) for feed in feeds])
         return sorted(set().union(*per_feed))
 
+    def _load(self, feed: Table, schema: str, **options: object) -> DataFrame:
+        path = f"{self.folder}/{feed.name}.{self.file_format}"
+        options |= FORMATS[self.file_format]
+        return self.spark.read.load(path, self.file_format, schema, **options)
+
+    def _lines(self, feed: Table) -> DataFrame:
+        """The rows of a text feed, with the raw ``line`` where it is broken.
+
+        Dates are cast after reading, so that a row is judged alike whichever columns are used.
+        Transactions hold no line breaks, which lets many tasks share one large file.
+        """
+        values = feed.columns[:-1]
+        schema = ", ".join(
+            [*(f"{name} string" for name in values), "feed_date date", "line string"]
+        )
+        spans_lines = self.file_format == "csv" and feed != TRANSACTION_FEED
+        rows = self._load(feed, schema, columnNameOfCorruptRecord="line", multiLine=spans_lines)
+        typed = {name: f"try_cast({name} AS {kind})" for name, kind in feed.types.items()}
+        fits = " AND ".join(f"({name} IS NULL) = ({typed[name]} IS NULL)" for name in values)
+        as_read = f"concat_ws(';', {', '.join(values)})"
+        return rows.selectExpr(
+            *[f"{cast} AS {name}" for name, cast in typed.items()],
+            f"coalesce(line, IF(feed_date IS NOT NULL AND {fits}, NULL, {as_read})) AS line",
+            "_metadata.file_path",
+        )
+
 
 def _is_delivered_on(days: Collection[date]) -> str:
     return f"feed_date IN ({', '.join(map(date_literal, days))})" if days else "false"

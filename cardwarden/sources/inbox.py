@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwarden.functions.parsing import compact_date
+from cardwarden.sources.text_files import list_files
 
 # The name prefix and the extension of each daily file.
 TRANSACTION_FILES = "transactions"
@@ -19,22 +20,27 @@ EXTENSIONS = {TRANSACTION_FILES: ".txt", TERMINAL_FILES: ".xlsx", BLACKLIST_FILE
 ARCHIVED_EXTENSION = ".backup"
 
 FEED_PATH = rf"\A([^/]+)/(inbox|archive)/({'|'.join(EXTENSIONS)})_([0-9]{{8}})[^/]*\z"
+CENTRAL_NAME = rf"\A{TRANSACTION_FILES}_([0-9]{{8}})"
 
 
 def read_drop_folders(spark: SparkSession, root: str) -> DataFrame:
     """A listing of the real files in the office folders under ``root``.
 
-    Content is read only by queries that use it. A file without bytes counts as not yet delivered,
-    and text that is not UTF-8 becomes null, which makes its file unusable.
+    Only workbooks are read whole, and only by queries that use them. A text file is read line by
+    line from its ``location``. A file without bytes counts as not yet delivered.
     """
-    files = spark.read.format("binaryFile").load(f"{root}/*/{{inbox,archive}}")
-    is_text = f"endswith(path, '{EXTENSIONS[TRANSACTION_FILES]}')"
-    return files.selectExpr(
-        "substring_index(path, '/', -3) AS file_path",
-        "CAST(modificationTime AS timestamp_ntz) AS arrived_at",
-        f"IF({is_text}, try_validate_utf8(CAST(content AS string)), NULL) AS file_text",
-        f"IF({is_text}, NULL, content) AS file_bytes",
-    )
+    folders, workbook = f"{root}/*/{{inbox,archive}}", EXTENSIONS[TERMINAL_FILES]
+    workbooks = list_files(spark, folders, f"*{workbook}", depth=3)
+    others = list_files(spark, folders, depth=3).where(f"NOT endswith(file_path, '{workbook}')")
+    listing = workbooks.unionByName(others.drop("content"), allowMissingColumns=True)
+    return listing.withColumnRenamed("content", "file_bytes")
+
+
+def read_central_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """A listing of the transaction files directly in a folder, with their ``feed_date``."""
+    files = list_files(spark, folder, f"*{EXTENSIONS[TRANSACTION_FILES]}").drop("content")
+    named = files.selectExpr("*", f"regexp_extract(file_path, r'{CENTRAL_NAME}') AS feed_date")
+    return named.withColumn("feed_date", compact_date("feed_date")).where("feed_date IS NOT NULL")
 
 
 def feed_files(files: DataFrame) -> DataFrame:

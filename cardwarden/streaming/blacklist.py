@@ -10,7 +10,7 @@ from cardwarden.operators.enrichment import listed_passports, with_listing, with
 from cardwarden.operators.joins import lookup
 from cardwarden.operators.skew import find_hot_keys
 from cardwarden.plans.star import StoredStar
-from cardwarden.plans.steps import history_step
+from cardwarden.plans.steps import history_step, take_blacklist_entries, take_transactions
 from cardwarden.schemas import (
     BLACKLIST_FEED,
     FACT_BLACKLIST,
@@ -21,7 +21,6 @@ from cardwarden.schemas import (
 )
 from cardwarden.session import side_by_side
 from cardwarden.storage.warehouse import Load, Version
-from cardwarden.streaming.facts import take_blacklist_entries, take_transactions
 from cardwarden.streaming.replay import replay
 from cardwarden.streaming.runner import Stream
 

@@ -2,37 +2,13 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
-from cardwarden.operators.staging import refused_blacklist_entries, refused_transactions
-from cardwarden.plans.steps import append_blacklist_entries, append_operations
-from cardwarden.schemas import (
-    BLACKLIST_FEED,
-    FACT_TRANSACTIONS,
-    OPERATION_KEY,
-    TRANSACTION_FEED,
-    quarantine_of,
-)
-from cardwarden.session import side_by_side
-from cardwarden.storage.warehouse import Load
+from cardwarden.plans.steps import take_transactions
+from cardwarden.schemas import FACT_TRANSACTIONS, OPERATION_KEY, TRANSACTION_FEED
 from cardwarden.streaming.replay import replay
 from cardwarden.streaming.runner import Stream
 
-
-def take_transactions(load: Load, raw: DataFrame) -> None:
-    """Append a batch's new operations to the fact, and its invalid lines to the quarantine."""
-    refuse = partial(load.append, quarantine_of(TRANSACTION_FEED), refused_transactions(raw))
-    side_by_side(load.spark, [partial(append_operations, load, raw), refuse])
-
-
-def take_blacklist_entries(load: Load, raw: DataFrame) -> None:
-    """Append a batch's new entries to the blacklist, and its invalid ones to the quarantine."""
-    refuse = partial(load.append, quarantine_of(BLACKLIST_FEED), refused_blacklist_entries(raw))
-    side_by_side(load.spark, [partial(append_blacklist_entries, load, raw), refuse])
-
-
 FACT_STREAM = Stream((TRANSACTION_FEED,), take_transactions)
 
 

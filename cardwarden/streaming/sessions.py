@@ -1,7 +1,8 @@
 """Bursts of activity per card, kept up to date from the stream.
 
 Sessions add up, so a batch merges its new operations with stored sessions and never goes back to
-the fact. A late operation that bridges two sessions unites them.
+the fact. A late operation that bridges two sessions unites them. Only the sessions of the batch's
+cards and hours are read, and only those that change are written.
 """
 
 from __future__ import annotations
@@ -12,17 +13,18 @@ from pyspark.sql import functions as F
 from cardwarden.functions import measures
 from cardwarden.functions.times import time_slot
 from cardwarden.operators.sequences import with_episode
-from cardwarden.operators.spans import with_adjacent_days
+from cardwarden.operators.spans import Reach, touched_hours
+from cardwarden.plans.steps import take_transactions
 from cardwarden.schemas import FACT_TRANSACTIONS, TRANSACTION_FEED, Partitioning, Table
-from cardwarden.storage.warehouse import Load
-from cardwarden.streaming.facts import take_transactions
+from cardwarden.storage.warehouse import Load, Version
 from cardwarden.streaming.replay import replay
+from cardwarden.streaming.revisions import change_log, revision, standing
 from cardwarden.streaming.runner import Stream
 
 SESSION_GAP_SECONDS = 1200
 
 # A partition is named by first and last day, which tells whether a batch can touch its sessions.
-CARD_SESSIONS = Table(
+_SESSIONS = Table(
     "DWH_CARD_SESSIONS",
     (
         "card_num string",
@@ -34,15 +36,23 @@ CARD_SESSIONS = Table(
     ),
     Partitioning("days", "concat(to_date(started_at), '_', to_date(ended_at))"),
 )
+CARD_SESSIONS = change_log(_SESSIONS)
 
 
 def update_sessions(load: Load, raw: DataFrame) -> None:
     """Store a batch of raw transactions and merge its new operations into the sessions."""
     take_transactions(load, raw)
-    days = with_adjacent_days(load.written_partitions(FACT_TRANSACTIONS))
+    operations = load.written(FACT_TRANSACTIONS)
+    reach = Reach.of(touched_hours(operations, "card_num")).widened()
+    days = reach.days
     within_reach = {name for name in load.partitions(CARD_SESSIONS) if _covers_any(name, days)}
-    merged = merge_sessions(load.read(CARD_SESSIONS, within_reach), load.written(FACT_TRANSACTIONS))
-    load.replace(CARD_SESSIONS, merged, within_reach)
+    nearby = load.read(CARD_SESSIONS, within_reach).where(reach.covers("started_at", "ended_at"))
+    logged = nearby.join(operations.select("card_num").distinct(), "card_num", "left_semi")
+    load.append(CARD_SESSIONS, revision(logged, merge_sessions(standing(logged), operations)))
+
+
+def read_sessions(version: Version) -> DataFrame:
+    return standing(version.read(CARD_SESSIONS))
 
 
 SESSION_STREAM = Stream((TRANSACTION_FEED,), update_sessions)
@@ -50,7 +60,7 @@ SESSION_STREAM = Stream((TRANSACTION_FEED,), update_sessions)
 
 def stream_card_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each card's operations into sessions that end after twenty quiet minutes."""
-    return replay(spark, data_dir, SESSION_STREAM).read(CARD_SESSIONS)
+    return read_sessions(replay(spark, data_dir, SESSION_STREAM).latest())
 
 
 def merge_sessions(sessions: DataFrame, operations: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ import pytest
 
 from cardwarden.catalog import JOBS
 from cardwarden.cli import main
-from cardwarden.schemas import TRANSACTION_FEED
+from cardwarden.schemas import TERMINALS, TRANSACTION_FEED
 from tests.support import arrow_table, line, one_client_bank, write_feeds
 
 OPERATIONS = [line("1", "2024-02-28 10:00:00"), line("2", "2024-02-28 10:30:00", terminal="south")]
@@ -42,6 +42,16 @@ def test_a_stream_catches_up_and_stops(feeds, tmp_path, capsys):
     assert "Southtown" in capsys.readouterr().out
 
 
+def test_sealing_applies_the_newest_snapshot(spark, tmp_path, capsys):
+    landing, warehouse = tmp_path / "landing", str(tmp_path / "warehouse")
+    (landing / TERMINALS.feed.name).mkdir(parents=True)
+    snapshot = arrow_table(TERMINALS.feed, one_client_bank()[TERMINALS.feed.name])
+    pq.write_table(snapshot, landing / TERMINALS.feed.name / "a.parquet")
+    assert main(["stream", "terminals", str(landing), warehouse, "--seal"]) == 0
+    assert main(["show", warehouse, TERMINALS.history.name]) == 0
+    assert "3 rows" in capsys.readouterr().out
+
+
 def test_mistakes_end_with_a_message_and_a_failing_status(feeds, tmp_path, capsys):
     warehouse = str(tmp_path / "warehouse")
     assert main(["run", feeds, warehouse, "--date", "29.02.2024"]) == 1

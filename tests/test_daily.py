@@ -1,15 +1,18 @@
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
 
+from cardwarden.operators.staging import valid_transactions
 from cardwarden.plans import daily, detection, loads, staging
+from cardwarden.plans.recheck import affected_star
 from cardwarden.plans.registry import REGISTERED_TABLES, create_tables, row_counts
-from cardwarden.plans.report import affected_star, build_fraud_report
+from cardwarden.plans.report import build_fraud_report
 from cardwarden.plans.steps import OPERATIONS_STEP, repeatable_operations, run_steps
 from cardwarden.schemas import (
+    BLACKLIST_FEED,
     CARDS,
     FRAUD_REPORT,
     REGISTRY,
@@ -83,13 +86,15 @@ def test_a_day_checks_only_what_its_deliveries_can_change(feeds, warehouse):
 
 
 @pytest.mark.parametrize(
-    ("broadcast_lines", "compared"), [(0, ["morning", "noon"]), (1, ["morning"])]
+    ("broadcast_lines", "compared"), [(0, ["morning", "same hour"]), (1, ["morning"])]
 )
-def test_a_resent_line_is_compared_with_few_stored_rows(spark, feeds, broadcast_lines, compared):
+def test_a_resent_line_is_compared_with_few_stored_rows(spark, tmp_path, broadcast_lines, compared):
+    lines = [*OPERATIONS, line("same hour", "2024-02-28 06:59:59")]
+    feeds = Feeds(spark, write_feeds(tmp_path, transaction_feed=lines))
     with Warehouse(spark).load() as load:
         run_steps(load, feeds, [OPERATIONS_STEP], [DAY_1])
     resent = frame(spark, TRANSACTION_FEED, [OPERATIONS[1], BAD_LINE])
-    stored = repeatable_operations(load, resent, broadcast_lines)
+    stored = repeatable_operations(load, valid_transactions(resent), broadcast_lines)
     assert sorted(row.trans_id for row in stored.collect()) == compared
 
 
@@ -104,6 +109,53 @@ def test_a_backdated_entry_reaches_operations_of_any_age(spark, tmp_path):
     )
 
 
+def test_a_backdated_entry_reads_only_the_days_on_which_its_card_was_used(
+    spark, tmp_path, warehouse
+):
+    times = [datetime(2023, 9, 1, 12) + timedelta(days=n) for n in range(100)]
+    lines = [line(f"other {time}", str(time), card="other") for time in times]
+    lines += [line("first", str(times[0])), line("last", str(times[-1])), OPERATIONS[4]]
+    bank, read = one_client_bank([DAY_1, DAY_2]), {}
+    bank["blacklist_feed"].append(("0000 000001", "1.1.99", DAY_2))
+    folder = write_feeds(tmp_path / "feeds", transaction_feed=lines, **bank)
+
+    def inspect(load, day):
+        if day == DAY_2:
+            read[day] = affected_star(load, day).days
+
+    daily.run_pending_days(warehouse, Feeds(spark, folder), gate=inspect)
+    assert read[DAY_2] == {"2023-09-01", "2023-12-09", "2024-02-29"}
+    assert bag(warehouse.read(FRAUD_REPORT)) == bag(defined("build_fraud_report", folder))
+    assert warehouse.read(FRAUD_REPORT).count() == 3
+
+
+def test_staging_a_changed_delivery_replaces_its_quarantine(spark, tmp_path, warehouse):
+    def stage(name: str, bad: set[int], count: int) -> None:
+        numbers = range(count)
+        folder = write_feeds(
+            tmp_path / name,
+            transaction_feed=[
+                line(str(n), "?" if n in bad else f"{DAY_1} 10:00:00") for n in numbers
+            ],
+            blacklist_feed=[(str(n), "?" if n in bad else "1.1.24", DAY_1) for n in numbers],
+            card_snapshots=[
+                (None if n in bad else str(n), str(n), None, None, DAY_1) for n in numbers
+            ],
+        )
+        for job in (staging.stage_transactions, staging.stage_blacklist, staging.stage_snapshots):
+            job(spark, folder, warehouse.folder.root)
+
+    stage("first", bad={1}, count=2)
+    stage("second", bad={2, 3}, count=4)
+    for feed, staged, number in [
+        (TRANSACTION_FEED, staging.STAGED_TRANSACTIONS, "transaction_id"),
+        (BLACKLIST_FEED, staging.STAGED_BLACKLIST, "passport"),
+        (CARDS.feed, CARDS.staging, "account"),
+    ]:
+        assert sorted(row[0] for row in warehouse.read(staged).collect()) == ["0", "1"]
+        assert bag(warehouse.read(quarantine_of(feed)).select(number)) == bag(["2", "3"])
+
+
 def test_operations_loaded_by_another_job_are_still_checked(spark, feeds, warehouse):
     daily.run_business_date(warehouse, feeds, "28022024")
     loads.load_transaction_fact(spark, feeds.folder, warehouse.folder.root)

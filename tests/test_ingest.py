@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import json
 import re
 import zipfile
 from datetime import date, datetime
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame
 
 from cardwarden.plans import ingest, offices
 from cardwarden.plans.daily import MissingFeedError
+from cardwarden.plans.steps import OPERATIONS_STEP, load_day_by_day
 from cardwarden.schemas import (
     FACT_TRANSACTIONS,
     FRAUD_REPORT,
@@ -22,7 +24,7 @@ from cardwarden.schemas import (
     TRANSACTION_FEED,
 )
 from cardwarden.sources import xlsx
-from cardwarden.sources.feeds import FORMATS, Feeds
+from cardwarden.sources.feeds import FORMATS, UNREADABLE_LINES, Feeds
 from cardwarden.sources.inbox import read_drop_folders
 from cardwarden.storage.warehouse import Warehouse
 from tests.awkward import awkward_feeds
@@ -208,14 +210,16 @@ def test_sample_workbooks_agree_with_a_plain_reading_of_their_xml(spark, medium_
     assert bag(staged) == bag(row for row in expected if row[0])
 
 
-def test_a_day_waits_until_every_office_has_sent_all_its_files(spark, tmp_path):
+def test_an_incomplete_office_waits_and_holds_up_no_other(spark, tmp_path):
     def drop(files: dict[str, str | bytes]) -> list[date]:
         return offices.run_drop_folders(warehouse, master, dropped(spark, tmp_path, files))
 
     master, warehouse = Feeds(spark, write_feeds(tmp_path, **one_client_bank())), Warehouse(spark)
     second_day = office_files("north", DAY_2, "10:00:00") | office_files("юг", DAY_2, "10:30:00")
     delayed = dict([second_day.popitem()])
-    assert drop(office_files("north", DAY_1, "10:00:00") | second_day) == [DAY_1]
+    assert drop(office_files("north", DAY_1, "10:00:00") | second_day) == [DAY_1, DAY_2]
+    waiting = offices.waiting_files(warehouse, dropped(spark, tmp_path, {}))
+    assert bag(waiting) == bag((path, "incomplete") for path in second_day if path.startswith("юг"))
     assert drop(delayed) == [DAY_2]
     assert drop({}) == []
     report = warehouse.read(FRAUD_REPORT).select("event_dt", "event_type")
@@ -280,3 +284,20 @@ def test_feeds_may_be_partitioned_folders_of_any_format(spark, tmp_path, file_fo
     feeds = Feeds(spark, str(tmp_path), file_format)
     assert bag(feeds.read(TERMINAL_SNAPSHOTS)) == bag(rows)
     assert feeds.dates(TERMINAL_SNAPSHOTS) == [DAY_1, DAY_2]
+
+
+@pytest.mark.parametrize("file_format", ["csv", "json"])
+def test_a_cut_off_line_in_a_text_feed_is_quarantined(spark, tmp_path, file_format):
+    def written(trans_id: str, day: date) -> str:
+        values = [*text_line(trans_id).split(";"), str(day)]
+        as_json = json.dumps(dict(zip(TRANSACTION_FEED.columns, values)))
+        return ";".join(values) if file_format == "csv" else as_json
+
+    cut_off = written("cut", DAY_1)[:-20]
+    header = [f"{HEADER};feed_date"] if file_format == "csv" else []
+    lines = [*header, written("1", DAY_1), cut_off, written("2", DAY_2)]
+    (tmp_path / f"transaction_feed.{file_format}").write_text("\n".join(lines))
+    warehouse = Warehouse(spark)
+    load_day_by_day(warehouse, Feeds(spark, str(tmp_path), file_format), [OPERATIONS_STEP])
+    assert bag(warehouse.read(FACT_TRANSACTIONS).select("trans_id")) == bag(["1", "2"])
+    assert bag(warehouse.read(UNREADABLE_LINES).select("line")) == bag([(cut_off,)])

@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 
 from cardwarden.analytics.activity import with_velocity
 from cardwarden.operators.joins import as_of, lookup
-from cardwarden.operators.rules import ALL_RULES, ATTEMPTS, with_card_context
+from cardwarden.operators.rules import ALL_RULES, ATTEMPTS, OPERATION_ORDER, with_card_context
+from cardwarden.operators.sequences import filled_from_later
 from cardwarden.operators.skew import HOT_ROWS_SETTING, HotKeys, find_hot_keys
+from cardwarden.operators.spans import inside, touched_hours
+from cardwarden.operators.witnesses import witnessed_moments
 from cardwarden.plans.star import open_stored_star
 from cardwarden.schemas import OPEN_END, TRANSACTION_FEED
 from cardwarden.sources.feeds import Feeds, delivered_on
-from tests.support import DAY_1
+from tests.support import DAY_1, bag
 
 ROWS, PARTITIONS = 60_000, 16
 
@@ -87,6 +90,58 @@ def test_a_hot_card_is_split_even_within_one_second(operations):
     assert largest_task_share(with_card_context(at_once, ATTEMPTS, hot)) < 0.15
 
 
+def test_narrowing_to_touched_hours_leaves_the_hot_card_split(operations):
+    narrowed = inside(operations, touched_hours(operations, "card_num"), "card_num", "trans_date")
+    assert largest_task_share(
+        with_card_context(narrowed, ATTEMPTS, find_hot_keys(operations))
+    ) < 0.1
+
+
+def test_a_key_is_hot_by_its_rows_however_small_its_share(cluster):
+    rows = cluster.range(3_000_000).selectExpr(
+        "IF(id < 2000, 'busy', string(id)) AS card_num",
+        "string(id) AS terminal",
+        "id AS trans_date",
+    )
+    assert find_hot_keys(rows) == HotKeys({"card_num": ["busy"]})
+
+
+def test_more_hot_cards_than_can_be_listed_are_all_split(operations):
+    three_cards = operations.withColumn("card_num", F.expr("string(int(trans_id) % 3)"))
+    hot = find_hot_keys(three_cards, listed_keys=1)
+    assert "card_num" in hot.crowded
+    assert largest_task_share(with_card_context(three_cards, ATTEMPTS, hot)) < 0.1
+
+
+def test_crowded_cards_give_the_same_findings(spark, awkward_dir, monkeypatch):
+    star = open_stored_star(spark, awkward_dir)
+    expected = bag(star.findings(ALL_RULES))
+    monkeypatch.setattr(star, "hot", lambda: HotKeys({"card_num": [None]}, crowded=["card_num"]))
+    assert bag(star.findings(ALL_RULES)) == expected
+
+
+def test_the_runs_of_a_card_that_is_hot_within_minutes_are_split(operations):
+    burst = operations.withColumns(
+        {
+            "trans_date": F.expr("TIMESTAMP_NTZ '2024-03-01 12:00:00'"),
+            "run_end": F.expr("IF(int(trans_id) % 7 = 0, trans_id, NULL)"),
+        }
+    )
+    filled = filled_from_later(burst, "card_num", OPERATION_ORDER, "run_end", find_hot_keys(burst))
+    assert largest_task_share(filled) < 0.15
+
+
+def test_one_client_with_every_operation_of_an_hour_is_split(cluster):
+    moments = cluster.range(ROWS).selectExpr(
+        "'company' AS client_id",
+        "string(id) AS card_num",
+        "TIMESTAMP_NTZ '2024-03-01 12:00:00' + make_dt_interval(0, 0, 0, id div 20) AS event_dt",
+        "string(id % 7) AS terminal_city",
+        "1 AS count",
+    )
+    assert largest_task_share(witnessed_moments(moments, 3600)) < 0.15
+
+
 def test_a_lookup_in_an_aggregate_can_be_split_adaptively(cluster, operations):
     cluster.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1KB")
     cluster.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionFactor", "3")

@@ -12,7 +12,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from cardwarden.catalog import STREAMS
+from cardwarden.operators.spans import touched_hours
+from cardwarden.plans.recheck import star_around
 from cardwarden.schemas import (
+    DIMENSIONS,
     FACT_TRANSACTIONS,
     INBOX_FILES,
     TERMINALS,
@@ -26,18 +29,18 @@ from cardwarden.storage.warehouse import Warehouse
 from cardwarden.streaming import alerts
 from cardwarden.streaming.blacklist import read_hits
 from cardwarden.streaming.inbox import CONTROL_TOTALS
-from cardwarden.streaming.sessions import CARD_SESSIONS
+from cardwarden.streaming.sessions import CARD_SESSIONS, read_sessions
 from cardwarden.streaming.snapshots import TERMINAL_INTAKE
 from tests.awkward import awkward_feeds
 from tests.support import DAY_1, DAY_2, arrow_table, bag, defined, frame, line
 
 ROWS = awkward_feeds(seed=1)
 UNORDERED_STREAMS = {
-    "report": ("stream_fraud_report", lambda stored: stored.read(alerts.LIVE_REPORT)),
-    "probing": ("stream_amount_probing", lambda stored: stored.read(alerts.PROBING_ALERTS.table)),
-    "city": ("stream_city_fraud", lambda stored: stored.read(alerts.CITY_ALERTS.table)),
-    "bursts": ("stream_terminal_reject_bursts", lambda s: s.read(alerts.REJECT_BURSTS.table)),
-    "sessions": ("stream_card_sessions", lambda stored: stored.read(CARD_SESSIONS)),
+    "report": ("stream_fraud_report", alerts.read_live_report),
+    "probing": ("stream_amount_probing", alerts.PROBING_ALERTS.read),
+    "city": ("stream_city_fraud", alerts.CITY_ALERTS.read),
+    "bursts": ("stream_terminal_reject_bursts", alerts.REJECT_BURSTS.read),
+    "sessions": ("stream_card_sessions", read_sessions),
     "blacklist": ("stream_blacklist_hits", read_hits),
     "inbox": ("stream_inbox_files", lambda stored: stored.read(CONTROL_TOTALS)),
 }
@@ -86,10 +89,49 @@ def test_a_late_operation_withdraws_an_alert(spark):
     for rows in arrivals:
         with warehouse.load() as load:
             alerts.PROBING_ALERTS.take_batch(load, frame(spark, TRANSACTION_FEED, rows))
-        alerted.append([row.trans_id for row in load.read(alerts.PROBING_ALERTS.table).collect()])
+        alerted.append([row.trans_id for row in alerts.PROBING_ALERTS.read(load).collect()])
     assert alerted == [[], ["end"], []]
 
 
+@pytest.mark.parametrize(
+    ("name", "table", "changes"),
+    [("bursts", alerts.REJECT_BURSTS.table, [-1, -1, 1, 1]), ("sessions", CARD_SESSIONS, [-1, 1])],
+)
+def test_one_row_on_a_full_day_reads_three_hours_and_logs_only_changes(spark, name, table, changes):
+    warehouse = Warehouse(spark)
+    day = [
+        line(f"{hour}-{n}", f"2024-02-28 {hour:02d}:30:0{n}", result="REJECT")
+        for hour in range(24)
+        for n in range(3)
+    ]
+    for rows in (day, [line("one more", "2024-02-28 12:31:00")]):
+        with warehouse.load() as load:
+            STREAMS[name].take_batch(load, frame(spark, TRANSACTION_FEED, rows))
+    assert sorted(row.change for row in load.written(table).collect()) == changes
+    star, _ = star_around(load, touched_hours(load.written(FACT_TRANSACTIONS), "card_num"))
+    assert {row.trans_date.hour for row in star.scan.collect()} == {11, 12, 13}
+
+
+@pytest.mark.parametrize("leading", [(0,), (1, 2, 5)])
+def test_the_live_warehouse_ends_the_same_at_any_pace(spark, awkward_dir, leading):
+    stream, warehouse = STREAMS["live"], Warehouse(spark)
+    for step in range(3):
+        batch = []
+        for place, feed in enumerate(stream.feeds):
+            rows = sorted(ROWS[feed.name], key=lambda row: row[-1])
+            shares = (0, 0.7, 1, 1) if place in leading else (0, 0, 0.3 + place / 12, 1)
+            start, end = (round(share * len(rows)) for share in shares[step : step + 2])
+            batch.append(frame(spark, feed, rows[start:end]))
+        with warehouse.load() as load:
+            stream.take_batch(load, *batch)
+    stream.seal(warehouse)
+    expected = defined("stream_live_warehouse", awkward_dir)
+    assert bag(alerts.LIVE_FINDINGS.read(warehouse.latest())) == bag(expected)
+    for dimension in DIMENSIONS:
+        history = warehouse.read(dimension.history).drop("feed_date")
+        assert bag(history) == bag(defined(f"scd2_{dimension.name}", awkward_dir))
+
+
 def test_failed_and_repeated_batches_neither_lose_nor_double_rows(spark, awkward_dir, tmp_path):
     stream, warehouse, rows = STREAMS["fact"], Warehouse(spark), ROWS[TRANSACTION_FEED.name]
 
@@ -122,7 +164,7 @@ def test_snapshots_may_be_cut_anywhere(spark, awkward_dir, tmp_path):
     for piece in (rows[:1], rows[1:3], rows[3:-2], rows[-2:]):
         land(tmp_path, TERMINALS.feed, piece)
         STREAMS["terminals"].start(warehouse, str(tmp_path)).awaitTermination()
-    TERMINAL_INTAKE.seal(warehouse)
+    STREAMS["terminals"].seal(warehouse)
     history = warehouse.read(TERMINALS.history).drop("feed_date")
     assert bag(history) == bag(defined("scd2_terminals", awkward_dir))
 
