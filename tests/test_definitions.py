@@ -14,6 +14,19 @@ from tests.support import bag, database, write_feeds
 DEFINED_JOBS = [name for name in JOBS if is_defined(name)]
 JOBS_AT_ONCE = 5
 
+# What each DuckDB type may be in Spark. DuckDB widens its sums, ranks and differences.
+SPARK_TYPES = {
+    "BOOLEAN": ["boolean"],
+    "INTEGER": ["int"],
+    "BIGINT": ["int", "bigint"],
+    "HUGEINT": ["bigint"],
+    "DECIMAL": ["decimal(10,2)", "decimal(20,2)"],
+    "DOUBLE": ["double"],
+    "VARCHAR": ["string"],
+    "DATE": ["date"],
+    "TIMESTAMP": ["timestamp_ntz"],
+}
+
 
 @pytest.fixture(scope="module")
 def folders(small_dir, awkward_dir, tmp_path_factory) -> dict[str, str]:
@@ -27,7 +40,7 @@ def results(request, spark, harsh_spark, folders) -> Iterator[dict[tuple[str, st
 
     def run(name: str, data: str):
         result = JOBS[name](harsh_spark if data == "awkward" else spark, folders[data])
-        return result.columns, bag(result)
+        return result.dtypes, bag(result)
 
     selected = [
         item.callspec.params for item in request.session.items if item.module is request.module
@@ -43,7 +56,9 @@ def results(request, spark, harsh_spark, folders) -> Iterator[dict[tuple[str, st
 def test_job_matches_its_definition(results, folders, name, data):
     columns, rows = results[name, data].result()
     expected = database(folders[data]).execute(definition_sql(name))
-    assert columns == [column[0] for column in expected.description]
+    assert [name for name, _ in columns] == [column[0] for column in expected.description]
+    for (name, kind), (_, sql_kind, *_) in zip(columns, expected.description):
+        assert kind in SPARK_TYPES[str(sql_kind).partition("(")[0]], name
     assert rows == bag(expected.fetchall())
     assert rows or data != "awkward"
 
