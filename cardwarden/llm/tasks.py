@@ -10,7 +10,6 @@ from functools import cache
 from itertools import count, pairwise
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkContext
@@ -19,13 +18,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cardwarden.llm.arrays import run_bounds
+from cardwarden.llm.arrays import bounds_of, run_bounds
 from cardwarden.storage.files import WorkFolder
 from cardwarden.storage.scratch import materialize, steps_folder
 
 # A task works on about this many bytes of text at a time, or on one longer text.
 SLICE_BYTES = 3 << 20
 
+# Unless the session sets this, Spark is asked for batches of that size, since it buffers several.
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # The columns of a result in schema order, each as a list, a NumPy array or an Arrow array.
@@ -89,12 +90,13 @@ def scratch(spark: SparkSession) -> Iterator[Keep]:
 
 def _slices(texts: pa.Array) -> Iterator[slice]:
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
-    bounds = run_bounds(np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES)
+    bounds = run_bounds(bounds_of(sizes)[:-1] // SLICE_BYTES)
     return (slice(start, end) for start, end in pairwise(bounds.tolist()))
 
 
 def _batch_maker(spark: SparkSession, schema: str) -> Callable[[Columns], pa.RecordBatch]:
     _ship_package(spark.sparkContext, steps_folder(spark))
+    spark.conf.set(BATCH_BYTES, spark.conf.get(BATCH_BYTES, str(SLICE_BYTES)))
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def as_batch(columns: Columns) -> pa.RecordBatch:
