@@ -45,7 +45,7 @@ def test_each_stage_does_its_part(spark):
     )
 
 
-@pytest.mark.parametrize(("stage", "rows"), zip(dict(STAGES).values(), [6, 6, 7, 9, 9]))
+@pytest.mark.parametrize(("stage", "rows"), [*zip(dict(STAGES).values(), [6, 6, 7, 9, 9])])
 def test_every_stage_takes_odd_rows_without_labels(spark, stage, rows):
     docs = documents(spark, [(*row, None, None, None) for row in ODD_ROWS[:-1]], COLUMNS)
     assert len(stage(spark, docs, "").collect()) == rows
