@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import SQLTransformer
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,8 +76,9 @@ def fit_segments(cards: DataFrame) -> PipelineModel:
 
 
 def _kmeans(points: DataFrame) -> tuple[float, Centres]:
-    model = KMeans(k=SEGMENTS, seed=SEED, predictionCol="segment").fit(points)
-    return _cost_and_centres(model.transform(points))
+    vectors = points.withColumn("vector", array_to_vector("features"))
+    kmeans = KMeans(k=SEGMENTS, seed=SEED, featuresCol="vector", predictionCol="segment")
+    return _cost_and_centres(kmeans.fit(vectors).transform(vectors))
 
 
 def _equal_cut(points: DataFrame, feature: str) -> tuple[float, Centres]:
