@@ -10,6 +10,7 @@ import logging
 from collections.abc import Callable, Collection
 from contextlib import suppress
 from datetime import date
+from functools import partial
 from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,7 @@ from cardwarden.schemas import (
     TERMINAL_SNAPSHOTS,
     TRANSACTION_FEED,
 )
+from cardwarden.session import side_by_side
 from cardwarden.sources.feeds import Feeds
 from cardwarden.storage.warehouse import Load, Warehouse
 
@@ -178,7 +180,7 @@ def _run(
         loaded = run_steps(load, feeds, ALL_STEPS, {*days, *stragglers})
         if gate:
             gate(load, last_day)
-        update_report(load, min(loaded, default=last_day), report_date)
-        refresh_registry(load, last_day)
+        report = partial(update_report, load, min(loaded, default=last_day), report_date)
+        side_by_side(load.spark, [report, partial(refresh_registry, load, last_day)])
         load.mark_loaded(FRAUD_REPORT, days)
     log.info("published the run of %s as version %d", last_day, load.number)

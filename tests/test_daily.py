@@ -115,16 +115,17 @@ def test_a_backdated_entry_reads_only_the_days_on_which_its_card_was_used(
     times = [datetime(2023, 9, 1, 12) + timedelta(days=n) for n in range(100)]
     lines = [line(f"other {time}", str(time), card="other") for time in times]
     lines += [line("first", str(times[0])), line("last", str(times[-1])), OPERATIONS[4]]
+    lines.append(line("before the entry", "2023-06-01 12:00:00"))
     bank, read = one_client_bank([DAY_1, DAY_2]), {}
-    bank["blacklist_feed"].append(("0000 000001", "1.1.99", DAY_2))
+    bank["blacklist_feed"].append(("0000 000001", "1.9.23", DAY_2))
     folder = write_feeds(tmp_path / "feeds", transaction_feed=lines, **bank)
 
     def inspect(load, day):
         if day == DAY_2:
-            read[day] = affected_star(load, day).days
+            read.update({since: affected_star(load, since).days for since in (day, None)})
 
     daily.run_pending_days(warehouse, Feeds(spark, folder), gate=inspect)
-    assert read[DAY_2] == {"2023-09-01", "2023-12-09", "2024-02-29"}
+    assert read[DAY_2] == read[None] == {"2023-09-01", "2023-12-09", "2024-02-29"}
     assert bag(warehouse.read(FRAUD_REPORT)) == bag(defined("build_fraud_report", folder))
     assert warehouse.read(FRAUD_REPORT).count() == 3
 
