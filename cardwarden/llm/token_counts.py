@@ -13,7 +13,7 @@ from typing import Literal, get_args
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwarden.llm.arrays import bounds_of, ranges
@@ -25,16 +25,22 @@ from cardwarden.llm.tasks import Columns, map_texts
 # of its characters (the earliest of those, if several tie).
 Rule = Literal["first", "last", "most"]
 
+FIRST_SENTENCE = r"\A[^\n]*?(?:[.!?] |\n|\z)"
+
 SECTIONS = "array<struct<name: string, length: long>>"
 COUNTS = """doc_id long, n_tokens long, n_crossing long, sections
     array<struct<name: string, start: long, end: long, n_tokens: long, n_crossing: long>>"""
 
 
-def with_line_sections(docs: DataFrame) -> DataFrame:
-    """Set ``sections`` to the lines of the text with their breaks: a ``title``, then ``body``."""
-    lines = "split(coalesce(text, ''), '\\n')"
-    section = "named_struct('name', IF(place = 0, 'title', 'body'), 'length', length(line) + 1)"
-    return docs.withColumn("sections", F.expr(f"transform({lines}, (line, place) -> {section})"))
+def with_prose_sections(docs: DataFrame) -> DataFrame:
+    """Set ``sections`` to the text's first sentence, its ``lead``, and each line of its ``body``.
+
+    The space or line break that ends a section belongs to it.
+    """
+    lead = F.regexp_extract(valid_text(), FIRST_SENTENCE, 0)
+    lines = F.split(F.substr(valid_text(), F.length(lead) + 1), "\n")
+    body = F.transform(lines, lambda line: _section("body", F.length(line) + 1))
+    return docs.withColumn("sections", F.concat(F.array(_section("lead", F.length(lead))), body))
 
 
 def with_field_sections(rows: DataFrame, fields: Sequence[str], separator: str = "\n") -> DataFrame:
@@ -44,8 +50,7 @@ def with_field_sections(rows: DataFrame, fields: Sequence[str], separator: str =
     """
     values = [F.coalesce(F.col(field).cast("string"), F.lit("")) for field in fields]
     sections = [
-        F.struct(F.lit(field).alias("name"), (F.length(value) + len(separator)).alias("length"))
-        for field, value in zip(fields, values)
+        _section(field, F.length(value) + len(separator)) for field, value in zip(fields, values)
     ]
     return rows.withColumns(
         {"text": F.concat_ws(separator, *values), "sections": F.array(sections)}
@@ -82,8 +87,12 @@ def count_tokens(
 
 
 def section_token_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Count the tokens of every document, and of its title line and each line of its body."""
-    return count_tokens(with_line_sections(read_table(spark, folder)))
+    """Count the tokens of every document, and of its first sentence and each line of its body."""
+    return count_tokens(with_prose_sections(read_table(spark, folder)))
+
+
+def _section(name: str, length: Column) -> Column:
+    return F.struct(F.lit(name).alias("name"), length.alias("length"))
 
 
 def _attribute(batch: pa.RecordBatch, tokens: Tokens, rule: Rule) -> Columns:

@@ -9,7 +9,7 @@ from cardwarden.llm.token_counts import (
     count_tokens,
     section_token_counts,
     with_field_sections,
-    with_line_sections,
+    with_prose_sections,
 )
 from tests.llm.support import ODD_ROWS, documents, plain_tokenizer, prose, sample_rows
 from tests.support import bag, frame
@@ -71,7 +71,7 @@ def test_the_token_after_a_field_takes_in_the_separator(spark, rule, counts):
 
 
 def test_odd_rows(spark):
-    counted = count_tokens(with_line_sections(documents(spark, ODD_ROWS)))
+    counted = count_tokens(with_prose_sections(documents(spark, ODD_ROWS)))
     totals = counted.selectExpr(
         "doc_id", "n_tokens", "aggregate(sections.n_tokens, 0L, (a, b) -> a + b)"
     )
@@ -79,15 +79,15 @@ def test_odd_rows(spark):
 
 
 def test_no_rows_give_no_rows(spark):
-    assert count_tokens(with_line_sections(documents(spark, []))).isEmpty()
+    assert count_tokens(with_prose_sections(documents(spark, []))).isEmpty()
 
 
-def test_the_lines_of_the_sample(spark, small_dir):
+def test_the_sections_of_the_sample(spark, small_dir):
     texts = dict(sample_rows(small_dir, "doc_id", "text"))
-    for row in section_token_counts(spark, small_dir).collect():
+    counted = section_token_counts(spark, small_dir).collect()
+    for row in counted:
         text = texts.pop(row.doc_id)
-        lines = [
-            ("body" if n else "title", len(line) + 1) for n, line in enumerate(text.split("\n"))
-        ]
-        assert list(map(tuple, row.sections)) == brute_force(text, lines, "most")
-    assert not texts
+        lead = min(len("".join(text.partition(end)[:2])) for end in (". ", "! ", "? ", "\n"))
+        sections = [("lead", lead), *(("body", len(line) + 1) for line in text[lead:].split("\n"))]
+        assert list(map(tuple, row.sections)) == brute_force(text, sections, "most")
+    assert not texts and any(row.n_crossing for row in counted)
