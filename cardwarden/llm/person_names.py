@@ -45,7 +45,7 @@ ENDINGS = {
     "cyrillic": {"given_name": ("ина", "ий"), "family_name": ("ова", "ов")},
     "greek": {"given_name": ("ία", "ος"), "family_name": ("ίδου", "ίδης")},
 }
-FEMININE_FAMILY_ENDINGS = ("ова", "ева", "ёва", "ина", "ая", "ου", "η")
+FEMININE_FAMILY_ENDINGS = ("ова", "ева", "ёва", "ина", "вна", "ая", "ου", "η")
 
 _UPPER, _LOWER = "A-ZÀ-ÖØ-ÞА-ЯЁΆ-Ω", "a-zß-öø-ÿа-яёά-ώ"
 _WORD = rf"(?:[{_UPPER}]['’]|Ma?c)?[{_UPPER}][{_LOWER}]{{1,30}}(?:-[{_UPPER}][{_LOWER}]{{1,30}})?"
@@ -55,10 +55,13 @@ _GIVEN = "|".join(name.capitalize() for name in GENDER_OF)
 # One more word may follow a patronymic, or a name that a title leaves no doubt about.
 _GOES_ON = "(?:(?<=вич)|(?<=вна)|(?(title)|(?!)))"
 
-# A name begins with a title or a known given name, and goes on with capitalised words.
-NAME_CUE = rf"(?:{_TITLE}|{_GIVEN})\.? [{_UPPER}]"
+# A name begins with a title or a known given name, and goes on with capitalised words. A Russian
+# family name, which its ending gives away, may come first instead.
+_FAMILY_FIRST = "[А-ЯЁ][а-яё]+(?:[оеё]ва?|ина?|ский|ская)"
+NAME_CUE = rf"(?:{_TITLE}|{_GIVEN}|{_FAMILY_FIRST})\.? [{_UPPER}]"
 _NAME = re.compile(
-    rf"\b(?:(?P<title>{_TITLE})\.? (?:(?:{_TITLE})\.? )?|(?=(?:{_GIVEN}) {_WORD}\b))"
+    rf"\b(?:(?P<title>{_TITLE})\.? (?:(?:{_TITLE})\.? )?|(?=(?:{_GIVEN}) {_WORD}\b)"
+    rf"|(?P<family>{_FAMILY_FIRST}) (?=(?:{_GIVEN})\b))"
     rf"(?P<words>(?:(?:{_GIVEN}) ){{0,2}}{_WORD}(?:{_GOES_ON} {_WORD})?)\b"
 )
 _CAPITALISED = re.compile(rf"\b(?:{_WORD}|[{_UPPER}]{{2,31}})\b")
@@ -78,6 +81,8 @@ def find_names(text: str) -> Iterator[tuple[int, int, str, str]]:
             is_given = word in GENDER_OF or place == 0 and len(words) > 1
             gender = GENDER_OF.get(word) or TITLES.get(match["title"], "unknown")
             parts.setdefault(word, ("given_name", gender) if is_given else _as_family_name(word))
+        if family := (match["family"] or "").lower():
+            parts.setdefault(family, _as_family_name(family))
     if parts:
         for match in _CAPITALISED.finditer(text):
             if found := parts.get(match[0].lower()):

@@ -67,6 +67,19 @@ def test_a_mention_is_found_whole(kind, written, around):
     assert re.search(CUES[kind], text)
 
 
+@pytest.mark.parametrize(
+    ("text", "parts"),
+    [
+        ("ask Prof. Dr. Zeno O'Quill today", ["zeno", "o'quill"]),
+        ("Клиент Тестова Анна Петровна, да", ["тестова", "анна", "петровна"]),
+        ("подпись: Пробов Иван.", ["пробов", "иван"]),
+    ],
+)
+def test_names_are_found_after_titles_and_with_the_family_name_first(text, parts):
+    assert [mention.value for mention in find_mentions(text)] == parts
+    assert re.search(CUES["name"], text)
+
+
 @pytest.mark.parametrize("text", HARMLESS)
 def test_harmless_text_has_no_mention(text):
     assert find_mentions(text) == []
