@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cardwarden.functions.parsing import compact_date
 from cardwarden.schemas import MASTER_DIMENSIONS, SNAPSHOT_RENAMES, Dimension, Table
@@ -13,7 +14,7 @@ from cardwarden.sources.sql_dumps import inserted_rows
 from cardwarden.sources.text_files import list_files
 from cardwarden.storage.warehouse import Warehouse
 
-# A script's name ends in its business date, ddMMyyyy.
+# A script's name ends in its business date, ddMMyyyy. Without one, the day of its arrival counts.
 SCRIPT_NAME = r"([0-9]{8})\.sql\z"
 
 REFUSED_INSERTS = Table(
@@ -34,12 +35,10 @@ def ingest_scripts(warehouse: Warehouse, folder: str) -> DataFrame:
     and null keys stay. An insert that is unreadable, has a bad date or is meant for another table
     is quarantined.
     """
-    scripts = list_files(warehouse.spark, folder, "*.sql").selectExpr(
-        "file_path", "location", f"regexp_extract(file_path, r'{SCRIPT_NAME}') AS feed_date"
-    )
-    dated = scripts.withColumn(
-        "feed_date", compact_date("feed_date")
-    ).where("feed_date IS NOT NULL")
+    scripts = list_files(warehouse.spark, folder, "*.sql").drop("content")
+    named = scripts.withColumn("stamp", F.regexp_extract("file_path", SCRIPT_NAME, 1))
+    day = F.coalesce(compact_date("stamp"), F.to_date("arrived_at"))
+    dated = named.withColumn("feed_date", day)
     by_table = " ".join(f"WHEN '{each.name}' THEN {_fault(each)}" for each in MASTER_DIMENSIONS)
     with warehouse.load() as load:
         rows = load.stage(inserted_rows(dated)).withColumnRenamed("reason", "flaw")

@@ -70,9 +70,8 @@ def _lines_of_files(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     headed = materialize(_with_layout(firsts.selectExpr("*", "top.first.line AS header"), columns))
     body = lookup(lines, headed.where("reason IS NULL"), "location", "inner")
     repeats = "explode(array_repeat(header, IF(reason IS NULL, int(top.copies) - 1, 1))) AS line"
-    return body.where("line <> header").select(*LAYOUT, "line").union(
-        headed.selectExpr(*LAYOUT, repeats)
-    )
+    headers = headed.selectExpr(*LAYOUT, repeats)
+    return body.where("line <> header").select(headers.columns).union(headers)
 
 
 def _with_layout(files: DataFrame, columns: Sequence[str]) -> DataFrame:

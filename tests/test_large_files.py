@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import date
+import os
+from datetime import UTC, date, datetime
 from random import Random
 
 import pytest
@@ -82,7 +83,8 @@ def test_script_values_come_back_exactly_wherever_blocks_end(small_blocks, tmp_p
 
 
 def test_bad_inserts_are_quarantined_and_other_statements_passed_over(spark, tmp_path):
-    (tmp_path / "29022024.sql").write_text(
+    script = tmp_path / "undated.sql"
+    script.write_text(
         """create table accounts (account varchar(128), client integer); drop table cards;
         insert into bank.accounts (account, valid_to, client)
         values ('1', '2024-03-01', 'VIP-1'), (NULL, null, ''), ('2', 'soon', 2), ('3');
@@ -90,6 +92,7 @@ def test_bad_inserts_are_quarantined_and_other_statements_passed_over(spark, tmp
         insert into accounts select * from elsewhere;
         insert into accounts (account) values ('cut; off"""
     )
+    os.utime(script, (0, datetime(2024, 2, 29, 12, tzinfo=UTC).timestamp()))
     warehouse = Warehouse(spark)
     assert ingest_scripts(warehouse, str(tmp_path)).count() == 2
     assert bag(warehouse.read(staged_inserts(ACCOUNTS))) == bag(
