@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-import json
 import os
 from dataclasses import dataclass
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from cardwarden.llm.arrays import bounds_of, from_binary, ranges, to_binary
+from cardwarden.llm.workers import kept_between_tasks
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
@@ -48,18 +47,19 @@ class Encoder:
 
     With ``by_word``, the caller vouches that no token reaches across the start of a single space
     between two other characters. Texts are then cut there, and the tokens of each word are
-    remembered, which is several times faster on natural text.
+    remembered, which is several times faster on natural text. Spans are kept only ``with_spans``.
     """
 
-    def __init__(self, tokenizer: Tokenizer, by_word: bool):
+    def __init__(self, tokenizer: Tokenizer, by_word: bool, with_spans: bool = False):
         task = TaskContext.get()
         os.environ.setdefault("RAYON_NUM_THREADS", str(max(task.cpus() if task else 1, 2)))
         self._tokenizer = tokenizer
         self._by_word = by_word
+        self._with_spans = with_spans
         self._words = pa.array([], pa.large_binary())
         self._known = self._encode_whole([])
 
-    def encode(self, texts: pa.Array, spans: bool = False) -> Tokens:
+    def encode(self, texts: pa.Array) -> Tokens:
         if not self._by_word:
             return self._encode_whole(texts.to_pylist())
         words, text_bounds = _cut_words(texts)
@@ -68,7 +68,7 @@ class Encoder:
         lengths = self._known.bounds[entries + 1] - firsts
         places = ranges(firsts, lengths)
         ids, bounds = self._known.ids.take(places), bounds_of(lengths)[text_bounds]
-        if not spans:
+        if not self._with_spans:
             return Tokens(ids, bounds)
         starts = _character_bounds(words)
         starts = starts[:-1] - np.repeat(starts[text_bounds[:-1]], np.diff(text_bounds))
@@ -101,12 +101,13 @@ class Encoder:
         spans = found.spans + np.repeat(starts[opens_run][:-1], np.diff(found.bounds))[:, None]
         word_bounds = spans[:, 0].searchsorted(starts)
         spans -= np.repeat(starts[:-1], np.diff(word_bounds))[:, None]
+        spans = spans.astype(np.int32)
         known = self._known
         self._words = pa.concat_arrays([self._words, words])
         self._known = Tokens(
             np.concatenate([known.ids, found.ids]),
             np.concatenate([known.bounds, word_bounds[1:] + len(known.ids)]),
-            np.concatenate([known.spans, spans.astype(np.int32)]),
+            np.concatenate([known.spans, spans]) if self._with_spans else known.spans,
         )
 
     def _forget(self) -> None:
@@ -138,24 +139,26 @@ def read_tokenizer(path: str | None, default_name: str = DEFAULT_TOKENIZER) -> b
         return file.read()
 
 
-@lru_cache(maxsize=1)
-def encoder_for(definition: bytes) -> Encoder:
-    """This process's encoder for a JSON tokenizer file.
+@kept_between_tasks
+def encoder_for(definition: bytes, with_spans: bool = False) -> Encoder:
+    """This worker's encoder for a JSON tokenizer file.
 
     It adds, pads and truncates nothing, and the names of special tokens are ordinary text to it.
     """
-    spec = json.loads(definition) | dict.fromkeys(["post_processor", "truncation", "padding"])
-    tokenizer = Tokenizer.from_str(json.dumps(spec))
+    tokenizer = Tokenizer.from_buffer(definition)
+    tokenizer.no_padding()
+    tokenizer.no_truncation()
+    tokenizer.post_processor = None
     tokenizer.encode_special_tokens = True
-    splitter = spec.get("pre_tokenizer") or {}
+    splitter = tokenizer.pre_tokenizer
     splits_at_spaces = (
-        splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space")
-        and not spec.get("normalizer")
-        and all(token["special"] for token in spec.get("added_tokens", []))
+        isinstance(splitter, pre_tokenizers.ByteLevel)
+        and splitter.use_regex
+        and not splitter.add_prefix_space
+        and tokenizer.normalizer is None
+        and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
     )
-    return Encoder(tokenizer, by_word=splits_at_spaces)
+    return Encoder(tokenizer, splits_at_spaces, with_spans)
 
 
 def _word_starts(data: np.ndarray) -> np.ndarray:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +13,7 @@ from tokenizers import Regex, Tokenizer, models, normalizers, pre_tokenizers
 
 from cardwarden.llm.arrays import from_binary, to_binary
 from cardwarden.llm.encoding import Encoder, Tokens
+from cardwarden.llm.workers import kept_between_tasks
 
 MARKER = "▁"
 Piece = ModelProto.SentencePiece
@@ -68,9 +68,9 @@ class PieceModel:
             return pa.array([INVALID_BYTE.sub("�", text) for text in escaped], pa.string())
 
 
-@lru_cache(maxsize=1)
+@kept_between_tasks
 def piece_model(model_file: bytes) -> PieceModel:
-    """This process's model for the content of a model file."""
+    """This worker's model for the content of a model file."""
     return PieceModel(model_file)
 
 

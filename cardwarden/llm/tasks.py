@@ -19,6 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cardwarden.llm.arrays import bounds_of, run_bounds
+from cardwarden.llm.workers import begin_task, end_task
 from cardwarden.storage.files import WorkFolder
 from cardwarden.storage.scratch import materialize, steps_folder
 
@@ -39,7 +40,13 @@ def map_batches(
 ) -> DataFrame:
     """Turn the batches of each partition into batches of ``schema``."""
     as_batch = _batch_maker(rows.sparkSession, schema)
-    return rows.mapInArrow(lambda batches: map(as_batch, work(batches)), schema)
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        begin_task()
+        yield from map(as_batch, work(batches))
+        end_task()
+
+    return rows.mapInArrow(task, schema)
 
 
 def map_texts(rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:

@@ -75,7 +75,8 @@ def count_tokens(
     definition = read_tokenizer(tokenizer_path)
 
     def attribute(batch: pa.RecordBatch) -> Columns:
-        return _attribute(batch, encoder_for(definition).encode(batch["text"], spans=True), rule)
+        tokens = encoder_for(definition, with_spans=True).encode(batch["text"])
+        return _attribute(batch, tokens, rule)
 
     # The last section takes whatever the given ones leave over.
     given = F.coalesce(F.col("sections").cast(SECTIONS), F.array().cast(SECTIONS))

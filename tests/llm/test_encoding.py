@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 
 from cardwarden.llm import encoding
 from cardwarden.llm.encoding import DEFAULT_TOKENIZER, Encoder, encoder_for, read_tokenizer
+from cardwarden.llm.workers import end_task
 from tests.llm.support import ODD_ROWS, plain_tokenizer, prose
 
 PARTS = [" ", " ", " ", "\n", "\t", "\xa0", " ", "\x85", "a", "the", "'s", "7", "!", "é", "я", "🙂"]
@@ -16,7 +17,7 @@ TEXTS = st.lists(st.lists(st.sampled_from(PARTS), max_size=25).map("".join) | st
 
 
 def assert_as_whole(encoder: Encoder, texts: list[str], name: str = DEFAULT_TOKENIZER) -> None:
-    tokens = encoder.encode(pa.array(["sliced off", *texts])[1:], spans=True)
+    tokens = encoder.encode(pa.array(["sliced off", *texts])[1:])
     for text, (start, end) in zip(texts, pairwise(tokens.bounds), strict=True):
         expected = plain_tokenizer(name).encode(text, add_special_tokens=False)
         assert tokens.ids[start:end].tolist() == expected.ids
@@ -26,14 +27,14 @@ def assert_as_whole(encoder: Encoder, texts: list[str], name: str = DEFAULT_TOKE
 @settings(deadline=None, max_examples=300)
 @given(TEXTS, TEXTS)
 def test_remembered_words_give_the_tokens_of_the_whole_text(first, second):
-    encoder = Encoder(plain_tokenizer(), by_word=True)
+    encoder = Encoder(plain_tokenizer(), by_word=True, with_spans=True)
     assert_as_whole(encoder, first)
     assert_as_whole(encoder, second + first)
 
 
 def test_forgetting_words_changes_nothing(monkeypatch):
     monkeypatch.setattr(encoding, "REMEMBERED_TOKENS", 200)
-    encoder = Encoder(plain_tokenizer(), by_word=True)
+    encoder = Encoder(plain_tokenizer(), by_word=True, with_spans=True)
     for seed in (0, 1, 0, 2, 1):
         assert_as_whole(encoder, [prose(150, seed)])
 
@@ -41,4 +42,14 @@ def test_forgetting_words_changes_nothing(monkeypatch):
 @pytest.mark.parametrize("name", [DEFAULT_TOKENIZER, "word_bpe_49k.json"])
 def test_any_tokenizer_file_can_be_used(name):
     texts = [text or "" for _, text in ODD_ROWS[:-1]]
-    assert_as_whole(encoder_for(read_tokenizer(None, name)), texts, name)
+    assert_as_whole(encoder_for(read_tokenizer(None, name), with_spans=True), texts, name)
+
+
+def test_a_worker_keeps_its_encoder_only_while_tasks_use_it():
+    definition = read_tokenizer(None)
+    first = encoder_for(definition)
+    end_task()
+    assert encoder_for(definition) is first
+    end_task()
+    end_task()
+    assert encoder_for(definition) is not first
