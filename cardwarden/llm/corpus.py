@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from cardwarden.llm.tasks import settle
 
+# Up to this many verdicts, of about 100 bytes each, are broadcast so that no text has to move.
+BROADCAST_VERDICTS = 1_000_000
+
 
 def read_table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -29,7 +32,9 @@ def valid_text() -> Column:
     return F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text")
 
 
-def keep_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+def keep_documents(
+    docs: DataFrame, verdicts: DataFrame, broadcast_verdicts: int = BROADCAST_VERDICTS
+) -> DataFrame:
     """The rows of ``docs`` that are ``kept``, with all their columns unchanged.
 
     ``verdicts`` has one row per document, known by ``doc_id`` and ``text_sha256``. If one of
@@ -41,6 +46,8 @@ def keep_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
         .agg(F.expr("bool_or(kept) AS one_stays"), F.expr("bool_and(kept) AS all_stay"))
         .where("NOT all_stay")
     )
+    if contested.count() <= broadcast_verdicts:
+        contested = F.broadcast(contested)
     digest = F.sha2(text_bytes(), 256).alias("text_sha256")
     rows = docs.select(F.struct("*").alias("row"), document_id(), digest).select("row", identity)
     kept = rows.join(contested, "identity", "left_anti")

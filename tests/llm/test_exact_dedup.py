@@ -5,6 +5,7 @@ from hashlib import sha256
 from hypothesis import given
 from hypothesis import strategies as st
 
+from cardwarden.llm.corpus import keep_documents
 from cardwarden.llm.exact_dedup import (
     Chunker,
     chunk_store,
@@ -78,6 +79,15 @@ def test_odd_rows(spark):
     assert bag(kept) == bag(row for row in bag(docs) if row[:2] not in dropped)
 
 
+def test_verdicts_too_many_to_broadcast_keep_the_same_rows(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    docs = documents(session, ODD_ROWS)
+    verdicts = find_exact_copies(docs)
+    shuffled = keep_documents(docs, verdicts, broadcast_verdicts=0)
+    assert bag(shuffled) == bag(keep_documents(docs, verdicts))
+
+
 def test_no_rows_give_no_rows(spark):
     assert drop_exact_copies(documents(spark, [])).isEmpty()
 
