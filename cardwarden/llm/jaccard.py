@@ -12,6 +12,8 @@ Only the blocks of it that can change the result are computed:
    are multiplied first, which connects a group of near copies in linear time.
 4. Any other pair of blocks is multiplied if it has rows that meet, pass the size bounds and are
    not yet connected. No link is lost, since every pair left out fails a bound or changes nothing.
+
+``count_links`` also multiplies the blocks that are connected already, to count and score each link.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardwarden.llm.arrays import lowest_connected
+from cardwarden.llm.arrays import lowest_connected, run_bounds
 from cardwarden.llm.components import merge_components, with_lowest
 from cardwarden.llm.corpus import document_id, keep_documents, read_table, text_bytes
 from cardwarden.llm.incidence import overlaps, shared_entries, shingle_row
@@ -56,12 +58,8 @@ def find_near_copies(
     largest. Repeated rows link like any copies, and one of them at most is kept. Other columns are
     ignored, and no rows give no rows.
     """
-    if words < 1 or not 0 < min_percent <= 100:
-        raise ValueError("shingles need a word, and the threshold lies between 1 and 100 percent")
     with scratch(docs.sparkSession) as keep:
-        sets = keep(_shingle_sets(docs, words, min_percent, keep))
-        matrix = keep(_distinct_rows(sets))
-        prefixes = keep(_meeting(keep(_prefix_entries(matrix, min_percent))))
+        sets, matrix, prefixes = _index(docs, words, min_percent, keep)
         nodes = matrix.selectExpr("node", "node AS component")
 
         diagonal = _diagonal_blocks(prefixes, block_rows, keep)
@@ -83,6 +81,47 @@ def find_near_copies(
         )
 
 
+def count_links(
+    docs: DataFrame,
+    words: int = SHINGLE_WORDS,
+    min_percent: int = MIN_PERCENT,
+    block_rows: int = BLOCK_ROWS,
+) -> DataFrame:
+    """Per input row: ``doc_id``, ``n_shingles``, ``n_links``, ``closest_id`` and ``jaccard``.
+
+    Rows link as in ``find_near_copies``, and ``n_links`` counts the other rows linked directly. Of
+    those with a different set, ``closest_id`` has the highest ``jaccard``; ties go to the smallest
+    id, and a null id counts as the largest. Both are null if there is no such row.
+
+    Copies cost no more than one row, but the work on a group of distinct near copies grows with
+    the square of its size, in tasks of bounded size. A null or blank text has no links, repeated
+    rows link like any copies, other columns are ignored, and no rows give no rows.
+    """
+    with scratch(docs.sparkSession) as keep:
+        sets, matrix, prefixes = _index(docs, words, min_percent, keep)
+        strays = prefixes.selectExpr("*", "node AS component", "-1L AS main")
+        nodes = matrix.selectExpr("node", "shingles", "copies", "first.doc_id")
+        members = lookup(_other_blocks(strays, block_rows, keep), nodes, "node", "inner")
+        tallies = map_groups(
+            members.groupBy("low", "high"),
+            partial(_tally_blocks, percent=min_percent),
+            "node long, n long, id long, jaccard double",
+        )
+        totals = tallies.groupBy("node").agg(
+            F.expr("sum(n) AS n"), F.expr("min(struct(-jaccard, id IS NULL, id, jaccard)) AS best")
+        )
+        linked = keep(matrix.select("digest", "node", "copies").join(totals, "node", "left"))
+        return settle(
+            lookup(sets, linked, "digest").selectExpr(
+                "doc_id",
+                "size AS n_shingles",
+                "coalesce(copies - 1, 0) + coalesce(n, 0) AS n_links",
+                "best.id AS closest_id",
+                "best.jaccard",
+            )
+        )
+
+
 def drop_near_copies(
     docs: DataFrame, words: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT
 ) -> DataFrame:
@@ -96,6 +135,17 @@ def near_copy_components(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "n_shingles", "component_id")
 
 
+def _index(
+    docs: DataFrame, words: int, percent: int, keep: Keep
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The sets of all rows, the matrix of those that may link, and the entries where they meet."""
+    if words < 1 or not 0 < percent <= 100:
+        raise ValueError("shingles need a word, and the threshold lies between 1 and 100 percent")
+    sets = keep(_shingle_sets(docs, words, percent, keep))
+    matrix = keep(_distinct_rows(sets))
+    return sets, matrix, keep(_meeting(keep(_prefix_entries(matrix, percent))))
+
+
 def _shingle_sets(docs: DataFrame, words: int, percent: int, keep: Keep) -> DataFrame:
     """Each row's set ``size`` and ``digest``, and once per slice the ``shingles`` that may link."""
 
@@ -116,8 +166,9 @@ def _shingle_sets(docs: DataFrame, words: int, percent: int, keep: Keep) -> Data
 
 
 def _distinct_rows(sets: DataFrame) -> DataFrame:
-    """One ``node`` per set that may link, with the ``first`` of the documents that have it."""
+    """One ``node`` per set that may link, with its number of ``copies`` and the ``first`` one."""
     distinct = sets.groupBy("digest").agg(
+        F.expr("count(*) AS copies"),
         F.expr("min(struct(doc_id IS NULL AS is_null, doc_id, text_sha256, row_key)) AS first"),
         F.expr("any_value(shingles) IGNORE NULLS AS shingles"),
     )
@@ -222,6 +273,29 @@ def _multiply(members: DataFrame, matrix: DataFrame, percent: int) -> DataFrame:
 
 
 def _link_blocks(rows: pa.Table, percent: int) -> Columns:
+    a, b, _ = _linked_rows(rows, percent)
+    components = rows["component"].to_numpy()
+    return lowest_connected(components[a], components[b])
+
+
+def _tally_blocks(rows: pa.Table, percent: int) -> Columns:
+    """Each node with links here, their number, and the id and similarity of its closest partner."""
+    rows = rows.sort_by("doc_id")
+    a, b, jaccard = _linked_rows(rows, percent)
+    if rows["low"][0] != rows["high"][0]:
+        a, b, jaccard = np.concatenate([a, b]), np.concatenate([b, a]), np.tile(jaccard, 2)
+    order = np.lexsort([b, -jaccard, a])
+    best = order[run_bounds(a[order])[:-1]]
+    return (
+        rows["node"].to_numpy()[a[best]],
+        np.bincount(a, rows["copies"].to_numpy()[b])[a[best]].astype(np.int64),
+        rows["doc_id"].combine_chunks().take(b[best]),
+        jaccard[best],
+    )
+
+
+def _linked_rows(rows: pa.Table, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The links between the two blocks that cross components: each end's place, and similarity."""
     shingles, components = rows["shingles"].combine_chunks(), rows["component"].to_numpy()
     sizes, blocks = shingles.value_lengths().to_numpy().astype(np.int64), rows["block"].to_numpy()
     left, right = (np.flatnonzero(blocks == rows[side][0].as_py()) for side in ("low", "high"))
@@ -233,5 +307,7 @@ def _link_blocks(rows: pa.Table, percent: int) -> Columns:
     on_left, on_right = possible.any(axis=1), possible.any(axis=0)
     left, right, needed = left[on_left], right[on_right], needed[on_left][:, on_right]
 
-    i, j = np.nonzero(overlaps(shingles.take(left), shingles.take(right)) >= needed)
-    return lowest_connected(components[left[i]], components[right[j]])
+    shared = overlaps(shingles.take(left), shingles.take(right))
+    i, j = np.nonzero((shared >= needed) & possible[on_left][:, on_right])
+    a, b = left[i], right[j]
+    return a, b, shared[i, j] / (sizes[a] + sizes[b] - shared[i, j])

@@ -12,7 +12,12 @@ from hypothesis import strategies as st
 
 from cardwarden.llm import jaccard
 from cardwarden.llm.incidence import overlaps, shared_entries, shingle_row
-from cardwarden.llm.jaccard import drop_near_copies, find_near_copies, near_copy_components
+from cardwarden.llm.jaccard import (
+    count_links,
+    drop_near_copies,
+    find_near_copies,
+    near_copy_components,
+)
 from tests.llm.support import (
     LONG_TEXT,
     ODD_ROWS,
@@ -77,8 +82,7 @@ def test_shared_entries_are_counted_within_and_across_partitions(spark):
     assert bag(found) == bag((key, count) for key, count in enumerate(shared, 1) if count)
 
 
-@pytest.mark.parametrize(("width", "percent"), [(5, 80), (2, 55)])
-def test_no_link_is_lost_between_small_blocks(spark, width, percent):
+def tangled_texts(width: int) -> list[str]:
     random, words = Random(width), prose(400).split()
     lines = [prose(12, seed=200 + n) for n in range(9)]
     texts = [
@@ -93,11 +97,46 @@ def test_no_link_is_lost_between_small_blocks(spark, width, percent):
         ],
     ]
     random.shuffle(texts)
+    return texts
+
+
+@pytest.mark.parametrize(("width", "percent"), [(5, 80), (2, 55)])
+def test_no_link_is_lost_between_small_blocks(spark, width, percent):
+    texts = tangled_texts(width)
     found = find_near_copies(documents(spark, enumerate(texts)).repartition(3), width, percent, 8)
     expected = brute_force(texts, width, percent)
     assert bag(found.drop("text_sha256")) == bag((*row, row[0] == row[2]) for row in expected)
 
 
+@pytest.mark.parametrize(("width", "percent"), [(5, 80), (2, 55)])
+def test_links_are_counted_and_scored_as_by_brute_force(spark, width, percent):
+    texts = tangled_texts(width)
+    texts += texts[:40]
+    sets, expected = [shingles(text, width) for text in texts], []
+    for i, a in enumerate(sets):
+        partners = [
+            (j, len(a & b) / len(a | b))
+            for j, b in enumerate(sets)
+            if i != j and 100 * len(a & b) >= percent * len(a | b)
+        ]
+        different = [partner for partner in partners if partner[1] < 1]
+        closest = max(different, key=lambda partner: partner[1], default=(None, None))
+        expected.append((i, len(a), len(partners), *closest))
+    found = count_links(documents(spark, enumerate(texts)).repartition(3), width, percent, 8)
+    assert bag(found) == bag(expected)
+
+
+def test_links_of_odd_rows(spark):
+    docs = documents(spark, [*ODD_ROWS, (None, LONG_TEXT[9000:])])
+    assert bag(count_links(docs).select("doc_id", "n_links", "closest_id")) == bag(
+        [
+            *[(doc_id, 0, None) for doc_id in (1, 2, 3, 4, None, -5)],
+            *[(doc_id, 2, None) for doc_id in (4, 4, None)],
+            *[(2**62, 1, None), (None, 1, 2**62)],
+        ]
+    )
+
+
 def test_a_large_group_of_near_copies_costs_linear_work(spark, monkeypatch):
     def counted(members, *rest):
         multiplied.extend(members.groupBy("low", "high").count().toArrow()["count"].to_pylist())
@@ -121,8 +160,9 @@ def test_odd_rows(spark):
     assert bag(kept) == bag(row for row in bag(docs) if row[:2] not in dropped)
 
 
-def test_no_rows_give_no_rows(spark):
-    assert find_near_copies(documents(spark, [])).isEmpty()
+@pytest.mark.parametrize("operator", [find_near_copies, count_links])
+def test_no_rows_give_no_rows(spark, operator):
+    assert operator(documents(spark, [])).isEmpty()
 
 
 def test_the_sample_matches_its_definition(spark, medium_dir):
