@@ -96,6 +96,18 @@ def _in_same_case(written: str, surrogate: str) -> str:
     return surrogate.capitalize() if written[0].isupper() else surrogate
 
 
+def _in_same_cases(written: str, surrogate: str) -> str:
+    """Copy the case letter by letter, unless the surrogate had to grow."""
+    if written.isupper() or len(written) != len(surrogate):
+        return _in_same_case(written, surrogate)
+    return "".join(new.upper() if old.isupper() else new for old, new in zip(written, surrogate))
+
+
+def _in_same_lines(written: str, surrogate: str) -> str:
+    characters = iter(surrogate)
+    return re.sub(f"({_LINE_BREAK})|.", lambda found: found[1] or next(characters), written)
+
+
 def _in_same_places(written: str, surrogate: str) -> str:
     """Put the surrogate over the last letters and digits; separators and a prefix stay."""
     waiting = list(surrogate)
@@ -125,11 +137,13 @@ class Kind:
     accepts: Callable[[str], bool] = bool
 
 
-# How the access keys of widely used services begin.
-TOKEN_PREFIXES = "AKIA|ASIA|AIza|gh[opsu]_|glpat-|sk-|[ps]k_(?:live|test)_|xox[abp]-"
+# How web tokens and the access keys of widely used services begin.
+TOKEN_PREFIXES = "AKIA|ASIA|AIza|eyJ|gh[opsu]_|glpat-|sk-|[ps]k_(?:live|test)_|xox[abp]-"
 _SECRET_NAME = "(?i:token|secret|passw(?:or)?d|(?:api|access|private|secret)[_-]?key)"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEX = "[0-9A-Fa-f]{1,4}"
+_LINE_BREAK = r"\s|\\[nr]"
+_PASSPORT = "(?i:passport|паспорт)"
 _BEFORE, _AFTER = r"(?a)(?<!\w)(?<!\d[.-])", r"(?!\w|\.\d)"
 
 # Where mentions overlap, the one that starts first wins, then the longer, then the earlier kind.
@@ -139,12 +153,21 @@ KINDS = {
         r"(?<![\w%+-])[\w%+-][\w.%+-]{0,63}@(?:[\w-]{1,63}\.){1,8}[^\W\d_]{2,24}",
         _invent_email,
         str.lower,
-        _in_same_case,
+        _in_same_cases,
+    ),
+    "private_key": Kind(
+        "PRIVATE KEY-----",
+        rf"PRIVATE KEY-----((?:[A-Za-z0-9+/=]|{_LINE_BREAK})++)(?=-----END)",
+        lambda value, random, longer: _alike(value, random),
+        lambda written: re.sub(_LINE_BREAK, "", written),
+        _in_same_lines,
+        lambda value: sum(map(str.isalnum, value)) >= 32,
     ),
     "secret": Kind(
         rf"""{_SECRET_NAME}["']? *[:=]|Bearer |(?:{TOKEN_PREFIXES})[\w-]{{16}}""",
         rf"""(?a)(?:{_SECRET_NAME}["']? {{0,8}}[:=] {{0,8}}["']?|Bearer )"""
         r"([\w+/-][\w.+/=-]{6,}[\w=])"
+        r"|(?<![\w-])(eyJ[\w-]{16,}+(?:\.[\w-]{8,}+){1,4})"
         rf"|(?<![\w-])((?:{TOKEN_PREFIXES})[\w-]{{16,}})",
         _invent_token,
         accepts=lambda value: bool(re.search(r"\d|[A-Z]{16}|(?:[a-z]{1,3}[A-Z]+){4}", value)),
@@ -173,6 +196,14 @@ KINDS = {
         _digits,
         _in_same_places,
     ),
+    # A passport number looks like any other, so it counts only after the word.
+    "passport": Kind(
+        _PASSPORT,
+        _PASSPORT + r"[^\d\n]{0,20}?(?<!\w)([0-9]{2} ?[0-9]{2} [0-9]{6}|[A-Z]{0,2}[0-9]{7,10})\b",
+        lambda value, random, longer: _alike(value + "00" * longer, random),
+        lambda written: written.replace(" ", ""),
+        _in_same_places,
+    ),
     "ipv4": Kind(
         r"\d\.\d+\.\d+\.\d", _BEFORE + rf"{_OCTET}(?:\.{_OCTET}){{3}}" + _AFTER, _invent_ipv4
     ),
@@ -186,9 +217,10 @@ KINDS = {
         lambda value: any(map(str.isdigit, value)),
     ),
     "phone": Kind(
-        r"\+\d|\d{3}[.-]\d{4}",
+        r"\+\d|\d{3}[.-]\d{4}|\(\d{3}\)|\d{3}-\d\d-\d\d",
         _BEFORE
-        + r"(?:(?:\+\d{1,3}[ .-]?|1[.-])?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[.-]\d{4}"
+        + r"(?:(?:\+\d{1,3}[ .-]?|1[.-])?(?:\(\d{3}\) ?\d{3}[ .-]|\d{3}[ .-]\d{3}[.-])\d{4}"
+        + r"|8(?: ?\(\d{3}\) ?|[ -]\d{3}[ -])\d{3}-\d\d-\d\d"
         + r"|\+\d{1,3}(?: ?\(\d{1,4}\))?(?:[ -]?\d){7,12}?(?![ -]\d{1,4}\b(?!\.\d)))"
         + _AFTER,
         _invent_number,

@@ -49,9 +49,10 @@ def replace_personal_data(
 ) -> DataFrame:
     """All rows and columns of ``docs``, with surrogates for the personal data in ``text``.
 
-    That is names, e-mail addresses, phone, card, bank account and national id numbers, IP addresses
-    and access secrets. ``spans_column`` gets the ``kind``, ``start`` and ``end`` of each surrogate
-    in the new text, and replaces an input column of that name. No original value is returned.
+    That is names, e-mail addresses, phone, card, bank account, passport and national id numbers,
+    IP addresses, access secrets and private keys. ``spans_column`` gets the ``kind``, ``start`` and
+    ``end`` of each surrogate in the new text, and replaces an input column of that name. No
+    original value is returned.
 
     A text without personal data stays as it is, as do null and empty ones. Ids are not needed.
     Repeated rows stay and change alike, and no rows give no rows.

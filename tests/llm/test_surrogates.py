@@ -22,6 +22,10 @@ SECRET = b"made up"
 MENTIONS = [
     ("email", "jo.doe+x7@mail.example.com"),
     ("email", "почта@пример.рф"),
+    ("email", "Al.McQuill@Example.org"),
+    ("phone", "(212) 555 0142"),
+    ("phone", "8 (900) 000-33-44"),
+    ("phone", "8-900-000-55-66"),
     ("phone", "+1 (017) 555-0113"),
     ("phone", "212-555-0100"),
     ("phone", "+44 20 7946 0958"),
@@ -36,8 +40,11 @@ MENTIONS = [
     ("ipv6", "2001:db8::8a2e:370:7334"),
     ("secret", "AKIA" + "MADEUPFORTEST000"),
     ("secret", "ghp_" + "madeUp0" * 5),
+    ("secret", ".".join(["eyJ" + "madeUp1" * 3, "eyJ" + "madeUp2" * 2, "madeUp3_" * 4])),
 ]
 HARMLESS = [
+    "A passport costs 130 in 2024. Order 0000 123456 (120) has 8 900 000 parts.",
+    "-----BEGIN PRIVATE KEY-----\nyours goes here\n-----END PRIVATE KEY-----",
     "Version 2.0, released 2024-02-28 at 10:30:15, build 1.2.3.4.5 of 1234567890123.",
     "The token = something, a password: optional, and 300.1.1.1 or 1 000 000 more.",
     "Licensed under the Apache License. Anna went home. std::vector and face::bead @ noon",
@@ -86,7 +93,11 @@ def test_harmless_text_has_no_mention(text):
 
 
 @pytest.mark.parametrize(
-    "unit", ["a", "a.", "a@", "1", "1 ", "+1", "token=", "Anna ", "abcd:", "sk-"]
+    "unit",
+    [
+        *["a", "a.", "a@", "1", "1 ", "+1", "token=", "Anna ", "abcd:", "sk-"],
+        *["eyJ", "passport ", "PRIVATE KEY-----a"],
+    ],
 )
 def test_long_repetitive_text_is_searched_in_linear_time(unit):
     find_mentions(unit * 30_000)
@@ -104,6 +115,22 @@ def test_surrogates_keep_the_format_and_stay_valid(spark):
     assert all(ipaddress.ip_address(new[written]) for kind, written in MENTIONS if "ipv" in kind)
 
 
+def test_a_private_key_keeps_its_lines_however_they_are_written(spark):
+    lines = ["", "madeUp+0" * 8, "notAKey/1" * 3 + "==", ""]
+    bodies = [line_break.join(lines) for line_break in ("\n", "\r\n", "\\n")]
+    texts = [f"-----BEGIN RSA PRIVATE KEY-----{b}-----END RSA PRIVATE KEY-----" for b in bodies]
+    (plain,), (windows,), (escaped,) = replaced(spark, texts)
+    assert shape(plain) == shape(bodies[0]) and "madeUp" not in plain and "notAKey" not in plain
+    assert plain.split("\n") == windows.split("\r\n") == escaped.split("\\n")
+
+
+def test_a_passport_number_is_replaced_after_the_word(spark):
+    texts = ["Паспорт: 0000 123456.", "по паспорту № 00 00 123456", "Passport no. XZ0000001, seen"]
+    (first,), (second,), (other,) = replaced(spark, texts)
+    assert list(map(shape, [first, second, other])) == ["9999 999999", "99 99 999999", "AA9999999"]
+    assert first.replace(" ", "") == second.replace(" ", "") != "0000123456"
+
+
 def test_names_keep_gender_and_script_and_who_is_who(spark):
     texts = [
         "Maria Quill met Mr. John Vance. Later Ms Quill thanked John, and VANCE left.",
