@@ -59,9 +59,8 @@ def replace_personal_data(
     """
     spark = docs.sparkSession
     detect = struct_function(spark, _detect, f"mentions {MENTIONS}")
-    rows = docs.select(
-        F.struct("*").alias("row"), detect(valid_text())["mentions"].alias("mentions")
-    )
+    # No filter is pushed below a generator, where it would detect again in a second Python worker.
+    rows = docs.select(F.struct("*").alias("row"), F.inline(F.array(detect(valid_text()))))
 
     def updated(text: Column, spans: Column) -> Column:
         row = F.col("row").withField("text", text)

@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+from cardwarden.llm import tasks
 from cardwarden.llm.person_names import GENDER_OF, script_of
 from cardwarden.llm.personal_data import CUES, find_mentions, iban_remainder, luhn_remainder
 from cardwarden.llm.surrogates import (
@@ -184,6 +185,18 @@ def test_odd_rows(spark):
     )
 
 
+def test_a_task_searches_its_texts_once_in_one_worker(spark, monkeypatch):
+    def counted(rows, path=None):
+        plan = rows._jdf.queryExecution().optimizedPlan().toString()
+        evaluations.append(plan.count("ArrowEvalPython"))
+        return materialize(rows, path)
+
+    materialize, evaluations = tasks.materialize, []
+    monkeypatch.setattr(tasks, "materialize", counted)
+    counted(replace_personal_data(documents(spark, [(1, "to a@example.com")]), SECRET))
+    assert max(evaluations) == 1
+
+
 def test_no_rows_give_no_rows(spark):
     assert replace_personal_data(documents(spark, []), SECRET).isEmpty()
 
