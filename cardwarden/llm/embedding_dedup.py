@@ -1,9 +1,10 @@
 """Near-duplicate embeddings by product quantisation, with an exact cosine rerank.
 
-Every distinct vector is coded in its nearest inverted list and probes several lists of its label.
+Every distinct vector is coded in its nearest inverted list. It probes the nearest lists of its
+label and every other that a distance bound cannot rule out, so each close pair meets in some list.
 Table lookups give its distances to their codes. A member is reranked if that distance, less the
-member's own coding error, is within the threshold, so coding loses no pair; only the probes can.
-``link_recall`` measures how many they find.
+member's own coding error, is within the threshold, so coding loses no pair either.
+``link_recall`` holds a result against brute force.
 
 Lists are searched in tiles of bounded size, however many near copies one holds, and a tile
 reports one row per vector instead of its pairs.
@@ -21,14 +22,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from cardwarden.llm.arrays import lowest_connected, to_binary
+from cardwarden.llm.arrays import from_binary, lowest_connected, to_binary
 from cardwarden.llm.components import merge_components, with_lowest
 from cardwarden.llm.corpus import read_table
-from cardwarden.llm.quantiser import CODEWORDS, Quantiser
+from cardwarden.llm.quantiser import CODEWORDS, PAIRS_AT_ONCE, Quantiser
 from cardwarden.llm.tasks import Columns, Keep, map_batches, map_groups, scratch, settle
 from cardwarden.operators.joins import lookup
 
 MIN_COSINE = 0.98
+
+# A vector probes at least this many lists.
 PROBES = 8
 
 # The quantiser is fitted on this many vectors per list, and on ``max_sample`` vectors at most.
@@ -56,7 +59,7 @@ def link_embeddings(
 
     Two rows link if they have the same ``label`` and their ``embedding`` has a cosine of at least
     ``min_cosine`` in double precision. ``component_id`` is the smallest ``vec_id`` that links lead
-    to, and rows with that id are kept.
+    to, and rows with that id are kept. Every link is found, however few ``probes`` are asked for.
 
     A null label links with nothing. Nor does a vector that is null, empty or zero or has a null or
     non-finite component, and vectors of different lengths never link. Repeated rows link like any
@@ -76,7 +79,7 @@ def link_embeddings(
         found = alone
         if not nodes.isEmpty():
             quantiser = _fit(nodes, max_sample)
-            tiles = _probe(keep(_index(nodes, quantiser, probes)), tile_rows, keep)
+            tiles = _probe(keep(_index(nodes, quantiser, probes, min_cosine)), tile_rows, keep)
             search = partial(_search_tile, quantiser=quantiser, min_cosine=min_cosine)
             links = keep(map_groups(tiles, search, "a long, b long, n long"))
             outcome = _summarise(nodes, links, keep)
@@ -133,27 +136,35 @@ def _fit(nodes: DataFrame, max_sample: int) -> Quantiser:
     return Quantiser.fit(_unit_vectors(sample), lists)
 
 
-def _index(nodes: DataFrame, quantiser: Quantiser, probes: int) -> DataFrame:
-    """The nodes with the ``lists`` they probe, and their ``codes`` and ``error`` in the first."""
+def _index(nodes: DataFrame, quantiser: Quantiser, probes: int, min_cosine: float) -> DataFrame:
+    """The nodes with their ``home`` list, their ``codes`` and ``error`` in it, and what they probe.
+
+    ``lists`` has the numbers of the probed lists, and ``probed`` has the same as one bit per list.
+    """
+
+    def encode(rows: pa.RecordBatch) -> Columns:
+        unit = _unit_vectors(rows["embedding"])
+        nearest, codes, errors = quantiser.encode(unit, probes)
+        probed = quantiser.lists_to_probe(unit, nearest, _radius(min_cosine))
+        lists, bits = list(map(np.flatnonzero, probed)), np.packbits(probed, axis=1)
+        return *rows.columns, nearest[:, 0], _packed(codes), errors, lists, _packed(bits)
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    def encode_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        step = max(PAIRS_AT_ONCE // len(quantiser.centres), 1)
         for batch in batches:
             lengths = batch["embedding"].value_lengths().to_numpy()
             for length in np.unique(lengths):
                 alike = batch.filter(lengths == length)
-                lists, codes, errors = quantiser.encode(_unit_vectors(alike["embedding"]), probes)
-                packed = to_binary(codes.ravel(), np.arange(len(codes) + 1) * codes.shape[1])
-                yield *alike.columns, list(lists), packed, errors
+                yield from (encode(alike.slice(at, step)) for at in range(0, len(alike), step))
 
     rows = nodes.select("node", "label", "embedding", "copies")
-    return map_batches(
-        rows, encode, f"{rows.schema.toDDL()}, lists array<long>, codes binary, error float"
-    )
+    added = "home long, codes binary, error float, lists array<long>, probed binary"
+    return map_batches(rows, encode_slices, f"{rows.schema.toDDL()}, {added}")
 
 
 def _probe(index: DataFrame, tile_rows: int, keep: Keep) -> GroupedData:
-    queries = index.drop("codes", "error").withColumn("list", F.explode("lists"))
-    members = index.withColumn("list", F.expr("lists[0]"))
+    queries = index.withColumn("list", F.explode("lists")).drop("codes", "error", "lists", "probed")
+    members = index.withColumn("list", F.col("home")).drop("lists")
     return _tiles(queries, members, F.col("node"), tile_rows, keep)
 
 
@@ -181,25 +192,22 @@ def _search_tile(tile: pa.Table, quantiser: Quantiser, min_cosine: float) -> Col
     """Each linked node ``a``, the lowest node ``b`` it is tied to, and its ``n`` links here."""
     unit, is_query = _unit_vectors(tile["embedding"]), tile["is_query"].to_numpy()
     nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-    lists = _matrix(tile["lists"])
     queries, members = np.flatnonzero(is_query), np.flatnonzero(~is_query)
 
-    codes = np.frombuffer(b"".join(tile["codes"].drop_null().to_pylist()), np.uint8)
     distances = quantiser.distances(
-        unit[queries], tile["list"][0].as_py(), codes.reshape(len(members), -1)
+        unit[queries], tile["list"][0].as_py(), _unpacked(tile["codes"])
     )
-    radius = sqrt(2 - 2 * min_cosine) + SLACK
-    shortlist = distances <= radius + tile["error"].drop_null().to_numpy()
-    shortlist &= np.not_equal.outer(nodes[queries], nodes[members])
+    shortlist = distances <= _radius(min_cosine) + tile["error"].drop_null().to_numpy()
+
+    # A pair that also meets the other way round, in the query's own list, counts once.
+    probed = np.unpackbits(_unpacked(tile["probed"]), axis=1).view(bool)
+    meets_again = probed.T[tile["home"].to_numpy()[queries]]
+    shortlist &= ~meets_again | np.less.outer(nodes[queries], nodes[members])
+
     asking, asked = shortlist.any(axis=1), shortlist.any(axis=0)
     queries, members = queries[asking], members[asked]
     i, j = np.nonzero(shortlist[asking][:, asked] & (unit[queries] @ unit[members].T >= min_cosine))
     a, b = queries[i], members[j]
-
-    # A pair that also meets the other way round, in the query's own list, counts once.
-    meets_again = (lists[b] == lists[a, :1]).any(axis=1)
-    counted = ~meets_again | (nodes[a] < nodes[b])
-    a, b = a[counted], b[counted]
     linked, lowest = lowest_connected(nodes[a], nodes[b])
     ends = linked.searchsorted(nodes[np.concatenate([a, b])])
     return linked, lowest, np.bincount(ends, copies[np.concatenate([b, a])]).astype(np.int64)
@@ -215,6 +223,22 @@ def _summarise(nodes: DataFrame, links: DataFrame, keep: Keep) -> DataFrame:
     )
 
 
+def _radius(min_cosine: float) -> float:
+    """A distance that linked unit vectors stay within."""
+    return sqrt(2 - 2 * min_cosine) + SLACK
+
+
+def _packed(rows: np.ndarray) -> pa.Array:
+    """One binary value per row of a matrix of bytes."""
+    return to_binary(rows.ravel(), np.arange(len(rows) + 1) * rows.shape[1])
+
+
+def _unpacked(column: pa.ChunkedArray) -> np.ndarray:
+    """The matrix of bytes whose rows are the values that are not null."""
+    rows = column.drop_null().combine_chunks()
+    return from_binary(rows)[0].reshape(len(rows), -1)
+
+
 def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
 

@@ -13,6 +13,9 @@ KMEANS_STEPS = 10
 # Distances to centres are computed for about this many pairs at a time.
 PAIRS_AT_ONCE = 1 << 21
 
+# Keeps rounding from ruling out a list whose centre all but equals a vector's own.
+ROUNDING = 1e-7
+
 
 @dataclass(frozen=True)
 class Quantiser:
@@ -41,6 +44,21 @@ class Quantiser:
         misses = parts - np.take_along_axis(self.codebooks, codes[:, :, None], axis=1)
         return lists, codes.T.astype(np.uint8), np.sqrt((misses**2).sum(axis=(0, 2)))
 
+    def lists_to_probe(self, vectors: np.ndarray, nearest: np.ndarray, radius: float) -> np.ndarray:
+        """Flags, by vector and list: its ``nearest`` lists and those it needs for ``radius``.
+
+        Members of two lists lie on either side of the plane halfway between the centres. If they
+        are within ``radius``, one of them is within half of that of the plane and probes across it.
+        """
+        centres = self.centres.astype(np.float64)
+        squares, own = (centres**2).sum(axis=1), nearest[:, :1]
+        remoteness = squares / 2 - _resized(vectors, centres.shape[1]) @ centres.T
+        remoteness -= np.take_along_axis(remoteness, own, axis=1)
+        apart = np.sqrt(np.maximum(squares[own] + squares - 2 * centres[own[:, 0]] @ centres.T, 0))
+        probed = remoteness <= radius / 2 * apart + ROUNDING
+        np.put_along_axis(probed, nearest, True, axis=1)
+        return probed
+
     def distances(self, queries: np.ndarray, list_number: int, codes: np.ndarray) -> np.ndarray:
         """Asymmetric distances from exact queries to the coded members of one list, by lookup."""
         residuals = _resized(queries, self.centres.shape[1]) - self.centres[list_number]
