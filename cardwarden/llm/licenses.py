@@ -10,8 +10,11 @@ it, words that none uses weigh most, and a file's verdict does not depend on the
 
 from __future__ import annotations
 
+import re
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from itertools import chain, pairwise
 from math import log
 from operator import or_
 
@@ -36,6 +39,18 @@ LICENSE_FILE = (
 # A text is cut into lines, at lines without a word (as in a comment), and at blank lines.
 PASSAGE_BREAKS = (r"\n", r"\n[^\p{L}\p{N}\n]*+\n", r"\n[ \t\r]*+\n")
 
+# A passage is cut at the ends of sentences, though not in "v. 2", and at the separators of banners.
+SENTENCE_BREAK = r"[.!?](?<!\b[vV]\.)\s|[|•·]|\s[-–—]++\s"
+
+WORD = r"\d++(?:\.\d++)?|\p{L}++"
+
+# However a statement opens, what it grants follows this word.
+GRANT_WORD = "under"
+
+# Wording in running text may be this many times as long as its template. Any longer, and the other
+# words would keep it from matching.
+STRETCH = 3
+
 
 def scan_licenses(
     files: DataFrame,
@@ -48,6 +63,9 @@ def scan_licenses(
     Every line, paragraph and comment block of the whole ``text`` that holds one of the
     ``legal_words`` is a notice, and so is the whole of a licence file. The notice closest to a
     template gives the file's licence if it reaches ``min_cosine``; equal cosines go by name.
+    Failing that, their parts are held against the templates: each sentence, each field of a banner,
+    and each stretch of running text that opens and closes like a template.
+
     Otherwise ``inherited_from`` names the licence file in the nearest directory on the ``path``
     that has one. An unrecognised licence file passes on ``NOASSERTION``, not the licence above it.
     With neither notice nor licence file, the last three columns are null.
@@ -63,11 +81,15 @@ def scan_licenses(
             .withColumn("row_key", F.monotonically_increasing_id())
             .drop("text")
         )
-        notices = listed.select("row_key", F.explode("notices").alias("text"))
+        passages = listed.select("row_key", F.explode("notices").alias("text"))
+        notices = _with_parts(passages, templates, legal_words)
         notices = notices.withColumn("notice", F.unhex(F.sha2("text", 256)))
         postings = keep(_template_vectors(files.sparkSession, templates))
-        matches = keep(_match(notices.drop("row_key"), postings, len(templates), min_cosine))
-        best = lookup(notices.drop("text"), matches, "notice", "inner").groupBy("row_key")
+        texts = notices.select("notice", "text")
+        matches = keep(_match(texts, postings, len(templates), min_cosine))
+        matched = lookup(notices.drop("text"), matches, "notice", "inner")
+        ranked = F.col("match").withField("is_part", F.col("is_part"))
+        best = matched.withColumn("match", ranked).groupBy("row_key")
         unrecognised = _ranked_match(F.lit(UNRECOGNISED), F.lit(None).cast("double"))
         judged = keep(
             listed.join(best.agg(F.min("match").alias("match")), "row_key", "left").select(
@@ -89,22 +111,62 @@ def scan_licenses(
         )
 
 
-def _notices(legal_words: Sequence[str]) -> Column:
-    def is_legal(passage: Column) -> Column:
-        lowered = F.array(F.lower(passage))
-        return F.exists(lowered, lambda text: reduce(or_, map(text.contains, legal_words)))
+def _is_legal(passage: Column, legal_words: Sequence[str]) -> Column:
+    lowered = F.array(F.lower(passage))
+    return F.exists(lowered, lambda text: reduce(or_, map(text.contains, legal_words)))
+
+
+def _legal_only(passages: Column, legal_words: Sequence[str]) -> Column:
+    return F.array_distinct(F.filter(passages, lambda passage: _is_legal(passage, legal_words)))
 
+
+def _notices(legal_words: Sequence[str]) -> Column:
     text = F.col("text")
     whole = F.array(F.when(F.col("is_license_file"), text))
     passages = F.concat(whole, *(F.split(text, pattern) for pattern in PASSAGE_BREAKS))
-    return F.when(is_legal(text), F.array_distinct(F.filter(passages, is_legal)))
+    return F.when(_is_legal(text, legal_words), _legal_only(passages, legal_words))
+
+
+def _with_parts(
+    passages: DataFrame, templates: Mapping[str, Sequence[str]], legal_words: Sequence[str]
+) -> DataFrame:
+    """Each passage, and under ``is_part`` whatever in it may be a notice among other words."""
+    sentences = F.split("text", SENTENCE_BREAK)
+    stretches = F.regexp_extract_all("text", F.lit(_stretch_pattern(templates)), 1)
+    texts = _legal_only(F.concat(F.array("text"), sentences, stretches), legal_words)
+    placed = passages.select("row_key", F.posexplode(texts).alias("place", "text"))
+    return placed.selectExpr("row_key", "text", "place > 0 AS is_part")
+
+
+def _stretch_pattern(templates: Mapping[str, Sequence[str]]) -> str:
+    """Captures the text from each opening word pair of a template to the next pair that closes one.
+
+    Stretches may overlap. None starts after an article, where a licence is merely spoken of.
+    """
+
+    def spelled(pair: Sequence[str]) -> str:
+        return r"[^\p{L}\d]*+".join(map(re.escape, pair)).replace("license", "licen[cs]e")
+
+    closings, reach = defaultdict(set), defaultdict(int)
+    for text in chain.from_iterable(templates.values()):
+        lowered = text.lower().replace("licence", "license")
+        words = re.findall(WORD.replace(r"\p{L}", r"[^\W\d_]"), lowered)
+        grants = [pair for pair in pairwise(words) if pair[0] == GRANT_WORD]
+        for opening in map(spelled, [words[:2], *grants]):
+            closings[opening].add(spelled(words[-2:]))
+            reach[opening] = max(reach[opening], STRETCH * len(text))
+    stretches = "|".join(
+        f"(?={opening}).{{0,{reach[opening]}}}?(?:{'|'.join(sorted(pairs))})"
+        for opening, pairs in closings.items()
+    )
+    return rf"(?isu)(?<!\p{{L}})(?<!\bthe\s|\ban\s|\ba\s)(?=({stretches})(?!\p{{L}}|\.?\d))"
 
 
 def _term_frequencies(texts: DataFrame) -> DataFrame:
     """Each ``term`` of each ``text`` with its damped frequency ``tf``, by the other columns."""
     keys = [column for column in texts.columns if column != "text"]
     spelled = F.replace(F.lower("text"), F.lit("licence"), F.lit("license"))
-    words = F.regexp_extract_all(spelled, F.lit(r"\d++(?:\.\d++)?|\p{L}++"), 0)
+    words = F.regexp_extract_all(spelled, F.lit(WORD), 0)
     pairs = "transform(words, (word, place) -> concat(word, ' ', get(words, place + 1)))"
     terms = texts.select(*keys, words.alias("words")).selectExpr(
         *keys, f"explode(concat(words, array_compact({pairs}))) AS term"
@@ -153,10 +215,14 @@ def _unit_weight(*vector: str) -> Column:
 
 
 def _ranked_match(name: Column, cosine: Column) -> Column:
-    """A match as a struct that sorts before all worse ones."""
+    """A match as a struct that sorts before all worse ones. A whole passage outranks a part."""
     tier = F.when(name == UNRECOGNISED, 2).when(name == ALL_RIGHTS_RESERVED, 1).otherwise(0)
     return F.struct(
-        tier.alias("tier"), (-cosine).alias("gap"), name.alias("license"), cosine.alias("cosine")
+        tier.alias("tier"),
+        F.lit(False).alias("is_part"),
+        (-cosine).alias("gap"),
+        name.alias("license"),
+        cosine.alias("cosine"),
     )
 
 

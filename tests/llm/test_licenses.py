@@ -66,6 +66,45 @@ def test_own_notices_and_the_nearest_licence_file_decide(scanned):
     assert bag(found) == bag((path, *verdict) for path, _, *verdict in TREE)
 
 
+def test_notices_that_share_a_line_with_other_words(spark):
+    before, after = "Our neighbours built a tiny widget parser", "since nobody wanted to sell it"
+    verdicts = {
+        "Lodash utility belt. Released under the MIT License.": "MIT",
+        "Copyright (c) 2020 Acme Widgets Inc. All rights reserved.": ALL_RIGHTS_RESERVED,
+        "Copyright 2018-2020 Acme Widgets and Gadgets all rights reserved": ALL_RIGHTS_RESERVED,
+        "/*! widget.js v1.2 | (c) Acme Widgets | ISC License | acme.example */": "ISC",
+        "Copyright 2020 Acme Widgets, Inc., MIT Licence": "MIT",
+        f"{before}. {REWORDED} Enjoy it!": "MIT",
+        f"{before}. Licensed under the GNU General Public License v. 2. Enjoy it!": "GPL-2.0",
+        f"{before} and put it under the terms of the MIT licence {after}": "MIT",
+        f"# {before}, licensed under the Apache\n# License, Version 2.0 {after}": "Apache-2.0",
+        f"{LONG_TEXT} licensed under CC BY-NC-SA 4.0 {after}": "CC-BY-NC-SA-4.0",
+        f"{before} and argued about the MIT License {after}": None,
+        f"{before}. This software is released under the terms of the Acme License.": None,
+        "Copyright (c) 2020 Acme Widgets Inc. Ask for permission. Bring your licence.": None,
+        f"{commented(GPL_3)}{before}, released under the MIT License {after}": "GPL-3.0",
+    }
+    for name, texts in TEMPLATES.items():
+        verdicts |= {f"{before} {text.rstrip('.')} {after}": name for text in texts}
+    rows = [(number, text, None) for number, text in enumerate(verdicts)]
+    found = scan_licenses(documents(spark, rows, "path string")).orderBy("doc_id").collect()
+    wrong = [
+        (text[-120:], row.license)
+        for (text, name), row in zip(verdicts.items(), found, strict=True)
+        if row.license != name
+    ]
+    assert not wrong, f"{len(wrong)} of {len(rows)} verdicts are wrong"
+
+
+def test_a_banner_overrules_the_licence_file_above(spark):
+    rows = [
+        (1, "Released under the ISC License", "LICENSE"),
+        (2, "Lodash utility belt. Released under the MIT License.", "vendor/belt.js"),
+    ]
+    found = scan_licenses(documents(spark, rows, "path string")).where("doc_id = 2").first()
+    assert (found.license, found.cosine, found.inherited_from) == ("MIT", 1.0, None)
+
+
 def test_the_cosine_is_that_of_plain_tf_idf_vectors(scanned):
     def terms(text: str) -> Counter:
         words = re.findall(r"\d+(?:\.\d+)?|[a-z]+", text.lower().replace("licence", "license"))
