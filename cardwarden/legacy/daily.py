@@ -1,7 +1,8 @@
 """The daily report as the older SQL builds it, to reproduce an existing one during a migration.
 
 The older job checks the whole fact every day, and its duplicate test lets some findings through
-again each time, so these replays cannot be made incremental.
+again each time. So every day of these replays offers all findings to that test, but carries over
+those that the day cannot have changed instead of working them out again.
 """
 
 from __future__ import annotations
@@ -12,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardwarden.functions.times import date_literal
 from cardwarden.legacy.loads import history_step_as_written, operations_step_as_written
-from cardwarden.legacy.rules import all_findings
+from cardwarden.legacy.rules import all_findings, probing_successes
 from cardwarden.operators.current import last_seen_rows
 from cardwarden.operators.rules import ALL_RULES
+from cardwarden.operators.spans import touched_hours
 from cardwarden.plans.daily import pending_days
+from cardwarden.plans.recheck import star_around
 from cardwarden.plans.registry import create_tables, refresh_registry
 from cardwarden.plans.star import EarlierStar, StoredStar, open_stored_star
 from cardwarden.plans.steps import (
@@ -26,8 +29,9 @@ from cardwarden.plans.steps import (
     keyless_step,
     run_steps,
 )
-from cardwarden.schemas import CLIENTS, DAILY_FEEDS, DIMENSIONS, FRAUD_REPORT
+from cardwarden.schemas import CLIENTS, DAILY_FEEDS, DIMENSIONS, FACT_TRANSACTIONS, FRAUD_REPORT
 from cardwarden.sources.feeds import Feeds, delivered_on
+from cardwarden.storage.scratch import materialize
 from cardwarden.storage.warehouse import Load, Warehouse
 
 # The older duplicate test leaves out the fraud type.
@@ -77,15 +81,31 @@ def daily_run_as_written(
     ]
     delivered = feeds.all_dates(DAILY_FEEDS)
     create_tables(warehouse)
+    on_cards = None
     for day in pending_days(feeds, warehouse.latest().loaded_dates(FRAUD_REPORT)):
         with warehouse.load() as load:
             run_steps(load, feeds, steps, {other for other in delivered if other <= day})
-            found = all_findings(StoredStar(load), load.read(CLIENTS.current))
+            star = StoredStar(load)
+            on_cards = _probing_on_cards(load, star, on_cards)
+            cardless = probing_successes(star.operations().where("card_num IS NULL"), star.hot())
+            successes = on_cards.unionByName(cardless.select(on_cards.columns))
+            found = all_findings(star, load.read(CLIENTS.current), successes)
             append_findings_as_written(load, found, day)
             refresh_registry(load, day)
     return warehouse.read(FRAUD_REPORT)
 
 
+def _probing_on_cards(load: Load, star: StoredStar, before: DataFrame | None) -> DataFrame:
+    """The ``probing_successes`` with a card after a load, from those ``before`` it if known."""
+    columns = ("trans_id", "card_num", "trans_date")
+    if before is None:
+        operations = star.operations().where("card_num IS NOT NULL")
+        return materialize(probing_successes(operations, star.hot()).select(*columns))
+    near, focus = star_around(load, touched_hours(load.written(FACT_TRANSACTIONS), "card_num"))
+    found = probing_successes(near.operations(), star.hot()).select(*columns)
+    return materialize(focus.renewed(before, found, "trans_date"))
+
+
 def _replace_current_clients(load: Load, raw: DataFrame, days: list[date]) -> None:
     """The older job empties its current dimensions before each run, leaving one snapshot."""
     load.replace(CLIENTS.current, last_seen_rows(delivered_on(raw, days[-1:]), CLIENTS))

@@ -97,9 +97,9 @@ def history_step_as_written(dimension: Dimension) -> Step:
 def operations_step_as_written() -> Step:
     def write(load: Load, raw: DataFrame, _: date) -> None:
         delivered = staging.valid_transactions(raw)
-        stored = repeatable_operations(load, delivered)
+        stored = load.stage(repeatable_operations(load, delivered))
         absent = delivered.join(stored, list(OPERATION_KEY), "left_anti")
-        load.append(FACT_TRANSACTIONS, absent)
+        load.append_bulk(FACT_TRANSACTIONS, absent, delivered)
 
     return _one_day_at_a_time(TRANSACTION_FEED, FACT_TRANSACTIONS, write)
 

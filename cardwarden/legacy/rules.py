@@ -23,6 +23,7 @@ from cardwarden.operators.rules import (
     PROBING_LIMIT_SECONDS,
     with_card_context,
 )
+from cardwarden.operators.skew import HotKeys
 from cardwarden.plans.star import Star, open_star, open_stored_star
 from cardwarden.schemas import DIMENSIONS, MASTER_DIMENSIONS
 
@@ -102,29 +103,35 @@ def city_findings(star: Star) -> DataFrame:
     )
 
 
-def probing_findings(star: Star) -> DataFrame:
+def probing_successes(operations: DataFrame, hot: HotKeys) -> DataFrame:
     """Successes after three refusals within twenty minutes, by a chained comparison of amounts.
 
     The chain compares each 0 or 1 outcome with the next amount, so it does not test that amounts
     fall. Operations without a card form one sequence.
     """
-    context = with_card_context(star.operations(), ATTEMPTS, star.hot())
-    chains = context.where(
+    context = with_card_context(operations, ATTEMPTS, hot)
+    return context.where(
         f"""{IS_SUCCESS}
         AND int(int(amt < attempt_3.refused_amt) < attempt_2.refused_amt) < attempt_1.refused_amt
         AND {seconds_between("attempt_3.trans_date", "trans_date")} <= {PROBING_LIMIT_SECONDS}"""
     )
-    found = lookup(chains, _card_paths(star, "left"), "card_num")
+
+
+def probing_findings(star: Star, successes: DataFrame | None = None) -> DataFrame:
+    """Each of the star's ``probing_successes``, which may be passed, with all its card's owners."""
+    if successes is None:
+        successes = probing_successes(star.operations(), star.hot())
+    found = lookup(successes, _card_paths(star, "left"), "card_num")
     return found.selectExpr(*FINDING_COLUMNS, "'4' AS event_type")
 
 
-def all_findings(star: Star, clients: DataFrame) -> DataFrame:
+def all_findings(star: Star, clients: DataFrame, successes: DataFrame | None = None) -> DataFrame:
     """The findings of the four older rules; ``clients`` is the current client dimension."""
     parts = [
         passport_findings(star, clients),
         account_findings(star, clients),
         city_findings(star),
-        probing_findings(star),
+        probing_findings(star, successes),
     ]
     return union_all(part.drop("trans_id") for part in parts)
 

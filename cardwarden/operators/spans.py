@@ -91,6 +91,11 @@ class Focus:
         """The rows that lie any of ``steps`` hours after a change."""
         return inside(rows, self.keyed, self.key, time, steps, self.whole)
 
+    def renewed(self, before: DataFrame, found: DataFrame, time: str) -> DataFrame:
+        """The findings from ``before``, with those ``found`` in place of all a change bears on."""
+        outdated, current = (self.keep(rows, time, (0, 1)) for rows in (before, found))
+        return before.exceptAll(outdated).unionByName(current)
+
 
 def rarest(counts: Mapping, limit: int) -> set:
     """The values with the lowest counts, as long as these add up to at most ``limit``."""
