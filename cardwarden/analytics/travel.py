@@ -9,7 +9,7 @@ from cardwarden.functions.measures import operations
 from cardwarden.operators.joins import lookup
 from cardwarden.operators.medians import twice_median
 from cardwarden.operators.rules import CITY_LIMIT_SECONDS, MOVES, OPERATION_ORDER, with_card_context
-from cardwarden.operators.witnesses import witnessed_moments
+from cardwarden.operators.witnesses import contested, witnessed_moments
 from cardwarden.plans.star import open_star
 from cardwarden.storage.scratch import materialize
 
@@ -61,11 +61,10 @@ def city_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 def client_city_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find operations within an hour after another card of the same client was used elsewhere."""
     enriched = open_star(spark, data_dir).enriched()
-    owned = materialize(
-        enriched.where("client_id IS NOT NULL AND terminal_city IS NOT NULL").selectExpr(
-            "client_id", "card_num", "trans_id", "trans_date AS event_dt", "terminal_city"
-        )
+    uses = enriched.where("client_id IS NOT NULL AND terminal_city IS NOT NULL").selectExpr(
+        "client_id", "card_num", "trans_id", "trans_date AS event_dt", "terminal_city"
     )
+    owned = materialize(contested(materialize(uses, packed=True), CITY_LIMIT_SECONDS))
     moment = ["client_id", "card_num", "event_dt", "terminal_city"]
     witnessed = witnessed_moments(owned.groupBy(*moment).count(), CITY_LIMIT_SECONDS)
     conflicts = lookup(owned, witnessed, moment, "inner")

@@ -62,12 +62,17 @@ class HotKeys:
         return ordinary(rows.where(~is_hot)).unionByName(hot(rows.where(is_hot)))
 
 
+def hot_threshold(rows: DataFrame) -> int:
+    """The number of rows from which a key is hot in their session."""
+    return int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(HOT_ROWS)))
+
+
 def find_hot_keys(operations: DataFrame, listed_keys: int = LISTED_KEYS) -> HotKeys:
     """The hot cards and terminals among operations, whose ``trans_date`` may still be text.
 
     Only three columns are read, so pass a plain table scan.
     """
-    hot_rows = int(operations.sparkSession.conf.get(HOT_ROWS_SETTING, str(HOT_ROWS)))
+    hot_rows = hot_threshold(operations)
     if operations.count() < hot_rows:
         return HotKeys()
     fraction = min(PROBE_HITS / hot_rows, 1.0)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from cardwarden.functions.times import HOUR
 from cardwarden.operators.joins import lookup
 from cardwarden.operators.sequences import trailing_sum, with_lookback
+from cardwarden.operators.skew import hot_threshold
 from cardwarden.storage.scratch import materialize
 
 CARD, CITY = "card_num", "terminal_city"
@@ -26,6 +27,34 @@ CLIENT_SLOT = "PARTITION BY client_id, slot"
 IN_ORDER = "ORDER BY second, card_num, terminal_city"
 
 
+def contested(uses: DataFrame, limit_seconds: int) -> DataFrame:
+    """The stored ``uses`` without most of those that neither have a witness nor are one.
+
+    Either role takes another card and another city within the limit, on the same side in time.
+    One window by client tells that. Clients with too many rows for a task keep them all.
+    """
+    sizes = uses.groupBy("client_id").count()
+    hot = F.broadcast(sizes.where(f"count >= {hot_threshold(uses)}").select("client_id"))
+    window = f"OVER (PARTITION BY client_id {IN_ORDER})"
+    rows = uses.join(hot, "client_id", "left_anti")
+    rows = rows.selectExpr("*", "unix_timestamp(event_dt) AS second").selectExpr(
+        "*",
+        f"lag(second) {window} AS previous",
+        *[f"lag({column}) {window} <> {column} AS new_{column}" for column in OPPOSITE],
+    )
+    before = ", ".join(f"max(IF(new_{column}, previous, NULL)) {window}" for column in OPPOSITE)
+    after = ", ".join(
+        f"lead(IF(new_{column}, second, NULL)) IGNORE NULLS {window}" for column in OPPOSITE
+    )
+    others = rows.selectExpr("*", f"array({before}) AS before", f"array({after}) AS after")
+    is_near = " OR ".join(
+        " AND ".join(f"abs({side}[{n}] - second) <= {limit_seconds}" for n in range(len(OPPOSITE)))
+        for side in ("before", "after")
+    )
+    ordinary = others.where(is_near).select(uses.columns)
+    return ordinary.unionByName(uses.join(hot, "client_id", "left_semi"))
+
+
 def witnessed_moments(moments: DataFrame, limit_seconds: int) -> DataFrame:
     """The moments with ``witnesses`` within the limit, and the ``gap_seconds`` since the latest.
 
