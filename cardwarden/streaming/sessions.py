@@ -1,24 +1,25 @@
 """Bursts of activity per card, kept up to date from the stream.
 
 Sessions add up, so a batch merges its new operations with stored sessions and never goes back to
-the fact. A late operation that bridges two sessions unites them. Only the sessions of the batch's
-cards and hours are read, and only those that change are written.
+the fact. A late operation that bridges two sessions unites them. Only the sessions around the
+batch's hours are read, and only those that change are written.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwarden.functions import measures
-from cardwarden.functions.times import time_slot
+from cardwarden.functions.times import HOUR, seconds_between, time_slot
 from cardwarden.operators.sequences import with_episode
-from cardwarden.operators.spans import Reach, touched_hours
+from cardwarden.operators.skew import find_hot_keys
+from cardwarden.operators.spans import Focus, touched_hours
 from cardwarden.plans.steps import take_transactions
 from cardwarden.schemas import FACT_TRANSACTIONS, TRANSACTION_FEED, Partitioning, Table
 from cardwarden.storage.warehouse import Load, Version
 from cardwarden.streaming.replay import replay
-from cardwarden.streaming.revisions import change_log, revision, standing
+from cardwarden.streaming.revisions import change_log, standing
 from cardwarden.streaming.runner import Stream
 
 SESSION_GAP_SECONDS = 1200
@@ -43,12 +44,17 @@ def update_sessions(load: Load, raw: DataFrame) -> None:
     """Store a batch of raw transactions and merge its new operations into the sessions."""
     take_transactions(load, raw)
     operations = load.written(FACT_TRANSACTIONS)
-    reach = Reach.of(touched_hours(operations, "card_num")).widened()
-    days = reach.days
-    within_reach = {name for name in load.partitions(CARD_SESSIONS) if _covers_any(name, days)}
-    nearby = load.read(CARD_SESSIONS, within_reach).where(reach.covers("started_at", "ended_at"))
-    logged = nearby.join(operations.select("card_num").distinct(), "card_num", "left_semi")
-    load.append(CARD_SESSIONS, revision(logged, merge_sessions(standing(logged), operations)))
+    logged = _logged_near(load, Focus.of(touched_hours(operations, "card_num"), "card_num"))
+    singles = operations.where("card_num IS NOT NULL").selectExpr(
+        "card_num",
+        "trans_date AS started_at",
+        "trans_date AS ended_at",
+        "1L AS operations",
+        f"IF({measures.IS_REJECT}, 1L, 0L) AS rejects",
+        f"CAST(IF({measures.IS_SUCCESS}, amt, 0) AS decimal(20,2)) AS success_amt",
+    )
+    pieces = find_hot_keys(operations).apart(singles, "card_num", lambda rows: rows, _per_slot)
+    load.append_bulk(CARD_SESSIONS, session_changes(standing(logged), pieces), singles)
 
 
 def read_sessions(version: Version) -> DataFrame:
@@ -63,35 +69,49 @@ def stream_card_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_sessions(replay(spark, data_dir, SESSION_STREAM).latest())
 
 
-def merge_sessions(sessions: DataFrame, operations: DataFrame) -> DataFrame:
-    """The sessions with further operations added. Operations are first summed per time slot."""
-    slot = F.expr(f"{time_slot('trans_date', SESSION_GAP_SECONDS)} AS slot")
-    pieces = (
-        operations.where("card_num IS NOT NULL")
-        .groupBy("card_num", slot)
-        .agg(
-            F.expr("min(trans_date) AS started_at"),
-            F.expr("max(trans_date) AS ended_at"),
-            measures.operations(),
-            measures.rejects(),
-            measures.success_amount(),
-        )
-    )
-    periods = sessions.unionByName(pieces.drop("slot"))
+def session_changes(sessions: DataFrame, pieces: DataFrame) -> DataFrame:
+    """The sessions that new ``pieces`` form, and the withdrawal of the stored ones they take in."""
+    session = f"struct({', '.join(_SESSIONS.columns[1:])}, {{}} AS change)"
+    stored = sessions.selectExpr("*", f"{session.format('-1L')} AS old")
+    periods = stored.unionByName(pieces, allowMissingColumns=True)
     return (
         with_episode(periods, ["card_num"], "started_at", "ended_at", SESSION_GAP_SECONDS)
         .groupBy("card_num", "episode")
-        .agg(
-            F.expr("min(started_at) AS started_at"),
-            F.expr("max(ended_at) AS ended_at"),
-            F.expr("sum(operations) AS operations"),
-            F.expr("sum(rejects) AS rejects"),
-            measures.money_total("success_amt").alias("success_amt"),
-        )
-        .drop("episode")
+        .agg(*_totals(), F.expr("collect_list(old) AS old"), F.expr("any(old IS NULL) AS grown"))
+        .where("grown")
+        .selectExpr("card_num", f"inline(concat(old, array({session.format('1L')})))")
     )
 
 
+def _logged_near(load: Load, focus: Focus) -> DataFrame:
+    """The changes of every session that an operation in the focus may join, and of few others.
+
+    A short session starts within an hour of any operation that joins it.
+    """
+    days = focus.reach.days
+    within_reach = {name for name in load.partitions(CARD_SESSIONS) if _covers_any(name, days)}
+    logged = load.read(CARD_SESSIONS, within_reach)
+    nearby = logged.where(focus.reach.covers("started_at", "ended_at"))
+    is_short = F.expr(seconds_between("started_at", "ended_at")) <= HOUR - SESSION_GAP_SECONDS
+    return focus.keep(nearby.where(is_short), "started_at").unionByName(nearby.where(~is_short))
+
+
+def _per_slot(singles: DataFrame) -> DataFrame:
+    """Sum operations per time slot, so that the clock bounds the pieces of a hot card."""
+    slot = F.expr(f"{time_slot('started_at', SESSION_GAP_SECONDS)} AS slot")
+    return singles.groupBy("card_num", slot).agg(*_totals()).drop("slot")
+
+
+def _totals() -> list[Column]:
+    return [
+        F.expr("min(started_at) AS started_at"),
+        F.expr("max(ended_at) AS ended_at"),
+        F.expr("sum(operations) AS operations"),
+        F.expr("sum(rejects) AS rejects"),
+        measures.money_total("success_amt").alias("success_amt"),
+    ]
+
+
 def _covers_any(partition: str, days: set[str]) -> bool:
     first, last = partition.split("_")
     return any(first <= day <= last for day in days)
