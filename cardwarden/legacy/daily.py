@@ -7,18 +7,19 @@ those that the day cannot have changed instead of working them out again.
 
 from __future__ import annotations
 
-from datetime import date
+from collections.abc import Iterable, Iterator
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardwarden.functions.times import date_literal
+from cardwarden.functions.times import date_literal, midnight
 from cardwarden.legacy.loads import history_step_as_written, operations_step_as_written
 from cardwarden.legacy.rules import all_findings, probing_successes
 from cardwarden.operators.current import last_seen_rows
 from cardwarden.operators.rules import ALL_RULES
-from cardwarden.operators.spans import touched_hours
+from cardwarden.operators.spans import Focus, touched_hours
 from cardwarden.plans.daily import pending_days
-from cardwarden.plans.recheck import star_around
+from cardwarden.plans.recheck import CARD_ACTIVITY, backdated_hours, card_activity, star_around
 from cardwarden.plans.registry import create_tables, refresh_registry
 from cardwarden.plans.star import EarlierStar, StoredStar, open_stored_star
 from cardwarden.plans.steps import (
@@ -32,7 +33,7 @@ from cardwarden.plans.steps import (
 from cardwarden.schemas import CLIENTS, DAILY_FEEDS, DIMENSIONS, FACT_TRANSACTIONS, FRAUD_REPORT
 from cardwarden.sources.feeds import Feeds, delivered_on
 from cardwarden.storage.scratch import materialize
-from cardwarden.storage.warehouse import Load, Warehouse
+from cardwarden.storage.warehouse import Load, Version, Warehouse
 
 # The older duplicate test leaves out the fraud type.
 COMPARED_COLUMNS = ["event_dt", "passport", "fio", "phone"]
@@ -49,15 +50,37 @@ def append_findings_as_written(load: Load, found: DataFrame, day: date) -> None:
     load.mark_loaded(FRAUD_REPORT, [day])
 
 
+def findings_by_day(loaded: Version, days: Iterable[date]) -> Iterator[DataFrame]:
+    """For each of some days in calendar order, all findings over what was delivered by then."""
+    activity = card_activity(loaded.read(FACT_TRANSACTIONS)).select(CARD_ACTIVITY.columns)
+    activity = materialize(activity)
+    found = since = None
+    for day in days:
+        star = EarlierStar(loaded, day)
+        if found is None:
+            found = materialize(star.findings(ALL_RULES))
+        else:
+            owners = materialize(star.owners(listing=True))
+            is_recent = f"feed_date >= {date_literal(since)} OR trans_date >= {midnight(since)}"
+            recent = touched_hours(star.operations().where(is_recent), "card_num")
+            backdated = materialize(backdated_hours(activity, owners, since))
+            focus = Focus.of(recent.unionByName(backdated), "card_num")
+            near = star.narrowed(focus, owners)
+            found = materialize(focus.renewed(found, near.findings(ALL_RULES), "event_dt"))
+        yield found
+        since = day + timedelta(days=1)
+
+
 def report_append_as_written(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Append each day's findings of the intended rules with the older duplicate test."""
     feeds, warehouse = Feeds(spark, data_dir), Warehouse(spark, warehouse_dir)
     loaded = open_stored_star(spark, data_dir).version
-    for day in pending_days(feeds, warehouse.latest().loaded_dates(FRAUD_REPORT)):
+    days = pending_days(feeds, warehouse.latest().loaded_dates(FRAUD_REPORT))
+    for day, found in zip(days, findings_by_day(loaded, days)):
         with warehouse.load() as load:
-            append_findings_as_written(load, EarlierStar(loaded, day).findings(ALL_RULES), day)
+            append_findings_as_written(load, found, day)
     return warehouse.read(FRAUD_REPORT)
 
 
