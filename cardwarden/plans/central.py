@@ -52,9 +52,9 @@ def _append_counted(load: Load, accepted: DataFrame) -> None:
         F.expr("min(is_new) = 1 AS is_first"),
         F.expr("sum(is_new) - min(is_new) AS lines"),
     )
-    counted = load.stage(counted.where("feed_date IS NOT NULL"))
+    counted = load.stage(counted.where("feed_date IS NOT NULL"), packed=True)
     writes = [
-        partial(load.append, FACT_TRANSACTIONS, counted.where("is_first")),
+        partial(load.append_bulk, FACT_TRANSACTIONS, counted.where("is_first"), counted),
         partial(load.append, REPEATED_LINES, counted.where("lines > 0")),
     ]
     side_by_side(load.spark, writes)

@@ -150,7 +150,9 @@ def take_files(load: Load, source: FileFeed, files: DataFrame) -> DataFrame:
 
     What is refused goes to the quarantine, in place of anything from earlier files of those paths.
     """
-    records = load.stage(source.checked(files))
+    refused_line = F.expr("IF(reason IS NULL, NULL, line)")
+    records = source.checked(files).withColumn("line", refused_line)
+    records = load.stage(records, packed=source is TRANSACTION_FILES)
     days = set(map(str, distinct_days(files, "feed_date")))
     others = load.read(source.quarantine, days).join(files, "file_path", "left_anti")
     refused = records.where("reason IS NOT NULL").select(others.columns)
