@@ -30,7 +30,6 @@ from cardwarden.plans.ingest import (
 from cardwarden.plans.office_terminals import apply_sheets
 from cardwarden.plans.registry import create_tables, refresh_registry
 from cardwarden.plans.report import update_report
-from cardwarden.plans.star import Star
 from cardwarden.plans.steps import (
     MASTER_STEPS,
     append_blacklist_entries,
@@ -66,7 +65,7 @@ INTAKES = (
 # The run that stored an operation, without an event type, and those that flagged it.
 RUN_TRAIL = Table("AUD_OPERATION_RUNS", (*OPERATION_FIELDS, "event_type string", "run_day date"))
 
-Audit = Callable[[Load, Star, date], None]
+Audit = Callable[[Load, DataFrame, date], None]
 
 
 def inbox_pending_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,8 +114,8 @@ def run_drop_folders(
     """Load the new files of every office's complete dates, and report; return those dates.
 
     ``master`` supplies cards, accounts and clients. Findings are dated ``run_day``, by default the
-    latest business date loaded. ``audit`` sees the load and what was checked before they are
-    published. Without new files, nothing is written.
+    latest business date loaded. ``audit`` sees the load and the operations that it flagged before
+    they are published. Without new files, nothing is written.
     """
     complete = inbox.files_of(files, inbox.pending_batches(files).where(IS_COMPLETE))
     return _run_files(warehouse, master, complete, run_day, audit)
@@ -195,16 +194,14 @@ def _run_files(
         for table in (FACT_TRANSACTIONS, FRAUD_REPORT):
             load.mark_loaded(table, days)
         run_day = run_day or load.loaded_dates(FRAUD_REPORT)[-1]
-        checked = update_report(load, None, run_day)
+        update_report(load, None, run_day, audit)
         refresh_registry(load, run_day)
-        if audit:
-            audit(load, checked, run_day)
     return days
 
 
-def _keep_trail(load: Load, checked: Star, run_day: date) -> None:
+def _keep_trail(load: Load, flagged: DataFrame, run_day: date) -> None:
     stored = load.written(FACT_TRANSACTIONS).select(*OPERATION_KEY)
     event_type = f"explode({broken_rules(ALL_RULES)}) AS event_type"
-    flagged = checked.flagged(ALL_RULES).selectExpr(*OPERATION_KEY, event_type)
-    trail = stored.unionByName(flagged, allowMissingColumns=True)
+    events = flagged.selectExpr(*OPERATION_KEY, event_type)
+    trail = stored.unionByName(events, allowMissingColumns=True)
     load.append(RUN_TRAIL, trail.selectExpr("*", f"{date_literal(run_day)} AS run_day"))
