@@ -9,9 +9,10 @@ the few blocks of a file, and the rare pieces that belong together are joined ag
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwarden.operators.joins import lookup
@@ -38,7 +39,8 @@ def inserted_rows(files: DataFrame) -> DataFrame:
     Each comes with its file, its ``statement`` and a ``reason``, which is null unless the insert
     cannot be read or is cut off. Other statements are passed over.
     """
-    bare = F.regexp_replace("statement", f"(?s)({QUOTED})|{COMMENT}", "$1")
+    uncommented = F.regexp_replace("statement", f"(?s)({QUOTED})|{COMMENT}", "$1")
+    bare = F.when(_has_comment_mark("statement"), uncommented).otherwise(F.col("statement"))
     inserts = (
         _statements(files)
         .withColumn("bare", bare)
@@ -108,21 +110,51 @@ def _with_effects(pieces: DataFrame) -> DataFrame:
     """Add the states ``before`` and ``after`` each piece: a digit per first state of its block."""
 
     def chained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        follow = cache(lambda states, effect: "".join(effect[int(state)] for state in states))
         current, states = None, ""
         for batch in batches:
             before, after = [], []
-            for *block, effect in zip(*batch.select([*BLOCK, "effect"]).to_pydict().values()):
+            columns = [batch[name].to_pandas().tolist() for name in (*BLOCK, "effect")]
+            for *block, effect in zip(*columns):
                 before.append(states if block == current else unchanged)
-                current, states = block, "".join(effect[int(state)] for state in before[-1])
+                current, states = block, follow(before[-1], effect)
                 after.append(states)
             batch = batch.append_column("before", pa.array(before))
             yield batch.append_column("after", pa.array(after))
 
     unchanged = "".join(map(str, range(len(OPENERS))))
+    effect = F.when(_has_comment_mark("piece"), _scanned_effect()).otherwise(_counted_effect())
+    marked = pieces.withColumn("effect", effect)
+    return marked.mapInArrow(chained, f"{marked.schema.toDDL()}, before string, after string")
+
+
+def _has_comment_mark(column: str) -> Column:
+    text = F.col(column)
+    return text.contains("/*") | text.contains("*/") | text.contains("--")
+
+
+def _scanned_effect() -> Column:
+    """The state in which any ``piece`` ends, for each that it may begin in."""
     initials = "".join(opener[:1] for opener in OPENERS)
+    digits = "".join(map(str, range(1, len(OPENERS))))
     left_open = [
         F.regexp_replace(F.concat(F.lit(each), "piece"), CLOSED_PART, "") for each in OPENERS
     ]
-    states = [F.translate(F.rpad(rest, 1, CODE), initials, unchanged[1:]) for rest in left_open]
-    marked = pieces.withColumn("effect", F.concat(*states))
-    return marked.mapInArrow(chained, f"{marked.schema.toDDL()}, before string, after string")
+    return F.concat(*[F.translate(F.rpad(rest, 1, CODE), initials, digits) for rest in left_open])
+
+
+def _counted_effect() -> Column:
+    """The same for a piece without comment marks, where only the number of quotes matters."""
+
+    def quotes(text: Column) -> Column:
+        return F.octet_length(text) - F.octet_length(F.replace(text, F.lit("'")))
+
+    piece = F.col("piece")
+    past_first_line = quotes(piece) - quotes(F.substring_index(piece, "\n", 1))
+    states = [
+        quotes(piece) % 2,
+        (quotes(piece) + 1) % 2,
+        F.lit(OPENERS.index("/*")),
+        F.when(piece.contains("\n"), past_first_line % 2).otherwise(OPENERS.index("--")),
+    ]
+    return F.concat(*[state.cast("string") for state in states])
