@@ -57,6 +57,9 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     Ties go to the smallest source, and a source is its own. Every pass offers each node the labels
     of its neighbours, until none improves. Along chains, labels also take jumps whose length
     doubles with every pass, so a chain costs passes in the logarithm of its length.
+
+    The passes use merge joins. Their tables grow with the graph but pack into small files, which
+    Spark would otherwise collect and broadcast anew in every pass.
     """
     arcs = materialize(both_directions(edges).where("a <> b").distinct())
     longest_path, jumps = arcs.count(), materialize(_chain_arcs(arcs))
@@ -129,7 +132,7 @@ def _doubled(jumps: DataFrame) -> DataFrame:
     Where there is none, the next node ends the chain, and the jump ends there for good.
     """
     ahead = jumps.selectExpr("a AS b", "via AS onward", "struct(b, onward, length) AS next")
-    return lookup(jumps, ahead, ["b", "onward"]).selectExpr(
+    return lookup(jumps, ahead.hint("merge"), ["b", "onward"]).selectExpr(
         "a",
         "via",
         "coalesce(next.b, onward, b) AS b",
@@ -140,7 +143,8 @@ def _doubled(jumps: DataFrame) -> DataFrame:
 
 def _relaxed(labels: DataFrame, moves: DataFrame) -> DataFrame:
     """Each node's best label among its own and those that a move brings to it."""
-    offers = lookup(moves, labels.selectExpr("node AS a", "label"), "a", "inner").selectExpr(
+    starts = labels.selectExpr("node AS a", "label").hint("merge")
+    offers = lookup(moves, starts, "a", "inner").selectExpr(
         "b AS node", "struct(label.steps + length AS steps, label.source) AS label"
     )
     held = labels.selectExpr("node", "label", "label AS before")
