@@ -21,6 +21,7 @@ from tests.test_scaling import plan_of
 EVENTS = Table("EVENTS", ("name string", "at timestamp_ntz"), by_event_day("at"))
 LOADING_JOBS = [
     "stream_fraud_report",
+    "stream_city_fraud",
 ]
 
 
