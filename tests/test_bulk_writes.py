@@ -23,6 +23,7 @@ LOADING_JOBS = [
     "stream_fraud_report",
     "stream_city_fraud",
     "stream_amount_probing",
+    "report_corrections",
 ]
 
 
