@@ -24,6 +24,7 @@ LOADING_JOBS = [
     "stream_city_fraud",
     "stream_amount_probing",
     "report_corrections",
+    "stream_terminal_reject_bursts",
 ]
 
 
