@@ -25,6 +25,7 @@ LOADING_JOBS = [
     "stream_amount_probing",
     "report_corrections",
     "stream_terminal_reject_bursts",
+    "reprocess_quarantine",
 ]
 
 
