@@ -26,6 +26,7 @@ LOADING_JOBS = [
     "report_corrections",
     "stream_terminal_reject_bursts",
     "reprocess_quarantine",
+    "daily_run_restart",
 ]
 
 
