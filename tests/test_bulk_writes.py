@@ -27,6 +27,7 @@ LOADING_JOBS = [
     "stream_terminal_reject_bursts",
     "reprocess_quarantine",
     "daily_run_restart",
+    "compare_rule_versions",
 ]
 
 
