@@ -28,6 +28,7 @@ LOADING_JOBS = [
     "reprocess_quarantine",
     "daily_run_restart",
     "compare_rule_versions",
+    "daily_fraud_run",
 ]
 
 
