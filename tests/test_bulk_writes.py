@@ -29,6 +29,7 @@ LOADING_JOBS = [
     "daily_run_restart",
     "compare_rule_versions",
     "daily_fraud_run",
+    "stream_blacklist_hits",
 ]
 
 
