@@ -31,6 +31,7 @@ LOADING_JOBS = [
     "daily_fraud_run",
     "stream_blacklist_hits",
     "warehouse_backfill",
+    "stream_transaction_fact",
 ]
 
 
