@@ -69,6 +69,8 @@ def neighbours_by_slot(
     order: Sequence[str],
     neighbours: Mapping[str, Neighbour],
     slot_seconds: int | None,
+    *,
+    has_ties: bool = True,
 ) -> DataFrame:
     """``with_neighbours`` for keys of any size.
 
@@ -78,6 +80,9 @@ def neighbours_by_slot(
 
     Without ``slot_seconds``, the slots are equally full ranges of the sort order. That takes a
     further shuffle, but splits even the rows of a single second.
+
+    If the order has no ties, every pass over time slots finds the same edge rows, so only those
+    are shuffled for the second window.
     """
     in_order = f"PARTITION BY {key}, _slot ORDER BY {', '.join(order)}"
     # The second window repeats the choice that the first made among tied rows.
@@ -100,7 +105,10 @@ def neighbours_by_slot(
         f"coalesce({name}, {each.sql(second_window)}) AS {name}"
         for name, each in neighbours.items()
     ]
-    return within_slots.selectExpr(*rows.columns, *completed)
+    if has_ties or not slot_seconds:
+        return within_slots.selectExpr(*rows.columns, *completed)
+    edges = within_slots.where("_slot IS NULL").selectExpr(*rows.columns, *completed)
+    return within_slots.where("_slot IS NOT NULL").select(edges.columns).unionByName(edges)
 
 
 def filled_from_later(

@@ -173,6 +173,16 @@ class StoredStar(Star):
         days = self.version.partitions(FACT_TRANSACTIONS)
         return NarrowedStar(self.version, passed, passed, days, owners)
 
+    def screened(self, store: Store = materialize) -> StoredStar:
+        """A star with the same findings of the four rules, and far fewer operations to check."""
+        owners, terminals = self._stored_owners(store), self.history(TERMINALS)
+        today = self.today() or date.min
+        screen = Screen.for_all_rules(self.operations(), terminals, owners, today, store)
+        return self.through(screen, store, screen.owners(owners))
+
+    def _stored_owners(self, store: Store) -> DataFrame:
+        return store(self.owners(listing=True))
+
     def _history(self, dimension: Dimension) -> DataFrame:
         return self.version.read(dimension.history)
 
@@ -206,6 +216,9 @@ class NarrowedStar(StoredStar):
     def owners(self, *, listing: bool = False) -> DataFrame:
         return super().owners(listing=listing) if self._owners is None else self._owners
 
+    def _stored_owners(self, store: Store) -> DataFrame:
+        return super()._stored_owners(store) if self._owners is None else self._owners
+
     def _transaction_scan(self) -> DataFrame:
         return self.scan
 

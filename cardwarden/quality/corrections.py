@@ -23,7 +23,8 @@ def report_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
         warehouse = Warehouse(spark)
         run_pending_days(warehouse, Feeds(spark, data_dir))
     version = warehouse.latest()
-    return corrections(version.read(FRAUD_REPORT), StoredStar(version).findings(ALL_RULES))
+    found = StoredStar(version).screened().findings(ALL_RULES)
+    return corrections(version.read(FRAUD_REPORT), found)
 
 
 def corrections(report: DataFrame, found: DataFrame) -> DataFrame:
