@@ -23,9 +23,11 @@ from cardwarden.operators.rules import (
     PROBING_LIMIT_SECONDS,
     with_card_context,
 )
+from cardwarden.operators.sieve import thinned_to
 from cardwarden.operators.skew import HotKeys
 from cardwarden.plans.star import Star, open_star, open_stored_star
 from cardwarden.schemas import DIMENSIONS, MASTER_DIMENSIONS
+from cardwarden.storage.scratch import materialize
 
 
 def passport_findings(star: Star, clients: DataFrame) -> DataFrame:
@@ -40,7 +42,7 @@ def passport_findings(star: Star, clients: DataFrame) -> DataFrame:
     )
     their_accounts = lookup(accounts.select("account_num", "client"), suspects, "client", "inner")
     their_cards = lookup(_card_links(cards), their_accounts, "account_num", "inner")
-    found = join_operations(star.operations(), their_cards, "card_num", star.hot())
+    found = _with_operations(their_cards, star)
     return found.selectExpr(*FINDING_COLUMNS, "'1' AS event_type")
 
 
@@ -56,7 +58,7 @@ def account_findings(star: Star, clients: DataFrame) -> DataFrame:
     links, operations = _card_links(cards), star.operations()
     held = lookup(links, owned, "account_num", "inner")
     their_cards = with_childless(held, owned, links, "account_num")
-    used = join_operations(operations, held, "card_num", star.hot())
+    used = _with_operations(held, star)
     found = with_childless(used, their_cards, operations, "card_num")
     return found.selectExpr(*FINDING_COLUMNS, "'2' AS event_type")
 
@@ -162,10 +164,13 @@ def compare_rule_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per rule and card: the event times that both, only the intended or only the older finds."""
     star = open_stored_star(spark, data_dir)
     event = ("event_type", "card_num", "event_dt")
-    intended = star.findings(ALL_RULES).selectExpr(*event, "true AS intended")
-    older = all_findings(star, _current_clients(star)).selectExpr(*event, "false AS intended")
+    screened = star.screened()
+    intended = screened.findings(ALL_RULES).selectExpr(*event, "true AS intended")
+    # A card's older chain has three refusals in twenty minutes too, so it passes the screen.
+    successes = probing_successes(screened.operations(), screened.hot())
+    older = all_findings(star, _current_clients(star), successes)
     events = (
-        intended.unionByName(older)
+        intended.unionByName(older.selectExpr(*event, "false AS intended"))
         .where("card_num IS NOT NULL AND event_dt IS NOT NULL")
         .groupBy(*event)
         .agg(F.expr("max(intended) AS intended"), F.expr("NOT min(intended) AS older"))
@@ -177,6 +182,13 @@ def compare_rule_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _with_operations(cards: DataFrame, star: Star) -> DataFrame:
+    """Each row about a card with each of its operations. Those of other cards are not shuffled."""
+    cards = materialize(cards)
+    operations = thinned_to(star.operations(), cards, "card_num", materialize)
+    return join_operations(operations, cards, "card_num", star.hot())
+
+
 def _current_clients(star: Star) -> DataFrame:
     *_, clients = star.histories(MASTER_DIMENSIONS)
     return live_now(clients)
