@@ -10,12 +10,15 @@ from cardwarden.operators.joins import as_of, follow_versions, lookup
 from cardwarden.operators.skew import HotKeys
 
 
-def card_owners(cards: DataFrame, accounts: DataFrame, clients: DataFrame) -> DataFrame:
+def card_owners(
+    cards: DataFrame, accounts: DataFrame, clients: DataFrame, blacklist: DataFrame | None = None
+) -> DataFrame:
     """The periods of each card with the account and client behind it, from three histories.
 
     The chain is resolved among the dimensions, so the far larger fact is joined once and not
     three times. Where a link has no live version, the columns behind it are null. ``known_since``
-    is the latest snapshot that the period rests on.
+    is the latest snapshot that the period rests on. A ``blacklist`` adds the columns of
+    ``with_listing``, which are looked up per client and not per card.
     """
     period = ("effective_from", "effective_to")
     live_cards = cards.where("deleted_flg = 0").selectExpr(
@@ -28,7 +31,11 @@ def card_owners(cards: DataFrame, accounts: DataFrame, clients: DataFrame) -> Da
         "feed_date AS account_feed",
         *period,
     )
-    owner = f"struct(client_id, passport_valid_to, {', '.join(PERSON)})"
+    details = ["client_id", "passport_valid_to", *PERSON]
+    if blacklist is not None:
+        clients = with_listing(clients.selectExpr("*", "passport_num AS passport"), blacklist)
+        details += ["listed_from", "last_listing"]
+    owner = f"struct({', '.join(details)})"
     people = clients.selectExpr(
         "client_id",
         f"IF(deleted_flg = 0, {owner}, NULL) AS owner",

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from cardwarden.operators import staging
 from cardwarden.operators.joins import lookup
-from cardwarden.operators.rules import ALL_RULES, broken_rules
+from cardwarden.operators.rules import ALL_RULES, any_flag, broken_rules
 from cardwarden.operators.spans import touched_hours
 from cardwarden.plans.daily import run_pending_days
 from cardwarden.plans.recheck import star_around
 from cardwarden.plans.report import update_report
+from cardwarden.plans.star import StoredStar
 from cardwarden.plans.steps import append_operations, repeatable_operations
 from cardwarden.schemas import FRAUD_REPORT, OPERATION_KEY, TRANSACTION_FEED, quarantine_of
 from cardwarden.sources.feeds import Feeds
@@ -79,8 +80,10 @@ def _outcomes(load: Load, operations: DataFrame) -> DataFrame:
     known = repeatable_operations(load.before, operations).selectExpr(
         operation, "'known' AS outcome"
     )
-    star, _ = star_around(load, materialize(touched_hours(operations, "card_num")))
-    verdicts = star.flagged(ALL_RULES).selectExpr(operation, f"{broken_rules(ALL_RULES)} AS broken")
+    hours = materialize(touched_hours(operations, "card_num"))
+    star, _ = star_around(load, hours, owners=StoredStar(load).owners_of(hours))
+    flagged = star.flagged(ALL_RULES).where(any_flag(ALL_RULES))
+    verdicts = flagged.selectExpr(operation, f"{broken_rules(ALL_RULES)} AS broken")
     lines = operations.selectExpr("*", operation)
     return lookup(lookup(lines, known, "operation"), verdicts, "operation").selectExpr(
         "trans_id",

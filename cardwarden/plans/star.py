@@ -15,11 +15,12 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 
 from cardwarden.functions.times import date_literal
-from cardwarden.operators.enrichment import card_owners, with_listing, with_owner, with_terminal
+from cardwarden.operators.enrichment import card_owners, with_owner, with_terminal
 from cardwarden.operators.facts import first_deliveries
 from cardwarden.operators.history import build_history, known_on
 from cardwarden.operators.rules import MOVES, PASSPORT, Rule, findings, flag_operations
 from cardwarden.operators.screening import Screen
+from cardwarden.operators.sieve import thinned_to
 from cardwarden.operators.skew import HotKeys, find_hot_keys
 from cardwarden.operators.spans import Focus
 from cardwarden.operators.staging import (
@@ -94,8 +95,8 @@ class Star(ABC):
 
     def owners(self, *, listing: bool = False) -> DataFrame:
         """Who held each card when; with ``listing``, also whether that person is blacklisted."""
-        owners = card_owners(*self.histories(MASTER_DIMENSIONS))
-        return with_listing(owners, self.blacklist()) if listing else owners
+        blacklist = self.blacklist() if listing else None
+        return card_owners(*self.histories(MASTER_DIMENSIONS), blacklist)
 
     def located(self) -> DataFrame:
         """The operations with the type and city of their terminal."""
@@ -183,6 +184,12 @@ class StoredStar(Star):
     def _stored_owners(self, store: Store) -> DataFrame:
         return store(self.owners(listing=True))
 
+    def owners_of(self, used: DataFrame) -> DataFrame:
+        """The owners, with their listing, of at least each ``card_num`` in ``used``."""
+        cards, accounts, clients = self.histories(MASTER_DIMENSIONS)
+        cards = thinned_to(cards, used, "card_num", materialize)
+        return materialize(card_owners(cards, accounts, clients, self.blacklist()))
+
     def _history(self, dimension: Dimension) -> DataFrame:
         return self.version.read(dimension.history)
 
