@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardwarden.functions.times import date_literal
+from cardwarden.operators.history import tracked_state
 from cardwarden.operators.staging import keyed_rows, precedence
 from cardwarden.schemas import Dimension
 
@@ -14,21 +18,30 @@ def last_seen_rows(snapshots: DataFrame, dimension: Dimension) -> DataFrame:
     return _latest(_sightings(snapshots, dimension), dimension)
 
 
-def upsert(current: DataFrame, snapshots: DataFrame, dimension: Dimension) -> DataFrame:
+def upsert(
+    current: DataFrame, snapshots: DataFrame, dimension: Dimension, since: date | None = None
+) -> DataFrame:
     """Insert the new keys of raw snapshots and overwrite the known ones; other keys stay.
 
-    A snapshot older than a key's ``last_seen`` leaves that key alone.
+    A snapshot older than a key's ``last_seen`` leaves that key alone. With ``since``, the date
+    of the last stored snapshot, ``is_steady`` marks the keys that were in it and have come again
+    with the same tracked values.
     """
-    return _latest(current.unionByName(_sightings(snapshots, dimension)), dimension)
+    return _latest(current.unionByName(_sightings(snapshots, dimension)), dimension, since)
 
 
 def _sightings(snapshots: DataFrame, dimension: Dimension) -> DataFrame:
     return keyed_rows(snapshots, dimension).withColumnRenamed("feed_date", "last_seen")
 
 
-def _latest(sightings: DataFrame, dimension: Dimension) -> DataFrame:
+def _latest(sightings: DataFrame, dimension: Dimension, since: date | None = None) -> DataFrame:
+    day = date_literal(since)
     latest = sightings.groupBy(dimension.key).agg(
-        F.expr(f"max(struct(last_seen, {precedence(dimension)} AS winner)) AS latest")
+        F.expr(f"max(struct(last_seen, {precedence(dimension)} AS winner)) AS latest"),
+        F.expr(f"max(IF(last_seen = {day}, {tracked_state(dimension)}, NULL)) AS earlier"),
     )
-    attributes = [f"latest.winner.{column}" for column in dimension.attributes]
-    return latest.selectExpr(dimension.key, *attributes, "latest.last_seen")
+    columns = [*(f"latest.winner.{column}" for column in dimension.attributes), "latest.last_seen"]
+    if since:
+        state = tracked_state(dimension, "latest.winner.")
+        columns.append(f"latest.last_seen > {day} AND earlier <=> {state} AS is_steady")
+    return latest.selectExpr(dimension.key, *columns)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Callable, Collection, Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
 
@@ -16,6 +16,7 @@ from cardwarden.operators.current import upsert
 from cardwarden.operators.facts import unseen
 from cardwarden.operators.history import apply_snapshot, build_history, insert_snapshot
 from cardwarden.operators.joins import union_all
+from cardwarden.operators.sieve import Sieve
 from cardwarden.operators.spans import Reach, hour_of, rarest
 from cardwarden.schemas import (
     BLACKLIST_FEED,
@@ -29,6 +30,7 @@ from cardwarden.schemas import (
     TERMINALS,
     TRANSACTION_FEED,
     Dimension,
+    Partitioning,
     Table,
     quarantine_of,
 )
@@ -38,14 +40,22 @@ from cardwarden.storage.warehouse import Load, Version, Warehouse
 
 BROADCAST_LINES = 5_000_000
 
+# A current dimension stores apart the keys that its last load brought, changed or did not see.
+CHANGED_KEYS = "changed"
+BY_CHANGE = Partitioning("keys", f"IF(is_steady, 'steady', '{CHANGED_KEYS}')", gather=False)
+
 
 @dataclass(frozen=True)
 class Step:
-    """``write(load, raw_rows, days)`` brings the deliveries of some days into ``table``."""
+    """``write(load, raw_rows, days)`` brings the deliveries of some days into ``table``.
+
+    With ``after``, the step waits for the one that writes that table.
+    """
 
     feed: Table
     table: Table
     write: Callable[[Load, DataFrame, list[date]], None]
+    after: Table | None = None
 
 
 def run_steps(load: Load, feeds: Feeds, steps: Sequence[Step], days: Collection[date]) -> set[date]:
@@ -60,9 +70,11 @@ def run_steps(load: Load, feeds: Feeds, steps: Sequence[Step], days: Collection[
         if due:
             step.write(load, delivered_on(feeds.read(step.feed), due), due)
             load.mark_loaded(step.table, due)
-        return due
+        return due + [day for other in steps if other.after == step.table for day in run(other)]
 
-    loaded_days = set().union(*side_by_side(load.spark, [partial(run, step) for step in steps]))
+    tables = {step.table for step in steps}
+    first = [partial(run, step) for step in steps if step.after not in tables]
+    loaded_days = set().union(*side_by_side(load.spark, first))
     if loaded_days and feeds.file_format in TEXT_FORMATS:
         broken = union_all(feeds.unreadable(feed, loaded_days) for feed in {s.feed for s in steps})
         load.append(UNREADABLE_LINES, broken.exceptAll(load.read(UNREADABLE_LINES)))
@@ -175,13 +187,46 @@ def apply_snapshots(load: Load, raw: DataFrame, days: list[date], dimension: Dim
             load.replace(table, successors, {OPEN_VERSIONS})
 
 
+def apply_changes(load: Load, raw: DataFrame, day: date, dimension: Dimension) -> None:
+    """Bring the next snapshot into a history, after the current dimension has compared it.
+
+    The open versions of the keys that it found steady stay, and are not shuffled.
+    """
+    sieve = Sieve.of(load.read(dimension.current, {CHANGED_KEYS}), dimension.key, load.stage)
+    versions = load.read(dimension.history, {OPEN_VERSIONS})
+    snapshot = sieve.keep(raw, dimension.feed.columns[0])
+    successors = apply_snapshot(sieve.keep(versions, dimension.key), snapshot, dimension, day)
+    steady = sieve.others(versions, dimension.key)
+    load.replace(dimension.history, steady.unionByName(successors), {OPEN_VERSIONS})
+
+
+def _is_one_snapshot_behind(load: Load, days: list[date], dimension: Dimension) -> bool:
+    """Whether a history kept pace with the current dimension, until this load gave that a day."""
+    history, current = dimension.history, dimension.current
+    applied = load.loaded_dates(history)
+    return (
+        len(days) == 1
+        and load.last_written_by(history) == load.before.last_written_by(current) > 0
+        and load.before.loaded_dates(current) == applied
+        and load.loaded_dates(current) == applied + days
+    )
+
+
 def history_step(dimension: Dimension) -> Step:
-    return Step(dimension.feed, dimension.history, partial(apply_snapshots, dimension=dimension))
+    def write(load: Load, raw: DataFrame, days: list[date]) -> None:
+        if _is_one_snapshot_behind(load, days, dimension):
+            apply_changes(load, raw, days[0], dimension)
+        else:
+            apply_snapshots(load, raw, days, dimension)
+
+    return Step(dimension.feed, dimension.history, write, after=dimension.current)
 
 
 def current_step(dimension: Dimension) -> Step:
     def write(load: Load, raw: DataFrame, _: list[date]) -> None:
-        load.replace(dimension.current, upsert(load.read(dimension.current), raw, dimension))
+        table = replace(dimension.current, partitioning=BY_CHANGE)
+        since = max(load.loaded_dates(table), default=date.max)
+        load.replace(table, upsert(load.read(table), raw, dimension, since))
 
     return Step(dimension.feed, dimension.current, write)
 
