@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardwarden.operators.enrichment import listed_passports, with_listing, with_owner
 from cardwarden.operators.joins import lookup
+from cardwarden.operators.sieve import thinned_to
 from cardwarden.operators.skew import find_hot_keys
 from cardwarden.plans.star import StoredStar
 from cardwarden.plans.steps import history_step, take_blacklist_entries, take_transactions
@@ -51,7 +52,9 @@ def match_batch(load: Load, transactions: DataFrame, entries: DataFrame) -> None
     (earliest,) = newly_blocked.selectExpr("min(listed_from)").first()
     days = {day for day in load.partitions(FACT_TRANSACTIONS) if earliest and day >= str(earliest)}
 
-    new, stored = load.written(FACT_TRANSACTIONS), load.before.read(FACT_TRANSACTIONS, days)
+    on_cards = partial(thinned_to, key="card_num", store=load.stage)
+    new = on_cards(load.written(FACT_TRANSACTIONS), listed)
+    stored = on_cards(load.before.read(FACT_TRANSACTIONS, days), newly_blocked)
     hot = find_hot_keys(new.unionByName(stored))
     arrived = with_owner(new, listed, hot)
     passed_before = with_owner(stored, newly_blocked, hot).where(
