@@ -67,7 +67,7 @@ def update_report(
         record = partial(load.replace, CARD_ACTIVITY, card_activity(star.operations()))
 
     def append_findings() -> None:
-        flagged = star.flagged(ALL_RULES)
+        flagged = star.screened(load.stage).flagged(ALL_RULES)
         if audit:
             flagged = load.stage(flagged.where(any_flag(ALL_RULES)))
             audit(load, flagged, report_date)
