@@ -7,6 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardwarden.operators.sieve import Sieve
+from cardwarden.storage.scratch import Store
+
+FINGERPRINT_BITS = 40
+
 
 def first_deliveries(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row per distinct key, null equal to null, with its earliest ``feed_date``."""
@@ -25,3 +30,19 @@ def unseen(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     )
     merged = both.groupBy(*key).agg(F.expr("max(_stored) AS _stored"), *least)
     return merged.where("NOT _stored").drop("_stored")
+
+
+def unseen_in_bulk(
+    rows: DataFrame, stored: DataFrame, key: Sequence[str], store: Store
+) -> DataFrame:
+    """``unseen`` for many rows, most of them new. Both sides should be cheap to scan again.
+
+    Only a short fingerprint of each row is shuffled. A row whose fingerprint occurs once has no
+    copy and stays in its task; the others are compared in full.
+    """
+    fingerprint = f"shiftrightunsigned(xxhash64({', '.join(key)}), {64 - FINGERPRINT_BITS})"
+    both = rows.select(*key).unionByName(stored.select(*key))
+    repeated = both.groupBy(F.expr(f"{fingerprint} AS fingerprint")).count().where("count > 1")
+    sieve = Sieve.of(repeated, "fingerprint", store)
+    compared = unseen(sieve.keep(rows, fingerprint), sieve.keep(stored, fingerprint), key)
+    return sieve.others(rows, fingerprint).unionByName(compared)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cardwarden.operators import staging
 from cardwarden.operators.current import upsert
-from cardwarden.operators.facts import unseen
+from cardwarden.operators.facts import unseen, unseen_in_bulk
 from cardwarden.operators.history import apply_snapshot, build_history, insert_snapshot
 from cardwarden.operators.joins import union_all
 from cardwarden.operators.sieve import Sieve
@@ -137,7 +137,10 @@ def append_operations(load: Load, operations: DataFrame) -> None:
     """Append the typed operations that the transaction fact does not hold yet."""
     delivered = operations.select(*FACT_TRANSACTIONS.columns)
     stored = repeatable_operations(load, delivered)
-    load.append_bulk(FACT_TRANSACTIONS, unseen(delivered, stored, OPERATION_KEY), delivered)
+    if load.partitions(FACT_TRANSACTIONS):
+        stored = load.stage(stored.select(*OPERATION_KEY), packed=True)
+    new = unseen_in_bulk(delivered, stored, OPERATION_KEY, load.stage)
+    load.append_bulk(FACT_TRANSACTIONS, new, delivered)
 
 
 def append_blacklist_entries(load: Load, entries: DataFrame) -> None:
